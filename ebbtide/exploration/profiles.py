@@ -34,27 +34,30 @@ def column_profile(frame: DataFrame) -> DataFrame:
     That is ``n_chars`` for text, ``total`` for numbers and ``latest`` for times without zone.
     """
     numbers = numeric_columns(frame, frame.columns)
-    cells = ", ".join(
-        f"""struct({slot} AS slot,
-            string({quoted(name)}{" + 0" if name in numbers else ""}) AS value,
-            int({f"length({quoted(name)})" if data_type == "string" else "NULL"}) AS chars,
-            double({quoted(name) if name in numbers else "NULL"}) AS number,
-            CAST({quoted(name) if data_type == "timestamp_ntz" else "NULL"} AS timestamp_ntz) AS at)"""
-        for slot, (name, data_type) in enumerate(frame.dtypes)
+    totals, values = [], []
+    for slot, (name, data_type) in enumerate(frame.dtypes):
+        column = quoted(name)
+        text = column if data_type == "string" else "string(NULL)"
+        number = column if name in numbers else "NULL"
+        time = column if data_type == "timestamp_ntz" else "CAST(NULL AS timestamp_ntz)"
+        totals.append(
+            f"""struct({slot} AS slot, count(*) AS n_rows, count_if({column} IS NULL) AS n_null,
+            sum(length({text})) AS n_chars, sum(double({number})) AS total, max({time}) AS latest)"""
+        )
+        # Adding zero turns -0.0 into 0.0, which it equals as a number but not as text.
+        values.append(f"string({column} + 0)" if name in numbers else f"string({column})")
+    distinct = (
+        frame.selectExpr(f"posexplode(array({', '.join(values)})) AS (slot, value)")
+        .groupBy("slot")
+        .agg(F.count_distinct("value").alias("n_distinct"))
     )
     return (
-        frame.selectExpr(f"inline(array({cells}))")
-        .groupBy("slot")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("value")).alias("n_null"),
-            F.count_distinct("value").alias("n_distinct"),
-            F.sum("chars").alias("n_chars"),
-            F.sum("number").alias("total"),
-            F.max("at").alias("latest"),
-        )
-        .withColumn("slot", slot_name(frame.columns))
-        .withColumnRenamed("slot", "column_name")
+        frame.selectExpr(f"array({', '.join(totals)}) AS columns")
+        .selectExpr("inline(columns)")
+        .join(distinct, "slot", "left")
+        .fillna({"n_distinct": 0})
+        .withColumn("column_name", slot_name(frame.columns))
+        .select("column_name", "n_rows", "n_null", "n_distinct", "n_chars", "total", "latest")
     )
 
 

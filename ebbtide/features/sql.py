@@ -42,9 +42,9 @@ def _per_window(facts: str, features: Mapping[str, str], slopes: Mapping[str, st
             LEFT JOIN facts USING (seller_id, fact_month)
         GROUP BY seller_id, cohort, window_months, fact_month),
     trends AS (SELECT seller_id, cohort, window_months {trends} FROM monthly GROUP BY 1, 2, 3)
-    SELECT * EXCLUDE (starts) FROM frames
-        LEFT JOIN aggregated USING (seller_id, cohort, window_months)
-        LEFT JOIN trends USING (seller_id, cohort, window_months)"""
+    SELECT * EXCLUDE (starts) FROM frames LEFT JOIN (
+        SELECT * FROM aggregated JOIN trends USING (seller_id, cohort, window_months)
+    ) USING (seller_id, cohort, window_months)"""
 
 
 def _side_by_side(facts: str, features: Mapping[str, str]) -> str:

@@ -126,6 +126,7 @@ class Trainer:
     def __init__(self, rows: DataFrame):
         self.rows = rows
         self._kept_levels = cache(partial(kept_levels, rows))
+        self._examples = cache(self._encode)
 
     @cached_property
     def class_sizes(self) -> tuple[int, int]:
@@ -133,15 +134,8 @@ class Trainer:
         return tuple(self.rows.agg(*(F.count_if(F.col(TARGET) == label) for label in (0, 1))).first())
 
     def fit(self, recipe: Recipe) -> Classifier:
-        encoding = self._encoding(recipe)
-        weight = F.lit(1.0)
-        if recipe.settings.balanced and all(self.class_sizes):
-            stayed, churned = (sum(self.class_sizes) / (2 * size) for size in self.class_sizes)
-            weight = F.when(F.col(TARGET) == 1, churned).otherwise(stayed)
-        examples = self.rows.select(
-            _input_vector(encoding),
-            F.col(TARGET).alias(_LABEL, metadata=_TWO_CLASSES),
-            weight.alias(_WEIGHT),
+        encoding, examples = self._examples(
+            tuple(recipe.features), recipe.family == LOGISTIC_REGRESSION, recipe.settings.balanced
         )
         estimator = self._estimator(recipe)
         estimator.setFeaturesCol(_INPUTS).setLabelCol(_LABEL).setWeightCol(_WEIGHT)
@@ -149,10 +143,22 @@ class Trainer:
         estimator.setPredictionCol(_CLASS)
         return Classifier(recipe.family, encoding, estimator.fit(examples))
 
-    def _encoding(self, recipe: Recipe) -> TreeEncoding | LinearEncoding:
-        features = list(recipe.features)
+    def _encode(
+        self, features: Sequence[str], linear: bool, balanced: bool
+    ) -> tuple[TreeEncoding | LinearEncoding, DataFrame]:
+        """Learn an encoding and checkpoint its vectors, which keeps it out of every later task."""
+        encoding = self._encoding(list(features), linear)
+        weight = F.lit(1.0)
+        if balanced and all(self.class_sizes):
+            stayed, churned = (sum(self.class_sizes) / (2 * size) for size in self.class_sizes)
+            weight = F.when(F.col(TARGET) == 1, churned).otherwise(stayed)
+        label = F.col(TARGET).alias(_LABEL, metadata=_TWO_CLASSES)
+        examples = self.rows.select(_input_vector(encoding), label, weight.alias(_WEIGHT))
+        return encoding, examples.checkpoint()
+
+    def _encoding(self, features: list[str], linear: bool) -> TreeEncoding | LinearEncoding:
         text = text_columns(self.rows, features)
-        if recipe.family != LOGISTIC_REGRESSION:
+        if not linear:
             return TreeEncoding(features, {name: self._kept_levels(name) for name in text})
         return LinearEncoding(
             features,

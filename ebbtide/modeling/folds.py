@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.evaluation.ranking import evaluate
 from ebbtide.modeling.classifier import Classifier, Recipe, Trainer
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.ordered import with_positions
@@ -71,8 +70,3 @@ class Folds:
         """``fit`` and ``out_of_fold``, side by side."""
         jobs = (lambda: self.fit(recipe), lambda: self.out_of_fold(recipe))
         return tuple(run_concurrently(self.rows.sparkSession, *jobs))
-
-    def mean_auc(self, recipe: Recipe) -> float:
-        """The mean of the folds' own AUCs."""
-        per_fold = evaluate(self.out_of_fold(recipe), [FOLD], ["auc"]).collect()
-        return math.fsum(row.auc for row in per_fold) / len(per_fold)

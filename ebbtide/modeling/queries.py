@@ -18,6 +18,7 @@ from ebbtide.modeling.correlation import correlated_groups
 from ebbtide.modeling.encoding import fill_and_flag, kept_levels
 from ebbtide.modeling.folds import FOLD, Folds
 from ebbtide.modeling.selection import add_features
+from ebbtide.modeling.stumps import CrossValidatedStumps
 from ebbtide.operators.reshape import small_table
 from ebbtide.session import run_concurrently
 from ebbtide.settings import (
@@ -80,13 +81,16 @@ def screen_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of strongly correlated features, and the best single predictor of each."""
     rows = materialize(_training(spark, data_dir))
-    return correlated_groups(rows, NUMERIC_FEATURES, DEFAULTS.folds)
+    judge = CrossValidatedStumps(rows, NUMERIC_FEATURES, DEFAULTS.folds)
+    return correlated_groups(rows, NUMERIC_FEATURES, judge)
 
 
 def recursive_feature_addition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features in order of importance, each kept if it improves cross-validated AUC."""
+    rows = materialize(_training(spark, data_dir))
+    judge = CrossValidatedStumps(rows, MODEL_FEATURES, DEFAULTS.folds)
     schema = "feature string, step int, importance double, cv_auc double, gain double, kept boolean"
-    return small_table(spark, add_features(_folds(spark, data_dir), MODEL_FEATURES), schema)
+    return small_table(spark, add_features(rows, MODEL_FEATURES, judge), schema)
 
 
 def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +122,14 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, trials: int = SHORT_SEARCH_TRIALS, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    trials: int = SHORT_SEARCH_TRIALS,
+    space: search.SearchSpace = search.FULL_SPACE,
+    root: str | None = None,
 ) -> DataFrame:
     """Boosted-tree settings judged by cross-validated AUC and overfitting; saves the best."""
-    tried = search.search_settings(_folds(spark, data_dir), MODEL_FEATURES, trials)
+    tried = search.search_settings(_folds(spark, data_dir), MODEL_FEATURES, trials, space=space)
     best = search.best_index(tried)
     Store.open(spark, root).write_json(Layer.MODEL_INPUT, "tree_settings", asdict(tried[best].settings))
     shown = {
@@ -147,10 +155,13 @@ def hyperparameter_search(
 
 
 def search_with_feature_subsets(
-    spark: SparkSession, data_dir: str, trials: int = SHORT_SEARCH_TRIALS
+    spark: SparkSession,
+    data_dir: str,
+    trials: int = SHORT_SEARCH_TRIALS,
+    space: search.SearchSpace = search.FULL_SPACE,
 ) -> DataFrame:
     """Settings searched together with the number of most important features to keep."""
-    tried = search.search_subsets(_folds(spark, data_dir), MODEL_FEATURES, trials)
+    tried = search.search_subsets(_folds(spark, data_dir), MODEL_FEATURES, trials, space=space)
     best = search.best_index(tried)
     report = [
         (index, name, value, name in trial.selected, len(trial.selected), trial.auc_oof, index == best)

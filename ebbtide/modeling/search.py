@@ -1,11 +1,12 @@
 """Seeded random search for boosted-tree settings, and for the number of features to keep."""
 
-import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+
 from ebbtide.evaluation.ranking import evaluate
 from ebbtide.modeling.attribution import Explainer
 from ebbtide.modeling.classifier import Recipe, TreeSettings
@@ -38,26 +39,29 @@ class SearchSpace:
     min_leaf_rows: tuple[int, int] = (1, 60)
 
     def draw(self, trials: int, seed: int) -> list[TreeSettings]:
-        """The settings of ``trials`` trials; a longer search begins with the same ones."""
+        """A Latin hypercube: however few the trials, they cover each range evenly."""
         if trials < 2:
             raise ValueError(f"a search needs at least two trials, got {trials}")
-        chance = random.Random(seed)
-
-        def log_uniform(bounds: tuple[float, float]) -> float:
-            return math.exp(chance.uniform(*map(math.log, bounds)))
-
+        chance = np.random.default_rng(seed)
+
+        def spread(low: float, high: float) -> np.ndarray:
+            return low + (high - low) * (chance.permutation(trials) + chance.random(trials)) / trials
+
+        def whole_numbers(low: int, high: int) -> np.ndarray:
+            return spread(low, high + 1).astype(int)
+
+        columns = {
+            "n_trees": np.exp(spread(*np.log(self.n_trees))).round().astype(int),
+            "learning_rate": np.exp(spread(*np.log(self.learning_rate))),
+            "max_depth": whole_numbers(*self.max_depth),
+            "row_share": spread(*self.row_share),
+            "feature_share": spread(*self.feature_share),
+            "min_leaf_rows": whole_numbers(*self.min_leaf_rows),
+            "balanced": spread(0, 1) < 0.5,
+        }
         return [
-            TreeSettings(
-                n_trees=round(log_uniform(self.n_trees)),
-                learning_rate=log_uniform(self.learning_rate),
-                max_depth=chance.randint(*self.max_depth),
-                row_share=chance.uniform(*self.row_share),
-                feature_share=chance.uniform(*self.feature_share),
-                min_leaf_rows=chance.randint(*self.min_leaf_rows),
-                balanced=chance.random() < 0.5,
-                seed=seed,
-            )
-            for _ in range(trials)
+            TreeSettings(seed=seed, **{name: drawn[trial].item() for name, drawn in columns.items()})
+            for trial in range(trials)
         ]
 
 
@@ -131,7 +135,7 @@ def search_subsets(
     Each trial ranks the features by mean absolute Shapley value in its own fit on all of them.
     """
     sample = materialize(sample_rows(folds.rows, EXPLAINED_ROWS, KEY, seed=seed), "explained")
-    chance = random.Random(seed + 1)
+    chance = random.Random(seed)
     fewest = min(FEWEST_FEATURES, len(features))
     draws = [(each, chance.randint(fewest, len(features))) for each in space.draw(trials, seed)]
 

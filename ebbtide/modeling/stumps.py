@@ -1,0 +1,136 @@
+"""The model by which feature selection judges candidates: boosted stumps, one feature at a time.
+
+Selection asks hundreds of times what one more feature would add. A Spark ML fit per candidate and
+fold would take thousands of passes over the rows. Stumps on one binned feature need only the sums
+of the current model's errors per bin, so here two aggregations answer for many candidates and
+all folds at once. The price is that the model is additive: it does not see pure interactions.
+"""
+
+from collections.abc import Sequence
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ebbtide.evaluation.ranking import class_counts, metrics
+from ebbtide.functions.columns import constant
+from ebbtide.modeling.encoding import TreeEncoding, kept_levels
+from ebbtide.modeling.folds import FOLD, with_folds
+from ebbtide.operators.reshape import text_columns
+from ebbtide.settings import KEY, TARGET
+from ebbtide.sources.scratch import materialize
+
+BINS = 32
+STUMPS_PER_FEATURE = 20
+LEARNING_RATE = 0.3
+LEAF_PENALTY = 1.0
+
+
+class Extension(NamedTuple):
+    """What one more feature adds to the log-odds per fold and bin, and the AUC with it."""
+
+    feature: str
+    log_odds: np.ndarray
+    cv_auc: float
+
+
+class CrossValidatedStumps:
+    """One growing model per stratified fold, each fitted on the other folds' rows only.
+
+    The rows are read twice when the first candidates are tried, so pass a stored table.
+    """
+
+    def __init__(self, rows: DataFrame, features: Sequence[str], folds: int):
+        self._rows, self._features, self._folds = rows, list(features), folds
+
+    def extend(self, model: Sequence[Extension], candidates: Sequence[str]) -> list[Extension]:
+        """Continue boosting ``model`` on each candidate separately; an empty model is the prior."""
+        slots = constant(list(map(self._features.index, candidates)), "array<int>")
+        cells = self._binned.select(
+            FOLD,
+            TARGET,
+            self._log_odds(model).alias("log_odds"),
+            F.transform(slots, lambda slot: F.col("bins")[slot]).alias("bins"),
+        ).select(FOLD, TARGET, "log_odds", F.posexplode("bins").alias("candidate", "bin"))
+        steps = _boost(*self._errors_per_bin(cells, len(candidates)))
+        fold = F.col(FOLD)
+        step = constant(steps.tolist(), "array<array<array<double>>>")[F.col("candidate")][fold]
+        held_out = cells.withColumn("value", F.col("log_odds")[fold] + step[F.col("bin")])
+        by = ["candidate", FOLD]
+        aucs = np.full((len(candidates), self._folds), np.nan)
+        for row in class_counts(held_out, by, "value").groupBy(*by).agg(*metrics("auc")).collect():
+            aucs[row.candidate, row[FOLD]] = row.auc
+        return list(map(Extension, candidates, steps, np.nanmean(aucs, axis=1).tolist()))
+
+    @cached_property
+    def _binned(self) -> DataFrame:
+        """Fold, label and every feature's quantile bin. The bins do not depend on the labels."""
+        rows, features = self._rows, self._features
+        levels = {name: kept_levels(rows, name) for name in text_columns(rows, features)}
+        values = F.array(*TreeEncoding(features, levels).inputs())
+        quantiles = F.percentile_approx("col", [step / BINS for step in range(1, BINS)])
+        per_slot = rows.select(F.posexplode(values)).groupBy("pos").agg(quantiles.alias("cuts"))
+        cuts = constant([row.cuts for row in sorted(per_slot.collect())], "array<array<double>>")
+        binned = rows.select(*KEY, TARGET, F.zip_with(values, cuts, _bin).alias("bins"))
+        return materialize(with_folds(binned, self._folds).drop(*KEY), "binned")
+
+    @cached_property
+    def _priors(self) -> list[float]:
+        """The smoothed log-odds of churn outside each fold."""
+        odds = "ln((count_if({0} AND {1} = 1) + 1) / (count_if({0} AND {1} = 0) + 1))"
+        outside = (odds.format(f"{FOLD} <> {fold}", TARGET) for fold in range(self._folds))
+        return list(self._binned.selectExpr(*outside).first())
+
+    def _log_odds(self, model: Sequence[Extension]) -> Column:
+        """What each fold's model predicts for a row."""
+        terms = constant(
+            [{"slot": self._features.index(f), "adds": adds.tolist()} for f, adds, _ in model],
+            "array<struct<slot: int, adds: array<array<double>>>>",
+        )
+        bins = F.col("bins")
+        return F.transform(
+            constant(self._priors, "array<double>"),
+            lambda prior, fold: F.aggregate(
+                terms, prior, lambda total, term: total + term["adds"][fold][bins[term["slot"]]]
+            ),
+        )
+
+    def _errors_per_bin(self, cells: DataFrame, candidates: int) -> np.ndarray:
+        """Summed residuals and their variances, each by candidate, fold left out, and bin."""
+        probas = [f"1 / (1 + exp(-log_odds[{fold}])) AS p{fold}" for fold in range(self._folds)]
+        sums = [
+            f"sum(IF({FOLD} <> {fold}, {error.format(p=f'p{fold}')}, 0))"
+            for error in (f"{TARGET} - {{p}}", "{p} * (1 - {p})")
+            for fold in range(self._folds)
+        ]
+        per_bin = cells.selectExpr("*", *probas).groupBy("candidate", "bin")
+        errors = np.zeros((2, candidates, self._folds, BINS))
+        for row in per_bin.agg(F.expr(f"array({', '.join(sums)}) AS sums")).collect():
+            errors[:, row.candidate, :, row.bin] = np.reshape(row.sums, (2, self._folds))
+        return errors
+
+
+def _bin(value: Column, cuts: Column) -> Column:
+    """The number of cuts below the value, by binary search."""
+    strides = F.lit([BINS >> halvings for halvings in range(1, BINS.bit_length())])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda at, stride: F.when(cuts[at + stride - 1] < value, at + stride).otherwise(at),
+    )
+
+
+def _boost(residuals: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """Fit stumps along the last axis, to second order in the log loss, and return their sum."""
+    steps = np.zeros(residuals.shape)
+    weight = variances.cumsum(-1)
+    for _ in range(STUMPS_PER_FEATURE):
+        below = (residuals - variances * steps).cumsum(-1)
+        above = below[..., -1:] - below
+        low, high = below / (weight + LEAF_PENALTY), above / (weight[..., -1:] - weight + LEAF_PENALTY)
+        cut = np.argmax(low * below + high * above, axis=-1, keepdims=True)
+        leaves = (np.take_along_axis(side, cut, axis=-1) for side in (low, high))
+        steps += LEARNING_RATE * np.where(np.arange(BINS) <= cut, *leaves)
+    return steps

@@ -25,13 +25,14 @@ def distribution(frame: DataFrame, by: Sequence[str], value: Column | str = "val
 def quantile(level: Fraction, count: str = "n") -> Column:
     """Aggregate a distribution into its quantile, interpolated linearly at ``level * (n - 1)``.
 
-    The rank is computed in integers, so a quantile that falls on a value is exactly that value.
+    The two neighbours are found in integers, so a quantile that falls on a value is exactly that
+    value. The weight between them is taken in floating point, as NumPy and SQL engines take it.
     """
     scaled_rank = f"{level.numerator} * (total_{count} - 1)"
     passed = f"{level.denominator} * cum_{count}"
     lower = f"min(IF({count} > 0 AND {passed} > {scaled_rank}, value, NULL))"
     upper = f"min(IF({count} > 0 AND {passed} >= {scaled_rank} + {level.denominator}, value, NULL))"
-    fraction = f"max({scaled_rank} % {level.denominator}) / {level.denominator}"
+    fraction = f"max({float(level)!r}D * (total_{count} - 1)) % 1"
     return F.expr(f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * ({fraction}))")
 
 

@@ -15,9 +15,9 @@ from ebbtide.functions.columns import constant, finite, quoted
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A short report as a DataFrame, handed to Spark as Arrow so that no Python task is needed."""
-    fields = to_arrow_schema(T.DataType.fromDDL(schema))
+    fields = T.DataType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

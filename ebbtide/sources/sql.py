@@ -37,15 +37,10 @@ def feature_values(table: str, keep: str, columns: Sequence[str] = NUMERIC_FEATU
 
 
 def quantile_edges(table: str, by: str, bins: int) -> str:
-    """The distinct quantiles of ``value`` as rows (``by``, edge), with ranks in whole numbers."""
-    return f"""
-    SELECT DISTINCT {by}, low + (coalesce(high, low) - low) * (remainder / {bins}) AS edge
-    FROM (
-        SELECT {by}, sorted[step * (len(sorted) - 1) // {bins} + 1] AS low,
-            sorted[step * (len(sorted) - 1) // {bins} + 2] AS high,
-            step * (len(sorted) - 1) % {bins} AS remainder
-        FROM (SELECT {by}, list(value ORDER BY value) AS sorted, unnest(range({bins} + 1)) AS step
-              FROM {table} WHERE value IS NOT NULL GROUP BY {by}))"""
+    """The distinct quantiles of ``value`` that bound ``bins`` bins, as rows (``by``, edge)."""
+    levels = ", ".join(f"{step} / {bins}" for step in range(bins + 1))
+    return f"""SELECT DISTINCT {by}, unnest(quantile_cont(value, [{levels}])) AS edge
+        FROM {table} GROUP BY {by}"""
 
 
 def inner_cuts(edges: str, by: str) -> str:

@@ -1,24 +1,48 @@
 """Running DuckDB statements and comparing tables regardless of row order."""
 
+import re
 from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from ebbtide.sources.sql import LABELLED
+
 
 def run_sql(sql: str, data_dir: str, views: Mapping[str, pa.Table] | None = None) -> pa.Table:
-    """Run a statement with every Parquet table of the folder, and ``views``, under its name."""
+    """Run a statement on ``views`` and on the folder's tables that it names."""
+    words = set(re.findall(r"\w+", sql))
+    paths = [path for path in Path(data_dir).glob("*.parquet") if path.stem in words]
+    tables = {path.stem: pq.read_table(path) for path in paths}
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        for name, table in (views or {}).items():
+        for name, table in {**tables, **(views or {})}.items():
             connection.register(name, table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def to_pandas(table: DataFrame | pa.Table, *keys: str) -> pd.DataFrame:
+    """A small table in pandas, sorted by ``keys``."""
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    return table.to_pandas().sort_values(list(keys), ignore_index=True)
+
+
+def labelled_rows(data_dir: str, where: str = "true") -> pd.DataFrame:
+    """First scores with their first labels, by cohort and seller, computed without Spark."""
+    rows = run_sql(f"WITH {LABELLED} SELECT * FROM labelled WHERE {where}", data_dir)
+    return to_pandas(rows, "cohort", "seller_id")
+
+
+def pairwise_auc(labels: pd.Series, scores: pd.Series) -> float:
+    """AUC by its definition, over all pairs; missing scores rank lowest."""
+    labels, scores = np.asarray(labels), np.nan_to_num(np.asarray(scores, float), nan=-1e18)
+    wins = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
+    return float((wins.mean() + 1) / 2) if wins.size else 0.0
 
 
 def assert_same_rows(
