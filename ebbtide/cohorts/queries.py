@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.cohorts.audience import churn_by_cohort, eligible_sellers, label_churn
+from ebbtide.cohorts.audience import (
+    churn_by_cohort,
+    eligible_sellers,
+    initial_audience,
+    label_churn,
+)
 from ebbtide.cohorts.calendar import month_calendar, monthly_activity
 from ebbtide.preparation.marketplace import sales
 from ebbtide.settings import DEFAULTS, Settings
@@ -15,6 +20,12 @@ def cohort_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return month_calendar(sales(open_tables(spark, data_dir)), settings.horizon_months)
 
 
+def audience_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The audience before any filter: all recent sellers, flagged by a delivered order."""
+    activity = monthly_activity(sales(open_tables(spark, data_dir)))
+    return initial_audience(activity, settings.all_cohorts, settings.history_months)
+
+
 def churn_rate_by_cohort(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

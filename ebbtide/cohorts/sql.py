@@ -38,6 +38,13 @@ SELECT {cohort_of("starts")} AS cohort, starts::DATE AS month_start,
     months_to_last >= -1 AS can_score, months_to_last >= 5 AS can_label
 FROM calendar"""
 
+AUDIENCE_FLAGS = f"""
+WITH {AUDIENCE}
+SELECT seller_id, cohort,
+    (count(*) FILTER (order_status = 'delivered') > 0)::INTEGER AS flag_has_delivered_order_m9
+FROM sales JOIN cohorts ON sale_month >= starts - INTERVAL 9 MONTH AND sale_month < starts
+GROUP BY seller_id, cohort"""
+
 CHURN_RATE_BY_COHORT = f"""
 WITH {AUDIENCE}
 SELECT *, volume / sum(volume) OVER () AS volume_share,

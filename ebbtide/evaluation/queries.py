@@ -73,6 +73,11 @@ def roc_pr_curves(spark: SparkSession, data_dir: str, root: str | None = None) -
     return curves.curve_points(counts, ["curve"])
 
 
+def macro_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of both classes' ROC curves, at every false-positive rate that either reaches."""
+    return curves.macro_roc(curves.curve_counts(_labelled(spark, data_dir)))
+
+
 def ks_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classes' cumulative distributions, and the probability that separates them best."""
     return curves.ks_points(_labelled(spark, data_dir))

@@ -70,9 +70,9 @@ ORDERS = FeatureSpec(
         Aggregate("nunique_cohorts", "active_months"),
         *_statistics(SPREAD, "estimated_days_to_order_delivery", *_RUNNING_DELAYS),
         Aggregate("_last_purchase", "max", PURCHASE),
-        Formula("recency", elapsed_days_sql("{_last_purchase}", "{cohort_start}")),
-        Formula("mean_frequency", "{total_orders} / {window_months}"),
-        Formula("rate_nunique_cohorts", "{nunique_cohorts} / {window_months}"),
+        Formula("recency", elapsed_days_sql("_last_purchase", "cohort_start")),
+        Formula("mean_frequency", "total_orders / window_months"),
+        Formula("rate_nunique_cohorts", "nunique_cohorts / window_months"),
         Aggregate("slope_nunique_order_id", "slope"),
     ],
 )

@@ -11,7 +11,8 @@ from ebbtide.cohorts.calendar import monthly_activity
 from ebbtide.features import catalog
 from ebbtide.features.catalog import FEATURE_COHORTS
 from ebbtide.features.spec import Aggregate, FeatureSpec, Formula
-from ebbtide.features.trailing import by_window, trailing_features
+from ebbtide.features.table import seller_attributes
+from ebbtide.features.trailing import trailing_features, windows_side_by_side
 from ebbtide.functions.months import cohort_of, cohort_range, shift_cohort
 from ebbtide.operators.reshape import nan_to_null
 from ebbtide.preparation import marketplace
@@ -29,7 +30,7 @@ CUSTOMER_ORDERS = FeatureSpec(
         Aggregate("sum_price", "sum", "o_totalprice"),
         Aggregate("median_price", "median", "o_totalprice"),
         Aggregate("max_finished_price", "max", "finished_price"),
-        Formula("orders_per_month", "{n_orders} / {window_months}"),
+        Formula("orders_per_month", "n_orders / window_months"),
     ],
 )
 
@@ -58,8 +59,7 @@ def features_orders(
 ) -> DataFrame:
     """Order counts, delivery delays, recency and trend per seller, cohort and window."""
     raw = open_tables(spark, data_dir)
-    wide = _audience_features(raw, catalog.ORDERS, cohorts, marketplace.prepare_orders)
-    return by_window(wide, catalog.ORDERS.names, DEFAULTS.windows)
+    return _audience_features(raw, catalog.ORDERS, cohorts, marketplace.prepare_orders)
 
 
 def features_items(
@@ -68,8 +68,7 @@ def features_items(
     """Price, freight, product and trend features per seller, cohort and window."""
     raw = open_tables(spark, data_dir)
     items = marketplace.prepare_items(raw("order_items"), raw("products"), raw("shop_orders"))
-    wide = _audience_features(raw, catalog.ITEMS, cohorts, lambda _pairs: items)
-    return by_window(wide, catalog.ITEMS.names, DEFAULTS.windows)
+    return _audience_features(raw, catalog.ITEMS, cohorts, lambda _pairs: items)
 
 
 def features_reviews(
@@ -78,7 +77,8 @@ def features_reviews(
     """Review scores and response delays per seller and cohort, with the windows side by side."""
     raw = open_tables(spark, data_dir)
     prepare = partial(marketplace.prepare_reviews, raw("order_reviews"))
-    return _audience_features(raw, catalog.REVIEWS, cohorts, prepare)
+    features = _audience_features(raw, catalog.REVIEWS, cohorts, prepare)
+    return windows_side_by_side(features, DEFAULTS.windows)
 
 
 def features_payments(
@@ -87,8 +87,7 @@ def features_payments(
     """Payment values and installments per seller, cohort and window, overall and by card use."""
     raw = open_tables(spark, data_dir)
     prepare = partial(marketplace.prepare_payments, raw("order_payments"))
-    wide = _audience_features(raw, catalog.PAYMENTS, cohorts, prepare)
-    return by_window(wide, catalog.PAYMENTS.names, DEFAULTS.windows)
+    return _audience_features(raw, catalog.PAYMENTS, cohorts, prepare)
 
 
 def features_customers(
@@ -97,7 +96,8 @@ def features_customers(
     """Distinct buyers, zip areas and states per seller and cohort, with the windows side by side."""
     raw = open_tables(spark, data_dir)
     prepare = partial(marketplace.prepare_customers, raw("customers"))
-    return _audience_features(raw, catalog.CUSTOMERS, cohorts, prepare)
+    features = _audience_features(raw, catalog.CUSTOMERS, cohorts, prepare)
+    return windows_side_by_side(features, DEFAULTS.windows)
 
 
 def features_distance(
@@ -111,7 +111,17 @@ def features_distance(
         sellers = marketplace.prepare_sellers(raw("sellers"))
         return shipping_distances(buyers, sellers, raw("geolocation"))
 
-    return _audience_features(raw, catalog.DISTANCES, cohorts, distances)
+    features = _audience_features(raw, catalog.DISTANCES, cohorts, distances)
+    return windows_side_by_side(features, DEFAULTS.windows)
+
+
+def features_sellers(
+    spark: SparkSession, data_dir: str, cohorts: Sequence[int] = FEATURE_COHORTS
+) -> DataFrame:
+    """The state of every seller in each cohort's audience; null for sellers not on record."""
+    raw = open_tables(spark, data_dir)
+    audience = eligible_sellers(monthly_activity(marketplace.sales(raw)), cohorts, DEFAULTS)
+    return seller_attributes(audience, marketplace.prepare_sellers(raw("sellers")))
 
 
 def approx_customer_reach(
@@ -122,7 +132,7 @@ def approx_customer_reach(
     The estimates come from HyperLogLog sketches with a standard error under 1%.
     """
     raw = open_tables(spark, data_dir)
-    wide = trailing_features(
+    return trailing_features(
         marketplace.prepare_customers(raw("customers"), marketplace.sales(raw)),
         catalog.APPROXIMATE_REACH,
         entity=SELLER,
@@ -130,7 +140,6 @@ def approx_customer_reach(
         cohorts=cohorts,
         windows=DEFAULTS.windows,
     )
-    return by_window(wide, catalog.APPROXIMATE_REACH.names, DEFAULTS.windows).where("n_orders > 0")
 
 
 def features_from_spec(
@@ -148,7 +157,7 @@ def features_from_spec(
     """
     facts = nan_to_null(open_tables(spark, data_dir)(table)).dropna(subset=[entity, time])
     first, last = facts.agg(cohort_of(F.min(time)), cohort_of(F.max(time))).first()
-    wide = trailing_features(
+    return trailing_features(
         facts,
         spec,
         entity=entity,
@@ -156,6 +165,4 @@ def features_from_spec(
         cohorts=cohort_range(shift_cohort(first, 1), shift_cohort(last, 1)) if first else [],
         windows=windows,
         facts_are_stored=True,
-    )
-    long = by_window(wide, spec.names, windows).withColumnRenamed(entity, "entity_id")
-    return long.dropna(how="all", subset=spec.names)
+    ).withColumnRenamed(entity, "entity_id")

@@ -1,8 +1,8 @@
 """Features described as data: derived columns, named aggregates and formulas over them."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from string import Formatter
 from typing import Any, Self
 
 FUNCTIONS = (
@@ -20,6 +20,11 @@ FUNCTIONS = (
 )
 
 
+def words(sql: str) -> set[str]:
+    """Everything in a SQL expression that could name a column."""
+    return set(re.findall(r"\w+", sql))
+
+
 @dataclass(frozen=True)
 class Aggregate:
     """``function`` of the SQL expression ``column`` over an entity's rows in a window.
@@ -47,18 +52,11 @@ class Aggregate:
 
 @dataclass(frozen=True)
 class Formula:
-    """SQL over one window's aggregates, which it names in braces: ``{orders} / {window_months}``.
-
-    ``{window_months}`` is the window's length and ``{cohort_start}`` the cohort's first instant.
-    """
+    """SQL over one window's aggregates, its length ``window_months`` and the ``cohort_start``."""
 
     name: str
     sql: str
 
-    @property
-    def inputs(self) -> set[str]:
-        return {name for _, name, _, _ in Formatter().parse(self.sql) if name}
-
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -82,10 +80,6 @@ class FeatureSpec:
         names = [feature.name for feature in self.features]
         if len(set(names)) < len(names):
             raise ValueError(f"feature names repeat in {names}")
-        known = {aggregate.name for aggregate in self.aggregates} | {"window_months", "cohort_start"}
-        for formula in self.formulas:
-            if unknown := formula.inputs - known:
-                raise ValueError(f"{formula.name} uses unknown aggregates {sorted(unknown)}")
 
     @property
     def aggregates(self) -> list[Aggregate]:
@@ -102,7 +96,7 @@ class FeatureSpec:
 
     def only(self, names: Collection[str]) -> Self:
         """The part of the specification that is needed to compute ``names``."""
-        needed = set(names).union(*(f.inputs for f in self.formulas if f.name in names))
+        needed = set(names).union(*(words(f.sql) for f in self.formulas if f.name in names))
         return replace(self, features=[f for f in self.features if f.name in needed])
 
     @classmethod

@@ -150,6 +150,11 @@ FEATURES_CUSTOMERS = _side_by_side(
     },
 )
 
+FEATURES_SELLERS = f"""
+WITH {AUDIENCE}
+SELECT DISTINCT seller_id, cohort, seller_state AS sel_seller_state
+FROM audience LEFT JOIN sellers USING (seller_id) WHERE cohort <= 201809"""
+
 # Needs a view ``distances`` with the rows of customer_seller_distance.
 STATISTICS_OF_DISTANCES = _side_by_side(
     "SELECT * FROM distances WHERE order_status = 'delivered'",

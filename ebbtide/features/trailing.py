@@ -2,22 +2,22 @@
 
 Facts are first reduced to mergeable partial aggregates per entity and month. That step combines
 on the map side, so an entity with a third of all facts leaves it with a few dozen rows like any
-other. Only these partials are then spread over the cohorts that look back at them, and because
-the windows are nested, one aggregation merges all of them.
+other. Only these partials are then spread over the cohorts and windows that look back at them,
+within their partition, and one aggregation merges them all.
 
 A row's *lag* is the number of months from its own month to a cohort. Every row carries the span
 of lags that it counts for, which is the longest window unless noted otherwise.
 """
 
-import re
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.features.spec import Aggregate, FeatureSpec
+from ebbtide.features.spec import Aggregate, FeatureSpec, words
 from ebbtide.functions.columns import quoted
 from ebbtide.functions.months import (
     cohort_of,
@@ -39,6 +39,7 @@ LONGEST_WINDOW = 63
 HOT_ENTITY_ROWS = 100_000
 
 _SPAN = ["_entity", "_month", "_first_lag", "_last_lag"]
+_ALL_ROWS = Aggregate("rows", "count")
 
 # Partial aggregates of a value column {v} over one entity and month.
 _PARTIALS = {
@@ -51,26 +52,21 @@ _PARTIALS = {
     "latest": "count(is_latest_{v})",
 }
 
-# How each function merges partials; {in_window} is a FILTER clause on the lag.
+# How each function merges the partials of one window.
 _MERGES = {
-    "count": "sum(n_{v}) {in_window}",
-    "sum": "coalesce(sum(sum_{v}) {in_window}, 0)",
-    "mean": "try_divide(sum(sum_{v}) {in_window}, sum(n_{v}) {in_window})",
-    "min": "min(min_{v}) {in_window}",
-    "max": "max(max_{v}) {in_window}",
-    "std": """CASE
-        WHEN sum(n_{v}) {in_window} < 2 THEN NULL
-        WHEN min(min_{v}) {in_window} = max(max_{v}) {in_window} THEN 0
-        ELSE sqrt(greatest(0,
-            sum(squares_{v} + n_{v} * shift_{v} * shift_{v}) {in_window}
-            - pow(sum(n_{v} * shift_{v}) {in_window}, 2) / sum(n_{v}) {in_window}
-        ) / (sum(n_{v}) {in_window} - 1)) END""",
-    "median": "max(median_{v}_m{window})",
-    "nunique": "sum(latest_{v}) {in_window}",
-    "approx_nunique": "hll_sketch_estimate(hll_union_agg(sketch_{v}) {in_window})",
-    "active_months": "bigint(bit_count(bit_or(IF(n_{v} > 0, shiftleft(1L, _lag), 0)) {in_window}))",
-    "slope": """try_divide(
-        coalesce(sum(_centred_m{window} * sum_{v}) {in_window}, 0), max(_spread_m{window}))""",
+    "count": "sum(n_{v})",
+    "sum": "coalesce(sum(sum_{v}), 0)",
+    "mean": "try_divide(sum(sum_{v}), sum(n_{v}))",
+    "min": "min(min_{v})",
+    "max": "max(max_{v})",
+    "std": """CASE WHEN sum(n_{v}) < 2 THEN NULL WHEN min(min_{v}) = max(max_{v}) THEN 0
+        ELSE sqrt(abs(sum(squares_{v} + n_{v} * shift_{v} * shift_{v})
+            - sum(n_{v} * shift_{v}) * sum(n_{v} * shift_{v}) / sum(n_{v})) / (sum(n_{v}) - 1)) END""",
+    "median": "max(medians_{v}[_nth_window])",
+    "nunique": "sum(latest_{v})",
+    "approx_nunique": "hll_sketch_estimate(hll_union_agg(sketch_{v}))",
+    "active_months": "bigint(bit_count(bit_or(IF(n_{v} > 0, shiftleft(1L, _lag), 0))))",
+    "slope": "try_divide(coalesce(sum(_centred_rank * sum_{v}), 0), max(_rank_spread))",
 }
 
 _NEEDS = {
@@ -99,11 +95,11 @@ def trailing_features(
     audience: DataFrame | None = None,
     facts_are_stored: bool = False,
 ) -> DataFrame:
-    """One row per entity and cohort, with a column ``<feature>_m<window>`` for every window.
+    """One row per entity, cohort and ``window_months``, with a column for each feature.
 
     A window of w months covers the facts whose ``month`` (YYYYmm) is one of the w before the
-    cohort; without such facts its features are null. The result has the (entity, cohort) rows of
-    ``audience``, or else those with facts in the longest window.
+    cohort; without such facts its features are null. The result has all windows of the (entity,
+    cohort) rows of ``audience``, or without an audience just the windows that hold facts.
 
     Distinct counts, medians and slopes read the facts a second time. The columns needed are then
     copied to the shared folder first, unless ``facts`` is a stored table already.
@@ -122,17 +118,20 @@ def trailing_features(
     return plan.finish(merged).withColumnRenamed("_entity", entity)
 
 
-def by_window(wide: DataFrame, names: Sequence[str], windows: Sequence[int]) -> DataFrame:
-    """Turn the result of ``trailing_features`` into one row per ``window_months``."""
-    suffixed = {f"{name}_m{window}" for name in names for window in windows}
-    keys = [quoted(column) for column in wide.columns if column not in suffixed]
-    structs = [
-        f"struct({window} AS window_months, "
-        + ", ".join(f"{quoted(f'{name}_m{window}')} AS {quoted(name)}" for name in names)
-        + ")"
-        for window in windows
-    ]
-    return wide.selectExpr(*keys, f"inline(array({', '.join(structs)}))")
+def windows_side_by_side(features: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Pivot ``trailing_features`` to one row per entity and cohort, as ``<feature>_m<window>``."""
+    entity, cohort, _, *names = features.columns
+    # Moving each window as one struct keeps the generated code small however many features it has.
+    packed = features.select(entity, cohort, "window_months", F.struct(*names).alias("features"))
+    return (
+        packed.groupBy(entity, cohort)
+        .agg(*_aliased({f"m{w}": f"first(IF(window_months = {w}, features, NULL), true)" for w in windows}))
+        .selectExpr(
+            quoted(entity),
+            cohort,
+            *(f"m{w}.{quoted(name)} AS {quoted(f'{name}_m{w}')}" for w in windows for name in names),
+        )
+    )
 
 
 class _Plan:
@@ -142,14 +141,14 @@ class _Plan:
         if not windows or not all(1 <= window <= LONGEST_WINDOW for window in windows):
             raise ValueError(f"windows must be 1 to {LONGEST_WINDOW} months long, got {windows}")
         for aggregate in spec.aggregates:
-            changing = spec.as_of.keys() & re.findall(r"\w+", aggregate.value)
+            changing = spec.as_of.keys() & words(aggregate.value)
             if aggregate.function == "nunique" and changing:
                 raise ValueError(f"{aggregate.name}: nunique cannot use the as_of columns {changing}")
         self.spec = spec
         self.windows = list(windows)
         self.reach = max(windows)
         self.cohort_months = sorted(map(month_number, cohorts))
-        self.aggregates = [*spec.aggregates, *map(_row_count, spec.aggregates)]
+        self.aggregates = [_ALL_ROWS, *spec.aggregates, *map(_row_count, spec.aggregates)]
         expressions = dict.fromkeys(aggregate.value for aggregate in self.aggregates)
         self.columns = {sql: f"v{index}" for index, sql in enumerate(expressions)}
 
@@ -244,8 +243,9 @@ class _Plan:
         in_window = {f"n_m{w}": F.expr(f"IF(_lag <= {w}, n, 0)") for w in self.windows}
         spread = self._spread(counts).select("_entity", "_cohort", "value", *_named(in_window))
         ranked = totals(spread, ["_entity", "_cohort"], ["value"], list(in_window))
-        middles = {f"median_{value}_m{w}": quantile(Fraction(1, 2), f"n_m{w}") for w in self.windows}
-        return _for_one_cohort(ranked.groupBy("_entity", "_cohort").agg(*_named(middles)))
+        middles = F.array(*(quantile(Fraction(1, 2), count) for count in in_window))
+        per_cohort = ranked.groupBy("_entity", "_cohort")
+        return _for_one_cohort(per_cohort.agg(middles.alias(f"medians_{value}")))
 
     def _spread(self, spans: DataFrame) -> DataFrame:
         """One copy of each row for every requested cohort within its span."""
@@ -256,25 +256,28 @@ class _Plan:
         )
 
     def merge(self, partials: DataFrame, rows: DataFrame, members_only: bool) -> DataFrame:
-        """Merge partials into one row per entity and cohort."""
-        # Shuffling before the rows multiply serves the window and the aggregation alike.
-        spread = self._spread(partials.repartition("_entity"))
-        spread = spread.select("*", *_aliased({**self._mean_shifts(), **self._trend_axes(rows)}))
+        """Merge partials into one row per entity, cohort and window."""
+        windows = F.posexplode(F.lit(self.windows)).alias("_nth_window", "window_months")
         features = {
-            f"{aggregate.name}_m{window}": (
-                f"IF({self._merged(_row_count(aggregate), window)} > 0, "
-                f"{self._merged(aggregate, window)}, NULL)"
-            )
-            for window in self.windows
-            for aggregate in self.spec.aggregates
+            each.name: f"IF({self._merged(_row_count(each))} > 0, {self._merged(each)}, NULL)"
+            for each in self.spec.aggregates
         }
-        features["_wanted"] = "bool_or(_member)" if members_only else "true"
-        return spread.groupBy("_entity", "_cohort").agg(*_aliased(features)).where("_wanted")
+        has_facts = f"{self._merged(_ALL_ROWS)} > 0"
+        features["_wanted"] = "bool_or(_member)" if members_only else has_facts
+        return (
+            # Shuffling before the rows multiply serves the window function and the aggregation.
+            self._spread(partials.repartition("_entity"))
+            .select("*", *_aliased(self._mean_shifts()))
+            .select("*", windows)
+            .where("_lag <= window_months")
+            .select("*", *_aliased(self._trend_axis(rows)))
+            .groupBy("_entity", "_cohort", "window_months")
+            .agg(*_aliased(features))
+            .where("_wanted")
+        )
 
-    def _merged(self, aggregate: Aggregate, window: int) -> str:
-        in_window = f"FILTER (WHERE _lag <= {window})" if window < self.reach else ""
-        value = self.columns[aggregate.value]
-        return _MERGES[aggregate.function].format(v=value, window=window, in_window=in_window)
+    def _merged(self, aggregate: Aggregate) -> str:
+        return _MERGES[aggregate.function].format(v=self.columns[aggregate.value])
 
     def _mean_shifts(self) -> dict[str, str]:
         """Each month's mean relative to that of the cohort's latest month with values.
@@ -289,8 +292,8 @@ class _Plan:
             for value, mean in means.items()
         }
 
-    def _trend_axes(self, rows: DataFrame) -> dict[str, str]:
-        """Per window, a month's centred rank among the months with facts, and the ranks' spread."""
+    def _trend_axis(self, rows: DataFrame) -> dict[str, str]:
+        """A month's centred rank among the window's months with facts, and those ranks' spread."""
         if not self.values_for("slope"):
             return {}
         origin = min(self.cohort_months, default=0) - self.reach
@@ -301,30 +304,24 @@ class _Plan:
         def before(month: str) -> str:
             return f"double(get(array({counts}), {month} - ({origin})))"
 
-        axes = {}
-        for window in self.windows:
-            first, end = before(f"_cohort - {window}"), before("_cohort")
-            axes[f"_centred_m{window}"] = f"{before('_month')} - ({first} + {end} - 1) / 2"
-            axes[f"_spread_m{window}"] = f"(pow({end} - {first}, 3) - ({end} - {first})) / 12"
-        return axes
+        first, end = before("_cohort - window_months"), before("_cohort")
+        return {
+            "_centred_rank": f"{before('_month')} - ({first} + {end} - 1) / 2",
+            "_rank_spread": "{0} * ({0} * {0} - 1) / 12".format(f"({end} - {first})"),
+        }
 
     def finish(self, merged: DataFrame) -> DataFrame:
         """Evaluate formulas and put the features in their order."""
         formulas = {formula.name: formula.sql for formula in self.spec.formulas}
-        features = []
-        for window in self.windows:
-            inputs = {each.name: quoted(f"{each.name}_m{window}") for each in self.spec.aggregates}
-            context = {**inputs, "window_months": window, "cohort_start": "cohort_start"}
-            for name in self.spec.names:
-                sql = formulas[name].format_map(context) if name in formulas else inputs[name]
-                features.append(f"{sql} AS {quoted(f'{name}_m{window}')}")
+        features = {name: formulas.get(name, quoted(name)) for name in self.spec.names}
         calendar = {COHORT: month_to_cohort("_cohort"), "cohort_start": _start_of(F.col("_cohort"))}
-        return merged.withColumns(calendar).selectExpr("_entity", COHORT, *features)
+        keys = ["_entity", COHORT, "window_months"]
+        return merged.withColumns(calendar).select(*keys, *_aliased(features))
 
 
 def _row_count(aggregate: Aggregate) -> Aggregate:
     """Counts the rows that an aggregate looks at; without any, the aggregate is null."""
-    return Aggregate("rows", "count", where=aggregate.where)
+    return replace(_ALL_ROWS, where=aggregate.where)
 
 
 def _for_one_cohort(frame: DataFrame) -> DataFrame:

@@ -1,63 +1,29 @@
-"""Fits Spark ML classifiers by family name and keeps them together with their input encoding."""
+"""Fits and loads churn classifiers by family name."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import cache, cached_property, partial
-from typing import Self
 
-from pyspark.ml import Estimator, Model, classification
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.modeling.encoding import (
-    LinearEncoding,
-    TreeEncoding,
-    finite_moments,
-    frequent_levels,
-    kept_levels,
+from ebbtide.modeling.encoding import TreeEncoding, kept_levels
+from ebbtide.modeling.logistic import LOGISTIC_REGRESSION, LogisticClassifier
+from ebbtide.modeling.trees import (
+    BOOSTED_TREES,
+    TREE_MODELS,
+    TreeClassifier,
+    TreeSettings,
+    encode_examples,
 )
-from ebbtide.operators.checks import DataCheckError, require_columns
-from ebbtide.operators.reshape import numeric_columns, text_columns
+from ebbtide.operators.checks import DataCheckError
+from ebbtide.operators.reshape import text_columns
 from ebbtide.settings import TARGET
 from ebbtide.sources import files
 
-BOOSTED_TREES = "boosted_trees"
-RANDOM_FOREST = "random_forest"
-DECISION_TREE = "decision_tree"
-LOGISTIC_REGRESSION = "logistic_regression"
+FAMILIES = (*TREE_MODELS, LOGISTIC_REGRESSION)
 
-FAMILIES = {
-    BOOSTED_TREES: classification.GBTClassificationModel,
-    RANDOM_FOREST: classification.RandomForestClassificationModel,
-    DECISION_TREE: classification.DecisionTreeClassificationModel,
-    LOGISTIC_REGRESSION: classification.LogisticRegressionModel,
-}
-
-# Working columns of the Spark ML models; they never reach a result.
-_INPUTS, _LABEL, _WEIGHT = "_inputs", "_label", "_weight"
-_OUTPUTS = _MARGINS, _PROBABILITIES, _CLASS = "_margins", "_probabilities", "_class"
-
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_DEEPEST_TREE = 30
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """Settings of the tree families. Every level of a boosted tree is one pass over the rows.
-
-    ``row_share`` and ``feature_share`` are sampled per tree and per split. ``balanced`` weights
-    both classes equally and applies to logistic regression too.
-    """
-
-    n_trees: int = 10
-    learning_rate: float = 0.3
-    max_depth: int = 3
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    min_leaf_rows: int = 20
-    balanced: bool = False
-    seed: int = 42
+type Classifier = TreeClassifier | LogisticClassifier
 
 
 @dataclass(frozen=True)
@@ -70,135 +36,49 @@ class Recipe:
 
     def __post_init__(self) -> None:
         if self.family not in FAMILIES:
-            raise ValueError(f"unknown model family {self.family!r}; choose from {list(FAMILIES)}")
-
-
-@dataclass(frozen=True)
-class Classifier:
-    """A fitted model that takes plain feature columns."""
-
-    family: str
-    encoding: TreeEncoding | LinearEncoding
-    model: Model
-
-    @property
-    def features(self) -> list[str]:
-        return list(self.encoding.features)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the churn probability as ``proba``, replacing a column of that name."""
-        require_columns(rows, self.features, "the table to score")
-        predicted = self.model.transform(rows.select("*", _input_vector(self.encoding)))
-        proba = vector_to_array(F.col(_PROBABILITIES))[1]
-        return predicted.withColumn("proba", proba).drop(_INPUTS, *_OUTPUTS)
-
-    def trace(self, rows: DataFrame) -> DataFrame:
-        """Add boosted trees' ``log_odds`` and the ``leaves`` reached, numbered from the left."""
-        inputs = rows.select("*", _input_vector(self.encoding))
-        traced = self.model.transform(inputs, {self.model.leafCol: "leaves"})
-        half_log_odds = vector_to_array(F.col(_MARGINS))[1]
-        outputs = {"log_odds": 2 * half_log_odds, "leaves": vector_to_array(F.col("leaves"))}
-        return traced.withColumns(outputs).drop(_INPUTS, *_OUTPUTS)
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the impurity that a tree model's splits remove."""
-        shares = self.model.featureImportances.toArray().tolist()
-        return dict(zip(self.features, shares, strict=True))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/model")
-        description = {"family": self.family, "encoding": asdict(self.encoding)}
-        files.write_json(spark, f"{path}/inputs.json", description)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        if not files.exists(spark, f"{path}/inputs.json"):
-            raise DataCheckError(f"no fitted model at {path}")
-        description = files.read_json(spark, f"{path}/inputs.json")
-        family = description["family"]
-        encoding = LinearEncoding if family == LOGISTIC_REGRESSION else TreeEncoding
-        return cls(family, encoding(**description["encoding"]), FAMILIES[family].load(f"{path}/model"))
+            raise ValueError(f"unknown model family {self.family!r}; choose from {FAMILIES}")
 
 
 class Trainer:
-    """Fits any number of recipes on one set of labelled rows, counting each thing only once."""
+    """Fits any number of recipes on one set of labelled rows, preparing each thing only once."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
         self._kept_levels = cache(partial(kept_levels, rows))
-        self._examples = cache(self._encode)
+        self._tree_examples = cache(self._encode_for_trees)
 
     @cached_property
     def class_sizes(self) -> tuple[int, int]:
         """The numbers of sellers who stayed and who churned."""
-        return tuple(self.rows.agg(*(F.count_if(F.col(TARGET) == label) for label in (0, 1))).first())
+        sizes = (F.count_if(F.col(TARGET) == label) for label in (0, 1))
+        return tuple(self.rows.agg(*sizes).first())
 
     def fit(self, recipe: Recipe) -> Classifier:
-        encoding, examples = self._examples(
-            tuple(recipe.features), recipe.family == LOGISTIC_REGRESSION, recipe.settings.balanced
-        )
-        estimator = self._estimator(recipe)
-        estimator.setFeaturesCol(_INPUTS).setLabelCol(_LABEL).setWeightCol(_WEIGHT)
-        estimator.setRawPredictionCol(_MARGINS).setProbabilityCol(_PROBABILITIES)
-        estimator.setPredictionCol(_CLASS)
-        return Classifier(recipe.family, encoding, estimator.fit(examples))
-
-    def _encode(
-        self, features: Sequence[str], linear: bool, balanced: bool
-    ) -> tuple[TreeEncoding | LinearEncoding, DataFrame]:
-        """Learn an encoding and checkpoint its vectors, which keeps it out of every later task."""
-        encoding = self._encoding(list(features), linear)
-        weight = F.lit(1.0)
-        if balanced and all(self.class_sizes):
-            stayed, churned = (sum(self.class_sizes) / (2 * size) for size in self.class_sizes)
-            weight = F.when(F.col(TARGET) == 1, churned).otherwise(stayed)
-        label = F.col(TARGET).alias(_LABEL, metadata=_TWO_CLASSES)
-        examples = self.rows.select(_input_vector(encoding), label, weight.alias(_WEIGHT))
-        return encoding, examples.checkpoint()
-
-    def _encoding(self, features: list[str], linear: bool) -> TreeEncoding | LinearEncoding:
-        text = text_columns(self.rows, features)
-        if not linear:
-            return TreeEncoding(features, {name: self._kept_levels(name) for name in text})
-        return LinearEncoding(
-            features,
-            {name: frequent_levels(self.rows, F.col(name)) for name in text},
-            finite_moments(self.rows, numeric_columns(self.rows, features)),
-        )
-
-    def _estimator(self, recipe: Recipe) -> Estimator:
-        settings = recipe.settings
+        features, balanced = tuple(recipe.features), recipe.settings.balanced
         if recipe.family == LOGISTIC_REGRESSION:
-            # Spark averages the loss, so 1/n weighs half the squared weights against its sum.
-            return classification.LogisticRegression(
-                regParam=1 / sum(self.class_sizes), standardization=False, maxIter=1000, tol=1e-12
-            )
-        tree = {
-            "maxDepth": min(settings.max_depth, _DEEPEST_TREE),
-            "minInstancesPerNode": settings.min_leaf_rows,
-            "seed": settings.seed,
-        }
-        if recipe.family == DECISION_TREE:
-            return classification.DecisionTreeClassifier(**tree)
-        ensemble = {
-            "subsamplingRate": settings.row_share,
-            "featureSubsetStrategy": str(float(settings.feature_share)),
-            **tree,
-        }
-        if recipe.family == RANDOM_FOREST:
-            return classification.RandomForestClassifier(numTrees=settings.n_trees, **ensemble)
-        return classification.GBTClassifier(
-            maxIter=settings.n_trees, stepSize=settings.learning_rate, **ensemble
-        )
-
-
-def _input_vector(encoding: TreeEncoding | LinearEncoding) -> Column:
-    """The inputs as one vector, with the metadata that tells trees which ones are categories."""
-    inputs, categories = encoding.inputs(), encoding.category_counts()
-    attributes = {
-        "numeric": [{"idx": index} for index in range(len(inputs)) if index not in categories],
-        "nominal": [{"idx": index, "num_vals": count} for index, count in categories.items()],
-    }
-    described = {kind: members for kind, members in attributes.items() if members}
-    metadata = {"ml_attr": {"attrs": described, "num_attrs": len(inputs)}}
-    return array_to_vector(F.array(*inputs)).alias(_INPUTS, metadata=metadata)
+            return LogisticClassifier.fit(self.rows, features, TARGET, self._row_weight(balanced))
+        encoding, examples = self._tree_examples(features, balanced)
+        return TreeClassifier.fit(recipe.family, recipe.settings, encoding, examples)
+
+    def _encode_for_trees(
+        self, features: Sequence[str], balanced: bool
+    ) -> tuple[TreeEncoding, DataFrame]:
+        levels = {name: self._kept_levels(name) for name in text_columns(self.rows, features)}
+        encoding = TreeEncoding(features, levels)
+        return encoding, encode_examples(self.rows, encoding, TARGET, self._row_weight(balanced))
+
+    def _row_weight(self, balanced: bool) -> Column:
+        if not (balanced and all(self.class_sizes)):
+            return F.lit(1.0)
+        stayed, churned = (sum(self.class_sizes) / (2 * size) for size in self.class_sizes)
+        return F.when(F.col(TARGET) == 1, churned).otherwise(stayed)
+
+
+def load_classifier(spark: SparkSession, path: str) -> Classifier:
+    """Read back a classifier of any family from where its ``save`` put it."""
+    if not files.exists(spark, f"{path}/model.json"):
+        raise DataCheckError(f"no fitted model at {path}")
+    saved = files.read_json(spark, f"{path}/model.json")
+    if saved["family"] == LOGISTIC_REGRESSION:
+        return LogisticClassifier.from_dict(saved)
+    return TreeClassifier.from_dict(saved, path)

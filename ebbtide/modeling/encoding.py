@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import constant, finite, quoted
 from ebbtide.functions.text import keep_levels
+from ebbtide.operators.reshape import numeric_columns, text_columns
 from ebbtide.settings import MISSING_LEVEL, MISSING_NUMBER, RARE_LEVEL
 
 # A level is rare if fewer than one training row in this many has it (5%).
@@ -73,10 +75,6 @@ class TreeEncoding:
             for name in self.features
         ]
 
-    def category_counts(self) -> dict[int, int]:
-        """For each categorical input, by position, its number of categories."""
-        return {self.features.index(name): len(kept) + 1 for name, kept in self.levels.items()}
-
     def _category(self, name: str) -> Column:
         known = constant(self.levels[name], "array<string>")
         return F.array_position(known, _level(name)).cast("double")
@@ -101,6 +99,16 @@ class LinearEncoding:
     levels: Mapping[str, Sequence[str | None]]
     moments: Mapping[str, Sequence[float | None]]
 
+    @classmethod
+    def learn(cls, rows: DataFrame, features: Sequence[str]) -> Self:
+        numeric = numeric_columns(rows, features)
+        moments = (F.array(F.avg(finite(name)), F.stddev_pop(finite(name))) for name in numeric)
+        return cls(
+            features,
+            {name: frequent_levels(rows, F.col(name)) for name in text_columns(rows, features)},
+            dict(zip(numeric, rows.agg(F.array(*moments)).first()[0], strict=True)),
+        )
+
     def inputs(self) -> list[Column]:
         inputs = []
         for name, (mean, deviation) in self.moments.items():
@@ -110,12 +118,3 @@ class LinearEncoding:
             indicators = [F.col(name).eqNullSafe(level).cast("double") for level in kept]
             inputs += [*indicators, F.lit(1.0) - sum(indicators)]
         return [column.cast("double") for column in inputs]
-
-    def category_counts(self) -> dict[int, int]:
-        return {}
-
-
-def finite_moments(rows: DataFrame, numeric: Sequence[str]) -> dict[str, list[float | None]]:
-    """Mean and population standard deviation of each column's finite values."""
-    moments = [F.array(F.avg(finite(name)), F.stddev_pop(finite(name))) for name in numeric]
-    return dict(zip(numeric, rows.agg(*moments).first(), strict=True)) if moments else {}

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from ebbtide.evaluation.curves import APPROVAL_RATE, cut_at
 from ebbtide.evaluation.ranking import evaluate
-from ebbtide.modeling import classifier, screens, search, validation
-from ebbtide.modeling.classifier import Recipe, Trainer, TreeSettings
+from ebbtide.modeling import screens, search, validation
+from ebbtide.modeling.classifier import Recipe, Trainer
 from ebbtide.modeling.correlation import correlated_groups
 from ebbtide.modeling.encoding import fill_and_flag, kept_levels
 from ebbtide.modeling.folds import FOLD, Folds
+from ebbtide.modeling.logistic import LOGISTIC_REGRESSION
 from ebbtide.modeling.selection import add_features
 from ebbtide.modeling.stumps import CrossValidatedStumps
+from ebbtide.modeling.trees import BOOSTED_TREES, DECISION_TREE, RANDOM_FOREST, TreeSettings
 from ebbtide.operators.reshape import small_table
 from ebbtide.session import run_concurrently
 from ebbtide.settings import (
@@ -41,10 +43,10 @@ logger = logging.getLogger(__name__)
 TRAINING_PERCENTS = (10, 33, 55, 78, 100)
 
 FAMILY_SETTINGS = {
-    classifier.BOOSTED_TREES: TreeSettings(),
-    classifier.RANDOM_FOREST: TreeSettings(n_trees=40, max_depth=6, feature_share=0.3),
-    classifier.DECISION_TREE: TreeSettings(max_depth=5),
-    classifier.LOGISTIC_REGRESSION: TreeSettings(),
+    BOOSTED_TREES: TreeSettings(),
+    RANDOM_FOREST: TreeSettings(n_trees=40, max_depth=6, feature_share=0.3),
+    DECISION_TREE: TreeSettings(max_depth=5),
+    LOGISTIC_REGRESSION: TreeSettings(),
 }
 
 
@@ -212,7 +214,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(PERIODS.with_split_name(_labelled(spark, data_dir)), "splits")
     trainer = Trainer(rows.where("split_name = 'train'"))
     if all(trainer.class_sizes):
-        rows = trainer.fit(Recipe(MODEL_FEATURES, family=classifier.LOGISTIC_REGRESSION)).predict(rows)
+        rows = trainer.fit(Recipe(MODEL_FEATURES, family=LOGISTIC_REGRESSION)).predict(rows)
     else:
         rows = rows.withColumn("proba", F.lit(None).cast("double"))
     return rows.select(*KEY, "split_name", TARGET, F.col("proba").alias("new_proba"))

@@ -9,8 +9,9 @@ import numpy as np
 
 from ebbtide.evaluation.ranking import evaluate
 from ebbtide.modeling.attribution import Explainer
-from ebbtide.modeling.classifier import Recipe, TreeSettings
+from ebbtide.modeling.classifier import Recipe
 from ebbtide.modeling.folds import Folds
+from ebbtide.modeling.trees import TreeSettings
 from ebbtide.operators.reshape import stack
 from ebbtide.operators.sampling import sample_rows
 from ebbtide.session import map_concurrently

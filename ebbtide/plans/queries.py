@@ -16,7 +16,7 @@ from ebbtide.functions.months import cohort_range
 from ebbtide.modeling import screens
 from ebbtide.modeling.attribution import Explainer
 from ebbtide.modeling.churn_model import ChurnModel
-from ebbtide.modeling.classifier import Classifier, Recipe, Trainer
+from ebbtide.modeling.classifier import Recipe, Trainer, load_classifier
 from ebbtide.modeling.folds import lay_out
 from ebbtide.operators.checks import rows_per_key
 from ebbtide.operators.reshape import small_table, stack
@@ -86,8 +86,8 @@ def build_churn_spine(
 ) -> DataFrame:
     """Store the churn label of every eligible seller in all modeling and scoring cohorts."""
     store, activity = Store.open(spark, root), Activity.of(sales(open_tables(spark, data_dir)), settings)
-    cohorts = sorted({*settings.periods.cohorts, *settings.scoring_cohorts})
-    return Population(store, activity, activity.available.labelled(cohorts), settings).write_spine()
+    cohorts = activity.available.labelled(settings.all_cohorts)
+    return Population(store, activity, cohorts, settings).write_spine()
 
 
 def _feature_table(store: Store, data_dir: str, cohorts: Sequence[int]) -> DataFrame:
@@ -260,7 +260,7 @@ def _explain_stored_rows(store: Store, data_dir: str) -> tuple[DataFrame, DataFr
     rows = labelled_scores(runs).where(PERIODS.in_training()).select(*KEY, TARGET, *MODEL_FEATURES)
     rows = lay_out(rows)
     Trainer(rows).fit(Recipe(MODEL_FEATURES)).save(store.spark, path)
-    explainer = Explainer(Classifier.load(store.spark, path), rows)
+    explainer = Explainer(load_classifier(store.spark, path), rows)
     return monitoring.report_attributions(store.within(SCORING), explainer, issued_scores(runs), DEFAULTS)
 
 

@@ -53,6 +53,11 @@ def pre_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketplace.prepare_customers(raw("customers"), _pairs(raw))
 
 
+def pre_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seller once, with a repaired zip."""
+    return marketplace.prepare_sellers(open_tables(spark, data_dir)("sellers"))
+
+
 def zip_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One centroid and one clean place name per zip."""
     return geography.describe_zips(open_tables(spark, data_dir)("geolocation"))

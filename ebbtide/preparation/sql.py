@@ -49,6 +49,11 @@ SELECT order_id, seller_id, customer_unique_id,
     customer_state, {cohort_of(_PURCHASE)} AS cohort_info, order_status
 FROM pairs JOIN shop_orders USING (order_id) JOIN customers USING (customer_id)"""
 
+PRE_SELLERS = f"""
+SELECT DISTINCT seller_id, {padded("seller_zip_code_prefix")} AS seller_zip_code_prefix,
+    seller_city, seller_state
+FROM sellers"""
+
 ZIP_DIRECTORY = rf"""
 SELECT zip, count(*) AS n_points, avg({without_nan("geolocation_lat")}) AS lat,
     avg({without_nan("geolocation_lng")}) AS lng, count(DISTINCT place) AS n_cities,

@@ -6,9 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits a hot join key only if that costs no further shuffle. Here a single
-# order or product may hold a third of a table, so the further shuffle is the smaller evil.
-RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RUNTIME_DEFAULTS = {
+    # One order, product or zip may hold a third of a table. Have adaptive execution split such a
+    # join key early, and also where the split costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Rows are shuffled before they are spread over cohorts and windows, so even a small shuffle
+    # can feed enough work for every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

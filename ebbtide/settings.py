@@ -140,6 +140,11 @@ class Settings:
     def scoring_cohorts(self) -> list[int]:
         return cohort_range(self.scoring_start, self.scoring_end)
 
+    @property
+    def all_cohorts(self) -> list[int]:
+        """The cohorts that are modelled, scored or both."""
+        return sorted({*self.periods.cohorts, *self.scoring_cohorts})
+
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Self:
         """Build settings from parsed JSON; missing entries keep their defaults."""

@@ -4,6 +4,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from ebbtide.features import queries, sql, trailing
 from ebbtide.features.catalog import SOURCES, feature_names
@@ -19,7 +20,7 @@ def compute(spark, facts, spec, windows=(3,)):
     result = trailing.trailing_features(
         frame, spec, entity="shop", month="month", cohorts=[201807], windows=windows
     )
-    return {row.shop: row[2:] for row in result.collect()}
+    return {row.shop: row[2:] for row in trailing.windows_side_by_side(result, windows).collect()}
 
 
 def test_the_catalog_has_370_features_including_the_production_ones():
@@ -58,7 +59,7 @@ def test_a_specification_can_come_from_json_and_be_narrowed(spark):
             "features": [
                 {"name": "_total", "function": "sum", "column": "more"},
                 {"name": "large", "function": "count", "where": "x > 5"},
-                {"name": "monthly", "sql": "{_total} / {window_months}"},
+                {"name": "monthly", "sql": "_total / window_months"},
             ],
         }
     )
@@ -70,8 +71,8 @@ def test_a_specification_can_come_from_json_and_be_narrowed(spark):
 def test_faulty_specifications_are_refused(spark):
     with pytest.raises(ValueError, match="not one of"):
         Aggregate("x", "mode", "x")
-    with pytest.raises(ValueError, match="unknown aggregates"):
-        FeatureSpec([Formula("y", "{x} + 1")])
+    with pytest.raises(AnalysisException, match="no_such_aggregate"):
+        compute(spark, [], FeatureSpec([Formula("y", "no_such_aggregate + 1")]))
     changing = FeatureSpec([Aggregate("n", "nunique", "age")], as_of={"age": "cohort_start"})
     with pytest.raises(ValueError, match="as_of"):
         compute(spark, [], changing)

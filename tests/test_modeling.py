@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.modeling import queries, search
-from ebbtide.modeling.classifier import FAMILIES, Classifier, Recipe, Trainer, TreeSettings
+from ebbtide.modeling.classifier import FAMILIES, Recipe, Trainer, load_classifier
 from ebbtide.modeling.encoding import kept_levels
 from ebbtide.modeling.folds import Folds
+from ebbtide.modeling.trees import TreeSettings
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.reshape import small_table
 from ebbtide.settings import MODEL_FEATURES, NUMERIC_FEATURES, PERIODS
@@ -62,7 +63,7 @@ def test_levels_are_grouped_only_when_there_are_many(spark, counts, kept):
 def test_a_reloaded_classifier_predicts_the_same(spark, folds, tmp_path, family):
     fitted = folds.fit(Recipe(["ord_recency_m9", "sel_seller_state"], SMALL_TREES, family))
     fitted.save(spark, str(tmp_path))
-    loaded = Classifier.load(spark, str(tmp_path))
+    loaded = load_classifier(spark, str(tmp_path))
     assert_same_rows(
         *(model.predict(folds.rows).select(*ORDER, "proba") for model in (loaded, fitted)), 0, 0
     )
@@ -74,7 +75,7 @@ def test_unknown_families_and_missing_models_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown model family"):
         Recipe(MODEL_FEATURES, family="neural")
     with pytest.raises(DataCheckError, match="no fitted model"):
-        Classifier.load(spark, str(tmp_path))
+        load_classifier(spark, str(tmp_path))
 
 
 def test_balancing_weighs_both_classes_equally(spark):
@@ -196,4 +197,4 @@ def test_logistic_baseline_reaches_the_penalised_optimum(spark, request, dataset
     folder = request.getfixturevalue(dataset)
     expected = logistic_optimum(labelled_rows(folder, "split_name IS NOT NULL"))
     result = to_pandas(queries.logistic_baseline(spark, folder), *ORDER)
-    np.testing.assert_allclose(result.new_proba, expected, atol=1e-6)
+    np.testing.assert_allclose(result.new_proba, expected, atol=1e-10)
