@@ -63,7 +63,9 @@ def label_churn(
 
 def churn_by_cohort(spine: DataFrame) -> DataFrame:
     """Size and churn rate of each cohort, with the shares that help to place a train/test split."""
-    sizes = spine.groupBy(COHORT).agg(F.count("*").alias("volume"), F.avg(TARGET).alias("churn_rate"))
+    sizes = spine.groupBy(COHORT).agg(
+        F.count("*").alias("volume"), F.avg(TARGET).alias("churn_rate")
+    )
     return bounded_running_totals(sizes, [], [COHORT], ["volume"]).selectExpr(
         COHORT,
         "volume",

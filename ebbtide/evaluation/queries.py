@@ -27,7 +27,9 @@ def rating_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.rating_order(rows.dropna(subset="state"), ["split_name", "grain", "state"])
 
 
-def rating_order_over_time(spark: SparkSession, data_dir: str, ratings: str = "ABCDEFG") -> DataFrame:
+def rating_order_over_time(
+    spark: SparkSession, data_dir: str, ratings: str = "ABCDEFG"
+) -> DataFrame:
     """Volume and churn rate of all ratings side by side, for each state and month."""
     rows = _labelled(spark, data_dir).dropna(subset="state")
     return tables.ratings_side_by_side(rows, ["state", COHORT], ratings)

@@ -58,15 +58,19 @@ CONFUSION_RATES = {
 }
 
 
-def class_counts(
-    rows: DataFrame, by: Sequence[str], value: str = "proba", label: str = TARGET
-) -> DataFrame:
-    """Positives and negatives per group and distinct ``value``, with cumulative and total counts."""
-    counts = rows.groupBy(*by, F.col(value).alias("value")).agg(
+def tally_classes(rows: DataFrame, by: Sequence[str], value: str, label: str = TARGET) -> DataFrame:
+    """Positives and negatives per group and distinct ``value``."""
+    return rows.groupBy(*by, F.col(value).alias("value")).agg(
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == 0).alias("negatives"),
     )
-    return running_totals(counts, by, ["value"], CLASSES)
+
+
+def class_counts(
+    rows: DataFrame, by: Sequence[str], value: str = "proba", label: str = TARGET
+) -> DataFrame:
+    """``tally_classes`` with the cumulative and total counts that all metrics start from."""
+    return running_totals(tally_classes(rows, by, value, label), by, ["value"], CLASSES)
 
 
 def metrics(*names: str) -> list[Column]:
@@ -95,9 +99,10 @@ def estimate_auc_ks(rows: DataFrame, by: Sequence[str], points: int = 1000) -> D
     quantiles then stand in for the class; a tied value simply takes up several of them.
     """
     levels = constant([(step + 0.5) / points for step in range(points)], "array<double>")
+    quantiles = F.percentile_approx("proba", levels, accuracy=10 * points)
     stand_ins = (
         rows.groupBy(*by, (F.col(TARGET) == 1).alias("churned"))
-        .agg(F.count("*").alias("size"), F.percentile_approx("proba", levels, 10 * points).alias("at"))
+        .agg(F.count("*").alias("size"), quantiles.alias("at"))
         .select(*by, "churned", "size", F.explode("at").alias("value"))
         .groupBy(*by, "value")
         .agg(

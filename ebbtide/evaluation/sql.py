@@ -36,16 +36,20 @@ SELECT split_name, grain, state, rating, count(*) AS volume, avg(target_churn) A
 FROM grouped WHERE split_name IS NOT NULL GROUP BY 1, 2, 3, 4
 WINDOW whole AS (PARTITION BY split_name, grain, state)"""
 
+_VOLUME = "count(*) FILTER (lower(rating) = '{0}') AS volume_{0}"
+_CHURN_RATE = "avg(target_churn) FILTER (lower(rating) = '{0}') AS churn_rate_{0}"
+
 RATING_ORDER_OVER_TIME = f"""
 WITH {LABELLED}
 SELECT sel_seller_state AS state, cohort,
-    {", ".join(f"count(*) FILTER (lower(rating) = '{r}') AS volume_{r}" for r in "abcdefg")},
-    {", ".join(f"avg(target_churn) FILTER (lower(rating) = '{r}') AS churn_rate_{r}" for r in "abcdefg")}
+    {", ".join(map(_VOLUME.format, "abcdefg"))},
+    {", ".join(map(_CHURN_RATE.format, "abcdefg"))}
 FROM labelled WHERE sel_seller_state IS NOT NULL GROUP BY 1, 2"""
 
 CHURN_BY_PROBA_BIN = f"""
 WITH {LABELLED},
-splits AS (SELECT split_name, proba AS value, target_churn FROM labelled WHERE split_name IS NOT NULL),
+splits AS (
+    SELECT split_name, proba AS value, target_churn FROM labelled WHERE split_name IS NOT NULL),
 edges AS ({quantile_edges("splits", "split_name", 9)}),
 cuts AS ({inner_cuts("edges", "split_name")}),
 binned AS (
@@ -56,7 +60,7 @@ binned AS (
             WHERE cuts.split_name = splits.split_name AND edge >= value) AS upper_edge
     FROM splits)
 SELECT split_name,
-    chr((64 + row_number() OVER (PARTITION BY split_name ORDER BY upper_edge))::INTEGER) AS bin_name,
+    chr((64 + row_number() OVER (PARTITION BY split_name ORDER BY upper_edge))::INT) AS bin_name,
     lower_edge, upper_edge, count(*) AS n, avg(target_churn) AS churn_rate
 FROM binned GROUP BY split_name, lower_edge, upper_edge"""
 
@@ -112,7 +116,8 @@ FROM (SELECT *, {_RATES} FROM counted WHERE n_flagged > 0)"""
 ROC_PR_CURVES = f"""
 WITH {LABELLED},
 classes AS (
-    SELECT 'churn' AS curve, round(proba, 9) AS threshold, target_churn = 1 AS positive FROM labelled
+    SELECT 'churn' AS curve, round(proba, 9) AS threshold, target_churn = 1 AS positive
+    FROM labelled
     UNION ALL SELECT 'not_churn', round(1 - proba, 9), target_churn = 0 FROM labelled),
 cases AS (SELECT * FROM classes UNION ALL SELECT 'micro', threshold, positive FROM classes)
 SELECT DISTINCT curve, threshold, count(*) FILTER (positive) OVER above AS tp,

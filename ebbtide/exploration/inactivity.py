@@ -46,7 +46,9 @@ def gaps_after_days(sales: DataFrame) -> DataFrame:
     holds every gap of ``gaps_after_sales`` in at most one row per seller and calendar day.
     """
     days = sales.groupBy(SELLER, F.to_date(PURCHASE).alias("day")).agg(
-        F.count("*").alias("n_sales"), F.min(PURCHASE).alias("opens"), F.max(PURCHASE).alias("closes")
+        F.count("*").alias("n_sales"),
+        F.min(PURCHASE).alias("opens"),
+        F.max(PURCHASE).alias("closes"),
     )
     days = materialize(days, "selling-days")
     following = F.lead("opens").over(Window.partitionBy(SELLER).orderBy("day"))

@@ -42,7 +42,8 @@ def column_profile(frame: DataFrame) -> DataFrame:
         time = column if data_type == "timestamp_ntz" else "CAST(NULL AS timestamp_ntz)"
         totals.append(
             f"""struct({slot} AS slot, count(*) AS n_rows, count_if({column} IS NULL) AS n_null,
-            sum(length({text})) AS n_chars, sum(double({number})) AS total, max({time}) AS latest)"""
+            sum(length({text})) AS n_chars, sum(double({number})) AS total,
+            max({time}) AS latest)"""
         )
         # Adding zero turns -0.0 into 0.0, which it equals as a number but not as text.
         values.append(f"string({column} + 0)" if name in numbers else f"string({column})")
@@ -61,13 +62,14 @@ def column_profile(frame: DataFrame) -> DataFrame:
     )
 
 
-def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count ``n`` and ``volume_share`` of each combination of values; nulls are left out."""
-    counts = materialize(frame.dropna(subset=columns).groupBy(*columns).count(), "counts")
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.select(*columns, F.col("count").alias("n")).withColumn(
-        "volume_share", F.col("n") / total
-    )
+def value_counts(frame: DataFrame, columns: Sequence[str], stands_for: str = "1") -> DataFrame:
+    """Count ``n`` and ``volume_share`` of each combination of values; nulls are left out.
+
+    ``stands_for`` is SQL for the number of times that a row counts.
+    """
+    grouped = frame.dropna(subset=columns).groupBy(*columns)
+    counts = materialize(grouped.agg(F.expr(f"sum({stands_for}) AS n")), "counts")
+    return counts.withColumn("volume_share", F.col("n") / counts.agg(F.sum("n")).scalar())
 
 
 def distinct_per_key(frame: DataFrame, key: str, column: str) -> DataFrame:
@@ -97,7 +99,7 @@ def set_overlap(sets: Mapping[str, DataFrame]) -> DataFrame:
     for flags in product((True, False), repeat=len(sets)):
         if any(flags):
             inside = dict(zip(sets, flags, strict=True))
-            matches = " AND ".join(f"({quoted(name)} > 0) = {flag}" for name, flag in inside.items())
+            matches = " AND ".join(f"({quoted(name)} > 0) = {inside[name]}" for name in sets)
             labels = [F.lit(flag).alias(f"in_{name}") for name, flag in inside.items()]
             regions.append(F.struct(*labels, F.count_if(F.expr(matches)).alias("n")))
     return (

@@ -8,7 +8,7 @@ from ebbtide.functions.months import elapsed_days
 from ebbtide.functions.text import pad_zip
 from ebbtide.operators import checks
 from ebbtide.operators.quantiles import describe
-from ebbtide.operators.reshape import stack
+from ebbtide.operators.reshape import stack, union_all
 from ebbtide.preparation.marketplace import sales
 from ebbtide.settings import COHORT, DELIVERED, EVENT_MONTH, KEY, SELLER
 from ebbtide.sources.schemas import RAW_SCHEMAS
@@ -118,7 +118,8 @@ def key_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which relations between keys are one-to-many, and how strongly."""
     raw = open_tables(spark, data_dir)
     items, customers, person = raw("order_items"), raw("customers"), "customer_unique_id"
-    purchases = customers.join(raw("shop_orders"), "customer_id", "left")
+    # An inner join plus everyone without an order: an outer join could not split a hot buyer.
+    purchases = union_all([customers.join(raw("shop_orders"), "customer_id"), customers])
     relations = {
         "payment_types_per_order": (raw("order_payments"), "order_id", "payment_type"),
         "reviews_per_order": (raw("order_reviews"), "order_id", "review_id"),
@@ -135,13 +136,13 @@ def key_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by status and by whether they have items; an order counts once per seller."""
     raw = open_tables(spark, data_dir)
-    sellers = raw("order_items").select("order_id", SELLER).distinct()
-    covered = (
-        raw("shop_orders")
-        .join(sellers.withColumn("has_items", F.lit(True)), "order_id", "left")
-        .fillna({"has_items": False})
+    sellers = raw("order_items").select("order_id", SELLER).distinct().groupBy("order_id").count()
+    orders = raw("shop_orders").join(sellers, "order_id", "left")
+    return profiles.value_counts(
+        orders.withColumn("has_items", F.col("count").isNotNull()),
+        ["has_items", "order_status"],
+        stands_for="coalesce(count, 1)",
     )
-    return profiles.value_counts(covered, ["has_items", "order_status"])
 
 
 def describe_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ bands AS (
         unnest([15, 30, 60, 90, 120, 150, 180, 210, 240, NULL]) AS upper_days),
 counted AS (
     SELECT band, upper_days,
-        count(inactivity_days) FILTER (upper_days IS NULL OR inactivity_days <= upper_days) AS volume,
+        count(inactivity_days) FILTER (upper_days IS NULL OR inactivity_days <= upper_days)
+            AS volume,
         count(inactivity_days) AS reached
     FROM bands LEFT JOIN monthly ON inactivity_days > lower_days GROUP BY 1, 2)
 SELECT *, 1 - advance AS recovery
@@ -54,7 +55,8 @@ FROM (SELECT *, lead(reached) OVER (ORDER BY band) / nullif(reached, 0) AS advan
 
 RECOVERY_BY_MONTH_GAP = f"""
 WITH {_DELIVERED},
-active AS (SELECT DISTINCT seller_id, sale_month FROM delivered WHERE sale_month < DATE '2017-07-01'),
+active AS (
+    SELECT DISTINCT seller_id, sale_month FROM delivered WHERE sale_month < DATE '2017-07-01'),
 gaps AS (
     SELECT date_diff('month', sale_month, coalesce(
         lead(sale_month) OVER (PARTITION BY seller_id ORDER BY sale_month), max(sale_month) OVER ()
@@ -75,7 +77,7 @@ calendar AS (
         (SELECT max(sale_month) FROM selling), INTERVAL 1 MONTH)) AS starts
     FROM selling GROUP BY seller_id)
 SELECT seller_id, {cohort_of("starts")} AS cohort, bool_or(sale_month = starts) AS active,
-    date_diff('month', max(sale_month) FILTER (sale_month <= starts), starts)::INTEGER AS idle_months,
+    date_diff('month', max(sale_month) FILTER (sale_month <= starts), starts)::INT AS idle_months,
     {cohort_of("min(sale_month) FILTER (sale_month >= starts)")} AS next_active
 FROM calendar JOIN selling USING (seller_id) GROUP BY seller_id, starts"""
 
@@ -142,7 +144,8 @@ KEY_CARDINALITY_PROFILE = " UNION ALL ".join(
     f"""SELECT '{relation}' AS relation, count(*) AS n_keys, max(n) AS max_count,
         avg(n) AS mean_count, count(*) FILTER (n > 1) AS n_multiple,
         avg((n > 1)::INTEGER) AS share_multiple
-    FROM (SELECT count(DISTINCT {counted}) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY {key})"""
+    FROM (SELECT count(DISTINCT {counted}) AS n FROM {table}
+        WHERE {key} IS NOT NULL GROUP BY {key})"""
     for relation, (table, key, counted) in _RELATIONS.items()
 )
 

@@ -105,7 +105,9 @@ PAYMENTS = FeatureSpec(
         *_statistics(SPREAD, "payment_value", label="value"),
         *_statistics(("max", "median", "min"), "payment_sequential"),
         Aggregate("count_payment_credit_card", "count", "payment_value", BY_CARD),
-        *_statistics(SPREAD, "payment_installments", label="installments_credit_card", where=BY_CARD),
+        *_statistics(
+            SPREAD, "payment_installments", label="installments_credit_card", where=BY_CARD
+        ),
         *_statistics(TOTAL_AND_SPREAD, "payment_value", label="value_credit_card", where=BY_CARD),
         Aggregate("count_payment_not_credit_card", "count", "payment_value", NOT_BY_CARD),
         *_statistics(

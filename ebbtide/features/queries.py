@@ -41,7 +41,7 @@ def _audience_features(
     cohorts: Sequence[int],
     prepare: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Apply ``spec`` for the audience to the facts that ``prepare`` makes of (order, seller) pairs."""
+    """The audience's features of the facts that ``prepare`` makes of (order, seller) pairs."""
     pairs = materialize(marketplace.order_sellers(raw("order_items"), raw("shop_orders")), "pairs")
     return trailing_features(
         prepare(pairs),
@@ -93,7 +93,7 @@ def features_payments(
 def features_customers(
     spark: SparkSession, data_dir: str, cohorts: Sequence[int] = FEATURE_COHORTS
 ) -> DataFrame:
-    """Distinct buyers, zip areas and states per seller and cohort, with the windows side by side."""
+    """Distinct buyers, zip areas and states per seller and cohort, windows side by side."""
     raw = open_tables(spark, data_dir)
     prepare = partial(marketplace.prepare_customers, raw("customers"))
     features = _audience_features(raw, catalog.CUSTOMERS, cohorts, prepare)

@@ -166,7 +166,7 @@ _EXACT_REACH = {
     "n_buyers": "count(DISTINCT customer_unique_id)",
     "n_zips": f"count(DISTINCT {_ZIP})",
 }
-EXACT_CUSTOMER_REACH = f"SELECT * FROM ({_per_window(_BUYERS, _EXACT_REACH, {})}) WHERE n_orders > 0"
+EXACT_CUSTOMER_REACH = f"{_per_window(_BUYERS, _EXACT_REACH, {})} WHERE n_orders > 0"
 
 FEATURES_FROM_SPEC = f"""
 WITH facts AS (

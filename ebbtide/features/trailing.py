@@ -61,7 +61,8 @@ _MERGES = {
     "max": "max(max_{v})",
     "std": """CASE WHEN sum(n_{v}) < 2 THEN NULL WHEN min(min_{v}) = max(max_{v}) THEN 0
         ELSE sqrt(abs(sum(squares_{v} + n_{v} * shift_{v} * shift_{v})
-            - sum(n_{v} * shift_{v}) * sum(n_{v} * shift_{v}) / sum(n_{v})) / (sum(n_{v}) - 1)) END""",
+            - sum(n_{v} * shift_{v}) * sum(n_{v} * shift_{v}) / sum(n_{v})
+        ) / (sum(n_{v}) - 1)) END""",
     "median": "max(medians_{v}[_nth_window])",
     "nunique": "sum(latest_{v})",
     "approx_nunique": "hll_sketch_estimate(hll_union_agg(sketch_{v}))",
@@ -104,18 +105,18 @@ def trailing_features(
     Distinct counts, medians and slopes read the facts a second time. The columns needed are then
     copied to the shared folder first, unless ``facts`` is a stored table already.
     """
-    plan = _Plan(spec, cohorts, windows)
-    rows = plan.value_rows(facts, entity, month)
-    if not facts_are_stored and any(map(plan.values_for, ("nunique", "median", "slope"))):
+    steps = _Calculation(spec, cohorts, windows)
+    rows = steps.value_rows(facts, entity, month)
+    if not facts_are_stored and any(map(steps.values_for, ("nunique", "median", "slope"))):
         rows = materialize(rows, "facts")
-    parts = [plan.monthly_partials(rows), *plan.medians(rows)]
+    parts = [steps.monthly_partials(rows), *steps.medians(rows)]
     if audience is not None:
         members = audience.select(
             F.col(entity).alias("_entity"), cohort_to_month(COHORT).alias("_cohort")
         )
         parts.append(_for_one_cohort(members).withColumn("_member", F.lit(True)))
-    merged = plan.merge(union_all(parts), rows, members_only=audience is not None)
-    return plan.finish(merged).withColumnRenamed("_entity", entity)
+    merged = steps.merge(union_all(parts), rows, members_only=audience is not None)
+    return steps.finish(merged).withColumnRenamed("_entity", entity)
 
 
 def windows_side_by_side(features: DataFrame, windows: Sequence[int]) -> DataFrame:
@@ -123,18 +124,13 @@ def windows_side_by_side(features: DataFrame, windows: Sequence[int]) -> DataFra
     entity, cohort, _, *names = features.columns
     # Moving each window as one struct keeps the generated code small however many features it has.
     packed = features.select(entity, cohort, "window_months", F.struct(*names).alias("features"))
-    return (
-        packed.groupBy(entity, cohort)
-        .agg(*_aliased({f"m{w}": f"first(IF(window_months = {w}, features, NULL), true)" for w in windows}))
-        .selectExpr(
-            quoted(entity),
-            cohort,
-            *(f"m{w}.{quoted(name)} AS {quoted(f'{name}_m{w}')}" for w in windows for name in names),
-        )
-    )
+    structs = {f"m{w}": f"first(IF(window_months = {w}, features, NULL), true)" for w in windows}
+    columns = {f"{name}_m{w}": f"m{w}.{quoted(name)}" for w in windows for name in names}
+    pivoted = packed.groupBy(entity, cohort).agg(*_aliased(structs))
+    return pivoted.select(entity, cohort, *_aliased(columns))
 
 
-class _Plan:
+class _Calculation:
     """The steps of one calculation. Each distinct aggregated expression is a column v0, v1, ..."""
 
     def __init__(self, spec: FeatureSpec, cohorts: Sequence[int], windows: Sequence[int]):
@@ -143,7 +139,7 @@ class _Plan:
         for aggregate in spec.aggregates:
             changing = spec.as_of.keys() & words(aggregate.value)
             if aggregate.function == "nunique" and changing:
-                raise ValueError(f"{aggregate.name}: nunique cannot use the as_of columns {changing}")
+                raise ValueError(f"{aggregate.name}: nunique cannot use as_of columns {changing}")
         self.spec = spec
         self.windows = list(windows)
         self.reach = max(windows)
@@ -159,7 +155,8 @@ class _Plan:
 
     def value_rows(self, facts: DataFrame, entity: str, month: Column | str) -> DataFrame:
         """The facts that some cohort looks back at, reduced to their span and value columns."""
-        visible = {cohort - lag for cohort in self.cohort_months for lag in range(1, self.reach + 1)}
+        lags = range(1, self.reach + 1)
+        visible = {cohort - lag for cohort in self.cohort_months for lag in lags}
         rows = facts.where(self.spec.where)
         for name, sql in self.spec.derived.items():
             rows = rows.withColumn(name, F.expr(sql))
@@ -173,13 +170,14 @@ class _Plan:
 
     def _evaluate_as_of(self, rows: DataFrame) -> DataFrame:
         """Repeat a fact for each lag at which it is unsettled, and once for all later lags."""
-        months_to_settle = cohort_to_month(cohort_of(F.expr(self.spec.settled_at))) - F.col("_month")
-        settled_lag = F.coalesce(months_to_settle + 1, F.lit(self.reach))
+        settles_in = cohort_to_month(cohort_of(F.expr(self.spec.settled_at)))
+        # ``least`` skips null, so a fact that never settles is repeated for every lag.
+        settled_lag = F.least(settles_in - F.col("_month") + 1, F.lit(self.reach))
         first_lag = F.col("_first_lag")
         last_lag = F.when(first_lag < F.col("_settled"), first_lag).otherwise(self.reach)
         cohort_start = _start_of(F.col("_month") + first_lag)
         return (
-            rows.withColumn("_settled", F.greatest(F.least(settled_lag, F.lit(self.reach)), F.lit(1)))
+            rows.withColumn("_settled", F.greatest(settled_lag, F.lit(1)))
             .withColumn("_first_lag", F.expr("explode(sequence(1, _settled))"))
             .withColumns({"_last_lag": last_lag, "cohort_start": cohort_start})
             .withColumns({name: F.expr(sql) for name, sql in self.spec.as_of.items()})
@@ -234,7 +232,8 @@ class _Plan:
                 .agg(F.count("*").alias("n"))
             )
             if any_hot:
-                parts.append(self._median(counts.join(hot, "_entity", "semi"), value, running_totals))
+                of_hot = counts.join(hot, "_entity", "semi")
+                parts.append(self._median(of_hot, value, running_totals))
                 counts = counts.join(hot, "_entity", "anti")
             parts.append(self._median(counts.repartition("_entity"), value, bounded_running_totals))
         return parts

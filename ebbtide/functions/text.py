@@ -27,12 +27,14 @@ def to_ascii(column: Column | str) -> Column:
     Spark has no Unicode normalisation, so this runs in Python; apply it to distinct values.
     """
 
+    def fold(text: str) -> str:
+        return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode().strip()
+
     @F.pandas_udf("string")
-    def fold(texts: pd.Series) -> pd.Series:
-        decomposed = texts.map(lambda text: unicodedata.normalize("NFKD", text), "ignore")
-        return decomposed.map(lambda text: text.encode("ascii", "ignore").decode().strip(), "ignore")
+    def fold_all(texts: pd.Series) -> pd.Series:
+        return texts.map(fold, na_action="ignore")
 
-    return fold(column)
+    return fold_all(column)
 
 
 def keep_levels(column: Column | str, levels: Sequence[str], other: str) -> Column:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from ebbtide.settings import COHORT, KEY, SELLER, TARGET
 from ebbtide.sources.scratch import materialize
 
 FOLD = "fold"
+REMEMBERED_RECIPES = 8
 
 # A fit makes dozens of passes. Below the first size, more tasks only add overhead to each pass;
 # above the second, a partition's binned rows get heavy to cache.
@@ -53,6 +56,7 @@ class Folds:
         self.rows = lay_out(with_folds(rows.select(*KEY, TARGET, *features), count))
         self._on_all = Trainer(self.rows)
         self._on_others = [Trainer(self.rows.where(F.col(FOLD) != fold)) for fold in range(count)]
+        self._validated = lru_cache(REMEMBERED_RECIPES)(self._fit_and_validate)
 
     def fit(self, recipe: Recipe) -> Classifier:
         """The recipe fitted on all rows."""
@@ -67,6 +71,9 @@ class Folds:
         return union_all(map_concurrently(self.rows.sparkSession, predict, range(self.count)))
 
     def fit_and_validate(self, recipe: Recipe) -> tuple[Classifier, DataFrame]:
-        """``fit`` and ``out_of_fold``, side by side."""
+        """``fit`` and ``out_of_fold``, side by side; a recipe just tried is not fitted again."""
+        return self._validated(replace(recipe, features=tuple(recipe.features)))
+
+    def _fit_and_validate(self, recipe: Recipe) -> tuple[Classifier, DataFrame]:
         jobs = (lambda: self.fit(recipe), lambda: self.out_of_fold(recipe))
         return tuple(run_concurrently(self.rows.sparkSession, *jobs))

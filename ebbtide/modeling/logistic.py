@@ -55,7 +55,8 @@ class LogisticClassifier:
         return rows.withColumn("proba", 1 / (1 + F.exp(-log_odds)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, f"{path}/model.json", {"family": LOGISTIC_REGRESSION, **asdict(self)})
+        description = {"family": LOGISTIC_REGRESSION, **asdict(self)}
+        files.write_json(spark, f"{path}/model.json", description)
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Self:

@@ -5,7 +5,7 @@ Functions with a ``root`` keep their by-products in the store there, or in a new
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,8 +103,7 @@ def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated AUC across folds, months and states, penalised for instability."""
-    folds = _folds(spark, data_dir)
-    return validation.cross_validate(folds, Recipe(MODEL_FEATURES), groups={"state": STATE})
+    return validation.cross_validate(_folds(spark, data_dir), Recipe(MODEL_FEATURES))
 
 
 def rolling_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,27 +132,16 @@ def hyperparameter_search(
     """Boosted-tree settings judged by cross-validated AUC and overfitting; saves the best."""
     tried = search.search_settings(_folds(spark, data_dir), MODEL_FEATURES, trials, space=space)
     best = search.best_index(tried)
-    Store.open(spark, root).write_json(Layer.MODEL_INPUT, "tree_settings", asdict(tried[best].settings))
-    shown = {
-        "n_trees": "int",
-        "learning_rate": "double",
-        "max_depth": "int",
-        "row_share": "double",
-        "feature_share": "double",
-        "min_leaf_rows": "int",
-        "balanced": "boolean",
-    }
+    store = Store.open(spark, root)
+    store.write_json(Layer.MODEL_INPUT, "tree_settings", asdict(tried[best].settings))
     report = [
-        (
-            index,
-            *(getattr(trial.settings, name) for name in shown),
-            *(trial.auc_train, trial.auc_oof, trial.objective, index == best),
-        )
-        for index, trial in enumerate(tried)
+        (index, *astuple(settings), *measures, index == best)
+        for index, (settings, *measures) in enumerate(tried)
     ]
-    schema = f"""trial int, {", ".join(map(" ".join, shown.items()))},
+    schema = """trial int, n_trees int, learning_rate double, max_depth int, row_share double,
+        feature_share double, min_leaf_rows int, balanced boolean, seed bigint,
         auc_train double, auc_oof double, objective double, is_best boolean"""
-    return small_table(spark, report, schema)
+    return small_table(spark, report, schema).drop("seed")
 
 
 def search_with_feature_subsets(
@@ -166,9 +154,9 @@ def search_with_feature_subsets(
     tried = search.search_subsets(_folds(spark, data_dir), MODEL_FEATURES, trials, space=space)
     best = search.best_index(tried)
     report = [
-        (index, name, value, name in trial.selected, len(trial.selected), trial.auc_oof, index == best)
-        for index, trial in enumerate(tried)
-        for name, value in trial.importances.items()
+        (index, feature, importance, feature in selected, len(selected), auc, index == best)
+        for index, (_, importances, selected, auc) in enumerate(tried)
+        for feature, importance in importances.items()
     ]
     schema = """trial int, feature string, importance double, selected boolean, n_features int,
         auc_oof double, is_best boolean"""
@@ -192,16 +180,15 @@ def compare_model_families(
     predicted = materialize(predicted.select(*by, *KEY, STATE, TARGET, "proba"), "predictions")
     unseen, store = predicted.where("split_name <> 'train'"), Store.open(spark, root)
     measures = ["n", "n_churn", "auc", "ks", "average_precision", "brier", "log_loss"]
-
-    def report_by_state() -> None:
-        by_state = evaluate(unseen.dropna(subset=STATE), [*by, STATE], ["n", "auc", "ks"])
-        store.write(Layer.REPORTING, "family_performance_by_state", by_state)
-
-    summary, *_ = run_concurrently(
+    with_state = unseen.dropna(subset=STATE)
+    reports = {
+        "family_operating_points": lambda: cut_at(unseen, by, APPROVAL_RATE),
+        "family_performance_by_state": lambda: evaluate(with_state, [*by, STATE], ["auc", "ks"]),
+    }
+    summary, _ = run_concurrently(
         spark,
         lambda: evaluate(predicted, by, measures),
-        lambda: store.write(Layer.REPORTING, "family_operating_points", cut_at(unseen, by, APPROVAL_RATE)),
-        report_by_state,
+        lambda: store.build_all(Layer.REPORTING, reports),
     )
     return summary.fillna({"average_precision": 0.0})
 

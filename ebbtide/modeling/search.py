@@ -12,7 +12,7 @@ from ebbtide.modeling.attribution import Explainer
 from ebbtide.modeling.classifier import Recipe
 from ebbtide.modeling.folds import Folds
 from ebbtide.modeling.trees import TreeSettings
-from ebbtide.operators.reshape import stack
+from ebbtide.modeling.validation import cross_validate
 from ebbtide.operators.sampling import sample_rows
 from ebbtide.session import map_concurrently
 from ebbtide.settings import DEFAULTS, KEY
@@ -29,7 +29,8 @@ EXPLAINED_ROWS = 20_000
 class SearchSpace:
     """Inclusive ranges to draw settings from; tree count and learning rate on a log scale.
 
-    Spark grows whole levels, so eight levels already allow 256 leaves.
+    Spark grows whole levels, so eight already allow 256 leaves, and each is a pass over the rows.
+    A trial with many trees therefore gets shallower ones, to stay within ``max_passes``.
     """
 
     n_trees: tuple[int, int] = (2, 100)
@@ -38,6 +39,7 @@ class SearchSpace:
     row_share: tuple[float, float] = (0.3, 1.0)
     feature_share: tuple[float, float] = (0.1, 0.8)
     min_leaf_rows: tuple[int, int] = (1, 60)
+    max_passes: int = 200
 
     def draw(self, trials: int, seed: int) -> list[TreeSettings]:
         """A Latin hypercube: however few the trials, they cover each range evenly."""
@@ -46,12 +48,13 @@ class SearchSpace:
         chance = np.random.default_rng(seed)
 
         def spread(low: float, high: float) -> np.ndarray:
-            return low + (high - low) * (chance.permutation(trials) + chance.random(trials)) / trials
+            strata = (chance.permutation(trials) + chance.random(trials)) / trials
+            return low + (high - low) * strata
 
         def whole_numbers(low: int, high: int) -> np.ndarray:
             return spread(low, high + 1).astype(int)
 
-        columns = {
+        drawn = {
             "n_trees": np.exp(spread(*np.log(self.n_trees))).round().astype(int),
             "learning_rate": np.exp(spread(*np.log(self.learning_rate))),
             "max_depth": whole_numbers(*self.max_depth),
@@ -60,8 +63,10 @@ class SearchSpace:
             "min_leaf_rows": whole_numbers(*self.min_leaf_rows),
             "balanced": spread(0, 1) < 0.5,
         }
+        affordable = np.maximum(self.max_passes // drawn["n_trees"], self.max_depth[0])
+        drawn["max_depth"] = np.minimum(drawn["max_depth"], affordable)
         return [
-            TreeSettings(seed=seed, **{name: drawn[trial].item() for name, drawn in columns.items()})
+            TreeSettings(seed=seed, **{name: each[trial].item() for name, each in drawn.items()})
             for trial in range(trials)
         ]
 
@@ -70,16 +75,12 @@ FULL_SPACE = SearchSpace()
 
 
 class Trial(NamedTuple):
-    """Settings with their in-sample and pooled out-of-fold AUC."""
+    """Settings with their in-sample and pooled out-of-fold AUC, and the value to maximise."""
 
     settings: TreeSettings
     auc_train: float
     auc_oof: float
-
-    @property
-    def objective(self) -> float:
-        """The mean of both AUCs minus their distance, which penalises overfitting."""
-        return (self.auc_train + self.auc_oof) / 2 - abs(self.auc_train - self.auc_oof)
+    objective: float
 
 
 class SubsetTrial(NamedTuple):
@@ -111,14 +112,22 @@ def search_settings(
     trials: int = DEFAULTS.trials,
     seed: int = DEFAULTS.seed,
     space: SearchSpace = FULL_SPACE,
+    scheme: str = "train_vs_oof",
+    penalised: bool = True,
 ) -> list[Trial]:
-    """Cross-validate randomly drawn settings on the same folds."""
+    """Cross-validate randomly drawn settings on the same folds.
+
+    The objective is the mean AUC of a validation ``scheme``, by default ``penalised`` for its
+    spread. For 'train_vs_oof' that is the mean of both AUCs minus their distance.
+    """
 
     def attempt(settings: TreeSettings) -> Trial:
-        classifier, out_of_fold = folds.fit_and_validate(Recipe(features, settings))
-        samples = {"auc_train": classifier.predict(folds.rows), "auc_oof": out_of_fold}
-        measured = evaluate(stack(samples, "sample"), ["sample"], ["auc"])
-        return Trial(settings, **dict(measured.collect()))
+        schemes = sorted({"train_vs_oof", scheme})
+        results = cross_validate(folds, Recipe(features, settings), schemes).collect()
+        pooled = {row.member: row.auc for row in results if row.scheme == "train_vs_oof"}
+        judged = next(row for row in results if row.scheme == scheme)
+        objective = judged.penalised if penalised else judged.auc_mean
+        return Trial(settings, pooled["train"], pooled["oof"], objective)
 
     spark = folds.rows.sparkSession
     return map_concurrently(spark, attempt, space.draw(trials, seed), CONCURRENT_TRIALS)

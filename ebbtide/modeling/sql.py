@@ -28,7 +28,8 @@ def _bin_shares(chosen: str, fitted_on: str, bins: int) -> str:
     edges AS ({quantile_edges("fitting", "feature", bins)}),
     cuts AS ({inner_cuts("edges", "feature")}),
     binned AS (
-        SELECT *, (SELECT count(*) FROM cuts WHERE cuts.feature = cells.feature AND edge < value) AS bin
+        SELECT *, (SELECT count(*) FROM cuts WHERE cuts.feature = cells.feature AND edge < value)
+            AS bin
         FROM cells)
     SELECT feature,
         count(*) FILTER (chosen) / nullif(sum(count(*) FILTER (chosen)) OVER whole, 0) AS of_chosen,
@@ -49,6 +50,7 @@ GROUP BY feature"""
 
 SCREEN_INFORMATION_VALUE = f"""
 SELECT feature, count(*)::INTEGER AS n_bins,
-    coalesce(sum((of_others - of_chosen) * ln(nullif(of_others, 0) / nullif(of_chosen, 0))), 0) AS iv,
+    coalesce(sum((of_others - of_chosen) * ln(nullif(of_others, 0) / nullif(of_chosen, 0))), 0)
+        AS iv,
     iv > 0.2 AS kept
 FROM ({_bin_shares("target_churn = 1", "true", 5)}) GROUP BY feature"""

@@ -14,10 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.evaluation.ranking import class_counts, metrics
+from ebbtide.evaluation.ranking import CLASSES, metrics, tally_classes
 from ebbtide.functions.columns import constant
 from ebbtide.modeling.encoding import TreeEncoding, kept_levels
 from ebbtide.modeling.folds import FOLD, with_folds
+from ebbtide.operators.ordered import bounded_running_totals
+from ebbtide.operators.quantiles import at_rank_step, distribution
 from ebbtide.operators.reshape import text_columns
 from ebbtide.settings import KEY, TARGET
 from ebbtide.sources.scratch import materialize
@@ -27,6 +29,9 @@ STUMPS_PER_FEATURE = 20
 LEARNING_RATE = 0.3
 LEAF_PENALTY = 1.0
 
+# The model states probabilities in this many steps, which bounds the table behind each AUC.
+PROBABILITY_STEPS = 10_000
+
 
 class Extension(NamedTuple):
     """What one more feature adds to the log-odds per fold and bin, and the AUC with it."""
@@ -37,10 +42,7 @@ class Extension(NamedTuple):
 
 
 class CrossValidatedStumps:
-    """One growing model per stratified fold, each fitted on the other folds' rows only.
-
-    The rows are read twice when the first candidates are tried, so pass a stored table.
-    """
+    """One growing model per stratified fold, each fitted on the other folds' rows only."""
 
     def __init__(self, rows: DataFrame, features: Sequence[str], folds: int):
         self._rows, self._features, self._folds = rows, list(features), folds
@@ -48,32 +50,28 @@ class CrossValidatedStumps:
     def extend(self, model: Sequence[Extension], candidates: Sequence[str]) -> list[Extension]:
         """Continue boosting ``model`` on each candidate separately; an empty model is the prior."""
         slots = constant(list(map(self._features.index, candidates)), "array<int>")
-        cells = self._binned.select(
-            FOLD,
-            TARGET,
-            self._log_odds(model).alias("log_odds"),
-            F.transform(slots, lambda slot: F.col("bins")[slot]).alias("bins"),
-        ).select(FOLD, TARGET, "log_odds", F.posexplode("bins").alias("candidate", "bin"))
+        bins = F.transform(slots, lambda slot: F.col("bins")[slot])
+        cells = self._binned.withColumn("log_odds", self._log_odds(model)).select(
+            FOLD, TARGET, "log_odds", F.posexplode(bins).alias("candidate", "bin")
+        )
         steps = _boost(*self._errors_per_bin(cells, len(candidates)))
-        fold = F.col(FOLD)
-        step = constant(steps.tolist(), "array<array<array<double>>>")[F.col("candidate")][fold]
-        held_out = cells.withColumn("value", F.col("log_odds")[fold] + step[F.col("bin")])
-        by = ["candidate", FOLD]
-        aucs = np.full((len(candidates), self._folds), np.nan)
-        for row in class_counts(held_out, by, "value").groupBy(*by).agg(*metrics("auc")).collect():
-            aucs[row.candidate, row[FOLD]] = row.auc
-        return list(map(Extension, candidates, steps, np.nanmean(aucs, axis=1).tolist()))
+        return list(map(Extension, candidates, steps, self._held_out_aucs(cells, steps)))
 
     @cached_property
     def _binned(self) -> DataFrame:
         """Fold, label and every feature's quantile bin. The bins do not depend on the labels."""
         rows, features = self._rows, self._features
         levels = {name: kept_levels(rows, name) for name in text_columns(rows, features)}
-        values = F.array(*TreeEncoding(features, levels).inputs())
-        quantiles = F.percentile_approx("col", [step / BINS for step in range(1, BINS)])
-        per_slot = rows.select(F.posexplode(values)).groupBy("pos").agg(quantiles.alias("cuts"))
-        cuts = constant([row.cuts for row in sorted(per_slot.collect())], "array<array<double>>")
-        binned = rows.select(*KEY, TARGET, F.zip_with(values, cuts, _bin).alias("bins"))
+        values = F.array(*TreeEncoding(features, levels).inputs()).alias("values")
+        encoded = materialize(rows.select(*KEY, TARGET, values), "encoded")
+        edges = (
+            distribution(encoded.select(F.posexplode("values").alias("slot", "value")), ["slot"])
+            .where(at_rank_step(BINS - 1))
+            .groupBy("slot")
+            .agg(F.sort_array(F.collect_list("value")))
+        )
+        edges = constant([own for _, own in sorted(edges.collect())], "array<array<double>>")
+        binned = encoded.select(*KEY, TARGET, F.zip_with("values", edges, _bin).alias("bins"))
         return materialize(with_folds(binned, self._folds).drop(*KEY), "binned")
 
     @cached_property
@@ -111,14 +109,27 @@ class CrossValidatedStumps:
             errors[:, row.candidate, :, row.bin] = np.reshape(row.sums, (2, self._folds))
         return errors
 
-
-def _bin(value: Column, cuts: Column) -> Column:
-    """The number of cuts below the value, by binary search."""
+    def _held_out_aucs(self, cells: DataFrame, steps: np.ndarray) -> list[float]:
+        """Per candidate, the mean over folds of the AUC on the fold's own rows."""
+        by = ["candidate", FOLD]
+        log_odds = f"log_odds[{FOLD}] + steps[candidate][{FOLD}][bin]"
+        predicted = cells.withColumn(
+            "steps", constant(steps.tolist(), "array<array<array<double>>>")
+        ).selectExpr(*by, TARGET, f"int({PROBABILITY_STEPS} / (1 + exp(-({log_odds})))) AS proba")
+        counts = bounded_running_totals(tally_classes(predicted, by, "proba"), by, ["value"], CLASSES)
+        aucs = np.full(steps.shape[:2], np.nan)
+        for candidate, fold, auc in counts.groupBy(*by).agg(*metrics("auc")).collect():
+            aucs[candidate, fold] = auc
+        return np.nanmean(aucs, axis=1).tolist()
+
+
+def _bin(value: Column, edges: Column) -> Column:
+    """The number of edges below the value, by binary search."""
     strides = F.lit([BINS >> halvings for halvings in range(1, BINS.bit_length())])
     return F.aggregate(
         strides,
         F.lit(0),
-        lambda at, stride: F.when(cuts[at + stride - 1] < value, at + stride).otherwise(at),
+        lambda at, stride: F.when(F.get(edges, at + stride - 1) < value, at + stride).otherwise(at),
     )
 
 
@@ -129,7 +140,8 @@ def _boost(residuals: np.ndarray, variances: np.ndarray) -> np.ndarray:
     for _ in range(STUMPS_PER_FEATURE):
         below = (residuals - variances * steps).cumsum(-1)
         above = below[..., -1:] - below
-        low, high = below / (weight + LEAF_PENALTY), above / (weight[..., -1:] - weight + LEAF_PENALTY)
+        low = below / (weight + LEAF_PENALTY)
+        high = above / (weight[..., -1:] - weight + LEAF_PENALTY)
         cut = np.argmax(low * below + high * above, axis=-1, keepdims=True)
         leaves = (np.take_along_axis(side, cut, axis=-1) for side in (low, high))
         steps += LEARNING_RATE * np.where(np.arange(BINS) <= cut, *leaves)

@@ -1,7 +1,7 @@
 """Judges a recipe across folds, groups, time, training sizes and model families."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -13,10 +13,18 @@ from ebbtide.modeling.folds import FOLD, Folds, lay_out, with_folds
 from ebbtide.operators.ordered import running_totals
 from ebbtide.operators.reshape import small_table, stack, union_all
 from ebbtide.session import map_concurrently
-from ebbtide.settings import COHORT, KEY, SELLER, TARGET
-
-# Folds, and the pair of training and out-of-fold AUC, are all there is; months and groups are
-# samples. This decides between population and sample deviation.
+from ebbtide.settings import COHORT, KEY, SELLER, STATE, TARGET
+
+# Each validation scheme: SQL for its members among out-of-fold and among in-sample predictions.
+SCHEMES = {
+    "fold": (FOLD, None),
+    "cohort": (COHORT, None),
+    "state": (STATE, None),
+    "train_cohort": (None, COHORT),
+    "train_vs_oof": ("'oof'", "'train'"),
+}
+
+# These schemes' members are all there are, so their deviation is the population's, not a sample's.
 _COMPLETE_SCHEMES = ("fold", "train_vs_oof")
 
 _ROLLING_BOUNDS = "split_index int, train_start int, train_end int, test_start int, test_end int"
@@ -24,22 +32,20 @@ _LEARNING_CURVE = """pct int, fold int, n_train bigint, n_test bigint, train_acc
     test_accuracy double, fit_seconds double, score_seconds double"""
 
 
-def cross_validate(folds: Folds, recipe: Recipe, groups: Mapping[str, str]) -> DataFrame:
-    """AUC per member of each validation scheme, with the scheme's mean, spread and penalised mean.
+def cross_validate(
+    folds: Folds, recipe: Recipe, schemes: Collection[str] = tuple(SCHEMES)
+) -> DataFrame:
+    """AUC per member of each of the ``SCHEMES`` named, with the scheme's mean and spread.
 
-    'fold', 'cohort' and the schemes named in ``groups`` divide the out-of-fold predictions by
-    that column. 'train_cohort' divides the in-sample ones, and 'train_vs_oof' compares the two.
+    ``penalised`` is the mean minus twice the deviation, which favours recipes that are stable.
     """
     classifier, out_of_fold = folds.fit_and_validate(recipe)
-
-    def members(predictions: DataFrame, schemes: Mapping[str, str]) -> DataFrame:
-        pairs = ", ".join(f"'{scheme}', string({member})" for scheme, member in schemes.items())
-        return predictions.selectExpr(f"explode(map({pairs})) AS (scheme, member)", "proba", TARGET)
-
-    cases = [
-        members(out_of_fold, {"fold": FOLD, "cohort": COHORT, **groups, "train_vs_oof": "'oof'"}),
-        members(classifier.predict(folds.rows), {"train_cohort": COHORT, "train_vs_oof": "'train'"}),
-    ]
+    cases = []
+    for side, predictions in enumerate((out_of_fold, classifier.predict(folds.rows))):
+        members = [f"'{name}', string({sql})" for name in schemes if (sql := SCHEMES[name][side])]
+        if members:
+            memberships = f"explode(map({', '.join(members)})) AS (scheme, member)"
+            cases.append(predictions.selectExpr(memberships, "proba", TARGET))
     scheme = Window.partitionBy("scheme")
     deviation = F.when(
         F.col("scheme").isin(*_COMPLETE_SCHEMES), F.stddev_pop("auc").over(scheme)
@@ -95,10 +101,8 @@ def accuracy_by_training_size(
     in_others = {f"beside_{fold}": (F.col(FOLD) != fold).cast("int") for fold in range(folds)}
     folded = with_folds(rows.select(*KEY, TARGET, *recipe.features), folds).withColumns(in_others)
     ranked = lay_out(running_totals(folded, [], [COHORT, SELLER], list(in_others)))
-    parts = {
-        (percent, fold): f"{FOLD} <> {fold} AND 100 * cum_beside_{fold} <= {percent} * total_beside_{fold}"
-        for percent, fold in product(percents, range(folds))
-    }
+    earliest = "beside_{1} = 1 AND 100 * cum_beside_{1} <= {0} * total_beside_{1}"
+    parts = {point: earliest.format(*point) for point in product(percents, range(folds))}
     sizes = ranked.selectExpr(
         *(
             f"array(count_if({part}), count_if({part} AND {TARGET} = 1), count_if({FOLD} = {fold}))"
@@ -123,7 +127,9 @@ def accuracy_by_training_size(
     return small_table(rows.sparkSession, results, _LEARNING_CURVE)
 
 
-def predict_all_splits(folds: Folds, out_of_time: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+def predict_all_splits(
+    folds: Folds, out_of_time: DataFrame, recipes: Sequence[Recipe]
+) -> DataFrame:
     """Each ``family``'s predictions in-sample ('train'), out of fold ('dev') and later ('oot')."""
 
     def predict(recipe: Recipe) -> DataFrame:

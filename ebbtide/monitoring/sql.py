@@ -110,8 +110,10 @@ binned AS (
     SELECT side, proba, target_churn, feature,
         CASE WHEN value IS NOT NULL THEN (SELECT count(*) + 1 FROM cuts
             WHERE cuts.feature = cells.feature AND edge < value)::VARCHAR END AS level,
-        (SELECT max(edge) FROM cuts WHERE cuts.feature = cells.feature AND edge < value) AS lower_edge,
-        (SELECT min(edge) FROM cuts WHERE cuts.feature = cells.feature AND edge >= value) AS upper_edge
+        (SELECT max(edge) FROM cuts WHERE cuts.feature = cells.feature AND edge < value)
+            AS lower_edge,
+        (SELECT min(edge) FROM cuts WHERE cuts.feature = cells.feature AND edge >= value)
+            AS upper_edge
     FROM cells
     UNION ALL
     SELECT side, proba, target_churn, 'sel_seller_state', sel_seller_state, NULL, NULL FROM sides)

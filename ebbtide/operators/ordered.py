@@ -23,7 +23,7 @@ _IS_ROW = "_is_row"
 def running_totals(
     frame: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``cum_<amount>``, summed up to and including the row, and the group's ``total_<amount>``."""
+    """Add ``cum_<amount>``, summed through the row, and the group's ``total_<amount>``."""
     across, within = _windows(by, order)
     carry, result = {}, {}
     for amount in amounts:
@@ -94,7 +94,7 @@ def _scan_blocks(
     carry: Mapping[str, Column],
     result: Mapping[str, Column],
 ) -> DataFrame:
-    """Aggregate ``summary`` per block, window it into ``carry``, and window rows into ``result``."""
+    """Aggregate ``summary`` per block, window that into ``carry`` and the rows into ``result``."""
     # Range bounds come from a sample; writing the blocks fixes them for both passes.
     ranged = frame.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id())
     blocks = materialize(ranged, "blocks")

@@ -42,6 +42,12 @@ def quantile_edges(bins: int, count: str = "n") -> Column:
     return F.array_distinct(F.array_compact(F.array(*edges)))
 
 
+def at_rank_step(steps: int) -> Column:
+    """True for the at most ``steps + 1`` values of a distribution that hold evenly spaced ranks."""
+    step = f"floor({steps} * ({{rank}}) / greatest(total_n - 1, 1))"
+    return F.expr(f"{step.format(rank='cum_n - 1')} > {step.format(rank='cum_n - n - 1')}")
+
+
 def describe(frame: DataFrame, by: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """Exact statistics of the column ``value`` per group.
 

@@ -92,7 +92,7 @@ def slot_name(columns: Sequence[str]) -> Column:
 def melt_text(
     frame: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """One row per input row and text column: ``keep``, its name as ``feature``, and its ``value``."""
+    """One row per input row and text column: ``keep``, the ``feature`` name and its ``value``."""
     values = F.array(*columns).cast("array<string>")
     long = frame.select(*keep, F.posexplode(values).alias("slot", "value"))
     return long.withColumn("slot", slot_name(columns)).withColumnRenamed("slot", "feature")

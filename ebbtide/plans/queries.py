@@ -1,7 +1,8 @@
 """Each stored job as one call on a folder of source tables.
 
 Every function writes to the store at ``root``, or to a new one in the shared folder by default,
-and returns the job's central table as it was stored.
+and returns the job's central table as it was stored. Jobs that build features start from the
+store's intermediate layer when ``data_dir`` is None.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,7 @@ from ebbtide.modeling.folds import lay_out
 from ebbtide.operators.checks import rows_per_key
 from ebbtide.operators.reshape import small_table, stack
 from ebbtide.plans import monitoring, scoring, sources, training
-from ebbtide.plans.population import Activity, Population
+from ebbtide.plans.population import Activity, Population, write_model_table
 from ebbtide.preparation.marketplace import sales
 from ebbtide.session import map_concurrently
 from ebbtide.settings import (
@@ -47,15 +48,18 @@ FIXED_RECIPE = Settings(features=MODEL_FEATURES, tree_settings={})
 OUTPUTS = ["proba", "score", "rating"]
 
 
-def _preprocess(store: Store, data_dir: str, settings: Settings) -> tuple[Tables, Activity]:
-    raw = open_tables(store.spark, data_dir)
-    prepared = sources.preprocess(store.within(SOURCES), raw, settings.require_products)
+def _preprocess(store: Store, data_dir: str | None, settings: Settings) -> tuple[Tables, Activity]:
+    shared = store.within(SOURCES)
+    if data_dir is None:
+        prepared = shared.tables(Layer.INTERMEDIATE)
+    else:
+        raw = open_tables(store.spark, data_dir)
+        prepared = sources.preprocess(shared, raw, settings.require_products)
     return prepared, Activity.of(prepared("pre_orders"), settings)
 
 
-def _model_table(store: Store, prepared: Tables, activity: Activity, settings: Settings) -> DataFrame:
-    population = Population.available(store, activity, settings.periods.cohorts, settings)
-    return population.write_model_table(prepared)
+def _model_table(store: Store, data_dir: str | None, settings: Settings) -> DataFrame:
+    return write_model_table(store, *_preprocess(store, data_dir, settings), settings)
 
 
 def preprocess_marketplace(
@@ -70,7 +74,8 @@ def build_audience(
     spark: SparkSession, data_dir: str, root: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the modeling and the scoring audience; returns who is in which, month by month."""
-    store, activity = Store.open(spark, root), Activity.of(sales(open_tables(spark, data_dir)), settings)
+    store = Store.open(spark, root)
+    activity = Activity.of(sales(open_tables(spark, data_dir)), settings)
     cohorts = {MODELING: settings.periods.cohorts, SCORING: settings.scoring_cohorts}
 
     def write(name: str) -> DataFrame:
@@ -85,19 +90,20 @@ def build_churn_spine(
     spark: SparkSession, data_dir: str, root: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the churn label of every eligible seller in all modeling and scoring cohorts."""
-    store, activity = Store.open(spark, root), Activity.of(sales(open_tables(spark, data_dir)), settings)
+    store = Store.open(spark, root)
+    activity = Activity.of(sales(open_tables(spark, data_dir)), settings)
     cohorts = activity.available.labelled(settings.all_cohorts)
     return Population(store, activity, cohorts, settings).write_spine()
 
 
-def _feature_table(store: Store, data_dir: str, cohorts: Sequence[int]) -> DataFrame:
+def _feature_table(store: Store, data_dir: str | None, cohorts: Sequence[int]) -> DataFrame:
     prepared, activity = _preprocess(store, data_dir, DEFAULTS)
     return Population(store, activity, cohorts, DEFAULTS).write_features(prepared)
 
 
 def build_feature_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     root: str | None = None,
     cohorts: Sequence[int] = FEATURE_COHORTS,
 ) -> DataFrame:
@@ -106,26 +112,34 @@ def build_feature_table(
 
 
 def build_model_table(
-    spark: SparkSession, data_dir: str, root: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store labels joined to all features; returns them with the production features only."""
     store = Store.open(spark, root)
-    table = _model_table(store, *_preprocess(store, data_dir, settings), settings)
+    table = _model_table(store, data_dir, settings)
     return table.select(*KEY, TARGET, *(name for name in MODEL_FEATURES if name in table.columns))
 
 
-def screen_redundant_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def screen_redundant_features(
+    spark: SparkSession, data_dir: str | None, root: str | None = None
+) -> DataFrame:
     """Which of the 370 features are duplicates or nearly constant in the training months."""
     table = _feature_table(Store.open(spark, root), data_dir, PERIODS.train_cohorts)
     return screens.redundancy(table, feature_names(DEFAULTS.windows))
 
 
 def select_features(
-    spark: SparkSession, data_dir: str, root: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the three nested feature sets; returns what became of each candidate."""
     store = Store.open(spark, root)
-    table = _model_table(store, *_preprocess(store, data_dir, settings), settings)
+    table = _model_table(store, data_dir, settings)
     train = training.write_splits(store, table, settings)["train"]
     selection = training.write_selection(store, train, settings)
     sets = selection.sets
@@ -138,11 +152,18 @@ def select_features(
 
 
 def train_churn_model(
-    spark: SparkSession, data_dir: str, root: str | None = None, settings: Settings = SHORT_SEARCH
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    settings: Settings = SHORT_SEARCH,
+    reuse_model_table: bool = False,
 ) -> DataFrame:
     """Select features, tune, fit and store the model; returns its train and oot predictions."""
     store = Store.open(spark, root)
-    table = _model_table(store, *_preprocess(store, data_dir, settings), settings)
+    if reuse_model_table:
+        table = store.read(Layer.MODEL_INPUT, "model_table")
+    else:
+        table = _model_table(store, data_dir, settings)
     return training.train(store, table, settings).select(*KEY, "split_name", TARGET, *OUTPUTS)
 
 
@@ -164,7 +185,9 @@ def train_oot_split(
     return stack(splits, "split_name").select(*KEY, "split_name", TARGET, "n_copies")
 
 
-def retrain_from_stored_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def retrain_from_stored_rows(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Refit and store the model from past runs' feature rows, without rebuilding any feature."""
     rows = _stored_rows(spark, data_dir)
     splits = {"train": rows.where(PERIODS.in_training()), "oot": rows.where(PERIODS.out_of_time())}
@@ -174,13 +197,14 @@ def retrain_from_stored_rows(spark: SparkSession, data_dir: str, root: str | Non
 
 
 def _score(
-    store: Store, data_dir: str, cohorts: Sequence[int] | None, run_date: date | None
+    store: Store, data_dir: str | None, cohorts: Sequence[int] | None, run_date: date | None
 ) -> scoring.ScoringRun:
     """Score with the store's model, first training one on the fixed recipe if it has none."""
     prepared, activity = _preprocess(store, data_dir, FIXED_RECIPE)
     path = training.model_path(store)
     if not ChurnModel.is_saved(store.spark, path):
-        training.train(store, _model_table(store, prepared, activity, FIXED_RECIPE), FIXED_RECIPE)
+        table = write_model_table(store, prepared, activity, FIXED_RECIPE)
+        training.train(store, table, FIXED_RECIPE)
     return scoring.score_cohorts(
         store.within(SCORING),
         ChurnModel.load(store.spark, path),
@@ -193,7 +217,7 @@ def _score(
 
 
 def score_monthly_batch(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = None
+    spark: SparkSession, data_dir: str | None, root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Score the newest possible cohort, and score and label the newest one with a known outcome."""
     run = _score(Store.open(spark, root), data_dir, None, run_date)
@@ -202,7 +226,7 @@ def score_monthly_batch(
 
 def score_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     start_cohort: int = DEFAULTS.scoring_start,
     end_cohort: int = DEFAULTS.scoring_end,
     root: str | None = None,
@@ -215,8 +239,8 @@ def score_backfill(
 
 def update_histories(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store all score and label runs; returns the first score and label of every pair."""
-    runs = open_tables(spark, data_dir)
-    merged = scoring.record_runs(Store.open(spark, root, SCORING), runs("score_runs"), runs("label_runs"))
+    store, runs = Store.open(spark, root, SCORING), open_tables(spark, data_dir)
+    merged = scoring.record_runs(store, runs("score_runs"), runs("label_runs"))
     scores = merged.scores.select(*KEY, F.col(RUN_DATE).alias("scored_on"), *OUTPUTS)
     labels = merged.labels.select(*KEY, F.col(RUN_DATE).alias("labelled_on"), TARGET)
     return scores.join(labels, KEY, "full")
@@ -261,7 +285,8 @@ def _explain_stored_rows(store: Store, data_dir: str) -> tuple[DataFrame, DataFr
     rows = lay_out(rows)
     Trainer(rows).fit(Recipe(MODEL_FEATURES)).save(store.spark, path)
     explainer = Explainer(load_classifier(store.spark, path), rows)
-    return monitoring.report_attributions(store.within(SCORING), explainer, issued_scores(runs), DEFAULTS)
+    reports = store.within(SCORING)
+    return monitoring.report_attributions(reports, explainer, issued_scores(runs), DEFAULTS)
 
 
 def monitor_attributions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -270,7 +295,9 @@ def monitor_attributions(spark: SparkSession, data_dir: str, root: str | None =
     return attributions
 
 
-def attribution_importance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def attribution_importance(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store the attribution reports; returns the features ranked by month and by period."""
     _, ranked = _explain_stored_rows(Store.open(spark, root), data_dir)
     return ranked.drop("grain")

@@ -82,8 +82,8 @@ def preprocess(store: Store, raw: Tables, require_products: bool = False) -> Tab
             "pre_sellers": marketplace.prepare_sellers(raw("sellers")),
         }
         parties = store.write_all(Layer.INTERMEDIATE, parties)
-        distances = shipping_distances(*parties.values(), raw("geolocation"))
-        return parties | store.write_all(Layer.INTERMEDIATE, {"customer_seller_distance": distances})
+        routes = shipping_distances(*parties.values(), raw("geolocation"))
+        return parties | store.write_all(Layer.INTERMEDIATE, {"customer_seller_distance": routes})
 
     facts, parties = run_concurrently(store.spark, write_facts, write_parties_and_distances)
     return (facts | parties).__getitem__

@@ -62,7 +62,8 @@ FROM ({feature_values("scores", "cohort")}) GROUP BY cohort, feature"""
 
 # The Jensen-Shannon distance, aggregated over rows that hold one category's shares p and q.
 _JENSEN_SHANNON = """sqrt(abs(sum(
-    p * coalesce(ln(nullif(p, 0) / ((p + q) / 2)), 0) + q * coalesce(ln(nullif(q, 0) / ((p + q) / 2)), 0)
+    p * coalesce(ln(nullif(p, 0) / ((p + q) / 2)), 0)
+    + q * coalesce(ln(nullif(q, 0) / ((p + q) / 2)), 0)
 ) / 2))"""
 
 _SIDE_PROFILE = """
@@ -88,7 +89,8 @@ areas AS (
     SELECT feature, sum(area) AS distance FROM (
         SELECT feature,
             abs(sum(p - q) OVER rising) * (lead(value, 1, value) OVER rising - value) AS area
-        FROM (SELECT feature, value, {_SIDE_SHARES} FROM numbers WHERE value IS NOT NULL GROUP BY 1, 2)
+        FROM (SELECT feature, value, {_SIDE_SHARES} FROM numbers
+            WHERE value IS NOT NULL GROUP BY 1, 2)
         WINDOW rising AS (PARTITION BY feature ORDER BY value))
     GROUP BY feature),
 divergences AS (
@@ -120,7 +122,8 @@ counted AS (
         avg(ppv) FILTER (target_churn = 1) AS average_precision,
         avg((proba - target_churn) ** 2) AS brier,
         -avg(ln(CASE target_churn WHEN 1 THEN clipped ELSE 1 - clipped END)) AS log_loss
-    FROM (SELECT *, avg(target_churn) OVER (PARTITION BY side ORDER BY proba DESC) AS ppv FROM sides)
+    FROM (SELECT *, avg(target_churn) OVER (PARTITION BY side ORDER BY proba DESC) AS ppv
+        FROM sides)
     GROUP BY side),
 classes AS (
     SELECT {_SIDE_SHARES}

@@ -37,7 +37,7 @@ def check_product_lookup(raw: Tables, require_products: bool = False) -> int:
     lookup = lookup_profile(raw("order_items"), raw("products"), "product_id").first()
     if lookup.n_joined != lookup.n_rows:
         raise DataCheckError(
-            f"products repeats its key: the lookup turns {lookup.n_rows} items into {lookup.n_joined}"
+            f"products repeats its key: {lookup.n_rows} items would become {lookup.n_joined}"
         )
     if lookup.n_unmatched:
         message = f"{lookup.n_unmatched} of {lookup.n_rows} items have no product"

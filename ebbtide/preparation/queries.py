@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.preparation import geography, marketplace, records, registry
 from ebbtide.session import run_concurrently
+from ebbtide.sources.scratch import materialize
 from ebbtide.sources.tables import Tables, open_tables
 
 
@@ -11,12 +12,19 @@ def _pairs(raw: Tables) -> DataFrame:
     return marketplace.order_sellers(raw("order_items"), raw("shop_orders"))
 
 
+def _stored_pairs(raw: Tables) -> DataFrame:
+    """Spark splits a hot order only in a join that shuffles both sides, not in a chained one."""
+    return materialize(_pairs(raw), "pairs")
+
+
 def validate_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which unparsed records would break ingestion, and in which column."""
     return records.validate_records(open_tables(spark, data_dir)("csv_records"))
 
 
-def pre_order_items(spark: SparkSession, data_dir: str, require_products: bool = False) -> DataFrame:
+def pre_order_items(
+    spark: SparkSession, data_dir: str, require_products: bool = False
+) -> DataFrame:
     """Distinct sold items with product attributes, order facts and days allowed for posting."""
     raw = open_tables(spark, data_dir)
     run_concurrently(
@@ -37,13 +45,13 @@ def pre_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def pre_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct payment once for each seller of its order."""
     raw = open_tables(spark, data_dir)
-    return marketplace.prepare_payments(raw("order_payments"), _pairs(raw))
+    return marketplace.prepare_payments(raw("order_payments"), _stored_pairs(raw))
 
 
 def pre_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct review once for each seller of its order, with its answer month and delays."""
     raw = open_tables(spark, data_dir)
-    return marketplace.prepare_reviews(raw("order_reviews"), _pairs(raw))
+    return marketplace.prepare_reviews(raw("order_reviews"), _stored_pairs(raw))
 
 
 def pre_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import constant
 from ebbtide.operators.checks import DataCheckError
-from ebbtide.operators.quantiles import distribution
+from ebbtide.operators.quantiles import at_rank_step, distribution
 from ebbtide.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -39,11 +39,10 @@ class ScoreMap:
     def fit(cls, rows: DataFrame, group: str | None = None) -> Self:
         """Fit the map on the column ``proba``, separately for each value of ``group`` if given."""
         by = [group] if group else []
-        step = f"floor({RESOLUTION} * ({{}}) / greatest(total_n - 1, 1))"
         knot = F.expr("struct(value, double(cum_n - n) AS first, double(cum_n - 1) AS last)")
         knots = (
             distribution(rows, by, "proba")
-            .where(f"{step.format('cum_n - 1')} > {step.format('cum_n - n - 1')}")
+            .where(at_rank_step(RESOLUTION))
             .groupBy(*by)
             .agg(F.sort_array(F.collect_list(knot)).alias("knots"))
             .select(*by, "knots.value", "knots.first", "knots.last")

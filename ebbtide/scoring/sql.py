@@ -20,7 +20,8 @@ def _exact_uniform_score(group: str) -> str:
     SELECT seller_id, cohort, g.state, g.proba, 1000 * (1 - CASE
         WHEN g.proba <= smallest THEN 0 WHEN g.proba >= largest THEN 1
         WHEN g.proba = low.proba THEN low.mean
-        ELSE low.highest + (high.lowest - low.highest) * (g.proba - low.proba) / (high.proba - low.proba)
+        ELSE low.highest + (high.lowest - low.highest)
+            * (g.proba - low.proba) / (high.proba - low.proba)
         END) AS new_score
     FROM grouped AS g LEFT JOIN ends ON ends.state = g.state
         ASOF LEFT JOIN knots AS low ON low.state = g.state AND g.proba >= low.proba
@@ -47,7 +48,8 @@ WITH {SCORES},
 fitting AS (SELECT split_name, score AS value FROM scores WHERE split_name = 'train'),
 edges AS ({quantile_edges("fitting", "split_name", 9)}),
 cuts AS ({inner_cuts("edges", "split_name")})
-SELECT seller_id, cohort, score, (SELECT count(*) + 1 FROM cuts WHERE edge < score)::INTEGER AS band,
+SELECT seller_id, cohort, score,
+    (SELECT count(*) + 1 FROM cuts WHERE edge < score)::INTEGER AS band,
     (SELECT max(edge) FROM cuts WHERE edge < score) AS lower_edge,
     (SELECT min(edge) FROM cuts WHERE edge >= score) AS upper_edge
 FROM scores"""

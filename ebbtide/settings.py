@@ -99,7 +99,8 @@ class Periods:
     def with_split_name(self, rows: DataFrame) -> DataFrame:
         """The rows of the development cohorts, with the ``split_name`` 'train' or 'oot'."""
         name = F.when(F.col(COHORT) <= self.split, "train").otherwise("oot")
-        return rows.where(F.col(COHORT).between(self.start, self.end)).withColumn("split_name", name)
+        developed_on = rows.where(F.col(COHORT).between(self.start, self.end))
+        return developed_on.withColumn("split_name", name)
 
     def period_name(self) -> Column:
         """The monitoring period of a cohort, one of ``PERIOD_NAMES``."""
@@ -114,7 +115,8 @@ class Settings:
 
     ``features``, ``tree_settings`` and ``rating_limits`` are computed during training unless
     they are given here. ``audience_filters`` maps flag columns to the values that keep a seller;
-    by default a seller needs a delivered order within ``history_months``.
+    by default a seller needs a delivered order within ``history_months``. ``score_group`` names a
+    text feature within whose values scores are made uniform; limits may then be given per value.
     """
 
     periods: Periods = field(default_factory=Periods)
@@ -134,7 +136,8 @@ class Settings:
     explained_rows: int = 10_000
     features: Sequence[str] | None = None
     tree_settings: Mapping[str, Any] | None = None
-    rating_limits: Sequence[float] | None = None
+    rating_limits: Sequence[float] | Mapping[str, Sequence[float]] | None = None
+    score_group: str | None = None
 
     @property
     def scoring_cohorts(self) -> list[int]:

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.sources.files import locate
+
+# For each open ``tidy_working_tables`` block, the tables written since it began.
+_open_blocks: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -37,4 +44,21 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, label)
     frame.write.parquet(path)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def tidy_working_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` wrote meanwhile, and nothing else.
+
+    Frames that were built on them stop working, so store or consume results inside the block.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for written in _open_blocks.pop():
+            file_system, location = locate(spark, written)
+            file_system.delete(location, True)

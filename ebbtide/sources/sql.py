@@ -32,7 +32,8 @@ def padded(zip_code: str) -> str:
 def feature_values(table: str, keep: str, columns: Sequence[str] = NUMERIC_FEATURES) -> str:
     """The table in long form: ``keep``, ``feature`` and its finite ``value``."""
     return " UNION ALL ".join(
-        f"SELECT {keep}, '{name}' AS feature, {finite(name)} AS value FROM {table}" for name in columns
+        f"SELECT {keep}, '{name}' AS feature, {finite(name)} AS value FROM {table}"
+        for name in columns
     )
 
 
@@ -49,7 +50,8 @@ def inner_cuts(edges: str, by: str) -> str:
         edge > min(edge) OVER (PARTITION BY {by}) AND edge < max(edge) OVER (PARTITION BY {by})"""
 
 
-PAIRS = "pairs AS (SELECT DISTINCT order_id, seller_id FROM order_items WHERE seller_id IS NOT NULL)"
+PAIRS = """
+pairs AS (SELECT DISTINCT order_id, seller_id FROM order_items WHERE seller_id IS NOT NULL)"""
 
 SALES = f"""{PAIRS},
 sales AS (
@@ -69,4 +71,5 @@ LABELLED = f"""{SCORES},
 first_labels AS (
     SELECT * FROM label_runs
     QUALIFY row_number() OVER (PARTITION BY seller_id, cohort ORDER BY run_date) = 1),
-labelled AS (SELECT scores.*, target_churn FROM scores JOIN first_labels USING (seller_id, cohort))"""
+labelled AS (
+    SELECT scores.*, target_churn FROM scores JOIN first_labels USING (seller_id, cohort))"""

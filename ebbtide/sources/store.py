@@ -1,6 +1,6 @@
 """The layered folder in which jobs keep tables, small JSON artefacts and models."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import partial
@@ -71,6 +71,15 @@ class Store:
         stored = map_concurrently(self.spark, lambda item: self.write(layer, *item), frames.items())
         return dict(zip(frames, stored, strict=True))
 
+    def build_all(
+        self, layer: Layer, builders: Mapping[str, Callable[[], DataFrame]]
+    ) -> dict[str, DataFrame]:
+        """``write_all`` for tables that already run jobs while they are being built."""
+        stored = map_concurrently(
+            self.spark, lambda name: self.write(layer, name, builders[name]()), builders
+        )
+        return dict(zip(builders, stored, strict=True))
+
     def read_json(self, layer: Layer, name: str) -> Any:
         return files.read_json(self.spark, self.path(layer, f"{name}.json"))
 

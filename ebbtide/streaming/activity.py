@@ -8,7 +8,7 @@ from ebbtide.cohorts.calendar import monthly_activity
 from ebbtide.functions.months import cohort_of
 from ebbtide.preparation.marketplace import PURCHASE
 from ebbtide.settings import EVENT_MONTH, SELLER
-from ebbtide.streaming.upsert import MonthlyTable, Pace, arrivals, start
+from ebbtide.streaming.upsert import CATCH_UP, MonthlyTable, Pace, arrivals, start
 
 
 class SellerActivityStream:
@@ -26,15 +26,15 @@ class SellerActivityStream:
             last_purchase timestamp_ntz"""
         self.activity = MonthlyTable(spark, root, "seller_activity", schema, EVENT_MONTH)
 
-    def start(self, orders_folder: str, items_folder: str, pace: Pace = Pace()) -> StreamingQuery:
+    def start(self, orders_dir: str, items_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         orders = (
-            arrivals(self.spark, orders_folder, "shop_orders", pace)
+            arrivals(self.spark, orders_dir, "shop_orders", pace)
             .select("order_id", "order_status", PURCHASE)
             .dropna(subset=PURCHASE)
             .dropDuplicates(["order_id"])
         )
         pairs = (
-            arrivals(self.spark, items_folder, "order_items", pace)
+            arrivals(self.spark, items_dir, "order_items", pace)
             .select("order_id", SELLER)
             .dropna(subset=SELLER)
             .dropDuplicates()

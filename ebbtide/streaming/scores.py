@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.operators.reshape import union_all
 from ebbtide.settings import COHORT, KEY, RUN_DATE, TARGET
-from ebbtide.streaming.upsert import MonthlyTable, Pace, arrivals, start
+from ebbtide.streaming.upsert import CATCH_UP, MonthlyTable, Pace, arrivals, start
 
 _ISSUED = ["proba", "score", "rating"]
 
@@ -24,8 +24,8 @@ class ScoreHistoryStream:
             rating string, run_dates array<date>"""
         self.history = MonthlyTable(spark, root, "score_history", schema, COHORT)
 
-    def start(self, scores_folder: str, pace: Pace = Pace()) -> StreamingQuery:
-        runs = arrivals(self.spark, scores_folder, "score_runs", pace)
+    def start(self, scores_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        runs = arrivals(self.spark, scores_dir, "score_runs", pace)
         changes = runs.select(*KEY, RUN_DATE, *_ISSUED, F.array(RUN_DATE).alias("run_dates"))
         return start(changes, self._on_batch, self.root, pace)
 
@@ -46,7 +46,7 @@ class ScoreHistoryStream:
 
 
 class RatingOutcomeStream:
-    """Sellers scored, labelled and churned per cohort and rating, by first score and first label."""
+    """Sellers scored, labelled and churned per cohort and rating, by their first runs."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -57,9 +57,9 @@ class RatingOutcomeStream:
         self.pairs = MonthlyTable(spark, root, "first_runs", pair, COHORT)
         self.outcomes = MonthlyTable(spark, root, "rating_outcomes", outcome, COHORT)
 
-    def start(self, scores_folder: str, labels_folder: str, pace: Pace = Pace()) -> StreamingQuery:
-        scores = arrivals(self.spark, scores_folder, "score_runs", pace)
-        labels = arrivals(self.spark, labels_folder, "label_runs", pace)
+    def start(self, scores_dir: str, labels_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        scores = arrivals(self.spark, scores_dir, "score_runs", pace)
+        labels = arrivals(self.spark, labels_dir, "label_runs", pace)
         changes = [
             scores.select(*KEY, F.col(RUN_DATE).alias("scored_on"), "rating"),
             labels.select(*KEY, F.col(RUN_DATE).alias("labelled_on"), TARGET),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbtide.operators.reshape import small_table
 from ebbtide.sources import files
 from ebbtide.sources.schemas import schema_of
 
@@ -22,6 +23,9 @@ class Pace:
     interval: str | None = None
 
 
+CATCH_UP = Pace()
+
+
 def arrivals(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in ``folder``, under the declared schema of ``table``."""
     reader = spark.readStream.schema(schema_of(table))
@@ -49,10 +53,10 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """The table as it stands; empty before the first batch."""
-        path = f"{self.root}/{self.name}"
-        stored = [path] if files.exists(self.spark, path) else []
-        columns = self.spark.read.schema(self.schema).parquet().columns
-        return self.spark.read.schema(self.schema).parquet(*stored).select(*columns)
+        path, empty = f"{self.root}/{self.name}", small_table(self.spark, [], self.schema)
+        if not files.exists(self.spark, path):
+            return empty
+        return self.spark.read.schema(self.schema).parquet(path).select(*empty.columns)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows`` and leave all others alone."""
@@ -74,18 +78,20 @@ class MonthlyTable:
         halfway, the replayed batch finds it there and only repeats the replacement.
         """
         staging = f"{self.root}/staging/{self.name}"
+        staged = f"{staging}/batch={batch_id}"
         changes = changes.persist()
         try:
+            # Also runs the whole batch when it is a replay, which stateful operators rely on.
             months = [row[0] for row in changes.select(self.month).distinct().collect()]
             if not months:
                 return self.read().limit(0)
-            if not all(files.exists(self.spark, f"{staging}/{part}") for part in (f"batch={batch_id}", "_SUCCESS")):
+            if not all(files.exists(self.spark, path) for path in (staged, f"{staging}/_SUCCESS")):
                 touched = self.read().where(F.col(self.month).isin(months))
                 merged = merge(touched.unionByName(changes)).withColumn("batch", F.lit(batch_id))
                 writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
                 writer.partitionBy("batch").parquet(staging)
         finally:
             changes.unpersist()
-        staged = self.spark.read.schema(self.schema).parquet(f"{staging}/batch={batch_id}")
-        self.replace_months(staged)
-        return staged
+        merged = self.spark.read.schema(self.schema).parquet(staged)
+        self.replace_months(merged)
+        return merged

@@ -92,7 +92,8 @@ def _marketplace(chance: random.Random) -> dict[str, list[tuple]]:
             items += [(order, f"{line}.{copy}", *unit) for copy in range(pick([1, 1, 2]))]
         for _ in range(pick([0, 1, 1, 3])):
             kind = pick(["credit_card", "credit_card", "CREDIT_CARD", "voucher", None])
-            payments.append((order, chance.randint(1, 6), kind, chance.randint(0, 9), pick(AMOUNTS)))
+            sequence, installments = chance.randint(1, 6), chance.randint(0, 9)
+            payments.append((order, sequence, kind, installments, pick(AMOUNTS)))
         for _ in range(pick([0, 1, 1, 2])):
             sent = _after(chance, bought)
             review = (f"r{chance.randrange(150)}", order, chance.randint(1, 5))
@@ -102,13 +103,15 @@ def _marketplace(chance: random.Random) -> dict[str, list[tuple]]:
         + (pick([-23.5, -8.25, math.nan, None]), pick([-46.5, -35.0, math.nan, None]))
         for _ in range(60)
     ]
+    points += [("55555", None, None, 0.0, 0.0), ("40000", None, None, None, 12.0)]
     return {
         "shop_orders": orders,
         "order_items": _with_copies(chance, items),
         "order_payments": _with_copies(chance, payments),
         "order_reviews": _with_copies(chance, reviews),
         "customers": [
-            (f"c{n}", pick([f"u{n % 40}", f"c{n}", "", None]), pick(ZIPS), pick(CITIES), pick(STATES))
+            (f"c{n}", pick([f"u{n % 40}", f"c{n}", "", None]))
+            + (pick(ZIPS), pick(CITIES), pick(STATES))
             for n in range(255)
         ],
         "sellers": _with_copies(
@@ -119,7 +122,7 @@ def _marketplace(chance: random.Random) -> dict[str, list[tuple]]:
             + tuple(chance.choices(AMOUNTS, k=4))
             for n in range(12)
         ],
-        "geolocation": [*points, ("55555", None, None, 0.0, 0.0), ("40000", None, None, None, 12.0)],
+        "geolocation": points,
     }
 
 
@@ -158,11 +161,13 @@ def _exports(chance: random.Random) -> dict[str, list[tuple]]:
     pick = chance.choice
     # The tax ids are made up for the test.
     tax_ids = ["12345678901", "12345678000199", "123.456.789-01", "1234", "12345678901\n", "", None]
-    serials = ["43000", "43000.5", "1.0000001", "0", "99999", "123456", "42,5", "n/a", "5.", "", None]
+    serials = ["43000", "43000.5", "1.0000001", "0", "99999"]
+    serials += ["123456", "42,5", "n/a", "5.", "", None]
     kinds = ["retailer", "Retailer", "maker ", "importer", "", None]
     return {
         "seller_registry": [
-            (n, pick(["s0", "s1", None]), pick(tax_ids), pick(kinds), pick(serials)) for n in range(80)
+            (n, pick(["s0", "s1", None]), pick(tax_ids), pick(kinds), pick(serials))
+            for n in range(80)
         ],
         "orders": [
             (pick([1, 1, 1, 2, 3, None]), pick(["F", "f", "O", None]), pick(AMOUNTS))

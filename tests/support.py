@@ -70,11 +70,11 @@ def assert_same_rows(
 
 
 def _sorted(table: DataFrame | pa.Table) -> pa.Table:
-    """The rows in a canonical order: by the exact columns first, then by the floating-point ones."""
+    """The rows in a canonical order: by exact columns first, then by floating-point ones."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
+        pa.field(name, pa.timestamp("us") if pa.types.is_timestamp(kind) else kind)
+        for name, kind in zip(table.schema.names, table.schema.types, strict=True)
     ]
     order = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
     return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in order])

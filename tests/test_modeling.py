@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.modeling import queries, search
+from ebbtide.modeling.churn_model import ChurnModel
 from ebbtide.modeling.classifier import FAMILIES, Recipe, Trainer, load_classifier
 from ebbtide.modeling.encoding import kept_levels
 from ebbtide.modeling.folds import Folds
 from ebbtide.modeling.trees import TreeSettings
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.reshape import small_table
-from ebbtide.settings import MODEL_FEATURES, NUMERIC_FEATURES, PERIODS
+from ebbtide.settings import MODEL_FEATURES, NUMERIC_FEATURES, PERIODS, STATE
 from ebbtide.sources.history import labelled_scores
 from ebbtide.sources.store import Layer
 from ebbtide.sources.tables import open_tables
@@ -79,7 +80,8 @@ def test_unknown_families_and_missing_models_are_refused(spark, tmp_path):
 
 
 def test_balancing_weighs_both_classes_equally(spark):
-    rows = small_table(spark, [(1.0, float(n < 10)) for n in range(100)], "x double, target_churn double")
+    rarely_churning = [(1.0, float(n < 10)) for n in range(100)]
+    rows = small_table(spark, rarely_churning, "x double, target_churn double")
     fitted = Trainer(rows).fit(Recipe(["x"], TreeSettings(balanced=True), "decision_tree"))
     assert fitted.predict(rows).first().proba == pytest.approx(0.5)
 
@@ -97,11 +99,22 @@ def test_a_folds_own_labels_do_not_reach_its_predictions(folds):
     assert_same_rows(predicted.select(*ORDER, "proba"), blind.select(*ORDER, "proba"))
 
 
+def test_a_model_can_score_and_rate_within_groups(spark, folds, tmp_path):
+    recipe, limits = Recipe(MODEL_FEATURES, TreeSettings(n_trees=4)), {"QA": [500.0], "QB": []}
+    ChurnModel.fit(folds, recipe, 7, limits, group=STATE).save(spark, str(tmp_path))
+    scored = to_pandas(ChurnModel.load(spark, str(tmp_path)).score(folds.rows), "proba")
+    first, second = (scored[scored[STATE] == state] for state in limits)
+    assert first.score.is_monotonic_decreasing and not scored.score.is_monotonic_decreasing
+    assert first.rating.tolist() == np.where(first.score > 500, "A", "B").tolist()
+    assert set(second.rating) == {"A"}
+
+
 def test_cross_validation_schemes(spark, data, training):
     result = to_pandas(queries.cross_validation_metrics(spark, data), "scheme", "member")
-    members = {"fold": "fold", "cohort": "cohort", "train_cohort": "cohort", "state": "sel_seller_state"}
+    members = {"fold": "fold", "cohort": "cohort", "train_cohort": "cohort", "state": STATE}
     for scheme, rows in result.groupby("scheme"):
-        sizes = training.groupby(members[scheme]).size() if scheme in members else [len(training)] * 2
+        everyone_twice = [len(training)] * 2
+        sizes = training.groupby(members[scheme]).size() if scheme in members else everyone_twice
         deviation = rows.auc.std(ddof=0 if scheme in ("fold", "train_vs_oof") else 1)
         assert rows.n.tolist() == list(sizes)
         np.testing.assert_allclose(rows.penalised, rows.auc.mean() - 2 * deviation)
@@ -137,12 +150,15 @@ def test_drawn_settings_are_repeatable_distinct_and_within_their_ranges():
     drawn = search.FULL_SPACE.draw(100, seed=42)
     assert drawn == search.FULL_SPACE.draw(100, seed=42) != search.FULL_SPACE.draw(100, seed=1)
     assert len(set(drawn)) == 100 and sum(settings.balanced for settings in drawn) == 50
-    for name, (low, high) in asdict(search.FULL_SPACE).items():
+    ranges = asdict(search.FULL_SPACE)
+    assert max(each.n_trees * each.max_depth for each in drawn) <= ranges.pop("max_passes")
+    for name, (low, high) in ranges.items():
         assert all(low <= getattr(settings, name) <= high for settings in drawn)
 
 
 def test_search_marks_and_saves_the_best_trial(spark, data, training, store):
-    result = to_pandas(queries.hyperparameter_search(spark, data, 3, SMALL_SPACE, store.root), "trial")
+    result = queries.hyperparameter_search(spark, data, 3, SMALL_SPACE, store.root)
+    result = to_pandas(result, "trial")
     aucs = result[["auc_train", "auc_oof"]]
     np.testing.assert_allclose(result.objective, aucs.mean(axis=1) - 2 * aucs.std(axis=1, ddof=0))
     (best,) = result[result.is_best].itertuples()
@@ -150,6 +166,14 @@ def test_search_marks_and_saves_the_best_trial(spark, data, training, store):
     assert store.read_json(Layer.MODEL_INPUT, "tree_settings")["row_share"] == best.row_share
 
 
+def test_search_can_maximise_another_scheme(folds):
+    options = {"space": SMALL_SPACE, "scheme": "fold", "penalised": False}
+    for trial in search.search_settings(folds, ["ord_recency_m9"], 2, **options):
+        predicted = to_pandas(folds.out_of_fold(Recipe(["ord_recency_m9"], trial.settings)), "fold")
+        aucs = [pairwise_auc(own.target_churn, own.proba) for _, own in predicted.groupby("fold")]
+        assert trial.objective == pytest.approx(np.mean(aucs))
+
+
 def test_subset_search_keeps_the_most_important_features(spark, data, training):
     result = queries.search_with_feature_subsets(spark, data, 2, SMALL_SPACE)
     result = to_pandas(result, "feature").sort_values("importance", ascending=False, kind="stable")

@@ -87,8 +87,8 @@ def test_monitoring_jobs_store_their_side_reports(spark, odd_data, store):
         assert_same_rows(report(name), run_sql(getattr(sql, name.upper()), odd_data))
     stability = report("feature_statistics").select("cohort", "feature", "psi")
     assert_same_rows(stability, run_sql(sql.FEATURE_PSI, odd_data))
-    percent = run_sql(f"SELECT cohort, 100 * auc AS auc, 100 * ks AS ks FROM ({EXACT_AUC_KS})", odd_data)
-    assert_same_rows(report("separation_percent"), percent)
+    percent = f"SELECT cohort, 100 * auc AS auc, 100 * ks AS ks FROM ({EXACT_AUC_KS})"
+    assert_same_rows(report("separation_percent"), run_sql(percent, odd_data))
     assert {row.class_name for row in report("class_balance").collect()} == {"churn", "not_churn"}
     for name in ("score_distribution", "rating_distribution"):
         counts = to_pandas(report(name), "side")

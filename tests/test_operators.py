@@ -51,8 +51,8 @@ def test_running_totals_continue_across_blocks(frame, teams):
 
 def test_a_hot_group_is_shared_among_tasks(frame):
     result = ordered.running_totals(frame, ["team"], ["rank"], ["amount"])
-    shares = to_pandas(result.withColumn("task", F.spark_partition_id()), "id").task.value_counts(True)
-    assert shares.max() < 0.6
+    tasks = to_pandas(result.withColumn("task", F.spark_partition_id()), "id").task
+    assert tasks.value_counts(normalize=True).max() < 0.6
 
 
 def test_positions_without_groups(frame, rows):

@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +13,7 @@ from ebbtide.operators.reshape import small_table
 from ebbtide.sources import files
 from ebbtide.sources.csv_files import read_csv, write_csv
 from ebbtide.sources.history import RUN_PARTITIONS, first_runs, store_runs
-from ebbtide.sources.scratch import materialize, shared_folder
+from ebbtide.sources.scratch import materialize, shared_folder, tidy_working_tables
 from ebbtide.sources.store import Layer
 
 RUN = "seller_id string, cohort int, run_date date, score double"
@@ -60,7 +61,8 @@ def test_rewriting_a_run_replaces_only_its_folders_and_the_first_run_wins_whole(
     store_runs(small_table(spark, [("a", 201805, MAY, None)], RUN), path)
     runs = store_runs(small_table(spark, [("b", 201806, JUNE, 3.0)], RUN), path)
     assert runs.count() == 3
-    assert sorted(first_runs(runs).collect()) == [("a", 201805, MAY, None), ("b", 201806, JUNE, 3.0)]
+    merged = sorted(first_runs(runs).collect())
+    assert merged == [("a", 201805, MAY, None), ("b", 201806, JUNE, 3.0)]
 
 
 def test_a_table_without_cohort_has_one_folder_per_run_date(spark, tmp_path):
@@ -74,7 +76,7 @@ def test_inventory_counts_rows_and_data_files_only(spark, tmp_path):
     writer = small_table(spark, rows, RUN).write.option("maxRecordsPerFile", 1)
     writer.partitionBy("cohort", "run_date").parquet(str(tmp_path / "runs"))
     (tmp_path / "runs/cohort=201805/run_date=2018-05-03/_SUCCESS").write_text("done")
-    inventory = sorted(files.folder_inventory(spark, str(tmp_path / "runs"), RUN_PARTITIONS).collect())
+    inventory = sorted(files.folder_inventory(spark, f"{tmp_path}/runs", RUN_PARTITIONS).collect())
     assert [row[:4] for row in inventory] == [(201805, MAY, 2, 2), (201806, JUNE, 1, 1)]
     newest = max(path.stat().st_mtime for path in tmp_path.rglob("cohort=201805/*/*.parquet"))
     assert inventory[0].last_modified.timestamp() == pytest.approx(newest, abs=1)
@@ -82,7 +84,16 @@ def test_inventory_counts_rows_and_data_files_only(spark, tmp_path):
 
 def test_working_tables_live_in_the_shared_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert Path(path.removeprefix("file:")).is_relative_to(shared_folder(spark).removeprefix("file:"))
+    assert Path(urlparse(path).path).is_relative_to(urlparse(shared_folder(spark)).path)
+
+
+def test_tidying_removes_only_the_working_tables_of_its_block(spark, store):
+    earlier = materialize(spark.range(3))
+    with tidy_working_tables(spark):
+        working = materialize(spark.range(4))
+        stored = store.write(Layer.RAW, "numbers", working)
+    assert not any(files.exists(spark, path) for path in working.inputFiles())
+    assert (earlier.count(), stored.count()) == (3, 4)
 
 
 def test_a_cluster_must_name_its_shared_folder():

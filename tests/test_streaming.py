@@ -20,7 +20,8 @@ KEY = ["seller_id", "cohort"]
 
 def batch_history(tables):
     runs = tables("score_runs").groupBy(*KEY).agg(F.count("*").alias("n_runs"))
-    return issued_scores(tables).select(*KEY, "run_date", "proba", "score", "rating").join(runs, KEY)
+    first = issued_scores(tables).select(*KEY, "run_date", "proba", "score", "rating")
+    return first.join(runs, KEY)
 
 
 def batch_outcomes(tables):
