@@ -116,7 +116,8 @@ class CrossValidatedStumps:
         predicted = cells.withColumn(
             "steps", constant(steps.tolist(), "array<array<array<double>>>")
         ).selectExpr(*by, TARGET, f"int({PROBABILITY_STEPS} / (1 + exp(-({log_odds})))) AS proba")
-        counts = bounded_running_totals(tally_classes(predicted, by, "proba"), by, ["value"], CLASSES)
+        tallies = tally_classes(predicted, by, "proba")
+        counts = bounded_running_totals(tallies, by, ["value"], CLASSES)
         aucs = np.full(steps.shape[:2], np.nan)
         for candidate, fold, auc in counts.groupBy(*by).agg(*metrics("auc")).collect():
             aucs[candidate, fold] = auc

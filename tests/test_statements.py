@@ -23,7 +23,7 @@ STATED = {
     name: (query, statement)
     for package in PACKAGES
     for name, query in vars(import_module(f"ebbtide.{package}.queries")).items()
-    if callable(query)
+    if getattr(query, "__module__", None) == f"ebbtide.{package}.queries"
     and (statement := getattr(import_module(f"ebbtide.{package}.sql"), name.upper(), None))
 }
 
