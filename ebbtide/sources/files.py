@@ -1,6 +1,7 @@
-"""Small files and listings on any file system that Spark can reach (local, hdfs, s3a, abfss)."""
+"""Files and partition folders on any file system that Spark can reach (hdfs, s3a, abfss, ...)."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -41,6 +42,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str]) -> DataFrame:
+    """Replace just those folders of a Parquet table that ``rows`` fall in; returns the table."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def list_data_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per data file under ``root``: path, modified_at, n_bytes and partition columns.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import quoted
 from ebbtide.settings import COHORT, KEY, RUN_DATE
+from ebbtide.sources.files import replace_partitions
 from ebbtide.sources.tables import Tables
 
 RUN_PARTITIONS = f"{COHORT} int, {RUN_DATE} date"
@@ -19,14 +20,7 @@ def store_runs(runs: DataFrame, path: str) -> DataFrame:
     Only the folders present in ``runs`` are replaced, so storing a run twice changes nothing.
     """
     folders = [COHORT, RUN_DATE] if COHORT in runs.columns else [RUN_DATE]
-    (
-        runs.hint("rebalance", *folders)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*folders)
-        .parquet(path)
-    )
-    return runs.sparkSession.read.schema(runs.schema).parquet(path).select(*runs.columns)
+    return replace_partitions(runs.hint("rebalance", *folders), path, folders)
 
 
 def first_runs(runs: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:

@@ -7,9 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbtide.cohorts.calendar import monthly_activity
 from ebbtide.functions.months import cohort_of
 from ebbtide.preparation.marketplace import PURCHASE
+from ebbtide.session import configured
 from ebbtide.settings import EVENT_MONTH, SELLER
 from ebbtide.streaming.upsert import CATCH_UP, MonthlyTable, Pace, arrivals, start
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class SellerActivityStream:
     """Orders, delivered orders and latest purchase per seller and month.
@@ -17,11 +20,16 @@ class SellerActivityStream:
     A stream-stream join emits each (order, seller) pair once, whichever side arrives last, and
     every batch of new pairs is added to the stored table. The join's state is keyed by order, so
     a large seller is spread over all tasks. No row may be too late, so there is no watermark and
-    the state grows with the orders: use the RocksDB state store, as ``build_session`` does.
+    the state grows with the orders, which is why it is kept in RocksDB rather than in memory.
+
+    The first run fixes ``state_partitions`` for good; it defaults to the shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         self.spark, self.root = spark, root
+        self.options = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+        if state_partitions:
+            self.options["spark.sql.shuffle.partitions"] = str(state_partitions)
         schema = """seller_id string, cohort_info int, n_orders bigint, n_delivered bigint,
             last_purchase timestamp_ntz"""
         self.activity = MonthlyTable(spark, root, "seller_activity", schema, EVENT_MONTH)
@@ -40,7 +48,8 @@ class SellerActivityStream:
             .dropDuplicates()
         )
         sales = pairs.join(orders, "order_id").withColumn(EVENT_MONTH, cohort_of(PURCHASE))
-        return start(sales, self._on_batch, self.root, pace)
+        with configured(self.spark, self.options):
+            return start(sales, self._on_batch, self.root, pace)
 
     def table(self) -> DataFrame:
         return self.activity.read()

@@ -60,13 +60,8 @@ class MonthlyTable:
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows`` and leave all others alone."""
-        (
-            rows.hint("rebalance", self.month)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.month)
-            .parquet(f"{self.root}/{self.name}")
-        )
+        by_month = rows.hint("rebalance", self.month)
+        files.replace_partitions(by_month, f"{self.root}/{self.name}", [self.month])
 
     def upsert(
         self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]

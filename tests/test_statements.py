@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement of the same name returns exactly its rows."""
 
+import re
 from importlib import import_module
 
 import pytest
@@ -47,10 +48,13 @@ FIXED_ROWS = {
 
 @pytest.mark.parametrize("dataset", ["odd_data", "data"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_the_rows_of_its_statement(spark, request, name, dataset):
+def test_query_returns_the_rows_of_its_statement(spark, request, capsys, name, dataset):
     query, statement = STATED[name]
     folder = request.getfixturevalue(dataset)
-    assert_same_rows(query(spark, folder), run_sql(statement, folder))
+    result = query(spark, folder)
+    assert_same_rows(result, run_sql(statement, folder))
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize(("name", "rows"), FIXED_ROWS.items())
