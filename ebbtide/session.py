@@ -21,6 +21,7 @@ RUNTIME_DEFAULTS = {
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression is slow for plans with 370 features.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates several hundred classes; the default cache of 100 would recompile them.
