@@ -143,7 +143,7 @@ class _Calculation:
         self.spec = spec
         self.windows = list(windows)
         self.reach = max(windows)
-        self.cohort_months = sorted(map(month_number, cohorts))
+        self.cohort_months = set(map(month_number, cohorts))
         self.aggregates = [_ALL_ROWS, *spec.aggregates, *map(_row_count, spec.aggregates)]
         expressions = dict.fromkeys(aggregate.value for aggregate in self.aggregates)
         self.columns = {sql: f"v{index}" for index, sql in enumerate(expressions)}
@@ -161,7 +161,7 @@ class _Calculation:
         for name, sql in self.spec.derived.items():
             rows = rows.withColumn(name, F.expr(sql))
         rows = rows.withColumns({"_entity": F.col(entity), "_month": cohort_to_month(month)})
-        rows = rows.where(F.col("_entity").isNotNull() & F.col("_month").isin(sorted(visible)))
+        rows = rows.where(F.col("_entity").isNotNull() & _among("_month", visible))
         if self.spec.as_of:
             rows = self._evaluate_as_of(rows)
         else:
@@ -251,7 +251,7 @@ class _Calculation:
         return (
             spans.withColumn("_lag", F.expr("explode(sequence(_first_lag, _last_lag))"))
             .withColumn("_cohort", F.expr("_month + _lag"))
-            .where(F.col("_cohort").isin(self.cohort_months))
+            .where(_among("_cohort", self.cohort_months))
         )
 
     def merge(self, partials: DataFrame, rows: DataFrame, members_only: bool) -> DataFrame:
@@ -323,6 +323,13 @@ def _row_count(aggregate: Aggregate) -> Aggregate:
     return replace(_ALL_ROWS, where=aggregate.where)
 
 
+def _among(column: str, months: set[int]) -> Column:
+    """Membership in a set of months, stated as a range where the set has no gaps."""
+    if months and max(months) - min(months) + 1 == len(months):
+        return F.col(column).between(min(months), max(months))
+    return F.col(column).isin(sorted(months))
+
+
 def _for_one_cohort(frame: DataFrame) -> DataFrame:
     """Give rows that belong to one ``_cohort`` the span that leads back to just that cohort."""
     span = {"_month": F.col("_cohort") - 1, "_first_lag": F.lit(1), "_last_lag": F.lit(1)}

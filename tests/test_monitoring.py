@@ -60,6 +60,7 @@ def test_macro_curve_and_areas_follow_from_the_points(spark, request, store, dat
     heights = [np.interp(grid, [0, *curve.fpr], [0, *curve.tpr]) for curve in curves]
     macro = to_pandas(store.read(Layer.REPORTING, "macro_roc_curve"), "fpr")
     np.testing.assert_allclose(macro.to_numpy().T, [grid, np.mean(heights, 0)], atol=1e-12)
+    assert macro.equals(to_pandas(evaluation.macro_roc_curve(spark, folder), "fpr"))
     areas = to_pandas(store.read(Layer.REPORTING, "curve_areas"), "curve").set_index("curve")
     rows = labelled_rows(folder)
     assert areas.auc["churn"] == pytest.approx(pairwise_auc(rows.target_churn, rows.proba))
