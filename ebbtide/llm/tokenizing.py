@@ -95,12 +95,14 @@ def _splits_at_words(definition: dict) -> bool:
 def _word_starts(texts: Ragged) -> np.ndarray:
     """The ends of the texts, and the byte offsets in them at which a piece can safely begin.
 
-    Before a visible character, a space begins that character's piece and a line feed is a piece
-    of its own, whatever comes earlier.
+    Before a visible character of the same text, a space begins that character's piece and a line
+    feed is a piece of its own, whatever comes earlier.
     """
     data = texts.values
-    visible = data.tobytes().translate(bytes(code not in _SPACE_LEADS for code in range(256)))
-    before_visible = np.frombuffer(visible, bool)[1:]
+    marks = bytearray(data).translate(bytes(code not in _SPACE_LEADS for code in range(256)))
+    visible = np.frombuffer(marks, bool)
+    visible[texts.offsets[:-1][texts.lengths > 0]] = False
+    before_visible = visible[1:]
     line_feeds = (data[:-1] == ord("\n")) & before_visible
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == ord(" ")) & before_visible | line_feeds
