@@ -8,19 +8,22 @@ from ebbtide.llm.ordinal import sigmoid
 
 # The prior counts as this many candidates plus this share of the real ones. Votes alone cannot
 # tell a labeler that never meets another from a coin, however large the corpus.
-PRIOR_COUNT, PRIOR_SHARE = 20, 0.25
+PRIOR_COUNT, PRIOR_SHARE = 20, 0.1
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Labelers vote independently, each being right with its own probability when it votes."""
+    """Labelers vote independently, each being right with its own probability when it votes.
+
+    Both classes are taken to be equally likely. Were that estimated too, a labeler that mostly
+    votes alone and one way would confirm itself.
+    """
 
-    prevalence: float
     accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class, for rows of votes of -1, 0 and +1."""
-        return sigmoid(_logit(self.prevalence) + votes @ _logit(self.accuracies))
+        return sigmoid(votes @ np.log(self.accuracies / (1 - self.accuracies)))
 
 
 def fit_label_model(
@@ -34,23 +37,14 @@ def fit_label_model(
 
     Rows marked ``certain`` are known to be positive. No labeler is taken to be worse than chance.
     """
-    model = LabelModel(0.5, prior_accuracies)
+    cast = counts @ (votes != 0)
+    prior_weight = PRIOR_COUNT + PRIOR_SHARE * cast
+    model = LabelModel(prior_accuracies)
     for _ in range(max_steps):
         positive = counts * np.where(certain, 1, model.posterior(votes))
         right = positive @ (votes > 0) + (counts - positive) @ (votes < 0)
-        accuracies = np.maximum(_shrunk(right, counts @ (votes != 0), prior_accuracies), 0.5)
-        prevalence = _shrunk(positive[~certain].sum(), counts[~certain].sum(), 0.5)
-        change = np.abs(accuracies - model.accuracies).max() + abs(prevalence - model.prevalence)
-        model = LabelModel(float(prevalence), accuracies)
-        if change < 1e-9:
+        accuracies = (right + prior_weight * prior_accuracies) / (cast + prior_weight)
+        previous, model = model, LabelModel(np.maximum(accuracies, 0.5))
+        if np.allclose(model.accuracies, previous.accuracies, rtol=0, atol=1e-9):
             break
     return model
-
-
-def _shrunk(successes: np.ndarray, trials: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
-    weight = PRIOR_COUNT + PRIOR_SHARE * trials
-    return (successes + weight * prior) / (trials + weight)
-
-
-def _logit(probability: np.ndarray | float) -> np.ndarray:
-    return np.log(probability) - np.log1p(-probability)
