@@ -66,8 +66,12 @@ class Ragged:
             values[start:stop].sort()
         is_new = starts_run(values)
         is_new[self.offsets[:-1][self.lengths > 0]] = True
-        kept = np.flatnonzero(is_new)
-        return type(self)(values[kept], np.searchsorted(kept, self.offsets))
+        return type(self)(values, self.offsets).filter(is_new)
+
+    def filter(self, wanted: np.ndarray) -> Self:
+        """Every row's values for which ``wanted``, with one entry per value, is true."""
+        kept = np.flatnonzero(wanted)
+        return type(self)(self.values[kept], np.searchsorted(kept, self.offsets))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from ebbtide.llm.ordinal import OrdinalModel, fit_ordinal
 from ebbtide.llm.rows import pack, unpack
 from ebbtide.llm.words import NON_ALPHANUMERIC, hash_words, variety
 
-JUNK, TOXIC, CLEAN = GRADES = range(3)
+TOXIC, JUNK, CLEAN = GRADES = range(3)
 
 # Characters whose share of a text tells prose from junk: capitals, digits, marks and symbols.
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, "!?", "#$%&*+/<=>@[\\]^_`{|}~")
@@ -21,7 +21,8 @@ _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, "!?", "#$%&*+/<=>@[
 # A share becomes one binary feature for each of these levels that it exceeds.
 _LEVELS = np.array([0.01, 0.02, 0.03, 0.045, 0.06, 0.08, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8])
 
-WORD_FEATURES = 1 << 20
+STEM_BYTES = 5
+WORD_FEATURES = 1 << 22
 N_FEATURES = WORD_FEATURES + (len(_CHARACTER_CLASSES) + 2) * len(_LEVELS)
 
 
@@ -70,10 +71,9 @@ class QualityModel:
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
     """Turn the 0/1 columns ``quality`` and ``toxic`` into a ``grade``; null if they leave it open.
 
-    The grades are, from the worst: junk, well-formed but toxic, and clean.
+    The grades are, from the worst: toxic, junk that is not known to be toxic, and clean.
     """
-    grade = f"""CASE WHEN quality = 0 THEN {JUNK}
-        WHEN quality = 1 AND toxic = 1 THEN {TOXIC}
+    grade = f"""CASE WHEN toxic = 1 THEN {TOXIC} WHEN quality = 0 THEN {JUNK}
         WHEN quality = 1 AND toxic = 0 THEN {CLEAN} END AS grade"""
     return labels.selectExpr("doc_id", grade)
 
@@ -90,9 +90,11 @@ def fit_quality_model(
     """Learn from ``ratings``, which give a ``doc_id`` a ``grade`` from 0 to ``n_grades - 1``.
 
     The fit uses a seeded uniform sample of at most ``max_rated`` rated documents. Most words say
-    nothing about the grade, so only features whose G statistic reaches ``min_evidence`` get a
-    weight. Ratings with a null id, a null or unknown grade, or no document are ignored, and
-    repeated ones count once. Without any rating, every text with words is expected to be good.
+    nothing about the grade, so a feature gets a weight only if it marks one grade off from the
+    better ones, with a G statistic of ``min_evidence`` or more.
+
+    Ratings with a null id, a null or unknown grade, or no document are ignored, and repeated ones
+    count once. Without any rating, every text with words is expected to be good.
     """
     draw = F.xxhash64("doc_id", "grade", F.lit(seed))
     drawn = (
@@ -119,7 +121,7 @@ def fit_quality_model(
 
 
 def hashed_features(texts: pa.Array) -> Ragged:
-    """Each text's distinct hashed words, and the levels of its character shares and repetition."""
+    """Each text's hashed words and stems, and the levels of its character shares and repetition."""
     words, data = hash_words(texts, NON_ALPHANUMERIC), utf8(texts)
     shares = [1 - variety(words), _doubled_share(words)]
     for characters in _CHARACTER_CLASSES:
@@ -128,9 +130,10 @@ def hashed_features(texts: pa.Array) -> Ragged:
         shares.append(np.diff(np.searchsorted(places, data.offsets)) / np.maximum(data.lengths, 1))
     exceeds = np.hstack([share[:, None] > _LEVELS for share in shares])
     rows, levels = np.nonzero(exceeds & (words.lengths > 0)[:, None])
-    hashed = (words.values % WORD_FEATURES).astype(np.int32)
-    values = np.insert(hashed, words.offsets[rows + 1], WORD_FEATURES + levels)
-    lengths = words.lengths + np.bincount(rows, minlength=len(words))
+    stems = hash_words(texts, NON_ALPHANUMERIC, STEM_BYTES)
+    hashed = (np.column_stack([words.values, stems.values]) % WORD_FEATURES).astype(np.int32)
+    values = np.insert(hashed.ravel(), 2 * words.offsets[rows + 1], WORD_FEATURES + levels)
+    lengths = 2 * words.lengths + np.bincount(rows, minlength=len(words))
     return Ragged(values, offsets_of(lengths)).distinct()
 
 
@@ -142,11 +145,14 @@ def _doubled_share(words: Ragged) -> np.ndarray:
 
 
 def _telling(features: Ragged, grades: np.ndarray, min_evidence: float) -> Ragged:
-    """Keep the features whose documents have other grades than chance would give them."""
-    holders, evidence = np.bincount(features.values, minlength=N_FEATURES), np.zeros(N_FEATURES)
-    for grade in np.unique(grades):
-        of_grade = features.values[np.repeat(grades == grade, features.lengths)]
-        seen, observed = np.unique(of_grade, return_counts=True)
-        evidence[seen] += 2 * observed * np.log(observed / holders[seen] / np.mean(grades == grade))
-    kept = np.flatnonzero(evidence[features.values] >= min_evidence)
-    return Ragged(features.values[kept], np.searchsorted(kept, features.offsets))
+    """Keep the features that are more frequent in some grade than in the better ones."""
+    used, columns = np.unique(features.values, return_inverse=True)
+    of_value, is_telling = np.repeat(grades, features.lengths), np.zeros(len(used), bool)
+    for grade in np.unique(grades)[:-1]:
+        share = np.sum(grades == grade) / np.sum(grades >= grade)
+        sides = (of_value == grade, of_value > grade)
+        observed = np.array([np.bincount(columns[side], minlength=len(used)) for side in sides])
+        expected = np.outer([share, 1 - share], np.maximum(observed.sum(0), 1))
+        evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(0)
+        is_telling |= (observed[0] > expected[0]) & (evidence >= min_evidence)
+    return features.filter(is_telling[columns])

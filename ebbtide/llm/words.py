@@ -29,8 +29,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Ragged:
-    """The words of every text, with A-Z in lower case. ``separators`` must include the space."""
+def hash_words(texts: pa.Array, separators: bytes = WHITESPACE, stem_bytes: int = 0) -> Ragged:
+    """The words of every text, with A-Z in lower case, or just their first ``stem_bytes``.
+
+    ``separators`` must include the space.
+    """
     folding = bytes.maketrans(
         string.ascii_uppercase.encode() + separators,
         string.ascii_lowercase.encode() + b" " * len(separators),
@@ -39,6 +42,8 @@ def hash_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Ragged:
     data = np.frombuffer(spaced.values.tobytes().translate(folding) + b" " * 8, np.uint8)
     edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False))
     starts, ends = edges[0::2], edges[1::2]
+    if stem_bytes:
+        ends = np.minimum(ends, starts + stem_bytes)
     return Ragged(_hash_spans(data, starts, ends), np.searchsorted(starts, spaced.offsets))
 
 
