@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RUNTIME_DEFAULTS = {
+SESSION_DEFAULTS = {
     # One order, product or zip may hold a third of a table. Have adaptive execution split such a
     # join key early, and also where the split costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,9 +16,6 @@ RUNTIME_DEFAULTS = {
     # Rows are shuffled before they are spread over cohorts and windows, so even a small shuffle
     # can feed enough work for every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
-}
-
-SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -36,16 +33,7 @@ def build_session(
 ) -> SparkSession:
     """Return a session with the library's defaults; entries of ``conf`` take precedence."""
     builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(conf or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_runtime_defaults(spark)
-    return spark
-
-
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set ``RUNTIME_DEFAULTS`` on a session, leaving alone whatever its owner has set."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager

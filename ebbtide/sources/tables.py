@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.session import apply_runtime_defaults
 from ebbtide.sources.schemas import SCHEMAS, schema_of
 
 # Looks a table up by name. Jobs take one, so they run alike on source folders and stored layers.
@@ -12,11 +11,7 @@ type Tables = Callable[[str], DataFrame]
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Give access to the tables in ``data_dir``, under their declared schemas where they have one.
-
-    Also applies the library's runtime defaults, for sessions that were created elsewhere.
-    """
-    apply_runtime_defaults(spark)
+    """The tables in ``data_dir``, under their declared schemas where they have one."""
 
     def table(name: str) -> DataFrame:
         reader = spark.read.schema(schema_of(name)) if name in SCHEMAS else spark.read
