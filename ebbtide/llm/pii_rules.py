@@ -269,7 +269,10 @@ def _part_of_number(span: Candidate) -> int:
 
 
 def _listed(span: Candidate) -> int:
-    return span.finder.gazetteer(span.value) if span.finder.gazetteer else 0
+    """The longer match wins: what is part of an institution's name does not count as listed."""
+    if not span.finder.gazetteer or _names_institution(span):
+        return 0
+    return span.finder.gazetteer(span.value)
 
 
 def _names_institution(span: Candidate) -> int:
