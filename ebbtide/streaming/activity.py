@@ -17,10 +17,11 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 class SellerActivityStream:
     """Orders, delivered orders and latest purchase per seller and month.
 
-    A stream-stream join emits each (order, seller) pair once, whichever side arrives last, and
-    every batch of new pairs is added to the stored table. The join's state is keyed by order, so
-    a large seller is spread over all tasks. No row may be too late, so there is no watermark and
-    the state grows with the orders, which is why it is kept in RocksDB rather than in memory.
+    Both streams feed one state row per order, which notes in which batches the order and each of
+    its sellers were seen. An (order, seller) pair is added to the stored table in the batch that
+    first completes it. Being keyed by order, a large seller's state is spread over all tasks. No
+    row may be too late, so there is no watermark and the state grows with the orders, which is
+    why it is kept in RocksDB rather than in memory.
 
     The first run fixes ``state_partitions`` for good; it defaults to the shuffle partitions.
     """
@@ -39,17 +40,15 @@ class SellerActivityStream:
             arrivals(self.spark, orders_dir, "shop_orders", pace)
             .select("order_id", "order_status", PURCHASE)
             .dropna(subset=PURCHASE)
-            .dropDuplicates(["order_id"])
         )
         pairs = (
             arrivals(self.spark, items_dir, "order_items", pace)
             .select("order_id", SELLER)
             .dropna(subset=SELLER)
-            .dropDuplicates()
         )
-        sales = pairs.join(orders, "order_id").withColumn(EVENT_MONTH, cohort_of(PURCHASE))
+        sales = _new_sales(orders, pairs).withColumn(EVENT_MONTH, cohort_of(PURCHASE))
         with configured(self.spark, self.options):
-            return start(sales, self._on_batch, self.root, pace)
+            return start(sales, self._on_batch, self.root, pace, "update")
 
     def table(self) -> DataFrame:
         return self.activity.read()
@@ -64,3 +63,28 @@ class SellerActivityStream:
             F.sum("n_delivered").alias("n_delivered"),
             F.max("last_purchase").alias("last_purchase"),
         )
+
+
+def _new_sales(orders: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sellers of the orders that a batch touches, unless both were known before it.
+
+    A batch is known by its timestamp, which Spark logs, so a replay finds the same sales.
+    """
+    of_seller = F.when(F.col(SELLER).isNotNull(), F.struct(SELLER, "batch"))
+    state = (
+        orders.unionByName(pairs, allowMissingColumns=True)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("order_id")
+        .agg(
+            F.max("order_status").alias("order_status"),
+            F.max(PURCHASE).alias(PURCHASE),
+            F.collect_set(F.when(F.col(PURCHASE).isNotNull(), F.col("batch"))).alias("batches"),
+            F.collect_set(of_seller).alias("sellers"),
+        )
+    )
+    was_known = F.exists("batches", lambda batch: batch != F.current_timestamp())
+    counted = F.filter("sellers", lambda seen: was_known & (seen["batch"] != F.current_timestamp()))
+    new = F.array_except(F.col("sellers")[SELLER], counted[SELLER])
+    return state.dropna(subset=PURCHASE).select(
+        "order_id", "order_status", PURCHASE, F.explode(new).alias(SELLER)
+    )

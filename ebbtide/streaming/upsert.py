@@ -33,12 +33,16 @@ def arrivals(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFr
 
 
 def start(
-    stream: DataFrame, on_batch: Callable[[DataFrame, int], object], root: str, pace: Pace
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame, int], object],
+    root: str,
+    pace: Pace,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Run ``on_batch`` for every batch, resuming from the checkpoint under ``root`` if any."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    return writer.outputMode(mode).trigger(**trigger).foreachBatch(on_batch).start()
 
 
 @dataclass(frozen=True)
