@@ -1,15 +1,21 @@
 """Corrects churn probabilities so that they match observed churn."""
 
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.operators.ordered import with_positions
 from ebbtide.settings import TARGET
 from ebbtide.sources.scratch import materialize
 
 CALIBRATED = "calibrated"
 
+# How many distinct probabilities a task pools at first, and how many tasks' pools it then merges.
+POOLED_PER_TASK = 200_000
+MERGED_PER_TASK = 16
+
 
 def _outcomes(labelled: DataFrame) -> DataFrame:
     """Rows ``n`` and churn ``rate`` per distinct probability; ties can then not overload a task."""
@@ -47,10 +53,40 @@ def with_sigmoid_calibration(rows: DataFrame, labelled: DataFrame) -> DataFrame:
 def with_isotonic_calibration(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``calibrated``, the best non-decreasing fit of churn on ``labelled``; null if empty."""
     outcomes = _outcomes(labelled)
-    if outcomes.isEmpty():
+    if not (count := outcomes.count()):
         return rows.withColumn(CALIBRATED, F.lit(None).cast("double"))
+    ends = _pool_violators(outcomes, count).selectExpr(
+        "explode(array(low, high)) AS proba", "churners / n AS rate", "n"
+    )
     regression = IsotonicRegression(
         featuresCol="proba", labelCol="rate", weightCol="n", predictionCol=CALIBRATED
     )
-    calibrated = regression.fit(outcomes).transform(rows)
+    calibrated = regression.fit(materialize(ends, "pools")).transform(rows)
     return calibrated.withColumn(CALIBRATED, F.expr(f"least(1D, greatest(0D, {CALIBRATED}))"))
+
+
+def _pool_violators(outcomes: DataFrame, count: int) -> DataFrame:
+    """The steps of the isotonic fit, found in ever longer stretches of the probabilities.
+
+    Neighbours that must be pooled within a stretch must be pooled in the whole, so this is exact.
+    The steps' rates are distinct fractions, of which N rows allow fewer than about N^(2/3).
+    """
+
+    def pool(stretch: pd.DataFrame) -> pd.DataFrame:
+        pools = []
+        for position, low, high, n, churners in sorted(stretch.itertuples(index=False)):
+            while pools and pools[-1][4] * n >= churners * pools[-1][3]:
+                position, low, _, earlier, earlier_churners = pools.pop()
+                n, churners = n + earlier, churners + earlier_churners
+            pools.append((position, low, high, n, churners))
+        return pd.DataFrame(pools, columns=stretch.columns)
+
+    pools = with_positions(outcomes, [], ["proba"]).selectExpr(
+        "position", "proba AS low", "proba AS high", "n", "bigint(round(n * rate)) AS churners"
+    )
+    span = POOLED_PER_TASK
+    while True:
+        pools = pools.groupBy(F.expr(f"position div {span}")).applyInPandas(pool, pools.schema)
+        if span >= count:
+            return pools
+        span *= MERGED_PER_TASK
