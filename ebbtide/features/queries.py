@@ -12,7 +12,7 @@ from ebbtide.features import catalog
 from ebbtide.features.catalog import FEATURE_COHORTS
 from ebbtide.features.spec import Aggregate, FeatureSpec, Formula
 from ebbtide.features.table import seller_attributes
-from ebbtide.features.trailing import trailing_features, windows_side_by_side
+from ebbtide.features.trailing import months_before, trailing_features, windows_side_by_side
 from ebbtide.functions.months import cohort_of, cohort_range, shift_cohort
 from ebbtide.operators.reshape import nan_to_null
 from ebbtide.preparation import marketplace
@@ -41,8 +41,19 @@ def _audience_features(
     cohorts: Sequence[int],
     prepare: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The audience's features of the facts that ``prepare`` makes of (order, seller) pairs."""
-    pairs = materialize(marketplace.order_sellers(raw("order_items"), raw("shop_orders")), "pairs")
+    """The audience's features of the facts that ``prepare`` makes of (order, seller) pairs.
+
+    Only order features need the orders' other times. Only reviews, which are dated by their
+    answer, can stem from purchases outside the months that the cohorts look back at.
+    """
+    pairs = marketplace.order_sellers(raw("order_items"), raw("shop_orders"))
+    if spec is not catalog.ORDERS:
+        facts = ["customer_id", "order_status", marketplace.PURCHASE, EVENT_MONTH]
+        pairs = pairs.select("order_id", SELLER, *facts)
+    if spec is not catalog.REVIEWS:
+        reach = max(DEFAULTS.history_months, *DEFAULTS.windows)
+        pairs = pairs.where(F.col(EVENT_MONTH).isin(months_before(cohorts, reach)))
+    pairs = materialize(pairs, "pairs")
     return trailing_features(
         prepare(pairs),
         spec,

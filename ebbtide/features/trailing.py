@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.features.spec import Aggregate, FeatureSpec, words
-from ebbtide.functions.columns import quoted
+from ebbtide.functions.columns import as_column, quoted
 from ebbtide.functions.months import (
     cohort_of,
     cohort_to_month,
     first_day,
     month_number,
     month_to_cohort,
+    shift_cohort,
 )
 from ebbtide.operators.ordered import bounded_running_totals, running_totals
 from ebbtide.operators.quantiles import quantile
@@ -119,6 +120,11 @@ def trailing_features(
     return steps.finish(merged).withColumnRenamed("_entity", entity)
 
 
+def months_before(cohorts: Sequence[int], reach: int) -> list[int]:
+    """The months, as YYYYmm, that some cohort sees when it looks ``reach`` months back."""
+    return sorted({shift_cohort(cohort, -lag) for cohort in cohorts for lag in range(1, reach + 1)})
+
+
 def windows_side_by_side(features: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Pivot ``trailing_features`` to one row per entity and cohort, as ``<feature>_m<window>``."""
     entity, cohort, _, *names = features.columns
@@ -144,6 +150,7 @@ class _Calculation:
         self.windows = list(windows)
         self.reach = max(windows)
         self.cohort_months = set(map(month_number, cohorts))
+        self.visible = months_before(cohorts, self.reach)
         self.aggregates = [_ALL_ROWS, *spec.aggregates, *map(_row_count, spec.aggregates)]
         expressions = dict.fromkeys(aggregate.value for aggregate in self.aggregates)
         self.columns = {sql: f"v{index}" for index, sql in enumerate(expressions)}
@@ -155,13 +162,11 @@ class _Calculation:
 
     def value_rows(self, facts: DataFrame, entity: str, month: Column | str) -> DataFrame:
         """The facts that some cohort looks back at, reduced to their span and value columns."""
-        lags = range(1, self.reach + 1)
-        visible = {cohort - lag for cohort in self.cohort_months for lag in lags}
         rows = facts.where(self.spec.where)
         for name, sql in self.spec.derived.items():
             rows = rows.withColumn(name, F.expr(sql))
+        rows = rows.where(F.col(entity).isNotNull() & as_column(month).isin(self.visible))
         rows = rows.withColumns({"_entity": F.col(entity), "_month": cohort_to_month(month)})
-        rows = rows.where(F.col("_entity").isNotNull() & _among("_month", visible))
         if self.spec.as_of:
             rows = self._evaluate_as_of(rows)
         else:

@@ -1,6 +1,7 @@
 """The jobs that fill the raw and the intermediate layer."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from ebbtide.exploration.profiles import column_profile
 from ebbtide.operators.reshape import stack
 from ebbtide.preparation import marketplace
 from ebbtide.preparation.geography import shipping_distances
-from ebbtide.session import map_concurrently, run_concurrently
+from ebbtide.session import run_concurrently
 from ebbtide.settings import EVENT_MONTH, SELLER
 from ebbtide.sources.csv_files import read_csv
 from ebbtide.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
@@ -34,7 +35,8 @@ def ingest(store: Store, csv_root: str, selections: Mapping[str, str] | None = N
     """Replace the raw layer by the eight datasets at ``<csv_root>/<name>.csv``.
 
     ``selections`` gives, per dataset, SQL that selects from ``{source}``; the default takes
-    everything. A value that does not fit its declared type stops the job.
+    everything. A value that does not fit its declared type stops the job, and then all
+    eight earlier tables stay in force.
     """
     selections = selections or {}
     if unknown := selections.keys() - RAW_SCHEMAS.keys():
@@ -45,11 +47,10 @@ def ingest(store: Store, csv_root: str, selections: Mapping[str, str] | None = N
         for column in REQUIRED_COLUMNS.intersection(source.columns):
             complaint = F.raise_error(F.lit(f"{name}.{column} must not be empty"))
             source = source.withColumn(column, F.coalesce(column, complaint))
-        selected = store.spark.sql(selections.get(name, SELECT_EVERYTHING), source=source)
-        return store.write(Layer.RAW, name, selected)
+        return store.spark.sql(selections.get(name, SELECT_EVERYTHING), source=source)
 
-    stored = map_concurrently(store.spark, load, RAW_SCHEMAS)
-    return dict(zip(RAW_SCHEMAS, stored, strict=True)).__getitem__
+    builders = {name: partial(load, name) for name in RAW_SCHEMAS}
+    return store.build_all(Layer.RAW, builders).__getitem__
 
 
 def profile_raw_layer(raw: Tables) -> DataFrame:
@@ -58,7 +59,10 @@ def profile_raw_layer(raw: Tables) -> DataFrame:
 
 
 def preprocess(store: Store, raw: Tables, require_products: bool = False) -> Tables:
-    """Check the raw tables' keys, then replace the seven tables of the intermediate layer."""
+    """Check the raw tables' keys, then replace the seven intermediate tables together.
+
+    Facts are partitioned by month, so that a cohort's features read only the months before it.
+    """
     orders, items = raw("shop_orders"), raw("order_items")
     *_, pairs = run_concurrently(
         store.spark,
@@ -67,25 +71,30 @@ def preprocess(store: Store, raw: Tables, require_products: bool = False) -> Tab
         lambda: materialize(marketplace.order_sellers(items, orders), "pairs"),
     )
 
-    def write_facts() -> dict[str, DataFrame]:
+    def write_facts(layer: Store) -> dict[str, DataFrame]:
         facts = {
             "pre_order_items": marketplace.prepare_items(items, raw("products"), orders),
             "pre_orders": marketplace.prepare_orders(pairs),
             "pre_payments": marketplace.prepare_payments(raw("order_payments"), pairs),
             "pre_reviews": marketplace.prepare_reviews(raw("order_reviews"), pairs),
         }
-        return store.write_all(Layer.INTERMEDIATE, facts)
-
-    def write_parties_and_distances() -> dict[str, DataFrame]:
-        parties = {
-            "pre_customers": marketplace.prepare_customers(raw("customers"), pairs),
-            "pre_sellers": marketplace.prepare_sellers(raw("sellers")),
-        }
-        parties = store.write_all(Layer.INTERMEDIATE, parties)
-        routes = shipping_distances(*parties.values(), raw("geolocation"))
-        return parties | store.write_all(Layer.INTERMEDIATE, {"customer_seller_distance": routes})
-
-    facts, parties = run_concurrently(store.spark, write_facts, write_parties_and_distances)
+        return layer.write_all(Layer.INTERMEDIATE, facts, by=EVENT_MONTH)
+
+    def write_parties_and_distances(layer: Store) -> dict[str, DataFrame]:
+        write = partial(layer.write, Layer.INTERMEDIATE)
+        buyers = marketplace.prepare_customers(raw("customers"), pairs)
+        buyers, sellers = run_concurrently(
+            store.spark,
+            partial(write, "pre_customers", buyers, EVENT_MONTH),
+            partial(write, "pre_sellers", marketplace.prepare_sellers(raw("sellers"))),
+        )
+        routes = shipping_distances(buyers, sellers, raw("geolocation"))
+        routes = write("customer_seller_distance", routes, EVENT_MONTH)
+        return {"pre_customers": buyers, "pre_sellers": sellers, "customer_seller_distance": routes}
+
+    with store.replacing(Layer.INTERMEDIATE) as layer:
+        jobs = partial(write_facts, layer), partial(write_parties_and_distances, layer)
+        facts, parties = run_concurrently(store.spark, *jobs)
     return (facts | parties).__getitem__
 
 

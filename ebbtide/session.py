@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -60,10 +61,13 @@ def map_concurrently[Item, Result](
 ) -> list[Result]:
     """Run ``job`` for every item from its own thread, so that their Spark stages overlap.
 
-    Results keep the order of ``items``. The threads inherit the caller's job group and pool.
+    Results keep the order of ``items``. The threads inherit the caller's job group and context.
     """
     with ThreadPoolExecutor(workers) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in running]
         finally:

@@ -1,7 +1,9 @@
 """Files and partition folders on any file system that Spark can reach (hdfs, s3a, abfss, ...)."""
 
 import json
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -21,6 +23,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it does not exist."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def new_version() -> str:
+    """A unique folder name that sorts after those made earlier."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small value as one JSON file, replacing an earlier version."""
     content = json.dumps(value, indent=2).encode()

@@ -1,23 +1,27 @@
 """Working tables in the folder that all executors share."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.sources.files import locate
 
-# For each open ``tidy_working_tables`` block, the tables written since it began.
-_open_blocks: list[list[str]] = []
+# The paths that were made since the innermost ``tidy_working_tables`` block began.
+_to_remove: ContextVar[list[str]] = ContextVar("to_remove")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder, which on a cluster
-    no other machine could read.
+    Only a local session may leave it unset; it then gets a temporary folder for as long as the
+    process lives, which on a cluster no other machine could read.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -25,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ebbtide-"))
+    temporary = tempfile.mkdtemp(prefix="ebbtide-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -35,6 +41,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ebbtide-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def working_path(spark: SparkSession, label: str) -> str:
+    """A ``scratch_path`` that an enclosing ``tidy_working_tables`` block removes."""
+    path = scratch_path(spark, label)
+    _to_remove.get([]).append(path)
+    return path
+
+
 def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
@@ -42,10 +55,8 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     only the columns they need and lets the planner choose joins by its true size.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, label)
+    path = working_path(spark, label)
     frame.write.parquet(path)
-    if _open_blocks:
-        _open_blocks[-1].append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -55,10 +66,23 @@ def tidy_working_tables(spark: SparkSession) -> Iterator[None]:
 
     Frames that were built on them stop working, so store or consume results inside the block.
     """
-    _open_blocks.append([])
+    written = []
+    block = _to_remove.set(written)
     try:
         yield
     finally:
-        for written in _open_blocks.pop():
-            file_system, location = locate(spark, written)
+        _to_remove.reset(block)
+        for path in written:
+            file_system, location = locate(spark, path)
             file_system.delete(location, True)
+
+
+def tidy_job[Result](job: Callable[..., Result]) -> Callable[..., Result]:
+    """Have a function of a session, whose result needs no working table, remove those it wrote."""
+
+    @wraps(job)
+    def tidy(spark: SparkSession, *arguments: object, **options: object) -> Result:
+        with tidy_working_tables(spark):
+            return job(spark, *arguments, **options)
+
+    return tidy

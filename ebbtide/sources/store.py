@@ -1,13 +1,16 @@
 """The layered folder in which jobs keep tables, small JSON artefacts and models."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ebbtide.operators.checks import DataCheckError
 from ebbtide.session import map_concurrently
 from ebbtide.sources import files
 from ebbtide.sources.scratch import scratch_path
@@ -18,6 +21,9 @@ SOURCES = "sources"
 MODELING = "modeling"
 SCORING = "scoring"
 
+_COMMITS = "_commits"
+_SCHEMA = "_schema.json"
+
 
 class Layer(StrEnum):
     """The stages that data passes through, in order."""
@@ -35,11 +41,18 @@ class Layer(StrEnum):
 
 @dataclass(frozen=True)
 class Store:
-    """Tables under ``<root>/<namespace>/<layer>/<name>``, on any file system Spark can reach."""
+    """Tables under ``<root>/<namespace>/<layer>/<name>``, on any file system Spark can reach.
+
+    A table is never overwritten. Each write goes to a new version folder, which counts only once
+    its layer has a commit marker of that name. So a job that fails, or is still running, leaves the
+    earlier tables in force. Old versions stay until the storage expires them. Histories are the
+    exception: they are plain tables that grow partition by partition.
+    """
 
     spark: SparkSession
     root: str
     namespace: str = MODELING
+    open_version: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None, namespace: str = MODELING) -> Self:
@@ -48,38 +61,65 @@ class Store:
 
     def within(self, namespace: str) -> Self:
         """The same root under another namespace."""
-        return replace(self, namespace=namespace)
+        return replace(self, namespace=namespace, open_version=None)
 
     def path(self, layer: Layer, name: str) -> str:
         return f"{self.root}/{self.namespace}/{layer}/{name}"
 
     def read(self, layer: Layer, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The latest committed version of a table."""
+        folder = self.path(layer, name)
+        if layer == Layer.HISTORY:
+            return self.spark.read.parquet(folder)
+        for version in reversed(files.list_names(self.spark, folder)):
+            if files.exists(self.spark, self.path(layer, f"{_COMMITS}/{version}")):
+                schema = files.read_json(self.spark, f"{folder}/{version}/{_SCHEMA}")
+                return self._open(f"{folder}/{version}", StructType.fromJson(schema))
+        raise DataCheckError(f"no table is stored at {folder}")
 
     def tables(self, layer: Layer) -> Tables:
         """The stored tables of one layer, by name."""
         return partial(self.read, layer)
 
-    def write(self, layer: Layer, name: str, frame: DataFrame) -> DataFrame:
-        """Replace a table and return the stored copy."""
-        path = self.path(layer, name)
-        frame.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path)
-
-    def write_all(self, layer: Layer, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side and return the stored copies."""
-        stored = map_concurrently(self.spark, lambda item: self.write(layer, *item), frames.items())
-        return dict(zip(frames, stored, strict=True))
+    @contextmanager
+    def replacing(self, layer: Layer) -> Iterator[Self]:
+        """A store whose writes to ``layer`` all take effect when the block ends well, or none."""
+        if self.open_version:
+            yield self
+            return
+        version = files.new_version()
+        yield replace(self, open_version=version)
+        files.write_json(self.spark, self.path(layer, f"{_COMMITS}/{version}"), {})
+
+    def write(self, layer: Layer, name: str, frame: DataFrame, by: str | None = None) -> DataFrame:
+        """Replace a table, partitioned ``by`` a column if given, and return the stored copy."""
+        with self.replacing(layer) as store:
+            path = f"{self.path(layer, name)}/{store.open_version}"
+            writer = frame.hint("rebalance", by).write.partitionBy(by) if by else frame.write
+            writer.parquet(path)
+            files.write_json(self.spark, f"{path}/{_SCHEMA}", frame.schema.jsonValue())
+        return self._open(path, frame.schema)
+
+    def write_all(
+        self, layer: Layer, frames: Mapping[str, DataFrame], by: str | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace several tables together and return the stored copies."""
+        return self.build_all(layer, {name: partial(frames.get, name) for name in frames}, by)
 
     def build_all(
-        self, layer: Layer, builders: Mapping[str, Callable[[], DataFrame]]
+        self, layer: Layer, builders: Mapping[str, Callable[[], DataFrame]], by: str | None = None
     ) -> dict[str, DataFrame]:
         """``write_all`` for tables that already run jobs while they are being built."""
-        stored = map_concurrently(
-            self.spark, lambda name: self.write(layer, name, builders[name]()), builders
-        )
+        with self.replacing(layer) as store:
+            stored = map_concurrently(
+                self.spark, lambda name: store.write(layer, name, builders[name](), by), builders
+            )
         return dict(zip(builders, stored, strict=True))
 
+    def _open(self, path: str, schema: StructType) -> DataFrame:
+        table = self.spark.read.schema(schema).parquet(path)
+        return table if table.columns == schema.names else table.select(*schema.names)
+
     def read_json(self, layer: Layer, name: str) -> Any:
         return files.read_json(self.spark, self.path(layer, f"{name}.json"))
 

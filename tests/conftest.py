@@ -22,19 +22,25 @@ def spark():
     session.stop()
 
 
+def scale_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return scale_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return scale_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return scale_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,14 +2,23 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from ebbtide.exploration.queries import key_cardinality_profile
+from ebbtide.features import catalog
+from ebbtide.features.trailing import trailing_features
+from ebbtide.functions.months import cohort_range
 from ebbtide.monitoring.queries import rating_migration
+from ebbtide.plans.sources import preprocess
 from ebbtide.preparation import queries as preparation
+from ebbtide.preparation.geography import shipping_distances
+from ebbtide.scoring.score_map import ScoreMap
 from ebbtide.session import configured
+from ebbtide.sources.tables import open_tables
 from tests.odd_tables import write_tables
+from tests.support import assert_same_rows
 
 # Makes a few thousand rows behave like tables that are too large to broadcast.
 AS_IF_LARGE = {
@@ -51,6 +60,10 @@ def final_plan(frame, capsys):
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
+def split_keys(plan):
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
+
+
 @pytest.mark.parametrize(
     ("query", "hot_keys"),
     [
@@ -64,7 +77,52 @@ def final_plan(frame, capsys):
 def test_joins_on_a_hot_key_are_split(spark, skewed_data, capsys, query, hot_keys):
     with configured(spark, AS_IF_LARGE):
         plan = final_plan(query(spark, skewed_data), capsys)
-    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan)) == hot_keys
+    assert split_keys(plan) == hot_keys
+
+
+def test_distances_split_a_hot_seller_and_a_hot_zip(spark, capsys):
+    numbers = spark.range(ROWS, numPartitions=4)
+    hot_zip = "string(10000 + IF(id % 3 = 1, 0, id))"
+    buyers = numbers.selectExpr(
+        "string(id) AS order_id",
+        "string(IF(id % 3 = 0, 0, id)) AS seller_id",
+        f"{hot_zip} AS customer_zip_code_prefix",
+        "201801 AS cohort_info",
+        "'delivered' AS order_status",
+    )
+    sellers = numbers.selectExpr("string(id) AS seller_id", f"{hot_zip} AS seller_zip_code_prefix")
+    points = numbers.selectExpr("string(10000 + id)", "id / 100", "id / 90", "'city'", "'QA'")
+    names = (f"geolocation_{name}" for name in ("zip_code_prefix", "lat", "lng", "city", "state"))
+    with configured(spark, AS_IF_LARGE):
+        plan = final_plan(shipping_distances(buyers, sellers, points.toDF(*names)), capsys)
+    assert split_keys(plan) == {"seller_id", "seller_zip_code_prefix", "customer_zip_code_prefix"}
+
+
+def test_scores_by_group_split_a_hot_state(spark, capsys):
+    rows = spark.range(ROWS, numPartitions=4).selectExpr(
+        "string(IF(id % 3 = 0, 0, id % 200)) AS state", f"id / {ROWS} AS proba"
+    )
+    with configured(spark, AS_IF_LARGE):
+        plan = final_plan(ScoreMap.fit(rows, "state").apply(rows, group="state"), capsys)
+    assert "Join(skew=true)" in plan
+
+
+def test_one_cohorts_features_read_only_its_nine_months(spark, tiny_data, store):
+    facts = preprocess(store, open_tables(spark, tiny_data))("pre_orders")
+
+    def features():
+        options = {"entity": "seller_id", "month": "cohort_info", "facts_are_stored": True}
+        table = trailing_features(facts, catalog.ORDERS, cohorts=[201803], windows=[9], **options)
+        return table.toArrow()
+
+    expected = features()
+    wanted = {f"cohort_info={month}" for month in cohort_range(201706, 201802)}
+    stored = Path(store.root).glob("*/intermediate/pre_orders/*/*/*.parquet")
+    others = [file for file in stored if file.parent.name not in wanted]
+    for file in others:
+        file.write_text("Deliberately corrupted for the test.")
+    assert others and expected.num_rows
+    assert_same_rows(features(), expected)
 
 
 def test_merging_runs_lets_filters_and_projections_reach_the_scan(spark, data, capsys):

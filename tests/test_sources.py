@@ -1,15 +1,20 @@
 """CSV files, the layered store, run histories and the shared working folder."""
 
+import csv
 import math
+import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.reshape import small_table
+from ebbtide.session import configured, map_concurrently
 from ebbtide.sources import files
 from ebbtide.sources.csv_files import read_csv, write_csv
 from ebbtide.sources.history import RUN_PARTITIONS, first_runs, store_runs
@@ -37,7 +42,42 @@ def test_csv_columns_are_matched_by_name_in_files_with_windows_line_ends(spark,
     path.write_bytes('﻿"extra",n,note\r\n007,1,"a\r\nb"\r\n,2,c\r\n'.encode())
     frame = read_csv(spark, str(path), {"note": "string", "n": "int"})
     assert frame.dtypes == [("extra", "string"), ("n", "int"), ("note", "string")]
-    assert frame.collect() == [("007", 1, "a\r\nb"), (None, 2, "c")]
+    assert frame.orderBy("n").collect() == [("007", 1, "a\r\nb"), (None, 2, "c")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [[], ["\n", "\r\n", "\n\n", "line\n" * 400]])
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, line_end, breaks):
+    chance, path, types = random.Random(1), tmp_path / "t.csv", {"a": "string", "n": "int"}
+    pieces = ['"', '""', ",", " ", "\\", "é😀", "a,n,z", "text " * 5] * 4 + breaks
+
+    def text():
+        return "".join(chance.choices(pieces, k=4))
+
+    rows = [(text(), n, text()) for n in range(300)]
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("a", "n", "z"), *rows])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        frame = read_csv(spark, str(path), types)
+        assert frame.selectExpr("spark_partition_id()").distinct().count() > 2
+        assert frame.orderBy("n").collect() == rows
+
+
+# Deliberately corrupted files, made up for the test.
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ('a,n\n"x\ny",one\n', "MALFORMED"),
+        ('a,n\n"x\ny",1,2\n', "MALFORMED"),
+        ('a,n\n"x,1\ny,2\n', "inside a quoted field"),
+        ("n,a\n1,2\n", "another header"),
+    ],
+)
+def test_faults_in_files_with_line_breaks_stop_the_read(spark, tmp_path, content, complaint):
+    (tmp_path / "good.csv").write_text('a,n\n"a longer text\non two lines",1\n')
+    (tmp_path / "poor.csv").write_text(content)
+    with pytest.raises((PySparkException, Py4JJavaError), match=complaint):
+        read_csv(spark, str(tmp_path), {"a": "string", "n": "int"}).collect()
 
 
 def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
@@ -55,6 +95,15 @@ def test_store_replaces_tables_and_keeps_namespaces_apart(spark, store):
     assert store.read_json(Layer.MODELS, "limits") == {"Produção": [0.1, 2]}
 
 
+def test_partitioned_tables_keep_their_column_order_also_when_empty(spark, store):
+    rows = small_table(spark, [("a", 201805, MAY, 1.0), ("b", None, MAY, 2.0)], RUN)
+    for table in (rows, rows.limit(0)):
+        store.write(Layer.INTERMEDIATE, "facts", table, by="cohort")
+        assert sorted(store.read(Layer.INTERMEDIATE, "facts").collect()) == table.collect()
+    with pytest.raises(DataCheckError, match="no table is stored"):
+        store.read(Layer.INTERMEDIATE, "others")
+
+
 def test_rewriting_a_run_replaces_only_its_folders_and_the_first_run_wins_whole(spark, tmp_path):
     path = str(tmp_path / "runs")
     store_runs(small_table(spark, [("a", 201805, JUNE, 1.0), ("x", 201806, JUNE, 2.0)], RUN), path)
@@ -90,7 +139,7 @@ def test_working_tables_live_in_the_shared_folder(spark):
 def test_tidying_removes_only_the_working_tables_of_its_block(spark, store):
     earlier = materialize(spark.range(3))
     with tidy_working_tables(spark):
-        working = materialize(spark.range(4))
+        (working,) = map_concurrently(spark, materialize, [spark.range(4)])
         stored = store.write(Layer.RAW, "numbers", working)
     assert not any(files.exists(spark, path) for path in working.inputFiles())
     assert (earlier.count(), stored.count()) == (3, 4)
