@@ -3,15 +3,16 @@
 Functions with a ``root`` keep what they fit in the store there, or in a new one by default.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.evaluation.tables import calibration_bins
+from ebbtide.operators.reshape import small_table
 from ebbtide.scoring import calibration
-from ebbtide.scoring.limits import fit_rating_limits, rating_summary
-from ebbtide.scoring.ratings import RatingScale, percentile_limits, with_bands
+from ebbtide.scoring.limits import RatingRules, fit_rating_limits, rating_summary
+from ebbtide.scoring.ratings import Limits, RatingScale, percentile_limits, with_bands
 from ebbtide.scoring.score_map import ScoreMap
 from ebbtide.settings import DEFAULTS, KEY, MISSING_LEVEL, PERIODS, RATING_LIMITS, STATE, TARGET
 from ebbtide.sources.history import first_runs, issued_scores, labelled_scores, with_labels
@@ -19,6 +20,10 @@ from ebbtide.sources.scratch import materialize
 from ebbtide.sources.store import Layer, Store
 from ebbtide.sources.tables import open_tables
 
+RISK_SCALE = RatingRules(
+    ("safe", "stable", "watch", "risk", "critical"), min_gap=0.1, min_share=0.1
+)
+
 
 def uniform_score(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each probability as a 0-1000 score that is uniform on the training months; saves the map."""
@@ -40,7 +45,7 @@ def uniform_score_by_state(spark: SparkSession, data_dir: str, strict: bool = Fa
 def rate_and_rescale_scores(
     spark: SparkSession,
     data_dir: str,
-    limits: Sequence[float] | Mapping[str, Sequence[float]] = RATING_LIMITS,
+    limits: Limits = RATING_LIMITS,
     group: str | None = None,
 ) -> DataFrame:
     """Each score's rating under ``limits``, and the score rescaled to equally wide ratings."""
@@ -71,6 +76,34 @@ def optimal_rating_limits(
     return rating_summary(rows, limits)
 
 
+def custom_rating_scale(
+    spark: SparkSession, data_dir: str, rules: RatingRules = RISK_SCALE, root: str | None = None
+) -> DataFrame:
+    """Every score's rating on a scale fitted under ``rules``; saves the scale's names and limits.
+
+    Each row also has its band's share and churn rate in the training months. Nothing is rated
+    unless those hold both classes.
+    """
+    runs = open_tables(spark, data_dir)
+    training = labelled_scores(runs).where(PERIODS.in_training())
+    training = materialize(training.select("score", TARGET), "training")
+    limits = fit_rating_limits(training, rules)
+    saved = {"names": list(rules.names[: len(limits) + 1]), "limits": limits}
+    Store.open(spark, root).write_json(Layer.MODEL_INPUT, "rating_scale", saved)
+
+    summary = sorted(rating_summary(training, limits).collect())
+    size = sum(band.n for band in summary)
+    bands = [
+        (rank, name, band.lower_edge, band.upper_edge, band.n / size, band.churn_rate)
+        for rank, (band, name) in enumerate(zip(summary, rules.names, strict=False), 1)
+    ]
+    schema = """rating_rank int, rating_name string, lower_edge double, upper_edge double,
+        band_share double, band_churn_rate double"""
+    in_band = RatingScale(limits).rank() == F.col("rating_rank")
+    scores = issued_scores(runs).select(*KEY, "score")
+    return scores.join(F.broadcast(small_table(spark, bands, schema)), in_band, "left")
+
+
 def calibrate_sigmoid(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Probabilities corrected by a sigmoid; stores their out-of-time calibration curve."""
     return _calibrate(spark, data_dir, root, "sigmoid", calibration.with_sigmoid_calibration)
