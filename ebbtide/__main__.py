@@ -10,7 +10,6 @@ from pathlib import Path
 from ebbtide.plans.end_to_end import Start, run
 from ebbtide.session import build_session
 from ebbtide.settings import COHORT, Settings
-from ebbtide.sources.scratch import tidy_working_tables
 from ebbtide.sources.store import MODELING, SCORING
 
 PARTS = {"all": (MODELING, SCORING), "train": (MODELING,), "score": (SCORING,)}
@@ -48,18 +47,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     overrides = json.loads(options.settings.read_text()) if options.settings else {}
     if options.cohorts:
         overrides["scoring_start"], overrides["scoring_end"] = options.cohorts
-    spark = build_session()
-    with tidy_working_tables(spark):
-        run(
-            spark,
-            options.root,
-            options.run_date,
-            csv_root=options.csv_root,
-            settings=Settings.from_dict(overrides),
-            parts=PARTS[options.job],
-            start=Start[options.start.upper()],
-            monthly=options.monthly,
-        ).orderBy(COHORT).show(truncate=False)
+    run(
+        build_session(),
+        options.root,
+        options.run_date,
+        csv_root=options.csv_root,
+        settings=Settings.from_dict(overrides),
+        parts=PARTS[options.job],
+        start=Start[options.start.upper()],
+        monthly=options.monthly,
+    ).orderBy(COHORT).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -40,12 +40,11 @@ class Recipe:
 
 
 class Trainer:
-    """Fits any number of recipes on one set of labelled rows, preparing each thing only once."""
+    """Fits any number of recipes on one set of labelled rows, without copying them."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
         self._kept_levels = cache(partial(kept_levels, rows))
-        self._tree_examples = cache(self._encode_for_trees)
 
     @cached_property
     def class_sizes(self) -> tuple[int, int]:
@@ -54,18 +53,14 @@ class Trainer:
         return tuple(self.rows.agg(*sizes).first())
 
     def fit(self, recipe: Recipe) -> Classifier:
-        features, balanced = tuple(recipe.features), recipe.settings.balanced
+        features, settings = tuple(recipe.features), recipe.settings
+        weight = self._row_weight(settings.balanced)
         if recipe.family == LOGISTIC_REGRESSION:
-            return LogisticClassifier.fit(self.rows, features, TARGET, self._row_weight(balanced))
-        encoding, examples = self._tree_examples(features, balanced)
-        return TreeClassifier.fit(recipe.family, recipe.settings, encoding, examples)
-
-    def _encode_for_trees(
-        self, features: Sequence[str], balanced: bool
-    ) -> tuple[TreeEncoding, DataFrame]:
+            return LogisticClassifier.fit(self.rows, features, TARGET, weight, settings.ridge)
         levels = {name: self._kept_levels(name) for name in text_columns(self.rows, features)}
         encoding = TreeEncoding(features, levels)
-        return encoding, encode_examples(self.rows, encoding, TARGET, self._row_weight(balanced))
+        examples = encode_examples(self.rows, encoding, TARGET, weight)
+        return TreeClassifier.fit(recipe.family, settings, encoding, examples)
 
     def _row_weight(self, balanced: bool) -> Column:
         if not (balanced and all(self.class_sizes)):

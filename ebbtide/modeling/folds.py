@@ -14,60 +14,69 @@ from ebbtide.operators.ordered import with_positions
 from ebbtide.operators.reshape import union_all
 from ebbtide.session import map_concurrently, run_concurrently
 from ebbtide.settings import COHORT, KEY, SELLER, TARGET
-from ebbtide.sources.scratch import materialize
 
 FOLD = "fold"
 REMEMBERED_RECIPES = 8
 
-# A fit makes dozens of passes. Below the first size, more tasks only add overhead to each pass;
-# above the second, a partition's binned rows get heavy to cache.
-FEWEST_ROWS_PER_TASK = 20_000
-MOST_ROWS_PER_TASK = 1_000_000
+# A fit makes hundreds of passes, and every task adds overhead to each of them.
+ROWS_PER_PARTITION = 250_000
+FEWEST_PARTITIONS = 2
 
 
-def lay_out(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows for fitting, in partitions and an order that depend only on their keys.
+def lay_out(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Checkpoint rows for fitting, in ``partitions`` and an order that follow from their keys.
 
-    Spark ML samples per partition, so this is what makes a fit repeatable.
+    Spark ML samples per partition. The layout therefore depends on nothing but the rows, which
+    makes a fit the same on any machine. The default is ``partitions_for`` these rows.
     """
-    stored = materialize(rows, "training")
-    count = stored.count()
-    if not count:
+    partitions = partitions or partitions_for(rows)
+    laid_out = rows.repartition(partitions, *KEY).sortWithinPartitions(*KEY).checkpoint()
+    if laid_out.isEmpty():
         raise DataCheckError("there are no labelled rows to fit on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count // FEWEST_ROWS_PER_TASK, cores), math.ceil(count / MOST_ROWS_PER_TASK))
-    return stored.repartition(tasks, *KEY).sortWithinPartitions(*KEY).checkpoint()
+    return laid_out
 
 
-def with_folds(rows: DataFrame, count: int) -> DataFrame:
-    """Add ``fold``: each class, ordered by cohort and seller, is cut into ``count`` equal runs."""
+def partitions_for(rows: DataFrame) -> int:
+    return max(math.ceil(rows.count() / ROWS_PER_PARTITION), FEWEST_PARTITIONS)
+
+
+def assign_folds(rows: DataFrame, count: int) -> DataFrame:
+    """Each key's ``fold``: each class, by cohort and seller, is cut into ``count`` equal runs."""
     if count < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {count}")
-    ranked = with_positions(rows, [TARGET], [COHORT, SELLER])
-    fold = F.expr(f"int({count} * position div group_size)")
-    return ranked.withColumn(FOLD, fold).drop("position", "group_size")
+    ranked = with_positions(rows.select(*KEY, TARGET), [TARGET], [COHORT, SELLER])
+    return ranked.selectExpr(*KEY, f"int({count} * position div group_size) AS {FOLD}")
 
 
 class Folds:
-    """Labelled rows in fixed stratified folds, on which recipes can be compared."""
+    """Labelled rows in fixed stratified folds, on which recipes can be compared.
+
+    The key, the label and ``columns`` are copied once, and every fit reads that copy.
+    """
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], count: int):
-        self.count = count
-        self.rows = lay_out(with_folds(rows.select(*KEY, TARGET, *features), count))
-        self._on_all = Trainer(self.rows)
-        self._on_others = [Trainer(self.rows.where(F.col(FOLD) != fold)) for fold in range(count)]
+    def __init__(
+        self, rows: DataFrame, columns: Sequence[str], count: int, partitions: int | None = None
+    ):
+        self.count, self.partitions = count, partitions or partitions_for(rows)
+        wanted = rows.select(*dict.fromkeys([*KEY, TARGET, *columns]))
+        self.rows = lay_out(wanted.join(assign_folds(rows, count), KEY), self.partitions)
+        self.on_all = Trainer(self.rows)
+        self.on_others = [Trainer(self.rows.where(F.col(FOLD) != fold)) for fold in range(count)]
         self._validated = lru_cache(REMEMBERED_RECIPES)(self._fit_and_validate)
 
     def fit(self, recipe: Recipe) -> Classifier:
         """The recipe fitted on all rows."""
-        return self._on_all.fit(recipe)
+        return self.on_all.fit(recipe)
 
-    def out_of_fold(self, recipe: Recipe) -> DataFrame:
-        """The rows with a ``proba`` whose model and encoding come from the other folds alone."""
+    def out_of_fold(self, recipe: Recipe, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows' ``columns`` with a ``proba`` whose model and encoding never saw their fold."""
 
         def predict(fold: int) -> DataFrame:
-            return self._on_others[fold].fit(recipe).predict(self.rows.where(F.col(FOLD) == fold))
+            unseen = self.rows.where(F.col(FOLD) == fold).select(*needed)
+            return self.on_others[fold].fit(recipe).predict(unseen).select(*columns, "proba")
 
+        columns = columns or self.rows.columns
+        needed = dict.fromkeys([*columns, *recipe.features])
         return union_all(map_concurrently(self.rows.sparkSession, predict, range(self.count)))
 
     def fit_and_validate(self, recipe: Recipe) -> tuple[Classifier, DataFrame]:

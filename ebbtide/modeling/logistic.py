@@ -1,14 +1,14 @@
 """Ridge-penalised logistic regression, the explainable baseline.
 
 Missing-value flags and level indicators are nearly collinear, and on them Spark ML's L-BFGS takes
-hundreds of passes and still stops short of the optimum. With a few dozen inputs, Newton's method
-needs fewer than ten.
+some 75 passes over the rows to reach the optimum. With a few dozen inputs, Newton's method needs
+fewer than ten.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any, Self
+from typing import Any, ClassVar, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from ebbtide.modeling.encoding import LinearEncoding
 from ebbtide.operators.checks import require_columns
 from ebbtide.operators.matrices import sum_over_batches
 from ebbtide.sources import files
-from ebbtide.sources.scratch import materialize
+from ebbtide.sources.scratch import materialize, tidy_working_tables
 
 LOGISTIC_REGRESSION = "logistic_regression"
 
@@ -33,14 +33,18 @@ class LogisticClassifier:
     encoding: LinearEncoding
     intercept: float
     weights: Sequence[float]
+    family: ClassVar[str] = LOGISTIC_REGRESSION
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str, row_weight: Column) -> Self:
-        """Minimise the summed log loss plus half the squared weights; the intercept is free."""
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], label: str, row_weight: Column, ridge: float
+    ) -> Self:
+        """Minimise the log loss plus ``ridge / 2`` times the squared weights, not the intercept."""
         encoding = LinearEncoding.learn(rows, features)
         columns = [F.col(label), row_weight, F.lit(1.0), *encoding.inputs()]
         examples = rows.select([column.alias(f"x{index}") for index, column in enumerate(columns)])
-        intercept, *weights = _newton(materialize(examples, "examples")).tolist()
+        with tidy_working_tables(rows.sparkSession):
+            intercept, *weights = _newton(materialize(examples, "examples"), ridge).tolist()
         return cls(encoding, intercept, weights)
 
     @property
@@ -55,7 +59,7 @@ class LogisticClassifier:
         return rows.withColumn("proba", 1 / (1 + F.exp(-log_odds)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        description = {"family": LOGISTIC_REGRESSION, **asdict(self)}
+        description = {"family": self.family, **asdict(self)}
         files.write_json(spark, f"{path}/model.json", description)
 
     @classmethod
@@ -63,10 +67,10 @@ class LogisticClassifier:
         return cls(LinearEncoding(**saved["encoding"]), saved["intercept"], saved["weights"])
 
 
-def _newton(examples: DataFrame) -> np.ndarray:
+def _newton(examples: DataFrame, ridge: float) -> np.ndarray:
     """The optimal weights for rows of (label, row weight, 1, inputs...), one pass per step."""
     size = len(examples.columns) - 2
-    penalty = np.diag([0.0] + [1.0] * (size - 1))
+    penalty = np.diag([0.0] + [ridge] * (size - 1))
     weights, step, lowest = np.zeros(size), np.zeros(size), math.inf
     for _ in range(MOST_PASSES):
         trial = weights + step

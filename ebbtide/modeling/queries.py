@@ -5,7 +5,7 @@ Functions with a ``root`` keep their by-products in the store there, or in a new
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, astuple
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +19,28 @@ from ebbtide.modeling.encoding import fill_and_flag, kept_levels
 from ebbtide.modeling.folds import FOLD, Folds
 from ebbtide.modeling.logistic import LOGISTIC_REGRESSION
 from ebbtide.modeling.selection import add_features
-from ebbtide.modeling.stumps import CrossValidatedStumps
 from ebbtide.modeling.trees import BOOSTED_TREES, DECISION_TREE, RANDOM_FOREST, TreeSettings
 from ebbtide.operators.reshape import small_table
 from ebbtide.session import run_concurrently
-from ebbtide.settings import (
-    DEFAULTS,
-    KEY,
-    MODEL_FEATURES,
-    NUMERIC_FEATURES,
-    PERIODS,
-    SHORT_SEARCH_TRIALS,
-    STATE,
-    TARGET,
-)
+from ebbtide.settings import DEFAULTS, KEY, MODEL_FEATURES, NUMERIC_FEATURES, PERIODS, STATE, TARGET
 from ebbtide.sources.history import issued_scores, labelled_scores
-from ebbtide.sources.scratch import materialize
+from ebbtide.sources.scratch import materialize, tidy_job
 from ebbtide.sources.store import Layer, Store
 from ebbtide.sources.tables import open_tables
 
 logger = logging.getLogger(__name__)
 
-TRAINING_PERCENTS = (10, 33, 55, 78, 100)
+# The settings that searches of boosted trees report, with their types.
+REPORTED_SETTINGS = {
+    "n_trees": "int",
+    "learning_rate": "double",
+    "max_depth": "int",
+    "row_share": "double",
+    "feature_share": "double",
+    "min_leaf_rows": "int",
+    "balanced": "boolean",
+}
+_SETTINGS_SCHEMA = ", ".join(map(" ".join, REPORTED_SETTINGS.items()))
 
 FAMILY_SETTINGS = {
     BOOSTED_TREES: TreeSettings(),
@@ -63,6 +63,10 @@ def _folds(spark: SparkSession, data_dir: str) -> Folds:
     return Folds(_training(spark, data_dir), MODEL_FEATURES, DEFAULTS.folds)
 
 
+def _reported(settings: TreeSettings) -> list:
+    return [getattr(settings, name) for name in REPORTED_SETTINGS]
+
+
 def prepare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scored rows with missing values filled and flagged, and states grouped as in training."""
     rows = issued_scores(open_tables(spark, data_dir)).select(*KEY, *MODEL_FEATURES)
@@ -80,19 +84,17 @@ def screen_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.information_value(materialize(_training(spark, data_dir)), NUMERIC_FEATURES)
 
 
+@tidy_job
 def screen_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of strongly correlated features, and the best single predictor of each."""
-    rows = materialize(_training(spark, data_dir))
-    judge = CrossValidatedStumps(rows, NUMERIC_FEATURES, DEFAULTS.folds)
-    return correlated_groups(rows, NUMERIC_FEATURES, judge)
+    return correlated_groups(_folds(spark, data_dir), NUMERIC_FEATURES)
 
 
+@tidy_job
 def recursive_feature_addition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features in order of importance, each kept if it improves cross-validated AUC."""
-    rows = materialize(_training(spark, data_dir))
-    judge = CrossValidatedStumps(rows, MODEL_FEATURES, DEFAULTS.folds)
     schema = "feature string, step int, importance double, cv_auc double, gain double, kept boolean"
-    return small_table(spark, add_features(rows, MODEL_FEATURES, judge), schema)
+    return small_table(spark, add_features(_folds(spark, data_dir), MODEL_FEATURES), schema)
 
 
 def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +113,11 @@ def rolling_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_over_time(_labelled(spark, data_dir), Recipe(MODEL_FEATURES))
 
 
+@tidy_job
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy by the number of training rows; logs the mean fitting and scoring time per size."""
     curve = validation.accuracy_by_training_size(
-        _training(spark, data_dir), Recipe(MODEL_FEATURES), DEFAULTS.folds, TRAINING_PERCENTS
+        _training(spark, data_dir), Recipe(MODEL_FEATURES), DEFAULTS.folds
     )
     timings = ["fit_seconds", "score_seconds"]
     for size in sorted(curve.dropna(subset=timings).groupBy("pct").avg(*timings).collect()):
@@ -122,37 +125,72 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.drop(*timings)
 
 
+@tidy_job
 def hyperparameter_search(
     spark: SparkSession,
     data_dir: str,
-    trials: int = SHORT_SEARCH_TRIALS,
+    trials: int = DEFAULTS.trials,
     space: search.SearchSpace = search.FULL_SPACE,
     root: str | None = None,
 ) -> DataFrame:
     """Boosted-tree settings judged by cross-validated AUC and overfitting; saves the best."""
-    tried = search.search_settings(_folds(spark, data_dir), MODEL_FEATURES, trials, space=space)
-    best = search.best_index(tried)
+    tests = validation.holdouts(_folds(spark, data_dir), [search.LITTLE_OVERFITTING])
+    tried = search.search_settings(tests, MODEL_FEATURES, trials, space=space)
+    best = search.best_index([trial.objective() for trial in tried])
     store = Store.open(spark, root)
     store.write_json(Layer.MODEL_INPUT, "tree_settings", asdict(tried[best].settings))
-    report = [
-        (index, *astuple(settings), *measures, index == best)
-        for index, (settings, *measures) in enumerate(tried)
-    ]
-    schema = """trial int, n_trees int, learning_rate double, max_depth int, row_share double,
-        feature_share double, min_leaf_rows int, balanced boolean, seed bigint,
-        auc_train double, auc_oof double, objective double, is_best boolean"""
-    return small_table(spark, report, schema).drop("seed")
+    report = []
+    for index, trial in enumerate(tried):
+        aucs = (trial.results[search.LITTLE_OVERFITTING][side].auc for side in ("train", "oof"))
+        report.append((index, *_reported(trial.settings), *aucs, trial.objective(), index == best))
+    measures = "auc_train double, auc_oof double, objective double, is_best boolean"
+    return small_table(spark, report, f"trial int, {_SETTINGS_SCHEMA}, {measures}")
+
+
+@tidy_job
+def search_by_scheme(
+    spark: SparkSession,
+    data_dir: str,
+    trials: int = DEFAULTS.trials,
+    schemes: Sequence[str] | str = ("fold", "cohort", "state", "pooled", "rolling"),
+    penalised: bool = True,
+    group: str | None = STATE,
+    space: search.SearchSpace = search.FULL_SPACE,
+    root: str | None = None,
+) -> DataFrame:
+    """Boosted-tree settings judged by high and stable AUC under each of the validation schemes.
+
+    Returns every trial's AUC per scheme and member, and saves each scheme's best settings.
+    """
+    schemes = [schemes] if isinstance(schemes, str) else schemes
+    tests = validation.holdouts(_folds(spark, data_dir), schemes, group, _labelled(spark, data_dir))
+    tried = search.search_settings(tests, MODEL_FEATURES, trials, space=space)
+    store, report = Store.open(spark, root), []
+    for scheme in dict.fromkeys(schemes):
+        objectives = [trial.objective(scheme, penalised) for trial in tried]
+        if (best := search.best_index(objectives)) is not None:
+            winner = asdict(tried[best].settings)
+            store.write_json(Layer.MODEL_INPUT, f"tree_settings_by_{scheme}", winner)
+        report += [
+            (index, scheme, member, *_reported(settings), *tested, objectives[index], index == best)
+            for index, (settings, results) in enumerate(tried)
+            for member, tested in results.get(scheme, {}).items()
+        ]
+    schema = f"""trial int, scheme string, member string, {_SETTINGS_SCHEMA}, n bigint, auc double,
+        objective double, is_best boolean"""
+    return small_table(spark, report, schema)
 
 
+@tidy_job
 def search_with_feature_subsets(
     spark: SparkSession,
     data_dir: str,
-    trials: int = SHORT_SEARCH_TRIALS,
+    trials: int = DEFAULTS.trials,
     space: search.SearchSpace = search.FULL_SPACE,
 ) -> DataFrame:
     """Settings searched together with the number of most important features to keep."""
     tried = search.search_subsets(_folds(spark, data_dir), MODEL_FEATURES, trials, space=space)
-    best = search.best_index(tried)
+    best = search.best_index([trial.auc_oof for trial in tried])
     report = [
         (index, feature, importance, feature in selected, len(selected), auc, index == best)
         for index, (_, importances, selected, auc) in enumerate(tried)

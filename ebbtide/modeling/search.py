@@ -1,86 +1,123 @@
-"""Seeded random search for boosted-tree settings, and for the number of features to keep."""
+"""Seeded random search for model settings, and for the number of features to keep.
 
+Boosting adds one tree at a time, so the first trees of a model are the very model that a shorter
+fit gives. Boosted trials therefore come in *series* that differ only in their number of trees, and
+a whole series is judged from the fits of its longest member.
+"""
+
+import math
 import random
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import statistics
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.evaluation.ranking import evaluate
 from ebbtide.modeling.attribution import Explainer
 from ebbtide.modeling.classifier import Recipe
 from ebbtide.modeling.folds import Folds
-from ebbtide.modeling.trees import TreeSettings
-from ebbtide.modeling.validation import cross_validate
+from ebbtide.modeling.trees import BOOSTED_TREES, DEEPEST_TREE, TreeSettings
+from ebbtide.modeling.validation import COMPLETE_SCHEMES, Holdout, holdouts, memberships
+from ebbtide.operators.reshape import union_all
 from ebbtide.operators.sampling import sample_rows
 from ebbtide.session import map_concurrently
-from ebbtide.settings import DEFAULTS, KEY
-from ebbtide.sources.scratch import materialize
+from ebbtide.settings import DEFAULTS, KEY, TARGET
+from ebbtide.sources.scratch import materialize, tidy_working_tables
 
-# Each trial already fits its folds side by side.
-CONCURRENT_TRIALS = 4
+# Each series already fits its folds side by side.
+CONCURRENT_SERIES = 4
 
 FEWEST_FEATURES = 10
 EXPLAINED_ROWS = 20_000
 
+# Its objective is the mean of the in-sample and the out-of-fold AUC, less their distance.
+LITTLE_OVERFITTING = "train_vs_oof"
+
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """Inclusive ranges to draw settings from; tree count and learning rate on a log scale.
-
-    Spark grows whole levels, so eight already allow 256 leaves, and each is a pass over the rows.
-    A trial with many trees therefore gets shallower ones, to stay within ``max_passes``.
-    """
-
-    n_trees: tuple[int, int] = (2, 100)
-    learning_rate: tuple[float, float] = (0.001, 0.9)
-    max_depth: tuple[int, int] = (2, 8)
-    row_share: tuple[float, float] = (0.3, 1.0)
-    feature_share: tuple[float, float] = (0.1, 0.8)
-    min_leaf_rows: tuple[int, int] = (1, 60)
-    max_passes: int = 200
-
-    def draw(self, trials: int, seed: int) -> list[TreeSettings]:
-        """A Latin hypercube: however few the trials, they cover each range evenly."""
+    """Inclusive ranges to draw from; the shares and leaf size evenly, the rest on a log scale."""
+
+    n_trees: Sequence[int] = (2, 100)
+    learning_rate: Sequence[float] = (0.001, 0.9)
+    max_depth: Sequence[int] = (2, DEEPEST_TREE)
+    row_share: Sequence[float] = (0.3, 1.0)
+    feature_share: Sequence[float] = (0.1, 0.8)
+    min_leaf_rows: Sequence[int] = (1, 60)
+    ridge: Sequence[float] = (0.01, 1000.0)
+
+    def draw(self, trials: int, seed: int, family: str = BOOSTED_TREES) -> list[TreeSettings]:
+        """Settings for every trial; boosted ones in about as many series as each has members."""
         if trials < 2:
             raise ValueError(f"a search needs at least two trials, got {trials}")
+        fewest, most = self.n_trees
+        length = min(math.isqrt(trials), most - fewest + 1) if family == BOOSTED_TREES else 1
+        longest = replace(self, n_trees=(fewest + length - 1, most))
+        drawn, steps = [], np.arange(length)
+        for settings in longest._latin_hypercube(math.ceil(trials / length), seed):
+            sizes = np.geomspace(settings.n_trees, fewest, length)[::-1].round()
+            distinct = np.maximum.accumulate(sizes - steps) + steps
+            drawn += [replace(settings, n_trees=int(size)) for size in distinct]
+        return drawn[-trials:]
+
+    def _latin_hypercube(self, count: int, seed: int) -> list[TreeSettings]:
+        """However few the settings, they cover each range evenly."""
         chance = np.random.default_rng(seed)
 
-        def spread(low: float, high: float) -> np.ndarray:
-            strata = (chance.permutation(trials) + chance.random(trials)) / trials
+        def evenly(low: float, high: float) -> np.ndarray:
+            strata = (chance.permutation(count) + chance.random(count)) / count
             return low + (high - low) * strata
 
-        def whole_numbers(low: int, high: int) -> np.ndarray:
-            return spread(low, high + 1).astype(int)
+        def by_ratio(low: float, high: float) -> np.ndarray:
+            return np.exp(evenly(math.log(low), math.log(high)))
 
         drawn = {
-            "n_trees": np.exp(spread(*np.log(self.n_trees))).round().astype(int),
-            "learning_rate": np.exp(spread(*np.log(self.learning_rate))),
-            "max_depth": whole_numbers(*self.max_depth),
-            "row_share": spread(*self.row_share),
-            "feature_share": spread(*self.feature_share),
-            "min_leaf_rows": whole_numbers(*self.min_leaf_rows),
-            "balanced": spread(0, 1) < 0.5,
+            "n_trees": by_ratio(*self.n_trees).round().astype(int),
+            "learning_rate": by_ratio(*self.learning_rate),
+            "max_depth": by_ratio(*self.max_depth).round().astype(int),
+            "row_share": evenly(*self.row_share),
+            "feature_share": evenly(*self.feature_share),
+            "min_leaf_rows": evenly(*self.min_leaf_rows).round().astype(int),
+            "balanced": evenly(0, 1) < 0.5,
+            "ridge": by_ratio(*self.ridge),
         }
-        affordable = np.maximum(self.max_passes // drawn["n_trees"], self.max_depth[0])
-        drawn["max_depth"] = np.minimum(drawn["max_depth"], affordable)
         return [
-            TreeSettings(seed=seed, **{name: each[trial].item() for name, each in drawn.items()})
-            for trial in range(trials)
+            TreeSettings(seed=seed, **{name: each[index].item() for name, each in drawn.items()})
+            for index in range(count)
         ]
 
 
 FULL_SPACE = SearchSpace()
 
 
+class Tested(NamedTuple):
+    """The rows of one member of a validation scheme, and their AUC."""
+
+    n: int
+    auc: float
+
+
 class Trial(NamedTuple):
-    """Settings with their in-sample and pooled out-of-fold AUC, and the value to maximise."""
+    """Settings with their results, by validation scheme and member."""
 
     settings: TreeSettings
-    auc_train: float
-    auc_oof: float
-    objective: float
+    results: Mapping[str, Mapping[str, Tested]]
+
+    def objective(self, scheme: str = LITTLE_OVERFITTING, penalised: bool = True) -> float | None:
+        """The members' mean AUC, by default less twice its deviation; None if that is undefined."""
+        aucs = [tested.auc for tested in self.results.get(scheme, {}).values()]
+        if not penalised:
+            return statistics.fmean(aucs) if aucs else None
+        correction = scheme not in COMPLETE_SCHEMES
+        if len(aucs) <= correction:
+            return None
+        return statistics.fmean(aucs) - 2 * float(np.std(aucs, ddof=correction))
 
 
 class SubsetTrial(NamedTuple):
@@ -91,14 +128,11 @@ class SubsetTrial(NamedTuple):
     selected: Sequence[str]
     auc_oof: float
 
-    @property
-    def objective(self) -> float:
-        return self.auc_oof
 
-
-def best_index(trials: Sequence[Trial | SubsetTrial]) -> int:
-    """The first trial with the highest objective."""
-    return max(range(len(trials)), key=lambda index: trials[index].objective)
+def best_index(objectives: Sequence[float | None]) -> int | None:
+    """The first trial with the highest objective, if any has one."""
+    judged = (index for index, objective in enumerate(objectives) if objective is not None)
+    return max(judged, key=objectives.__getitem__, default=None)
 
 
 def by_importance(importances: Mapping[str, float]) -> list[str]:
@@ -107,30 +141,19 @@ def by_importance(importances: Mapping[str, float]) -> list[str]:
 
 
 def search_settings(
-    folds: Folds,
+    tests: Sequence[Holdout],
     features: Sequence[str],
     trials: int = DEFAULTS.trials,
     seed: int = DEFAULTS.seed,
     space: SearchSpace = FULL_SPACE,
-    scheme: str = "train_vs_oof",
-    penalised: bool = True,
+    family: str = BOOSTED_TREES,
 ) -> list[Trial]:
-    """Cross-validate randomly drawn settings on the same folds.
-
-    The objective is the mean AUC of a validation ``scheme``, by default ``penalised`` for its
-    spread. For 'train_vs_oof' that is the mean of both AUCs minus their distance.
-    """
-
-    def attempt(settings: TreeSettings) -> Trial:
-        schemes = sorted({"train_vs_oof", scheme})
-        results = cross_validate(folds, Recipe(features, settings), schemes).collect()
-        pooled = {row.member: row.auc for row in results if row.scheme == "train_vs_oof"}
-        judged = next(row for row in results if row.scheme == scheme)
-        objective = judged.penalised if penalised else judged.auc_mean
-        return Trial(settings, pooled["train"], pooled["oof"], objective)
-
-    spark = folds.rows.sparkSession
-    return map_concurrently(spark, attempt, space.draw(trials, seed), CONCURRENT_TRIALS)
+    """Judge randomly drawn settings of a model family on the same holdouts."""
+    drawn, recipe = space.draw(trials, seed, family), Recipe(features, family=family)
+    if not tests:
+        return [Trial(settings, {}) for settings in drawn]
+    series = _in_series(drawn) if family == BOOSTED_TREES else [[settings] for settings in drawn]
+    return _run(tests[0].tested.sparkSession, lambda each: _judge(tests, recipe, each), series)
 
 
 def search_subsets(
@@ -143,18 +166,59 @@ def search_subsets(
     """Draw settings and a feature count, and cross-validate on that many top features.
 
     Each trial ranks the features by mean absolute Shapley value in its own fit on all of them.
+    The members of a series draw one count, and share their folds' fits where they select alike.
     """
-    sample = materialize(sample_rows(folds.rows, EXPLAINED_ROWS, KEY, seed=seed), "explained")
-    chance = random.Random(seed)
-    fewest = min(FEWEST_FEATURES, len(features))
-    draws = [(each, chance.randint(fewest, len(features))) for each in space.draw(trials, seed)]
-
-    def attempt(draw: tuple[TreeSettings, int]) -> SubsetTrial:
-        settings, size = draw
-        explainer = Explainer(folds.fit(Recipe(features, settings)), folds.rows)
-        importances = explainer.importances(sample)
-        selected = by_importance(importances)[:size]
-        pooled = evaluate(folds.out_of_fold(Recipe(selected, settings)), [], ["auc"])
-        return SubsetTrial(settings, importances, selected, pooled.first().auc)
-
-    return map_concurrently(folds.rows.sparkSession, attempt, draws, CONCURRENT_TRIALS)
+    sample = sample_rows(folds.rows, EXPLAINED_ROWS, KEY, seed=seed)
+    sample = materialize(sample.repartition(folds.partitions, *KEY), "explained")
+    chance, pooled = random.Random(seed), holdouts(folds, ["pooled"])
+    counts = range(min(FEWEST_FEATURES, len(features)), len(features) + 1)
+    series = _in_series(space.draw(trials, seed))
+    repeats = [math.ceil(len(series) / len(counts))] * len(counts)
+
+    def attempt(draw: tuple[list[TreeSettings], int]) -> list[SubsetTrial]:
+        members, count = draw
+        explainer = Explainer(folds.fit(Recipe(features, members[-1])), folds.rows)
+        ranked = explainer.importances(sample, [settings.n_trees for settings in members])
+        importances, by_choice = dict(zip(members, ranked, strict=True)), defaultdict(list)
+        for settings in members:
+            by_choice[tuple(sorted(by_importance(importances[settings])[:count]))].append(settings)
+        judged = {
+            trial.settings: (chosen, trial.objective("pooled"))
+            for chosen, alike in by_choice.items()
+            for trial in _judge(pooled, Recipe(chosen), alike)
+        }
+        return [SubsetTrial(each, importances[each], *judged[each]) for each in members]
+
+    draws = zip(series, chance.sample(counts, len(series), counts=repeats), strict=True)
+    return _run(folds.rows.sparkSession, attempt, list(draws))
+
+
+def _in_series(drawn: Sequence[TreeSettings]) -> list[list[TreeSettings]]:
+    return [list(alike) for _, alike in groupby(drawn, lambda each: replace(each, n_trees=0))]
+
+
+def _run[Draw, Result](
+    spark: SparkSession, attempt: Callable[[Draw], list[Result]], draws: Sequence[Draw]
+) -> list[Result]:
+    return list(chain.from_iterable(map_concurrently(spark, attempt, draws, CONCURRENT_SERIES)))
+
+
+def _judge(tests: Sequence[Holdout], recipe: Recipe, series: Sequence[TreeSettings]) -> list[Trial]:
+    """Fit the last settings of a series on every holdout, and measure all of them in one job."""
+
+    def predict(holdout: Holdout) -> DataFrame:
+        fitted = holdout.trainer.fit(replace(recipe, settings=series[-1]))
+        if len(series) > 1:
+            predicted = fitted.predict_stages(holdout.tested, [each.n_trees for each in series])
+        else:
+            predicted = fitted.predict(holdout.tested).withColumn("stage", F.lit(0))
+        return predicted.select("stage", memberships(holdout.members), "proba", TARGET)
+
+    spark = tests[0].tested.sparkSession
+    cases = union_all(map_concurrently(spark, predict, tests, len(tests))).dropna(subset="member")
+    with tidy_working_tables(spark):
+        measured = evaluate(cases, ["stage", "scheme", "member"], ["n", "auc"]).collect()
+    trials = [Trial(settings, {}) for settings in series]
+    for stage, scheme, member, n, auc in sorted(measured):
+        trials[stage].results.setdefault(scheme, {})[member] = Tested(n, auc)
+    return trials

@@ -1,17 +1,19 @@
 """Spark ML's tree classifiers, kept together with the encoding of their inputs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 from pyspark.ml import Estimator, Model, classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.columns import constant
 from ebbtide.modeling.encoding import TreeEncoding
 from ebbtide.operators.checks import require_columns
 from ebbtide.sources import files
+from ebbtide.sources.scratch import tidy_working_tables, working_path
 
 BOOSTED_TREES = "boosted_trees"
 RANDOM_FOREST = "random_forest"
@@ -28,15 +30,17 @@ _INPUTS, _LABEL, _WEIGHT = "_inputs", "_label", "_weight"
 _OUTPUTS = _MARGINS, _PROBABILITIES, _CLASS = "_margins", "_probabilities", "_class"
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_DEEPEST_TREE = 30
+
+# Spark ML grows no tree beyond this many levels.
+DEEPEST_TREE = 30
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Settings of the tree families. Every level of a boosted tree is one pass over the rows.
 
-    ``row_share`` and ``feature_share`` are sampled per tree and per split, and Spark grows no
-    tree beyond 30 levels. ``balanced`` weights both classes equally, in every family.
+    ``row_share`` and ``feature_share`` are sampled per tree and per split. ``balanced`` weights
+    both classes equally, in every family, and ``ridge`` is the penalty of the logistic one.
     """
 
     n_trees: int = 10
@@ -47,14 +51,37 @@ class TreeSettings:
     min_leaf_rows: int = 20
     balanced: bool = False
     seed: int = 42
+    ridge: float = 1.0
+
+    def __post_init__(self) -> None:
+        if self.max_depth > DEEPEST_TREE:
+            raise ValueError(f"trees have at most {DEEPEST_TREE} levels, got {self.max_depth}")
+
+
+class Node(NamedTuple):
+    """A node of a boosted tree. A leaf has no children, and adds ``value`` to the log-odds.
+
+    Other nodes send a row ``left`` if its input is among ``split``, or at most its one value.
+    """
+
+    value: float
+    left: int
+    right: int
+    feature: int
+    categorical: bool
+    split: Sequence[float]
+
+    @property
+    def is_leaf(self) -> bool:
+        return self.left < 0
 
 
 def encode_examples(
     rows: DataFrame, encoding: TreeEncoding, label: str, row_weight: Column
 ) -> DataFrame:
-    """Checkpoint the input vectors, which keeps their encoding out of every pass of a fit."""
+    """The input vectors, labels and weights that a fit takes."""
     labels = F.col(label).alias(_LABEL, metadata=_TWO_CLASSES)
-    return rows.select(_input_vector(encoding), labels, row_weight.alias(_WEIGHT)).checkpoint()
+    return rows.select(_input_vector(encoding), labels, row_weight.alias(_WEIGHT))
 
 
 @dataclass(frozen=True)
@@ -94,6 +121,40 @@ class TreeClassifier:
         outputs = {"log_odds": 2 * half_log_odds, "leaves": vector_to_array(F.col("leaves"))}
         return traced.withColumns(outputs).drop(_INPUTS, *_OUTPUTS)
 
+    def predict_stages(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Each row once per ``stage``, with the ``proba`` of the first ``sizes[stage]`` trees."""
+        trees = self.read_nodes(rows.sparkSession)
+        values = [[node.value for node in tree if node.is_leaf] for tree in trees]
+        terms = F.zip_with(
+            constant(values, "array<array<double>>"),
+            "leaves",
+            lambda own, leaf: F.get(own, leaf.cast("int")),
+        )
+        log_odds = F.expr("aggregate(slice(_terms, 1, _size), 0D, (total, term) -> total + term)")
+        stages = F.posexplode(constant(list(sizes), "array<int>")).alias("stage", "_size")
+        return (
+            self.trace(rows)
+            .withColumn("_terms", terms)
+            .select(*rows.drop("proba").columns, "_terms", stages)
+            .withColumn("proba", 1 / (1 + F.exp(-log_odds)))
+            .drop("_terms", "_size")
+        )
+
+    def read_nodes(self, spark: SparkSession) -> list[list[Node]]:
+        """Each boosted tree's nodes in preorder, from the table that Spark ML saves them in."""
+        with tidy_working_tables(spark):
+            path = working_path(spark, "trees")
+            self.model.save(path)
+            saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
+        weights = self.model.treeWeights
+        trees = [[] for _ in weights]
+        for node in sorted(saved, key=lambda node: node.id):
+            # Spark's boosting works on half the log-odds.
+            value, split = 2 * weights[node.treeID] * node.prediction, node.split
+            test = split.featureIndex, split.numCategories > 0, split.leftCategoriesOrThreshold
+            trees[node.treeID].append(Node(value, node.leftChild, node.rightChild, *test))
+        return trees
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the splits remove."""
         shares = self.model.featureImportances.toArray().tolist()
@@ -112,7 +173,7 @@ class TreeClassifier:
 
 def _estimator(family: str, settings: TreeSettings) -> Estimator:
     tree = {
-        "maxDepth": min(settings.max_depth, _DEEPEST_TREE),
+        "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
         "seed": settings.seed,
     }

@@ -1,16 +1,19 @@
 """Judges a recipe across folds, groups, time, training sizes and model families."""
 
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import product
+from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.evaluation.ranking import evaluate
+from ebbtide.evaluation.ranking import CLASSES, evaluate, metrics, tally_classes
 from ebbtide.modeling.classifier import Recipe, Trainer
-from ebbtide.modeling.folds import FOLD, Folds, lay_out, with_folds
-from ebbtide.operators.ordered import running_totals
+from ebbtide.modeling.folds import FOLD, Folds, assign_folds, lay_out
+from ebbtide.modeling.trees import TreeSettings
+from ebbtide.operators.ordered import bounded_running_totals, running_totals
 from ebbtide.operators.reshape import small_table, stack, union_all
 from ebbtide.session import map_concurrently
 from ebbtide.settings import COHORT, KEY, SELLER, STATE, TARGET
@@ -22,18 +25,85 @@ SCHEMES = {
     "state": (STATE, None),
     "train_cohort": (None, COHORT),
     "train_vs_oof": ("'oof'", "'train'"),
+    "pooled": ("'all'", None),
 }
+STABILITY_SCHEMES = ("fold", "cohort", "state", "train_cohort", "train_vs_oof")
+
+# The scheme whose members are the values of a group column, and the one that back-tests in time.
+BY_GROUP, ROLLING = "state", "rolling"
 
 # These schemes' members are all there are, so their deviation is the population's, not a sample's.
-_COMPLETE_SCHEMES = ("fold", "train_vs_oof")
+COMPLETE_SCHEMES = ("fold", "train_vs_oof", "pooled", ROLLING)
+
+# Screens fit these for hundreds of candidates: few trees, but deep enough for interactions.
+SCREENING_TREES = TreeSettings(n_trees=3, learning_rate=0.4, max_depth=3)
+SINGLE_FEATURE_TREES = TreeSettings(n_trees=2, learning_rate=0.4, max_depth=2)
+CONCURRENT_SCREENINGS = 4
 
 _ROLLING_BOUNDS = "split_index int, train_start int, train_end int, test_start int, test_end int"
 _LEARNING_CURVE = """pct int, fold int, n_train bigint, n_test bigint, train_accuracy double,
     test_accuracy double, fit_seconds double, score_seconds double"""
 
 
+class Holdout(NamedTuple):
+    """Rows to fit on, rows to test on, and per scheme the SQL for a tested row's member."""
+
+    trainer: Trainer
+    tested: DataFrame
+    members: Mapping[str, str]
+
+
+def holdouts(
+    folds: Folds,
+    schemes: Collection[str],
+    group: str | None = None,
+    history: DataFrame | None = None,
+) -> list[Holdout]:
+    """The fits that judging a recipe by all of ``schemes`` takes.
+
+    The scheme by group needs its ``group`` column among the folds' rows. The rolling one needs a
+    ``history`` of labelled rows, and has no holdout if that spans too few cohorts.
+    """
+    if not schemes or set(schemes) - {*SCHEMES, ROLLING}:
+        raise ValueError(f"choose validation schemes from {[*SCHEMES, ROLLING]}, got {schemes}")
+    if BY_GROUP in schemes and group is None:
+        raise ValueError(f"the scheme {BY_GROUP!r} needs a group column")
+    if ROLLING in schemes and history is None:
+        raise ValueError(f"the scheme {ROLLING!r} needs the rows of all cohorts")
+    known = {**SCHEMES, BY_GROUP: (group, None), ROLLING: (None, None)}
+    unseen, seen = ({s: known[s][side] for s in schemes if known[s][side]} for side in (0, 1))
+    found = [Holdout(folds.on_all, folds.rows, seen)]
+    for fold, trainer in enumerate(folds.on_others):
+        found.append(Holdout(trainer, folds.rows.where(F.col(FOLD) == fold), unseen))
+    if ROLLING in schemes:
+        cohorts = [row[COHORT] for row in history.select(COHORT).distinct().collect()]
+        found += _in_time(history, rolling_windows(cohorts))
+    return [holdout for holdout in found if holdout.members]
+
+
+def memberships(members: Mapping[str, str]) -> Column:
+    """Repeats a row for each ``scheme``, with the ``member`` that it belongs to there."""
+    pairs = ", ".join(f"'{scheme}', string({sql})" for scheme, sql in members.items())
+    return F.expr(f"explode(map({pairs})) AS (scheme, member)")
+
+
+def screening_aucs(
+    folds: Folds, feature_sets: Sequence[Sequence[str]], trees: TreeSettings = SCREENING_TREES
+) -> list[float]:
+    """For each set of features, the mean AUC of a few small trees on the folds they never saw."""
+
+    def judge(features: Sequence[str]) -> float:
+        predictions = folds.out_of_fold(Recipe(features, trees), [FOLD, TARGET])
+        # Such small trees give a few hundred distinct probabilities at most.
+        tallies = tally_classes(predictions, [FOLD], "proba")
+        counts = bounded_running_totals(tallies, [FOLD], ["value"], CLASSES)
+        return fmean(row.auc for row in counts.groupBy(FOLD).agg(*metrics("auc")).collect())
+
+    return map_concurrently(folds.rows.sparkSession, judge, feature_sets, CONCURRENT_SCREENINGS)
+
+
 def cross_validate(
-    folds: Folds, recipe: Recipe, schemes: Collection[str] = tuple(SCHEMES)
+    folds: Folds, recipe: Recipe, schemes: Collection[str] = STABILITY_SCHEMES
 ) -> DataFrame:
     """AUC per member of each of the ``SCHEMES`` named, with the scheme's mean and spread.
 
@@ -42,13 +112,11 @@ def cross_validate(
     classifier, out_of_fold = folds.fit_and_validate(recipe)
     cases = []
     for side, predictions in enumerate((out_of_fold, classifier.predict(folds.rows))):
-        members = [f"'{name}', string({sql})" for name in schemes if (sql := SCHEMES[name][side])]
-        if members:
-            memberships = f"explode(map({', '.join(members)})) AS (scheme, member)"
-            cases.append(predictions.selectExpr(memberships, "proba", TARGET))
+        if members := {name: sql for name in schemes if (sql := SCHEMES[name][side])}:
+            cases.append(predictions.select(memberships(members), "proba", TARGET))
     scheme = Window.partitionBy("scheme")
     deviation = F.when(
-        F.col("scheme").isin(*_COMPLETE_SCHEMES), F.stddev_pop("auc").over(scheme)
+        F.col("scheme").isin(*COMPLETE_SCHEMES), F.stddev_pop("auc").over(scheme)
     ).otherwise(F.stddev_samp("auc").over(scheme))
     return (
         evaluate(union_all(cases).dropna(subset="member"), ["scheme", "member"], ["n", "auc"])
@@ -57,6 +125,26 @@ def cross_validate(
     )
 
 
+def rolling_windows(
+    cohorts: Collection[int], splits: int = 5, test_cohorts: int = 3
+) -> list[tuple[list[int], list[int]]]:
+    """Training and test cohorts that roll forward by one; training is as long as it can be."""
+    cohorts, length = sorted(cohorts), len(cohorts) - test_cohorts - splits + 1
+    starts = range(splits if length > 0 else 0)
+    return [(cohorts[at : at + length], cohorts[at + length :][:test_cohorts]) for at in starts]
+
+
+def _in_time(rows: DataFrame, windows: Sequence[tuple[list[int], list[int]]]) -> list[Holdout]:
+    def of(cohorts: list[int]) -> DataFrame:
+        return laid_out.where(F.col(COHORT).isin(cohorts))
+
+    laid_out = lay_out(rows) if windows else rows
+    return [
+        Holdout(Trainer(of(train)), of(test), {ROLLING: str(split)})
+        for split, (train, test) in enumerate(windows)
+    ]
+
+
 def validate_over_time(
     rows: DataFrame, recipe: Recipe, splits: int = 5, test_cohorts: int = 3
 ) -> DataFrame:
@@ -66,23 +154,18 @@ def validate_over_time(
     """
     spark = rows.sparkSession
     sizes = dict(rows.groupBy(COHORT).count().collect())
-    cohorts = sorted(sizes)
-    length = len(cohorts) - test_cohorts - splits + 1
+    windows = rolling_windows(sizes, splits, test_cohorts)
     schema = f"{_ROLLING_BOUNDS}, n_train bigint, n_test bigint, auc double"
     results = []
-    if length > 0:
-        rows = lay_out(rows.select(*KEY, TARGET, *recipe.features))
-        trains = [cohorts[split : split + length] for split in range(splits)]
-        tests = [cohorts[split + length :][:test_cohorts] for split in range(splits)]
 
-        def predict(split: int) -> DataFrame:
-            classifier = Trainer(rows.where(F.col(COHORT).isin(trains[split]))).fit(recipe)
-            return classifier.predict(rows.where(F.col(COHORT).isin(tests[split])))
+    def predict(holdout: Holdout) -> DataFrame:
+        return holdout.trainer.fit(recipe).predict(holdout.tested)
 
-        predictions = dict(enumerate(map_concurrently(spark, predict, range(splits))))
+    if in_time := _in_time(rows.select(*KEY, TARGET, *recipe.features), windows):
+        predictions = dict(enumerate(map_concurrently(spark, predict, in_time)))
         measured = evaluate(stack(predictions, "split"), ["split"], ["n", "auc"])
         for split, n_test, auc in sorted(measured.collect()):
-            train, test = trains[split], tests[split]
+            train, test = windows[split]
             n_train = sum(sizes[cohort] for cohort in train)
             results.append((split, train[0], train[-1], test[0], test[-1], n_train, n_test, auc))
     everything = Window.partitionBy()
@@ -92,15 +175,16 @@ def validate_over_time(
 
 
 def accuracy_by_training_size(
-    rows: DataFrame, recipe: Recipe, folds: int, percents: Sequence[int]
+    rows: DataFrame, recipe: Recipe, folds: int, percents: Sequence[int] = (10, 33, 55, 78, 100)
 ) -> DataFrame:
     """Training and test accuracy per fold when only the earliest part of the other folds trains.
 
     Accuracies and timings are null where that part lacks a class.
     """
     in_others = {f"beside_{fold}": (F.col(FOLD) != fold).cast("int") for fold in range(folds)}
-    folded = with_folds(rows.select(*KEY, TARGET, *recipe.features), folds).withColumns(in_others)
-    ranked = lay_out(running_totals(folded, [], [COHORT, SELLER], list(in_others)))
+    folded = assign_folds(rows, folds).withColumns(in_others)
+    ranks = running_totals(folded, [], [COHORT, SELLER], list(in_others))
+    ranked = lay_out(rows.select(*KEY, TARGET, *recipe.features).join(ranks, KEY))
     earliest = "beside_{1} = 1 AND 100 * cum_beside_{1} <= {0} * total_beside_{1}"
     parts = {point: earliest.format(*point) for point in product(percents, range(folds))}
     sizes = ranked.selectExpr(

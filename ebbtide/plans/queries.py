@@ -1,11 +1,12 @@
 """Each stored job as one call on a folder of source tables.
 
 Every function writes to the store at ``root``, or to a new one in the shared folder by default,
-and returns the job's central table as it was stored. Jobs that build features start from the
-store's intermediate layer when ``data_dir`` is None.
+and returns the job's central table as it was stored. It leaves no working table behind. Jobs that
+build features start from the store's intermediate layer when ``data_dir`` is None.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,33 +20,38 @@ from ebbtide.modeling.attribution import Explainer
 from ebbtide.modeling.churn_model import ChurnModel
 from ebbtide.modeling.classifier import Recipe, Trainer, load_classifier
 from ebbtide.modeling.folds import lay_out
-from ebbtide.operators.checks import rows_per_key
+from ebbtide.modeling.trees import RANDOM_FOREST, TreeSettings
+from ebbtide.operators.checks import require_rows, rows_per_key
 from ebbtide.operators.reshape import small_table, stack
-from ebbtide.plans import monitoring, scoring, sources, training
+from ebbtide.plans import experiment, monitoring, scoring, sources, training
 from ebbtide.plans.population import Activity, Population, write_model_table
 from ebbtide.preparation.marketplace import sales
 from ebbtide.session import map_concurrently
 from ebbtide.settings import (
+    COHORT,
     DEFAULTS,
     KEY,
+    MISSING_LEVEL,
     MODEL_FEATURES,
     PERIODS,
     RUN_DATE,
-    SHORT_SEARCH_TRIALS,
+    STATE,
     TARGET,
     Settings,
 )
 from ebbtide.sources.history import issued_scores, labelled_scores
-from ebbtide.sources.scratch import materialize
+from ebbtide.sources.scratch import materialize, tidy_job
 from ebbtide.sources.store import MODELING, SCORING, SOURCES, Layer, Store
 from ebbtide.sources.tables import Tables, open_tables
 
-SHORT_SEARCH = Settings(trials=SHORT_SEARCH_TRIALS)
-
 # The production features with the default trees: nothing is selected or tuned.
 FIXED_RECIPE = Settings(features=MODEL_FEATURES, tree_settings={})
 
 OUTPUTS = ["proba", "score", "rating"]
+DEPLOYED_OUTPUTS = [
+    *("new_proba", "oof_proba", "new_score"),
+    *("n_ratings", "new_rating", "lo", "hi", "rescaled_score"),
+]
 
 
 def _preprocess(store: Store, data_dir: str | None, settings: Settings) -> tuple[Tables, Activity]:
@@ -62,6 +68,7 @@ def _model_table(store: Store, data_dir: str | None, settings: Settings) -> Data
     return write_model_table(store, *_preprocess(store, data_dir, settings), settings)
 
 
+@tidy_job
 def preprocess_marketplace(
     spark: SparkSession, data_dir: str, root: str | None = None, require_products: bool = False
 ) -> DataFrame:
@@ -70,6 +77,7 @@ def preprocess_marketplace(
     return sources.profile_intermediate_layer(sources.preprocess(store, raw, require_products))
 
 
+@tidy_job
 def build_audience(
     spark: SparkSession, data_dir: str, root: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -86,6 +94,7 @@ def build_audience(
     return rows_per_key(audiences, KEY).select(*KEY, *flags)
 
 
+@tidy_job
 def build_churn_spine(
     spark: SparkSession, data_dir: str, root: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -101,6 +110,7 @@ def _feature_table(store: Store, data_dir: str | None, cohorts: Sequence[int]) -
     return Population(store, activity, cohorts, DEFAULTS).write_features(prepared)
 
 
+@tidy_job
 def build_feature_table(
     spark: SparkSession,
     data_dir: str | None,
@@ -111,6 +121,7 @@ def build_feature_table(
     return one_row_per_feature(_feature_table(Store.open(spark, root), data_dir, cohorts))
 
 
+@tidy_job
 def build_model_table(
     spark: SparkSession,
     data_dir: str | None,
@@ -123,6 +134,7 @@ def build_model_table(
     return table.select(*KEY, TARGET, *(name for name in MODEL_FEATURES if name in table.columns))
 
 
+@tidy_job
 def screen_redundant_features(
     spark: SparkSession, data_dir: str | None, root: str | None = None
 ) -> DataFrame:
@@ -131,6 +143,7 @@ def screen_redundant_features(
     return screens.redundancy(table, feature_names(DEFAULTS.windows))
 
 
+@tidy_job
 def select_features(
     spark: SparkSession,
     data_dir: str | None,
@@ -151,11 +164,12 @@ def select_features(
     return small_table(spark, report, f"feature string, dropped_by string, {flags}")
 
 
+@tidy_job
 def train_churn_model(
     spark: SparkSession,
     data_dir: str | None,
     root: str | None = None,
-    settings: Settings = SHORT_SEARCH,
+    settings: Settings = DEFAULTS,
     reuse_model_table: bool = False,
 ) -> DataFrame:
     """Select features, tune, fit and store the model; returns its train and oot predictions."""
@@ -173,6 +187,7 @@ def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(rows.select(*KEY, TARGET, *MODEL_FEATURES), "stored-rows")
 
 
+@tidy_job
 def train_oot_split(
     spark: SparkSession,
     data_dir: str,
@@ -185,6 +200,7 @@ def train_oot_split(
     return stack(splits, "split_name").select(*KEY, "split_name", TARGET, "n_copies")
 
 
+@tidy_job
 def retrain_from_stored_rows(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
@@ -196,40 +212,119 @@ def retrain_from_stored_rows(
     return results.select(*KEY, "split_name", TARGET, *renamed)
 
 
+def _deploy(
+    store: Store, data_dir: str, settings: Settings, cohorts: Sequence[int] | None, strict: bool
+) -> DataFrame:
+    """Fit and save a model on past runs' rows, then score their ``cohorts``, by default all."""
+    runs = open_tables(store.spark, data_dir)
+    rows = labelled_scores(runs).where(PERIODS.in_training())
+    rows = materialize(rows.select(*KEY, TARGET, *settings.model_inputs), "training")
+    model, out_of_fold, objective = training.fit_model(store, rows, settings.features, settings)
+    wanted = issued_scores(runs).select(*KEY, *model.inputs)
+    wanted = wanted if cohorts is None else wanted.where(F.col(COHORT).isin(list(cohorts)))
+    require_rows(wanted, "the table to score")
+    scored = (
+        model.score(wanted, rescaled=True, strict=strict)
+        .join(out_of_fold.select(*KEY, F.col("proba").alias("oof_proba")), KEY, "left")
+        .withColumn("objective", F.lit(objective).cast("double"))
+    )
+    stored = store.within(SCORING).write(Layer.MODEL_OUTPUT, "scores", scored)
+    return stored.withColumnsRenamed({name: f"new_{name}" for name in OUTPUTS})
+
+
+@tidy_job
+def score_by_group(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = STATE,
+    cohorts: Sequence[int] | None = None,
+    limits: Mapping[str, Sequence[float]] | None = None,
+    strict: bool = False,
+    root: str | None = None,
+) -> DataFrame:
+    """Save a model with a score map and ratings for each seller state, and score with it.
+
+    Another ``group`` column may take the state's place, and each group's ``limits`` may be given.
+    Groups without training rows are reported and get no score, or stop the job if ``strict``.
+    """
+    settings = replace(FIXED_RECIPE, score_group=group, rating_limits=limits)
+    scored = _deploy(Store.open(spark, root), data_dir, settings, cohorts, strict)
+    state = F.coalesce(F.col(group).cast("string"), F.lit(MISSING_LEVEL))
+    return scored.select(*KEY, state.alias("state"), *DEPLOYED_OUTPUTS)
+
+
+@tidy_job
+def deploy_model_family(
+    spark: SparkSession,
+    data_dir: str,
+    family: str = RANDOM_FOREST,
+    trials: int = DEFAULTS.trials,
+    ranges: Mapping[str, Sequence[float]] | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Tune a model family, save the winner with its score map and ratings, and score with it.
+
+    ``ranges`` override those of ``SearchSpace``. Every trial is saved with its objective.
+    """
+    settings = Settings(
+        features=MODEL_FEATURES, family=family, trials=trials, search_ranges=ranges or {}
+    )
+    scored = _deploy(Store.open(spark, root), data_dir, settings, cohorts=None, strict=False)
+    return scored.select(*KEY, F.lit(family).alias("family"), "objective", *DEPLOYED_OUTPUTS)
+
+
+@tidy_job
+def report_model_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    trees: TreeSettings = TreeSettings(),
+    features: Sequence[str] = MODEL_FEATURES,
+    run_name: str = "candidate",
+    root: str | None = None,
+) -> DataFrame:
+    """Store a candidate's evaluation under ``experiments/<run_name>``; returns its predictions."""
+    store, recipe = Store.open(spark, root, f"experiments/{run_name}"), Recipe(features, trees)
+    rows = _stored_rows(spark, data_dir)
+    predictions = experiment.report_experiment(store, rows, recipe, DEFAULTS)
+    store.write_json(Layer.MODEL_INPUT, "recipe", asdict(recipe))
+    renamed = (F.col(name).alias(f"new_{name}") for name in ("proba", "score"))
+    rates = ("band", "tpr", "fpr", "precision_1")
+    return predictions.select("split_name", *KEY, TARGET, *renamed, *rates)
+
+
 def _score(
     store: Store, data_dir: str | None, cohorts: Sequence[int] | None, run_date: date | None
 ) -> scoring.ScoringRun:
-    """Score with the store's model, first training one on the fixed recipe if it has none."""
-    prepared, activity = _preprocess(store, data_dir, FIXED_RECIPE)
-    path = training.model_path(store)
-    if not ChurnModel.is_saved(store.spark, path):
-        table = write_model_table(store, prepared, activity, FIXED_RECIPE)
-        training.train(store, table, FIXED_RECIPE)
+    """Score with the store's model; stops before anything is written if there is none."""
+    model = ChurnModel.load(store.spark, training.model_path(store))
+    prepared, activity = _preprocess(store, data_dir, DEFAULTS)
     return scoring.score_cohorts(
         store.within(SCORING),
-        ChurnModel.load(store.spark, path),
+        model,
         prepared,
         activity,
         cohorts or scoring.monthly_cohorts(activity),
         run_date or date.today(),
-        FIXED_RECIPE,
+        DEFAULTS,
     )
 
 
+@tidy_job
 def score_monthly_batch(
-    spark: SparkSession, data_dir: str | None, root: str | None = None, run_date: date | None = None
+    spark: SparkSession, data_dir: str | None, root: str, run_date: date | None = None
 ) -> DataFrame:
     """Score the newest possible cohort, and score and label the newest one with a known outcome."""
     run = _score(Store.open(spark, root), data_dir, None, run_date)
     return run.scores.join(run.labels, KEY, "left")
 
 
+@tidy_job
 def score_backfill(
     spark: SparkSession,
     data_dir: str | None,
+    root: str,
     start_cohort: int = DEFAULTS.scoring_start,
     end_cohort: int = DEFAULTS.scoring_end,
-    root: str | None = None,
     run_date: date | None = None,
 ) -> DataFrame:
     """Score every available cohort of a range with one saved model."""
@@ -237,6 +332,7 @@ def score_backfill(
     return _score(Store.open(spark, root), data_dir, cohorts, run_date).scores
 
 
+@tidy_job
 def update_histories(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store all score and label runs; returns the first score and label of every pair."""
     store, runs = Store.open(spark, root, SCORING), open_tables(spark, data_dir)
@@ -254,24 +350,37 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(labelled_scores(open_tables(spark, data_dir)), "labelled")
 
 
+@tidy_job
 def monitor_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the performance reports; returns AUC and KS by month and by period."""
     store = Store.open(spark, root, SCORING)
     return monitoring.report_performance(store, _labelled(spark, data_dir), MODEL_FEATURES, PERIODS)
 
 
-def monitor_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the reports that need no labels; returns the monthly statistics of each feature."""
+@tidy_job
+def monitor_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    attributions: DataFrame | None = None,
+) -> DataFrame:
+    """Store the reports that need no labels; returns the monthly statistics of each feature.
+
+    With the result of ``monitor_attributions``, these also have its ``importance_share``.
+    """
     store, scores = Store.open(spark, root, SCORING), _scores(spark, data_dir)
-    return monitoring.report_predictions(store, scores, MODEL_FEATURES, PERIODS).drop("psi")
+    statistics = monitoring.report_predictions(store, scores, MODEL_FEATURES, PERIODS, attributions)
+    return statistics.drop("psi")
 
 
+@tidy_job
 def report_scoring_drift(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the drift reports; returns each column's profile on both sides and its drift."""
     store = Store.open(spark, root, SCORING)
     return monitoring.report_drift(store, _scores(spark, data_dir), MODEL_FEATURES, PERIODS)
 
 
+@tidy_job
 def report_target_quality(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the quality reports; returns classification quality in training and later months."""
     store = Store.open(spark, root, SCORING)
@@ -289,12 +398,14 @@ def _explain_stored_rows(store: Store, data_dir: str) -> tuple[DataFrame, DataFr
     return monitoring.report_attributions(reports, explainer, issued_scores(runs), DEFAULTS)
 
 
+@tidy_job
 def monitor_attributions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the attribution reports; returns each sampled prediction's Shapley values."""
     attributions, _ = _explain_stored_rows(Store.open(spark, root), data_dir)
     return attributions
 
 
+@tidy_job
 def attribution_importance(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

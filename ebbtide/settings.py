@@ -56,9 +56,6 @@ RATING_LIMITS = (
     894.8505554199219,
 )
 
-# A trial fits six models, so one-call entry points search briefly unless given a trial count.
-SHORT_SEARCH_TRIALS = 4
-
 # The names that monitoring tables give to the training, test and production periods, in order.
 PERIOD_NAMES = ("Treino", "Teste", "Produção")
 
@@ -116,7 +113,9 @@ class Settings:
     ``features``, ``tree_settings`` and ``rating_limits`` are computed during training unless
     they are given here. ``audience_filters`` maps flag columns to the values that keep a seller;
     by default a seller needs a delivered order within ``history_months``. ``score_group`` names a
-    text feature within whose values scores are made uniform; limits may then be given per value.
+    column for each of whose values scores and ratings are fitted, or limits given.
+    ``search_ranges`` and ``rating_rules`` override fields of ``SearchSpace`` and ``RatingRules``.
+    ``fit_partitions`` is the number of tasks of a fit; by default it follows from the row count.
     """
 
     periods: Periods = field(default_factory=Periods)
@@ -138,6 +137,17 @@ class Settings:
     tree_settings: Mapping[str, Any] | None = None
     rating_limits: Sequence[float] | Mapping[str, Sequence[float]] | None = None
     score_group: str | None = None
+    family: str = "boosted_trees"
+    search_ranges: Mapping[str, Sequence[float]] = field(default_factory=dict)
+    rating_rules: Mapping[str, Any] = field(default_factory=dict)
+    fit_partitions: int | None = None
+
+    @property
+    def model_inputs(self) -> list[str] | None:
+        """The configured features and the score group; None if features are to be selected."""
+        if self.features is None:
+            return None
+        return list(dict.fromkeys(filter(None, [*self.features, self.score_group])))
 
     @property
     def scoring_cohorts(self) -> list[int]:

@@ -1,10 +1,12 @@
 """Classifiers, cross-validation and searches, by their definitions and by held-out accuracy."""
 
-from dataclasses import asdict
+import inspect
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from ebbtide.modeling import queries, search
@@ -13,8 +15,13 @@ from ebbtide.modeling.classifier import FAMILIES, Recipe, Trainer, load_classifi
 from ebbtide.modeling.encoding import kept_levels
 from ebbtide.modeling.folds import Folds
 from ebbtide.modeling.trees import TreeSettings
+from ebbtide.modeling.validation import holdouts, validate_over_time
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.reshape import small_table
+from ebbtide.plans import end_to_end
+from ebbtide.plans import queries as jobs
+from ebbtide.scoring.limits import RatingRules
+from ebbtide.session import configured
 from ebbtide.settings import MODEL_FEATURES, NUMERIC_FEATURES, PERIODS, STATE
 from ebbtide.sources.history import labelled_scores
 from ebbtide.sources.store import Layer
@@ -75,6 +82,8 @@ def test_a_reloaded_classifier_predicts_the_same(spark, folds, tmp_path, family)
 def test_unknown_families_and_missing_models_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown model family"):
         Recipe(MODEL_FEATURES, family="neural")
+    with pytest.raises(ValueError, match="at most 30 levels"):
+        TreeSettings(max_depth=34)
     with pytest.raises(DataCheckError, match="no fitted model"):
         load_classifier(spark, str(tmp_path))
 
@@ -99,14 +108,41 @@ def test_a_folds_own_labels_do_not_reach_its_predictions(folds):
     assert_same_rows(predicted.select(*ORDER, "proba"), blind.select(*ORDER, "proba"))
 
 
-def test_a_model_can_score_and_rate_within_groups(spark, folds, tmp_path):
-    recipe, limits = Recipe(MODEL_FEATURES, TreeSettings(n_trees=4)), {"QA": [500.0], "QB": []}
+def test_a_sampling_fit_is_the_same_on_any_number_of_cores(spark, folds, monkeypatch):
+    recipe, results = Recipe(MODEL_FEATURES, replace(SMALL_TREES, row_share=0.6)), []
+    for cores in (1, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with configured(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            own = Folds(folds.rows.repartition(cores), MODEL_FEATURES, 5, partitions=4)
+            assert own.rows.rdd.getNumPartitions() == 4
+            results.append(own.fit(recipe).predict(own.rows).select(*ORDER, "proba").toArrow())
+    assert_same_rows(*results)
+
+
+def test_a_model_can_score_and_rate_within_groups(spark, folds, training, tmp_path):
+    recipe = Recipe(NUMERIC_FEATURES, TreeSettings(n_trees=4))
+    limits = dict.fromkeys(training[STATE].fillna("Missing"), []) | {"QA": [500.0]}
+    for wrong in ([500.0], {"QA": [500.0]}, limits | {"elsewhere": []}):
+        with pytest.raises(ValueError, match="rating limits must be given"):
+            ChurnModel.fit(folds, recipe, 7, wrong, group=STATE)
     ChurnModel.fit(folds, recipe, 7, limits, group=STATE).save(spark, str(tmp_path))
-    scored = to_pandas(ChurnModel.load(spark, str(tmp_path)).score(folds.rows), "proba")
-    first, second = (scored[scored[STATE] == state] for state in limits)
+    model = ChurnModel.load(spark, str(tmp_path))
+    scored = to_pandas(model.score(folds.rows), "proba")
+    first, second = (scored[scored[STATE] == state] for state in ("QA", "QB"))
     assert first.score.is_monotonic_decreasing and not scored.score.is_monotonic_decreasing
     assert first.rating.tolist() == np.where(first.score > 500, "A", "B").tolist()
-    assert set(second.rating) == {"A"}
+    assert set(second.rating) == {"A"} and model.fit_partitions == 2
+    with pytest.raises(DataCheckError, match=STATE):
+        model.score(folds.rows.drop(STATE))
+    with pytest.raises(DataCheckError, match="elsewhere"):
+        model.score(folds.rows.withColumn(STATE, F.lit("elsewhere")), strict=True)
+
+
+def test_a_saved_model_issues_its_own_rating_names(spark, folds, tmp_path):
+    recipe, rules = Recipe(NUMERIC_FEATURES, TreeSettings(n_trees=4)), RatingRules(["fine", "poor"])
+    ChurnModel.fit(folds, recipe, rules).save(spark, str(tmp_path))
+    scored = to_pandas(ChurnModel.load(spark, str(tmp_path)).score(folds.rows), "proba")
+    assert scored.rating.is_monotonic_increasing and set(scored.rating) == {"fine", "poor"}
 
 
 def test_cross_validation_schemes(spark, data, training):
@@ -150,9 +186,10 @@ def test_drawn_settings_are_repeatable_distinct_and_within_their_ranges():
     drawn = search.FULL_SPACE.draw(100, seed=42)
     assert drawn == search.FULL_SPACE.draw(100, seed=42) != search.FULL_SPACE.draw(100, seed=1)
     assert len(set(drawn)) == 100 and sum(settings.balanced for settings in drawn) == 50
-    ranges = asdict(search.FULL_SPACE)
-    assert max(each.n_trees * each.max_depth for each in drawn) <= ranges.pop("max_passes")
-    for name, (low, high) in ranges.items():
+    assert max(each.n_trees for each in drawn) > 80 and max(each.max_depth for each in drawn) > 22
+    for trials in (2, 7, 30):
+        assert len(set(SMALL_SPACE.draw(trials, seed=42))) == trials
+    for name, (low, high) in asdict(search.FULL_SPACE).items():
         assert all(low <= getattr(settings, name) <= high for settings in drawn)
 
 
@@ -166,16 +203,51 @@ def test_search_marks_and_saves_the_best_trial(spark, data, training, store):
     assert store.read_json(Layer.MODEL_INPUT, "tree_settings")["row_share"] == best.row_share
 
 
-def test_search_can_maximise_another_scheme(folds):
-    options = {"space": SMALL_SPACE, "scheme": "fold", "penalised": False}
-    for trial in search.search_settings(folds, ["ord_recency_m9"], 2, **options):
-        predicted = to_pandas(folds.out_of_fold(Recipe(["ord_recency_m9"], trial.settings)), "fold")
-        aucs = [pairwise_auc(own.target_churn, own.proba) for _, own in predicted.groupby("fold")]
-        assert trial.objective == pytest.approx(np.mean(aucs))
+def test_every_tuning_entry_point_defaults_to_a_hundred_trials():
+    searches = (queries.hyperparameter_search, queries.search_with_feature_subsets)
+    for job in (*searches, queries.search_by_scheme, jobs.deploy_model_family):
+        assert inspect.signature(job).parameters["trials"].default == 100
+    for job in (jobs.train_churn_model, end_to_end.run):
+        assert inspect.signature(job).parameters["settings"].default.trials == 100
+
+
+def test_trials_that_share_a_fit_equal_their_own_fits_under_every_scheme(spark, data, folds, store):
+    result = queries.search_by_scheme(spark, data, 4, space=SMALL_SPACE, root=store.root)
+    result = to_pandas(result, "trial", "scheme", "member")
+    shorter, longer, *_ = SMALL_SPACE.draw(4, seed=42)
+    assert replace(shorter, n_trees=longer.n_trees) == longer != shorter
+
+    recipe, labelled = Recipe(MODEL_FEATURES, shorter), labelled_scores(open_tables(spark, data))
+    predicted = to_pandas(folds.out_of_fold(recipe), "fold").assign(pooled="all")
+    members = {"fold": "fold", "cohort": "cohort", "state": STATE, "pooled": "pooled"}
+    expected = {
+        scheme: [pairwise_auc(own.target_churn, own.proba) for _, own in predicted.groupby(column)]
+        for scheme, column in members.items()
+    }
+    expected["rolling"] = to_pandas(validate_over_time(labelled, recipe), "split_index").auc
+    assert set(result.scheme) == set(expected)
+    for scheme, rows in result.groupby("scheme"):
+        aucs, first = expected[scheme], rows[rows.trial == 0]
+        deviation = np.std(aucs, ddof=scheme in ("cohort", "state"))
+        np.testing.assert_allclose(first.auc, aucs)
+        np.testing.assert_allclose(first.objective, np.mean(aucs) - 2 * deviation)
+        best = rows.loc[rows.objective.idxmax()]
+        assert rows.is_best.tolist() == (rows.trial == best.trial).tolist()
+        saved = store.read_json(Layer.MODEL_INPUT, f"tree_settings_by_{scheme}")
+        assert (saved["n_trees"], saved["row_share"]) == (best.n_trees, best.row_share)
+
+
+def test_objectives_without_penalty_and_schemes_without_their_input(folds):
+    trial = search.Trial(SMALL_TREES, {"state": {"QA": search.Tested(10, 0.7)}})
+    assert (trial.objective("state"), trial.objective("state", penalised=False)) == (None, 0.7)
+    assert (search.best_index([None, 0.5, 0.5]), search.best_index([None])) == (1, None)
+    for schemes, complaint in {("state",): "group column", ("weekly",): "choose"}.items():
+        with pytest.raises(ValueError, match=complaint):
+            holdouts(folds, schemes)
 
 
 def test_subset_search_keeps_the_most_important_features(spark, data, training):
-    result = queries.search_with_feature_subsets(spark, data, 2, SMALL_SPACE)
+    result = queries.search_with_feature_subsets(spark, data, 4, SMALL_SPACE)
     result = to_pandas(result, "feature").sort_values("importance", ascending=False, kind="stable")
     for _, trial in result.groupby("trial"):
         (size,) = set(trial.n_features)
