@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.rows import store
+from ebbtide.llm.rows import lookup_table, store
+
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,23 +15,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node takes the smallest of itself and its neighbours as its parent, and edges move up to the
     parents of their ends, until only stars are left (Liu and Tarjan, 2019). The number of passes
     is about the logarithm of the longest path. Parents are aggregated before the shuffle and
-    joined from a stored table, so adaptive execution can split a node with very many neighbours.
+    joined from a stored table, so a node with very many neighbours is split over tasks. The graph
+    is usually far smaller than the data behind it, and gets tasks by its own size.
     """
-    edges = _oriented(edges.toDF("a", "b"), F.col("a"), F.col("b"))
+    edges = store(_oriented(edges.toDF("a", "b"), F.col("a"), F.col("b")), "edges")
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(edges.count() // EDGES_PER_TASK, cores)
     while True:
-        nodes = store(_parents(edges), "parents")
+        nodes = lookup_table(_parents(edges).coalesce(tasks), "parents")
         if nodes.where("unsettled").isEmpty():
             return nodes.select("node", F.col("parent").alias("component"))
         for end in ("high", "low"):
             edges = edges.join(nodes.select("node", "parent").toDF(end, f"{end}_parent"), end)
         leads_to_parent = F.col("low") == F.col("high_parent")
         upper = F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent"))
-        edges = _oriented(edges, upper, F.col("low_parent"))
+        edges = store(_oriented(edges, upper, F.col("low_parent")).coalesce(tasks), "edges")
 
 
 def _oriented(edges: DataFrame, a: Column, b: Column) -> DataFrame:
     ends = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    return store(ends.distinct(), "edges")
+    return ends.distinct()
 
 
 def _parents(edges: DataFrame) -> DataFrame:

@@ -4,23 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.components import connected_components
-from ebbtide.llm.rows import pack, row_key, store, unpack
+from ebbtide.llm.rows import lookup_table, pack, row_key, store, unpack
 from ebbtide.llm.simhash import BLOCK_BITS, hamming_distance, simhash
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_CONTENT = ["line_hash", "fingerprint"]
+
+# Words of up to this many bytes recur too often in a line to align two lines by them.
+_SHORT_WORD = 6
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.85, n_blocks: int = 6) -> DataFrame:
     """Keep the first occurrence of every group of similar lines, and remove the others.
 
-    A line is normalised to its lower-case words, joined by spaces, and gets a SimHash of
-    ``n_blocks`` blocks. Two lines are candidates if they agree in a whole block and in three
-    quarters of all bits. By the pigeonhole principle that includes all lines which differ in
-    fewer than ``n_blocks`` bits. Candidates link if one minus their edit distance, as a share of
-    the longer line, is at least ``min_similarity``. Of each connected group, the occurrence with
-    the smallest ``doc_id`` and line number stays.
+    A line is normalised to its lower-case words, joined by spaces. It is known by a 64-bit hash of
+    these and gets a SimHash of ``n_blocks`` blocks. Two lines are candidates if they agree in a
+    whole block and in three quarters of all bits. By the pigeonhole principle that includes all
+    lines which differ in fewer than ``n_blocks`` bits. Candidates link if one minus their edit
+    distance, as a share of the longer line, is at least ``min_similarity``. Of each connected
+    group, the occurrence with the smallest ``doc_id`` and line number stays.
 
     Returns every input row with its ``text`` shortened and with ``removed_lines``, the numbers of
     the lines that went, from 0. Other columns pass through, but for one of that name. Lines end
@@ -28,9 +30,8 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.85, n_blocks: int = 6
     id sorts first. Repeats of a row count as one document and all get its result.
     """
     occurrences = store(_occurrences(docs, n_blocks), "line-occurrences")
-    lines = store(_distinct_lines(occurrences), "lines")
-    groups = _similar_lines(docs, lines, min_similarity, n_blocks * BLOCK_BITS // 4)
-    removals = store(_removals(occurrences, lines, groups), "removed-lines")
+    groups = _similar_lines(docs, occurrences, min_similarity, n_blocks * BLOCK_BITS // 4)
+    removals = lookup_table(_removals(occurrences, groups), "removed-lines")
 
     kept = F.filter(F.split("row.text", "\n"), lambda _, no: ~F.array_contains("removed", no))
     shortened = F.when(F.col("removed").isNotNull(), F.concat_ws("\n", kept))
@@ -46,28 +47,20 @@ def _words(line: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, n_blocks: int) -> DataFrame:
-    """The place, hash and fingerprint of every line that has words."""
+    """The place, the hash ``line`` and the fingerprint of every line that has words."""
     lines = (
         docs.select(row_key().alias("key"), "text")
         .select("key.*", "text")
         .dropDuplicates(_DOCUMENT)
-        .select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(*_PLACE, _words(F.col("line")).alias("words"))
-        .withColumn("line_hash", F.xxhash64("words"))
-    )
-    return simhash(lines, [*_PLACE, "line_hash"], "words", n_blocks)
-
-
-def _distinct_lines(occurrences: DataFrame) -> DataFrame:
-    return (
-        occurrences.groupBy(*_CONTENT)
-        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
-        .withColumn("line", F.monotonically_increasing_id())
+        .select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .select(*_PLACE, _words(F.col("text")).alias("words"))
+        .withColumn("line", F.xxhash64("words"))
     )
+    return simhash(lines, [*_PLACE, "line"], "words", n_blocks)
 
 
 def _similar_lines(
-    docs: DataFrame, lines: DataFrame, min_similarity: float, max_distance: int
+    docs: DataFrame, occurrences: DataFrame, min_similarity: float, max_distance: int
 ) -> DataFrame:
     """The ``group`` of every ``line`` that links with another.
 
@@ -76,8 +69,9 @@ def _similar_lines(
     the other groups in it. No link that could join two groups is skipped, and yet a bucket full
     of variants of one line costs work in proportion to its size.
     """
-    members, anchors = _shared_buckets(lines)
-    words = store(_fetch_words(docs, lines.join(members, "line", "left_semi")), "line-words")
+    members = store(_bucket_members(occurrences), "bucket-members")
+    words = store(_fetch_words(docs, members.dropDuplicates(["line"])), "line-words")
+    anchors, members = members.where("anchor"), members.drop(*_PLACE)
 
     def links(pairs: DataFrame) -> DataFrame:
         near = pairs.where(hamming_distance("a.fingerprint", "b.fingerprint") <= max_distance)
@@ -93,19 +87,17 @@ def _similar_lines(
     return groups.toDF("line", "group")
 
 
-def _shared_buckets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of all buckets of several lines, and each bucket's first and last member."""
-    entries = lines.select("line", F.posexplode("fingerprint").alias("block", "bits")).selectExpr(
-        "line", f"shiftleft(bigint(block), {BLOCK_BITS}) + bits AS bucket"
+def _bucket_members(occurrences: DataFrame) -> DataFrame:
+    """An occurrence of each line of every bucket of several; the first and last are anchors."""
+    entries = occurrences.select("*", F.posexplode("fingerprint").alias("block", "bits")).select(
+        *occurrences.columns, F.expr(f"shiftleft(bigint(block), {BLOCK_BITS}) + bits AS bucket")
     )
     buckets = entries.groupBy("bucket").agg(F.min("line").alias("low"), F.max("line").alias("high"))
-    members = (
-        entries.join(store(buckets.where("low < high"), "buckets"), "bucket")
-        .join(lines.select("line", "fingerprint"), "line")
-        .selectExpr("bucket", "line", "fingerprint", "line IN (low, high) AS anchor")
+    return (
+        entries.join(lookup_table(buckets.where("low < high"), "buckets"), "bucket")
+        .select(*entries.columns, F.expr("line IN (low, high) AS anchor"))
+        .dropDuplicates(["bucket", "line", "fingerprint"])
     )
-    members = store(members, "bucket-members")
-    return members, members.where("anchor")
 
 
 def _strays(members: DataFrame) -> DataFrame:
@@ -120,13 +112,13 @@ def _strays(members: DataFrame) -> DataFrame:
 
 
 def _fetch_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``words`` of each given ``line``, read from its first occurrence."""
-    wanted = lines.groupBy(F.struct("first.doc_id", "first.text_hash").alias("key")).agg(
-        F.collect_list("line").alias("lines"), F.collect_list("first.line_no").alias("numbers")
+    """The ``words`` of each given ``line``, read from its given place."""
+    wanted = lines.groupBy(F.struct(*_DOCUMENT).alias("key")).agg(
+        F.collect_list("line").alias("lines"), F.collect_list("line_no").alias("numbers")
     )
     return (
         docs.select(row_key().alias("key"), "text")
-        .join(store(wanted, "wanted-lines"), "key")
+        .join(lookup_table(wanted, "wanted-lines"), "key")
         .withColumn("parts", F.split("text", "\n"))
         .select("parts", F.inline(F.arrays_zip("lines", "numbers")).alias("line", "line_no"))
         .select("line", _words(F.get("parts", "line_no")).alias("words"))
@@ -135,44 +127,44 @@ def _fetch_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) of different lines whose edit similarity is high enough.
+    """The pairs (``a``, ``b``) of lines whose edit similarity is high enough.
 
-    Edit distance takes quadratic time, so it is computed only where replacing the unequal words
-    one for one is not already cheap enough, and then without the common start and end.
+    Edit distance takes quadratic time, so a bound goes first. Both lines are cut before the long
+    words that they share, and editing piece by piece is one way to edit the whole. Only where
+    that is too costly is the exact distance needed.
     """
 
-    def after_common_start(pairs: DataFrame) -> DataFrame:
-        start = "int(array_position(zip_with(x, y, (v, w) -> v <=> w), false))"
-        rests = {end: F.expr(f"reverse(slice({end}, start, size({end})))") for end in "xy"}
-        return pairs.withColumn("start", F.expr(f"greatest({start}, 1)")).withColumns(rests)
-
-    longer = "greatest(length(concat_ws(' ', x)), length(concat_ws(' ', y)))"
-    replaced = """zip_with(x, y, (v, w) -> CASE WHEN v = w THEN 0
-        ELSE greatest(length(v), length(w)) + int(v IS NULL OR w IS NULL) END)"""
-    pairs = pairs.join(words.toDF("a", "x"), "a").join(words.toDF("b", "y"), "b")
-    pairs = pairs.withColumns(
-        {
-            "allowed": F.expr(f"int(floor({longer} * (1 - {min_similarity:.6f})))"),
-            "at_most": F.expr(f"aggregate({replaced}, 0, (total, cost) -> total + cost)"),
-        }
+    def pieces(end: str) -> str:
+        shared = f"octet_length(word) > {_SHORT_WORD} AND NOT array_contains({end}_only, word)"
+        marked = f"transform({end}, word -> if({shared}, '#' || word, word))"
+        return f"split(concat_ws(' ', {marked}), '#')"
+
+    costs = f"""zip_with({pieces("x")}, {pieces("y")},
+        (v, w) -> if(v = w, 0, levenshtein(nvl(v, ''), nvl(w, ''))))"""
+    longer = "greatest(length(x_text), length(y_text))"
+    similar = f"""aggregate({costs}, 0, (total, cost) -> total + cost) <= allowed
+        OR levenshtein(x_text, y_text, allowed) >= 0"""
+    verdicts = (
+        pairs.join(words.toDF("a", "x"), "a")
+        .join(words.toDF("b", "y"), "b")
+        .selectExpr("*", "concat_ws(' ', x) AS x_text", "array_except(x, y) AS x_only")
+        .selectExpr("*", "concat_ws(' ', y) AS y_text", "array_except(y, x) AS y_only")
+        # A generator keeps the optimizer from moving these columns into the loops over words.
+        .selectExpr("*", f"explode(array(int({longer} * (1 - {min_similarity:.6f})))) AS allowed")
+        .selectExpr("a", "b", f"{similar} AS similar")
     )
-    similar = """at_most <= allowed
-        OR levenshtein(concat_ws(' ', x, ''), concat_ws(' ', y, ''), allowed) >= 0 AS similar"""
-    verdicts = after_common_start(after_common_start(pairs)).selectExpr("a", "b", similar)
     return store(verdicts, "line-pairs").where("similar").drop("similar")
 
 
-def _removals(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
+def _removals(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
     """Per document ``key``, the numbers of the lines that are not the first of their group."""
-    repeated = (
-        lines.join(groups, "line", "left")
-        .where("copies > 1 OR group IS NOT NULL")
-        .select(*_CONTENT, "first", F.coalesce("group", "line").alias("group"))
-    )
-    repeated = store(repeated, "repeated-lines")
-    keepers = store(repeated.groupBy("group").agg(F.min("first").alias("keeper")), "keepers")
+    copied = occurrences.groupBy("line").count().where("count > 1").select("line", "line")
+    repeated = groups.union(copied).groupBy("line").agg(F.min("group").alias("group"))
+    rivals = occurrences.drop("fingerprint").join(lookup_table(repeated, "repeated-lines"), "line")
+    rivals = store(rivals.drop("line"), "rival-lines")
+    keepers = rivals.groupBy("group").agg(F.min(F.struct(*_PLACE)).alias("keeper"))
     return (
-        occurrences.join(repeated.join(keepers, "group"), _CONTENT)
+        rivals.join(lookup_table(keepers, "keepers"), "group")
         .where(F.struct(*_PLACE) != F.col("keeper"))
         .groupBy(F.struct(*_DOCUMENT).alias("key"))
         .agg(F.sort_array(F.collect_list("line_no")).alias("removed"))

@@ -4,9 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.session import configured
+from ebbtide.sources.files import locate
 from ebbtide.sources.scratch import materialize
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+BROADCAST_BYTES = 16 << 20
+
+_WHILE_STORING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def row_key() -> Column:
@@ -35,6 +41,21 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
 
 
 def store(frame: DataFrame, label: str) -> DataFrame:
-    """Write a working table to the shared folder and free the shuffle files that produced it."""
-    with configured(frame.sparkSession, _RELEASE_SHUFFLES):
+    """Write a working table to the shared folder.
+
+    Hot join keys are split on the way, and the shuffle files are freed once the table is there.
+    """
+    with configured(frame.sparkSession, _WHILE_STORING):
         return materialize(frame, label)
+
+
+def lookup_table(frame: DataFrame, label: str) -> DataFrame:
+    """``store`` a table to join with, and have it broadcast if it is within ``BROADCAST_BYTES``.
+
+    A larger one is joined by shuffle. The table must have a unique key, which takes some bytes
+    however it is compressed, so that the size of its files also bounds its rows.
+    """
+    stored = store(frame, label)
+    file_system, file = locate(frame.sparkSession, stored.inputFiles()[0])
+    n_bytes = file_system.getContentSummary(file.getParent()).getLength()
+    return F.broadcast(stored) if n_bytes <= BROADCAST_BYTES else stored

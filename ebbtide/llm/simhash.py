@@ -18,6 +18,7 @@ _NARROW_MAX = (1 << _NARROW_BITS) - 1
 _NARROW_ONES = sum(1 << bit for bit in range(0, 2 * BLOCK_BITS, _NARROW_BITS))
 _NARROW_PAIR = _NARROW_MAX | _NARROW_MAX << BLOCK_BITS
 _WIDE_MAX = (1 << BLOCK_BITS) - 1
+_WIDE_ONES = 1 | 1 << BLOCK_BITS
 
 
 def simhash(rows: DataFrame, keys: Sequence[str], words: str, n_blocks: int) -> DataFrame:
@@ -33,37 +34,54 @@ def simhash(rows: DataFrame, keys: Sequence[str], words: str, n_blocks: int) ->
         .selectExpr(*keys, "batch", *(f"xxhash64(word ^ {h}) AS hash{h}" for h in hashes))
     )
     narrow = [
-        F.expr(f"sum(shiftright(hash{h}, {shift}) & {_NARROW_ONES}) AS narrow{h}_{shift}")
+        F.struct(
+            F.lit(h).alias("h"),
+            *(
+                F.expr(f"sum(shiftright(hash{h}, {shift}) & {_NARROW_ONES}) AS narrow{shift}")
+                for shift in range(_NARROW_BITS)
+            ),
+        )
         for h in hashes
-        for shift in range(_NARROW_BITS)
     ]
     wide = [
-        F.expr(f"sum(shiftright(narrow{h}_{shift}, {lane}) & {_NARROW_PAIR})").alias(
-            f"wide{h}_{lane + shift}"
-        )
-        for h in hashes
+        F.expr(f"sum(shiftright(narrow{shift}, {lane}) & {_NARROW_PAIR}) AS wide{lane + shift}")
         for lane in range(0, BLOCK_BITS, _NARROW_BITS)
         for shift in range(_NARROW_BITS)
     ]
+    blocks = [
+        f"int(shiftright(max(if(h = {n // 2}, bits, 0)), {n % 2 * BLOCK_BITS}) & {_WIDE_MAX})"
+        for n in range(n_blocks)
+    ]
     return (
         hashed.groupBy(*keys, "batch")
-        .agg(F.count("*").alias("votes"), *narrow)
-        .groupBy(*keys)
+        .agg(F.count("*").alias("votes"), F.array(*narrow).alias("sums"))
+        # One hash at a time keeps the generated methods small enough for the JVM to compile.
+        .select(*keys, "votes", F.inline_outer("sums"))
+        .groupBy(*keys, "h")
         .agg(F.sum("votes").alias("votes"), *wide)
-        .select(*keys, F.array(*map(_majorities, range(n_blocks))).alias("fingerprint"))
+        .selectExpr(
+            "*",
+            f"({_WIDE_MAX // 2} - shiftright(votes, 1)) * {_WIDE_ONES} AS bias",
+            f"(xxhash64(votes) & {_WIDE_MAX}) * (~votes & 1) * {_WIDE_ONES} AS ties",
+        )
+        .select(*keys, "h", _majorities().alias("bits"))
+        .groupBy(*keys)
+        .agg(F.array(*map(F.expr, blocks)).alias("fingerprint"))
     )
 
 
-def _majorities(block: int) -> Column:
-    """One block of the fingerprint. A pattern that varies with the number of words breaks ties."""
-    h, half = divmod(block, 2)
-    counters = F.expr(f"array({', '.join(f'wide{h}_{bit}' for bit in range(BLOCK_BITS))})")
-
-    def majority(pair: Column, bit: Column) -> Column:
-        ones = F.shiftright(pair, half * BLOCK_BITS).bitwiseAND(_WIDE_MAX)
-        return (2 * ones + F.getbit(F.xxhash64("votes"), bit) > F.col("votes")).cast("int")
+def _majorities() -> Column:
+    """Two blocks of the fingerprint, side by side.
 
-    return F.aggregate(F.transform(counters, majority), F.lit(0), lambda bits, bit: 2 * bits + bit)
+    Adding ``bias`` carries a counter into its top bit exactly if it holds a majority. The pattern
+    ``ties``, which varies with the number of words, casts the deciding votes.
+    """
+    carries = (
+        f"""shiftright((wide{bit} + bias + (shiftright(ties, {bit}) & {_WIDE_ONES}))
+            & {_WIDE_ONES << BLOCK_BITS - 1}, {bit})"""
+        for bit in range(BLOCK_BITS)
+    )
+    return F.expr(" | ".join(carries))
 
 
 def hamming_distance(a: Column | str, b: Column | str) -> Column:
