@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,15 @@ from tokenizers import Tokenizer
 
 from ebbtide.llm.arrays import Ragged, offsets_of, utf8
 
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 80 << 20
 _PIECES_PER_CALL = 4096
 
 # The bytes that can begin a white-space character in UTF-8, and the other control characters.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# Punctuation that often follows a word and is cut off it.
+_TRAILING = b".,;:!?\")#$%&*"
+
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -78,7 +82,7 @@ def _concatenate(parts: list[Ragged]) -> Ragged:
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether the tokenizer begins a new token at every cut of ``_word_starts``."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, cut_at = definition.get("pre_tokenizer") or {}, {*_TRAILING, *b" \n"}
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
@@ -86,7 +90,7 @@ def _splits_at_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or cut_at.intersection(token["content"].encode())
             for token in definition.get("added_tokens", [])
         )
     )
@@ -96,16 +100,20 @@ def _word_starts(texts: Ragged) -> np.ndarray:
     """The ends of the texts, and the byte offsets in them at which a piece can safely begin.
 
     Before a visible character of the same text, a space begins that character's piece and a line
-    feed is a piece of its own, whatever comes earlier.
+    feed is a piece of its own, whatever comes earlier. Punctuation after a letter begins one too.
     """
+
+    def among(wanted: bytes) -> np.ndarray:
+        marks = bytes(code in wanted for code in range(256))
+        return np.frombuffer(data.tobytes().translate(marks), bool)
+
     data = texts.values
-    marks = bytearray(data).translate(bytes(code not in _SPACE_LEADS for code in range(256)))
-    visible = np.frombuffer(marks, bool)
+    visible = ~among(_SPACE_LEADS)
     visible[texts.offsets[:-1][texts.lengths > 0]] = False
     before_visible = visible[1:]
     line_feeds = (data[:-1] == ord("\n")) & before_visible
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == ord(" ")) & before_visible | line_feeds
-    is_cut[1:-1] |= line_feeds
+    is_cut[1:-1] |= line_feeds | among(string.ascii_letters.encode())[:-1] & among(_TRAILING)[1:]
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
