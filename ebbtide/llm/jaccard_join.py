@@ -17,7 +17,7 @@ from ebbtide.llm.arrays import map_texts, struct_of
 from ebbtide.llm.components import connected_components
 from ebbtide.llm.metric_join import TASK_CAPACITY, metric_join
 from ebbtide.llm.neighbourhoods import neighbourhoods, set_digests
-from ebbtide.llm.rows import pack, row_key, store, unpack
+from ebbtide.llm.rows import lookup_table, pack, row_key, store, unpack
 from ebbtide.llm.words import scramble, shingle_sets
 
 
@@ -77,7 +77,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, capacity: int
     )
     elements = map_texts(lambda part: sets_of(part).to_arrow(), "array<long>")
     members = (
-        texts.join(store(candidates, "candidates"), "key")
+        texts.join(lookup_table(candidates, "candidates"), "key")
         .dropDuplicates(["set_id"])
         .select("region", "set_id", "copies", elements.alias("elements"))
     )
@@ -109,6 +109,6 @@ def _close_links(sets: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "set_id"))
     )
     linked = store(linked, "linked-sets")
-    firsts = store(linked.groupBy("component").agg(F.min("first").alias("first")), "firsts")
-    grouped = linked.select("identity", "n_links", "component").join(firsts, "component")
-    return store(grouped.drop("component"), "groups")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+    grouped = linked.drop("first").join(lookup_table(firsts, "firsts"), "component")
+    return lookup_table(grouped.select("identity", "n_links", "first"), "groups")
