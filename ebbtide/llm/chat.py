@@ -110,7 +110,8 @@ def _render(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["length"] + F.length(header(message))
         stop = start + F.length(message["content"]) + len(template.closing)
-        trained = F.array_append(so_far["spans"], F.struct(start.alias("start"), stop.alias("stop")))
+        span = F.struct(start.alias("start"), stop.alias("stop"))
+        trained = F.array_append(so_far["spans"], span)
         spans = F.when(message["role"] == ASSISTANT, trained).otherwise(so_far["spans"])
         return F.struct((stop + len(template.gap)).alias("length"), spans.alias("spans"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import Ragged, map_texts, offsets_of, ranges, starts_run, struct_of
-from ebbtide.llm.rows import pack, row_key, store, unpack
+from ebbtide.llm.rows import lookup_table, pack, row_key, store, unpack
 from ebbtide.llm.words import NON_ALPHANUMERIC, hash_words, ngrams
 
 FILTER_CELLS = 1 << 20
@@ -64,7 +64,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``find_contamination`` does not find contaminated, unchanged."""
     found = _overlaps(docs, benchmark, rule).where("contaminated").select("key").distinct()
-    return unpack(pack(docs, key=row_key()).join(store(found, "contaminated"), "key", "left_anti"))
+    rows = pack(docs, key=row_key())
+    return unpack(rows.join(lookup_table(found, "contaminated"), "key", "left_anti"))
 
 
 def winnow(grams: Ragged, width: int) -> np.ndarray:
@@ -201,13 +202,14 @@ def _merge_hits(hits: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     all_items = F.array_distinct(F.flatten(F.collect_set("item_ids")))
+    ends = F.min("start").alias("start"), F.max("stop").alias("stop")
     return (
         hits.groupBy("key", "start", "stop")
         .agg(F.collect_set("item_id").alias("item_ids"))
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy("key", "span")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), all_items.alias("item_ids"))
+        .agg(*ends, all_items.alias("item_ids"))
         .groupBy("key")
         .agg(
             F.sum(F.col("stop") - F.col("start")).alias("n_hit"),

@@ -24,8 +24,8 @@ class JaccardSpace:
         wanted = is_shared[elements]
         columns = (np.cumsum(is_shared) - 1)[elements[wanted]]
         self._bits = np.zeros((len(sets), is_shared.sum() // 64 + 1), np.uint64)
-        masks = np.uint64(1) << (columns % 64).astype(np.uint64)
-        np.add.at(self._bits.ravel(), sets.rows[wanted] * self._bits.shape[1] + columns // 64, masks)
+        cells = sets.rows[wanted] * self._bits.shape[1] + columns // 64
+        np.add.at(self._bits.ravel(), cells, np.uint64(1) << (columns % 64).astype(np.uint64))
 
     def compare(self, pivots: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every pivot and row, their distance and whether they link."""

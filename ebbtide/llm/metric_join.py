@@ -33,7 +33,9 @@ _BOTH, _LEFT, _RIGHT = 0, 1, -1
 _MEMBER = ("set_id", "copies", "load", "elements")
 
 
-def metric_join(members: DataFrame, threshold: Fraction, capacity: int = TASK_CAPACITY) -> DataFrame:
+def metric_join(
+    members: DataFrame, threshold: Fraction, capacity: int = TASK_CAPACITY
+) -> DataFrame:
     """Link the sets of each region whose Jaccard similarity is at least ``threshold``.
 
     ``members`` has one row per set: its first ``region``, a unique ``set_id``, its distinct
@@ -43,7 +45,9 @@ def metric_join(members: DataFrame, threshold: Fraction, capacity: int = TASK_CA
     """
     if capacity < 2 * MAX_PIVOTS:
         raise ValueError(f"capacity must be at least {2 * MAX_PIVOTS}, got {capacity}")
-    load = F.least(F.ceil(F.size("elements") / ELEMENTS_PER_SET), F.lit(capacity // MAX_PIVOTS // 2))
+    # However large a few sets are, they fit one task, or splitting them would never end.
+    heaviest = F.lit(capacity // (2 * MAX_PIVOTS))
+    load = F.least(F.ceil(F.size("elements") / ELEMENTS_PER_SET), heaviest)
     start = {"region": F.col("region").cast("string"), "side": F.lit(_BOTH), "load": load}
     members = store(members.withColumns(start), "sets")
     loads = store(members.groupBy("region").agg(F.sum("load").alias("region_load")), "loads")

@@ -25,7 +25,8 @@ from ebbtide.llm.rows import store
 
 N_FEATURES = 1 << 20
 
-_CANDIDATES = "array<struct<kind: string, certain: boolean, votes: array<int>, features: array<int>>>"
+_CANDIDATES = """array<struct<
+    kind: string, certain: boolean, votes: array<int>, features: array<int>>>"""
 _ARROW_CANDIDATE = pa.struct(
     {
         "kind": pa.string(),
@@ -74,7 +75,10 @@ class PiiDetector:
 
 
 def fit_pii_detector(
-    docs: DataFrame, examples_per_pattern: int = 200, max_examples: int = 50_000, penalty: float = 0.1
+    docs: DataFrame,
+    examples_per_pattern: int = 200,
+    max_examples: int = 50_000,
+    penalty: float = 0.1,
 ) -> PiiDetector:
     """Learn a detector from unlabelled documents.
 
@@ -90,8 +94,9 @@ def fit_pii_detector(
     label_models = {kind: _fit_kind(patterns.filter(pc.field("kind") == kind)) for kind in KINDS}
 
     draw = F.xxhash64("features")
+    rank = F.row_number().over(Window.partitionBy(*pattern).orderBy(draw))
     sample = (
-        candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*pattern).orderBy(draw)))
+        candidates.withColumn("rank", rank)
         .where(F.col("rank") <= examples_per_pattern)
         .orderBy("rank", draw)
         .limit(max_examples)
@@ -162,7 +167,9 @@ def _hashed(kind: str, names: Sequence[str]) -> list[int]:
     return sorted({zlib.crc32(f"{kind} {name}".encode()) % N_FEATURES for name in names})
 
 
-def _choose(found: list[Candidate], classifier: OrdinalModel, min_probability: float) -> list[tuple]:
+def _choose(
+    found: list[Candidate], classifier: OrdinalModel, min_probability: float
+) -> list[tuple]:
     """The spans to report for one text."""
     if not found:
         return []

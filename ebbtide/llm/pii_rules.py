@@ -253,11 +253,15 @@ def find_candidates(finder: Finder, text: str) -> Iterator[Candidate]:
 
 
 def _usual_form(span: Candidate) -> int:
-    return 0 if not span.finder.strict else 1 if re.fullmatch(span.finder.strict, span.value) else -1
+    if not span.finder.strict:
+        return 0
+    return 1 if re.fullmatch(span.finder.strict, span.value) else -1
 
 
 def _valid_value(span: Candidate) -> int:
-    return 0 if not span.finder.valid else 1 if span.finder.valid(span.value) else -1
+    if not span.finder.valid:
+        return 0
+    return 1 if span.finder.valid(span.value) else -1
 
 
 def _placeholder(span: Candidate) -> int:
