@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and list every row's place in them. A null text is the end id alone."""
+    """Write the token files and list every row's place in them. A null text is the end id."""
     return export_token_ids(docs)
 
 
