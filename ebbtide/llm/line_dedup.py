@@ -43,7 +43,8 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.85, n_blocks: int = 6
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"(?U)\w+"), 0)
+    # Naming a-z first spares most characters the test for Unicode letters.
+    return F.regexp_extract_all(F.lower(line), F.lit(r"(?U)[a-z\w]++"), 0)
 
 
 def _occurrences(docs: DataFrame, n_blocks: int) -> DataFrame:
@@ -70,13 +71,13 @@ def _similar_lines(
     of variants of one line costs work in proportion to its size.
     """
     members = store(_bucket_members(occurrences), "bucket-members")
-    words = store(_fetch_words(docs, members.dropDuplicates(["line"])), "line-words")
+    texts = store(_fetch_texts(docs, members.dropDuplicates(["line"])), "line-texts")
     anchors, members = members.where("anchor"), members.drop(*_PLACE)
 
     def links(pairs: DataFrame) -> DataFrame:
         near = pairs.where(hamming_distance("a.fingerprint", "b.fingerprint") <= max_distance)
         ends = near.select(F.least("a.line", "b.line"), F.greatest("a.line", "b.line"))
-        return _verify(ends.toDF("a", "b").where("a != b").distinct(), words, min_similarity)
+        return _verify(ends.toDF("a", "b").where("a != b").distinct(), texts, min_similarity)
 
     anchored = connected_components(links(anchors.alias("a").join(members.alias("b"), "bucket")))
     members = members.join(anchored.toDF("line", "group"), "line", "left")
@@ -111,8 +112,8 @@ def _strays(members: DataFrame) -> DataFrame:
     return store(others.join(divided, "bucket").where("group != largest"), "strays")
 
 
-def _fetch_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``words`` of each given ``line``, read from its given place."""
+def _fetch_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The normalised ``text`` of each given ``line``, read from its given place."""
     wanted = lines.groupBy(F.struct(*_DOCUMENT).alias("key")).agg(
         F.collect_list("line").alias("lines"), F.collect_list("line_no").alias("numbers")
     )
@@ -121,41 +122,51 @@ def _fetch_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
         .join(lookup_table(wanted, "wanted-lines"), "key")
         .withColumn("parts", F.split("text", "\n"))
         .select("parts", F.inline(F.arrays_zip("lines", "numbers")).alias("line", "line_no"))
-        .select("line", _words(F.get("parts", "line_no")).alias("words"))
+        .select("line", F.concat_ws(" ", _words(F.get("parts", "line_no"))).alias("text"))
         .dropDuplicates(["line"])
     )
 
 
-def _verify(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) of lines whose edit similarity is high enough.
 
-    Edit distance takes quadratic time, so a bound goes first. Both lines are cut before the long
-    words that they share, and editing piece by piece is one way to edit the whole. Only where
-    that is too costly is the exact distance needed.
+    Edit distance takes quadratic time. It is needed only where neither editing word by word nor
+    editing piece by piece, which both take linear time, is cheap enough already.
     """
-
-    def pieces(end: str) -> str:
-        shared = f"octet_length(word) > {_SHORT_WORD} AND NOT array_contains({end}_only, word)"
-        marked = f"transform({end}, word -> if({shared}, '#' || word, word))"
-        return f"split(concat_ws(' ', {marked}), '#')"
-
-    costs = f"""zip_with({pieces("x")}, {pieces("y")},
-        (v, w) -> if(v = w, 0, levenshtein(nvl(v, ''), nvl(w, ''))))"""
     longer = "greatest(length(x_text), length(y_text))"
-    similar = f"""aggregate({costs}, 0, (total, cost) -> total + cost) <= allowed
+    replacing = "greatest(length(v), length(w)) + int(v IS NULL OR w IS NULL)"
+    editing = "levenshtein(nvl(v, ''), nvl(w, ''))"
+    similar = f"""{_cost("x", "y", replacing)} <= allowed
+        OR {_cost(_pieces("x", "y"), _pieces("y", "x"), editing)} <= allowed
         OR levenshtein(x_text, y_text, allowed) >= 0"""
     verdicts = (
-        pairs.join(words.toDF("a", "x"), "a")
-        .join(words.toDF("b", "y"), "b")
-        .selectExpr("*", "concat_ws(' ', x) AS x_text", "array_except(x, y) AS x_only")
-        .selectExpr("*", "concat_ws(' ', y) AS y_text", "array_except(y, x) AS y_only")
-        # A generator keeps the optimizer from moving these columns into the loops over words.
-        .selectExpr("*", f"explode(array(int({longer} * (1 - {min_similarity:.6f})))) AS allowed")
+        pairs.join(texts.toDF("a", "x_text"), "a")
+        .join(texts.toDF("b", "y_text"), "b")
+        .selectExpr("*", "split(x_text, ' ') AS x", "split(y_text, ' ') AS y")
+        .selectExpr("*", f"int({longer} * (1 - {min_similarity:.6f})) AS allowed")
         .selectExpr("a", "b", f"{similar} AS similar")
     )
     return store(verdicts, "line-pairs").where("similar").drop("similar")
 
 
+def _cost(parts: str, others: str, each: str) -> str:
+    """SQL for the sum of ``each`` over the unequal parts ``v`` and ``w`` at the same place."""
+    costs = f"zip_with({parts}, {others}, (v, w) -> if(v = w, 0, {each}))"
+    return f"aggregate({costs}, 0, (total, cost) -> total + cost)"
+
+
+def _pieces(words: str, others: str) -> str:
+    """SQL that cuts a line before each long word that follows the same word in the other line."""
+
+    def step(of: str) -> str:
+        return f"xxhash64(word, get({of}, at - 1))"
+
+    steps = (f"transform({of}, (word, at) -> {step(of)})" for of in (words, others))
+    shared = f"octet_length(word) > {_SHORT_WORD} AND NOT array_contains(own, {step(words)})"
+    marked = f"concat_ws(' ', transform({words}, (word, at) -> if({shared}, '#' || word, word)))"
+    return f"transform(array(array_except({', '.join(steps)})), own -> split({marked}, '#'))[0]"
+
+
 def _removals(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
     """Per document ``key``, the numbers of the lines that are not the first of their group."""
     copied = occurrences.groupBy("line").count().where("count > 1").select("line", "line")
