@@ -1,5 +1,6 @@
 """Encoding texts with the ``tokenizers`` library, once per distinct word where that is exact."""
 
+import codecs
 import json
 import os
 import string
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from ebbtide.llm.arrays import Ragged, offsets_of, utf8
 
 CACHE_BYTES = 80 << 20
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 256
 
 # The bytes that can begin a white-space character in UTF-8, and the other control characters.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -20,6 +21,13 @@ _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # Punctuation that often follows a word and is cut off it.
 _TRAILING = b".,;:!?\")#$%&*"
 
+# A piece of this form is one word to the tokenizer, and can go straight to its model.
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
+# The character by which a byte-level model knows each byte: itself if visible, else a later one.
+_HIDDEN = [code for code in range(256) if not chr(code).isprintable() or code == ord(" ")]
+_BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN.index(c) if c in _HIDDEN else c) for c in range(256))
+
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -57,12 +65,23 @@ class TextEncoder:
         entries, cached = np.full(len(pieces), -1), np.flatnonzero(wanted_as >= 0)
         entries[wanted_as[cached]] = cached
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._pieces) + np.arange(len(missing))
-        unseen = pieces.take(missing)
-        self._pieces = pa.concat_arrays([self._pieces, unseen])
-        self._ids = _concatenate([self._ids, self._encode_each(unseen, _PIECES_PER_CALL)])
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(missing), _LATIN_WORD))
+        words_first = np.concatenate([missing[is_word], missing[~is_word]])
+        entries[words_first] = len(self._pieces) + np.arange(len(missing))
+        words, others = pieces.take(missing[is_word]), pieces.take(missing[~is_word])
+        new_ids = self._encode_words(words), self._encode_each(others, _PIECES_PER_CALL)
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
+        self._ids = _concatenate([self._ids, *new_ids])
         return self._ids.take(entries)
 
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words.cast(pa.binary()).to_pylist():
+            symbols, _ = codecs.charmap_decode(word, "strict", _BYTE_SYMBOLS)
+            ids += [token.id for token in tokenize(symbols)]
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.uint32), np.array(offsets))
+
     def _encode_each(self, texts: pa.Array, per_call: int) -> Ragged:
         parts = []
         for start in range(0, max(len(texts), 1), per_call):
@@ -89,6 +108,7 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
+        and not any(token["content"].isalpha() for token in definition.get("added_tokens", []))
         and not any(
             token["lstrip"] or token["rstrip"] or cut_at.intersection(token["content"].encode())
             for token in definition.get("added_tokens", [])

@@ -19,7 +19,7 @@ from ebbtide.llm.token_files import read_token_files, write_token_files
 from tests.llm import corpus
 
 RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), max_size=8)
-PIECES = [*"  \n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000aZé€1.,!😀", "'s", "the", "<|endoftext|>"]
+PIECES = [*"  \n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000aZéíà×€1.,!😀", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
