@@ -8,10 +8,11 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.columns import quoted
 from ebbtide.modeling.classifier import Classifier, Recipe, Trainer
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.ordered import with_positions
-from ebbtide.operators.reshape import union_all
+from ebbtide.operators.reshape import double_array, union_all
 from ebbtide.session import map_concurrently, run_concurrently
 from ebbtide.settings import COHORT, KEY, SELLER, TARGET
 
@@ -30,10 +31,16 @@ def lay_out(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     makes a fit the same on any machine. The default is ``partitions_for`` these rows.
     """
     partitions = partitions or partitions_for(rows)
-    laid_out = rows.repartition(partitions, *KEY).sortWithinPartitions(*KEY).checkpoint()
+    # The copy's schema travels with every task of every pass, so its numbers share one column.
+    numbers = [name for name, kind in rows.dtypes if kind == "double"]
+    packed = rows.select("*", double_array(numbers).alias("_numbers")).drop(*numbers)
+    laid_out = packed.repartition(partitions, *KEY).sortWithinPartitions(*KEY).checkpoint()
     if laid_out.isEmpty():
         raise DataCheckError("there are no labelled rows to fit on")
-    return laid_out
+    sources = {name: f"_numbers[{slot}]" for slot, name in enumerate(numbers)}
+    return laid_out.selectExpr(
+        *(f"{sources.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
+    )
 
 
 def partitions_for(rows: DataFrame) -> int:

@@ -161,7 +161,7 @@ class TreeClassifier:
         return dict(zip(self.features, shares, strict=True))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/trees")
+        self.model.save(f"{path}/trees")
         description = {"family": self.family, "encoding": asdict(self.encoding)}
         files.write_json(spark, f"{path}/model.json", description)
 

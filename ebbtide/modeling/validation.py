@@ -95,7 +95,7 @@ def screening_aucs(
     def judge(features: Sequence[str]) -> float:
         predictions = folds.out_of_fold(Recipe(features, trees), [FOLD, TARGET])
         # Such small trees give a few hundred distinct probabilities at most.
-        tallies = tally_classes(predictions, [FOLD], "proba")
+        tallies = tally_classes(predictions, [FOLD], "proba").coalesce(1)
         counts = bounded_running_totals(tallies, [FOLD], ["value"], CLASSES)
         return fmean(row.auc for row in counts.groupBy(FOLD).agg(*metrics("auc")).collect())
 

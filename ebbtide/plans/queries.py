@@ -39,6 +39,7 @@ from ebbtide.settings import (
     TARGET,
     Settings,
 )
+from ebbtide.sources.files import new_version
 from ebbtide.sources.history import issued_scores, labelled_scores
 from ebbtide.sources.scratch import materialize, tidy_job
 from ebbtide.sources.store import MODELING, SCORING, SOURCES, Layer, Store
@@ -389,7 +390,8 @@ def report_target_quality(spark: SparkSession, data_dir: str, root: str | None =
 
 def _explain_stored_rows(store: Store, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Fit, save and reload boosted trees on past runs' rows, then explain the scored sample."""
-    runs, path = open_tables(store.spark, data_dir), store.path(Layer.MODELS, "explained_trees")
+    runs = open_tables(store.spark, data_dir)
+    path = store.path(Layer.MODELS, f"explained_trees/{new_version()}")
     rows = labelled_scores(runs).where(PERIODS.in_training()).select(*KEY, TARGET, *MODEL_FEATURES)
     rows = lay_out(rows)
     Trainer(rows).fit(Recipe(MODEL_FEATURES)).save(store.spark, path)

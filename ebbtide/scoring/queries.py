@@ -29,7 +29,7 @@ def uniform_score(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Each probability as a 0-1000 score that is uniform on the training months; saves the map."""
     rows = issued_scores(open_tables(spark, data_dir)).select(*KEY, "proba")
     score_map = ScoreMap.fit(rows.where(PERIODS.in_training()))
-    score_map.save(Store.open(spark, root).path(Layer.MODELS, "score_map"))
+    Store.open(spark, root).write(Layer.MODELS, "score_map", score_map.knots)
     return score_map.apply(rows, "new_score")
 
 

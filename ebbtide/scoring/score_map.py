@@ -55,7 +55,7 @@ class ScoreMap:
         return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
-        self.knots.write.mode("overwrite").parquet(path)
+        self.knots.write.parquet(path)
 
     @property
     def grouped(self) -> bool:
