@@ -52,14 +52,16 @@ class Trainer:
         sizes = (F.count_if(F.col(TARGET) == label) for label in (0, 1))
         return tuple(self.rows.agg(*sizes).first())
 
-    def fit(self, recipe: Recipe) -> Classifier:
+    def fit(self, recipe: Recipe, narrow: DataFrame | None = None) -> Classifier:
+        """``narrow`` may give the same rows with fewer columns, which is quicker to plan."""
+        rows = self.rows if narrow is None else narrow
         features, settings = tuple(recipe.features), recipe.settings
         weight = self._row_weight(settings.balanced)
         if recipe.family == LOGISTIC_REGRESSION:
-            return LogisticClassifier.fit(self.rows, features, TARGET, weight, settings.ridge)
-        levels = {name: self._kept_levels(name) for name in text_columns(self.rows, features)}
+            return LogisticClassifier.fit(rows, features, TARGET, weight, settings.ridge)
+        levels = {name: self._kept_levels(name) for name in text_columns(rows, features)}
         encoding = TreeEncoding(features, levels)
-        examples = encode_examples(self.rows, encoding, TARGET, weight)
+        examples = encode_examples(rows, encoding, TARGET, weight)
         return TreeClassifier.fit(recipe.family, settings, encoding, examples)
 
     def _row_weight(self, balanced: bool) -> Column:

@@ -1,7 +1,7 @@
 """Stratified folds, and predictions for rows by models that never saw them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import lru_cache
 
@@ -24,23 +24,30 @@ ROWS_PER_PARTITION = 250_000
 FEWEST_PARTITIONS = 2
 
 
-def lay_out(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Checkpoint rows for fitting, in ``partitions`` and an order that follow from their keys.
+class Layout:
+    """Rows checkpointed for fitting, in partitions and an order that follow from their keys.
 
     Spark ML samples per partition. The layout therefore depends on nothing but the rows, which
-    makes a fit the same on any machine. The default is ``partitions_for`` these rows.
+    makes a fit the same on any machine. Numbers are stored in one array, because the schema of the
+    checkpoint is part of every plan and of every task.
     """
-    partitions = partitions or partitions_for(rows)
-    # The copy's schema travels with every task of every pass, so its numbers share one column.
-    numbers = [name for name, kind in rows.dtypes if kind == "double"]
-    packed = rows.select("*", double_array(numbers).alias("_numbers")).drop(*numbers)
-    laid_out = packed.repartition(partitions, *KEY).sortWithinPartitions(*KEY).checkpoint()
-    if laid_out.isEmpty():
-        raise DataCheckError("there are no labelled rows to fit on")
-    sources = {name: f"_numbers[{slot}]" for slot, name in enumerate(numbers)}
-    return laid_out.selectExpr(
-        *(f"{sources.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
-    )
+
+    def __init__(self, rows: DataFrame, partitions: int):
+        numbers = [name for name, kind in rows.dtypes if kind == "double"]
+        packed = rows.select("*", double_array(numbers).alias("_numbers")).drop(*numbers)
+        self._stored = packed.repartition(partitions, *KEY).sortWithinPartitions(*KEY).checkpoint()
+        self._sources = {name: f"_numbers[{slot}]" for slot, name in enumerate(numbers)}
+        if self._stored.isEmpty():
+            raise DataCheckError("there are no labelled rows to fit on")
+
+    def select(self, columns: Iterable[str]) -> DataFrame:
+        sources = {name: self._sources.get(name, quoted(name)) for name in columns}
+        return self._stored.selectExpr(*(f"{sql} AS {quoted(n)}" for n, sql in sources.items()))
+
+
+def lay_out(rows: DataFrame) -> DataFrame:
+    """The rows in their default ``Layout``."""
+    return Layout(rows, partitions_for(rows)).select(rows.columns)
 
 
 def partitions_for(rows: DataFrame) -> int:
@@ -66,7 +73,8 @@ class Folds:
     ):
         self.count, self.partitions = count, partitions or partitions_for(rows)
         wanted = rows.select(*dict.fromkeys([*KEY, TARGET, *columns]))
-        self.rows = lay_out(wanted.join(assign_folds(rows, count), KEY), self.partitions)
+        self._layout = Layout(wanted.join(assign_folds(rows, count), KEY), self.partitions)
+        self.rows = self._layout.select([*wanted.columns, FOLD])
         self.on_all = Trainer(self.rows)
         self.on_others = [Trainer(self.rows.where(F.col(FOLD) != fold)) for fold in range(count)]
         self._validated = lru_cache(REMEMBERED_RECIPES)(self._fit_and_validate)
@@ -79,12 +87,13 @@ class Folds:
         """The rows' ``columns`` with a ``proba`` whose model and encoding never saw their fold."""
 
         def predict(fold: int) -> DataFrame:
-            unseen = self.rows.where(F.col(FOLD) == fold).select(*needed)
-            return self.on_others[fold].fit(recipe).predict(unseen).select(*columns, "proba")
+            fitted = self.on_others[fold].fit(recipe, needed.where(f"{FOLD} != {fold}"))
+            return fitted.predict(needed.where(f"{FOLD} = {fold}"))
 
         columns = columns or self.rows.columns
-        needed = dict.fromkeys([*columns, *recipe.features])
-        return union_all(map_concurrently(self.rows.sparkSession, predict, range(self.count)))
+        needed = self._layout.select([*columns, *recipe.features, TARGET, FOLD])
+        predicted = map_concurrently(self.rows.sparkSession, predict, range(self.count))
+        return union_all(predicted).select(*columns, "proba")
 
     def fit_and_validate(self, recipe: Recipe) -> tuple[Classifier, DataFrame]:
         """``fit`` and ``out_of_fold``, side by side; a recipe just tried is not fitted again."""
