@@ -1,12 +1,14 @@
-"""SimHash fingerprints of word lists, computed by generated code in Spark aggregates.
+"""SimHash fingerprints of word lists, computed entirely by Spark's generated code.
 
 A bit of the fingerprint is the majority of that bit over the hashes of the distinct words, so
-similar lists differ in few bits (Charikar, 2002). One sum per bit would be slow. Instead, every
-64-bit sum holds several counters side by side: twelve narrow ones while at most 31 words are
-added up, and then two wide ones, which no list can overflow.
+similar lists differ in few bits (Charikar, 2002). A row per word and a sum per bit would be slow.
+Instead, a row holds a batch of 31 words, which bitwise adders reduce to narrow counters, twelve to
+a 64-bit value. The batches are then summed in wide counters, two to a value, which no list can
+overflow.
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,22 +29,7 @@ def simhash(rows: DataFrame, keys: Sequence[str], words: str, n_blocks: int) ->
     The fingerprint is an array of ``n_blocks`` integers of ``BLOCK_BITS`` bits. ``keys`` must
     identify a row. Nothing is shuffled if the rows are already partitioned by some of them.
     """
-    hashes = range((n_blocks + 1) // 2)
-    hashed = (
-        rows.select(*keys, F.posexplode(F.array_distinct(words)).alias("place", "word"))
-        .selectExpr(*keys, f"place div {_NARROW_MAX} AS batch", "xxhash64(word) AS word")
-        .selectExpr(*keys, "batch", *(f"xxhash64(word ^ {h}) AS hash{h}" for h in hashes))
-    )
-    narrow = [
-        F.struct(
-            F.lit(h).alias("h"),
-            *(
-                F.expr(f"sum(shiftright(hash{h}, {shift}) & {_NARROW_ONES}) AS narrow{shift}")
-                for shift in range(_NARROW_BITS)
-            ),
-        )
-        for h in hashes
-    ]
+    batches = _hashed_batches(rows, keys, words, n_hashes=(n_blocks + 1) // 2)
     wide = [
         F.expr(f"sum(shiftright(narrow{shift}, {lane}) & {_NARROW_PAIR}) AS wide{lane + shift}")
         for lane in range(0, BLOCK_BITS, _NARROW_BITS)
@@ -53,10 +40,7 @@ def simhash(rows: DataFrame, keys: Sequence[str], words: str, n_blocks: int) ->
         for n in range(n_blocks)
     ]
     return (
-        hashed.groupBy(*keys, "batch")
-        .agg(F.count("*").alias("votes"), F.array(*narrow).alias("sums"))
-        # One hash at a time keeps the generated methods small enough for the JVM to compile.
-        .select(*keys, "votes", F.inline_outer("sums"))
+        _count_ones(batches, [*keys, "h", "votes"])
         .groupBy(*keys, "h")
         .agg(F.sum("votes").alias("votes"), *wide)
         .selectExpr(
@@ -70,6 +54,51 @@ def simhash(rows: DataFrame, keys: Sequence[str], words: str, n_blocks: int) ->
     )
 
 
+def _hashed_batches(rows: DataFrame, keys: Sequence[str], words: str, n_hashes: int) -> DataFrame:
+    """A row per batch of ``votes`` distinct words and hash ``h``, with a column for each word.
+
+    The columns beyond the end of a list are 0, and so vote for no bit. One hash to a row keeps the
+    generated methods small enough for the JVM to compile.
+    """
+    places = range(_NARROW_MAX)
+    starts = f"if(size(words) > 0, sequence(0, size(words) - 1, {_NARROW_MAX}), NULL)"
+    votes = f"least(size(words) - start, {_NARROW_MAX}) AS votes"
+    digests = (f"xxhash64(get(words, start + {at})) AS word{at}" for at in places)
+    hashes = (f"if(votes > {at}, xxhash64(word{at} ^ h), 0) AS hash{at}" for at in places)
+    return (
+        rows.select(*keys, F.array_distinct(words).alias("words"))
+        .selectExpr("*", f"explode({starts}) AS start")
+        .selectExpr(*keys, votes, *digests)
+        .withColumn("h", F.explode(F.lit(list(range(n_hashes)))))
+        .selectExpr(*keys, "h", "votes", *hashes)
+    )
+
+
+def _count_ones(batches: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Replace the other columns by the ``narrow`` counters of how many of them have each bit set.
+
+    A full adder turns three columns of one weight into their sum and a carry of twice the weight,
+    for all 64 bits at once. That leaves one column for each binary digit of the counts.
+    """
+    digits = [[name for name in batches.columns if name not in kept]]
+    while any(len(columns) > 1 for columns in digits):
+        added = [[] for _ in range(_NARROW_BITS)]
+        for digit, columns in enumerate(digits):
+            while len(columns) >= 3:
+                a, b, c, *columns = columns
+                added[digit].append(f"{a} ^ {b} ^ {c}")
+                added[digit + 1].append(f"({a} & {b}) | ({c} & ({a} | {b}))")
+            added[digit] += columns
+        digits = [[f"d{d}_{n}" for n in range(len(terms))] for d, terms in enumerate(added)]
+        batches = batches.selectExpr(*kept, *chain(*added)).toDF(*kept, *chain(*digits))
+
+    def counters(shift: int) -> str:
+        lanes = (f"shiftright({name}, {shift}) & {_NARROW_ONES}" for name in chain(*digits))
+        return " | ".join(f"shiftleft({lane}, {digit})" for digit, lane in enumerate(lanes))
+
+    return batches.selectExpr(*kept, *(f"{counters(s)} AS narrow{s}" for s in range(_NARROW_BITS)))
+
+
 def _majorities() -> Column:
     """Two blocks of the fingerprint, side by side.
 
