@@ -210,7 +210,7 @@ class _Calculation:
             rows.selectExpr("_entity", "_month", f"posexplode(array({slots})) AS (slot, value)")
             .where("value IS NOT NULL")
             .groupBy("value", "_entity", "slot")
-            .agg(F.sort_array(F.collect_set("_month")).alias("months"))
+            .agg(_months_seen(self.visible).alias("months"))
             .selectExpr("_entity", "slot", "months", "posexplode(months) AS (at, _month)")
             .selectExpr(
                 "_entity",
@@ -328,6 +328,21 @@ def _row_count(aggregate: Aggregate) -> Aggregate:
     return replace(_ALL_ROWS, where=aggregate.where)
 
 
+def _months_seen(visible: Sequence[int]) -> Column:
+    """Aggregates ``_month`` to the numbers of those ``visible`` months that occur, in their order.
+
+    The state is a bit mask for every 64 months. Unlike a collected set it has a fixed width, so
+    the aggregation stays in generated code and does not fall back to sorting its input.
+    """
+
+    def if_seen(month: int) -> Column:
+        mask = f"bit_or(IF(_month div 64 = {month // 64}, shiftleft(1L, _month % 64), 0))"
+        return F.expr(f"IF(getbit({mask}, {month % 64}) = 1, {month}, NULL)")
+
+    months = F.array(*(if_seen(month_number(month)) for month in visible))
+    return F.array_compact(months.cast("array<int>"))
+
+
 def _among(column: str, months: set[int]) -> Column:
     """Membership in a set of months, stated as a range where the set has no gaps."""
     if months and max(months) - min(months) + 1 == len(months):

@@ -51,6 +51,27 @@ def test_slope_skips_months_in_which_nobody_has_facts(spark):
     assert compute(spark, facts, spec, windows=(3, 6)) == {"a": (None, 3.0), "b": (None, 0.0)}
 
 
+@pytest.mark.parametrize("n_cohorts", [0, 70])
+def test_distinct_counts_hold_over_any_span_of_cohorts(spark, capsys, n_cohorts):
+    months = [100 * year + month for year in range(2012, 2019) for month in range(1, 13)]
+    facts = [("a", month, n * n % k) for n, month in enumerate(months) for k in (3, 7, 11)]
+    result = trailing.trailing_features(
+        small_table(spark, facts, "shop string, month int, x int"),
+        FeatureSpec([Aggregate("kinds", "nunique", "x")]),
+        entity="shop",
+        month="month",
+        cohorts=months[5 : 5 + n_cohorts],
+        windows=(2, 5),
+    )
+    assert {(row.cohort, row.window_months): row.kinds for row in result.collect()} == {
+        (months[at], window): len({x for _, month, x in facts if month in months[at - window : at]})
+        for at in range(5, 5 + n_cohorts)
+        for window in (2, 5)
+    }
+    result.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
+
+
 def test_a_specification_can_come_from_json_and_be_narrowed(spark):
     spec = FeatureSpec.from_dict(
         {
