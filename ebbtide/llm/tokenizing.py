@@ -44,6 +44,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_leads = b"".join(token.content.encode()[:1] for token in added)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -51,7 +53,7 @@ class TextEncoder:
         if not self._by_word:
             return self._encode_each(texts, 1)
         data = utf8(texts)
-        cuts = _word_starts(data)
+        cuts = _word_starts(data, self._added_leads)
         buffers = pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data.values)
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
         ids = self._look_up(pieces.dictionary).take(pieces.indices.to_numpy())
@@ -116,11 +118,12 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
-def _word_starts(texts: Ragged) -> np.ndarray:
+def _word_starts(texts: Ragged, added_leads: bytes) -> np.ndarray:
     """The ends of the texts, and the byte offsets in them at which a piece can safely begin.
 
     Before a visible character of the same text, a space begins that character's piece and a line
     feed is a piece of its own, whatever comes earlier. Punctuation after a letter begins one too.
+    White space stays whole before an added token, so its first bytes do not count as visible.
     """
 
     def among(wanted: bytes) -> np.ndarray:
@@ -128,7 +131,7 @@ def _word_starts(texts: Ragged) -> np.ndarray:
         return np.frombuffer(data.tobytes().translate(marks), bool)
 
     data = texts.values
-    visible = ~among(_SPACE_LEADS)
+    visible = ~among(_SPACE_LEADS + added_leads)
     visible[texts.offsets[:-1][texts.lengths > 0]] = False
     before_visible = visible[1:]
     line_feeds = (data[:-1] == ord("\n")) & before_visible

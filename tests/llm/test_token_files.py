@@ -72,6 +72,7 @@ def test_encoding_by_piece_equals_encoding_whole_texts(tokenizer_file, monkeypat
         assert found == [plain_ids(tokenizer, text) for text in texts]
 
     check()
+    check.hypothesis.inner_test(["\r\n\n<|endoftext|>é \t!", "a\n\n<|endoftext|>"])
 
 
 def test_odd_rows_come_back_in_order_and_without_gaps(spark, tokenizer_file, tmp_path):
