@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.components import connected_components
 from ebbtide.llm.rows import lookup_table, pack, row_key, store, unpack
+from ebbtide.llm.segment_join import allowed_edits, candidate_pairs
 from ebbtide.llm.simhash import BLOCK_BITS, hamming_distance, simhash
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -17,12 +18,11 @@ _SHORT_WORD = 6
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.85, n_blocks: int = 6) -> DataFrame:
     """Keep the first occurrence of every group of similar lines, and remove the others.
 
-    A line is normalised to its lower-case words, joined by spaces. It is known by a 64-bit hash of
-    these and gets a SimHash of ``n_blocks`` blocks. Two lines are candidates if they agree in a
-    whole block and in three quarters of all bits. By the pigeonhole principle that includes all
-    lines which differ in fewer than ``n_blocks`` bits. Candidates link if one minus their edit
-    distance, as a share of the longer line, is at least ``min_similarity``. Of each connected
-    group, the occurrence with the smallest ``doc_id`` and line number stays.
+    A line is normalised to its lower-case words, joined by spaces, and known by a 64-bit hash of
+    these. Any two lines link if one minus their edit distance, as a share of the longer line, is
+    at least ``min_similarity``. Of each connected group, the occurrence with the smallest
+    ``doc_id`` and line number stays. A SimHash of ``n_blocks`` blocks finds the closest links
+    first; it saves work and has no bearing on the result.
 
     Returns every input row with its ``text`` shortened and with ``removed_lines``, the numbers of
     the lines that went, from 0. Other columns pass through, but for one of that name. Lines end
@@ -65,25 +65,21 @@ def _similar_lines(
 ) -> DataFrame:
     """The ``group`` of every ``line`` that links with another.
 
-    The lines that agree in a block form a bucket. They are first compared with two of their
-    number only. After that, just the lines outside a bucket's largest group are compared with
-    the other groups in it. No link that could join two groups is skipped, and yet a bucket full
-    of variants of one line costs work in proportion to its size.
+    The lines that agree in a SimHash block form a bucket, and are compared with two of their
+    number. That groups a crowd of variants of one line without verifying all of its pairs. The
+    segment join then supplies every pair that could still join two groups.
     """
-    members = store(_bucket_members(occurrences), "bucket-members")
-    texts = store(_fetch_texts(docs, members.dropDuplicates(["line"])), "line-texts")
-    anchors, members = members.where("anchor"), members.drop(*_PLACE)
-
-    def links(pairs: DataFrame) -> DataFrame:
-        near = pairs.where(hamming_distance("a.fingerprint", "b.fingerprint") <= max_distance)
-        ends = near.select(F.least("a.line", "b.line"), F.greatest("a.line", "b.line"))
-        return _verify(ends.toDF("a", "b").where("a != b").distinct(), texts, min_similarity)
-
-    anchored = connected_components(links(anchors.alias("a").join(members.alias("b"), "bucket")))
-    members = members.join(anchored.toDF("line", "group"), "line", "left")
-    members = store(members.withColumn("group", F.coalesce("group", "line")), "bucket-groups")
-    pairs = _strays(members).alias("a").join(members.where(~F.col("anchor")).alias("b"), "bucket")
-    further = links(pairs.where("a.group != b.group"))
+    texts = store(_fetch_texts(docs, occurrences.dropDuplicates(["line"])), "line-texts")
+    members = store(_bucket_members(occurrences).drop(*_PLACE), "bucket-members")
+    pairs = members.where("anchor").alias("a").join(members.alias("b"), "bucket")
+    near = pairs.where(hamming_distance("a.fingerprint", "b.fingerprint") <= max_distance)
+    ends = near.select(F.least("a.line", "b.line"), F.greatest("a.line", "b.line")).toDF("a", "b")
+    anchored = connected_components(_verify(ends.where("a != b").distinct(), texts, min_similarity))
+
+    lines = texts.join(anchored.toDF("line", "group"), "line", "left")
+    lines = lines.withColumn("group", F.coalesce("group", "line"))
+    candidates = store(candidate_pairs(lines, min_similarity), "line-candidates")
+    further = _verify(candidates, texts, min_similarity)
     groups = anchored if further.isEmpty() else connected_components(anchored.union(further))
     return groups.toDF("line", "group")
 
@@ -101,17 +97,6 @@ def _bucket_members(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _strays(members: DataFrame) -> DataFrame:
-    """Of the members that were no anchors, those outside their bucket's largest group."""
-    others = members.where(~F.col("anchor"))
-    sizes = others.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(
-        F.max_by("group", "count").alias("largest"), F.count("*").alias("n_groups")
-    )
-    divided = store(largest.where("n_groups > 1"), "divided-buckets")
-    return store(others.join(divided, "bucket").where("group != largest"), "strays")
-
-
 def _fetch_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The normalised ``text`` of each given ``line``, read from its given place."""
     wanted = lines.groupBy(F.struct(*_DOCUMENT).alias("key")).agg(
@@ -143,7 +128,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFr
         pairs.join(texts.toDF("a", "x_text"), "a")
         .join(texts.toDF("b", "y_text"), "b")
         .selectExpr("*", "split(x_text, ' ') AS x", "split(y_text, ' ') AS y")
-        .selectExpr("*", f"int({longer} * (1 - {min_similarity:.6f})) AS allowed")
+        .selectExpr("*", f"{allowed_edits(longer, min_similarity)} AS allowed")
         .selectExpr("a", "b", f"{similar} AS similar")
     )
     return store(verdicts, "line-pairs").where("similar").drop("similar")

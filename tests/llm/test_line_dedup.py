@@ -5,8 +5,10 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from ebbtide.llm.line_dedup import dedup_lines
+from ebbtide.llm.segment_join import candidate_pairs
 from ebbtide.llm.simhash import BLOCK_BITS, simhash
 from ebbtide.operators.reshape import small_table
 from tests.llm import corpus
@@ -30,21 +32,20 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def brute_force(spark, rows):
+def linked(a, b, percent=85):
+    allowed = (100 - percent) * max(len(a), len(b)) // 100
+    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+
+
+def brute_force(rows):
     def normalised(line):
         return " ".join(re.findall(r"\w+", line.lower()))
 
-    def linked(a, b):
-        differing = [(x ^ y).bit_count() for x, y in zip(prints[a], prints[b], strict=True)]
-        candidates = 0 in differing and 4 * sum(differing) <= N_BLOCKS * BLOCK_BITS
-        return candidates and 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
-
     first = {}
     for doc_id, text, _ in sorted(rows, key=lambda row: -1 if row[0] is None else row[0]):
         for number, line in enumerate((text or "").split("\n")):
             first.setdefault(normalised(line), (len(first), doc_id, text, number))
     del first[""]
-    prints = fingerprints(spark, first)
     groups = corpus.components(first, [pair for pair in combinations(first, 2) if linked(*pair)])
     keeper = {line: min(first[other] for other in group)[1:] for line, group in groups.items()}
     for doc_id, text, _ in rows:
@@ -89,12 +90,49 @@ def test_exactly_the_later_members_of_each_group_are_removed(spark, capsys):
 
     result = dedup_lines(corpus.documents(spark, rows))
     found = corpus.rows_of(result, "doc_id", "text", "removed_lines")
-    assert found == corpus.in_order(brute_force(spark, rows))
+    assert found == corpus.in_order(brute_force(rows))
     assert sum(len(removed) for *_, removed in found) > 45
     corpus.assert_passes_through(result)
     corpus.assert_native(result, capsys)
 
 
+def test_lines_of_any_length_link_up_to_the_last_allowed_edit(spark):
+    # The typos are made up for the test. No line has an x, so each costs exactly one edit.
+    chance, texts, expected = random.Random(4), [], []
+    for count in (2, 3, 5, 10, 20, 40, 160):
+        for spread in (True, False):
+            for excess in (0, 1):
+                line = corpus.prose(chance, count)
+                edits = 15 * len(line) // 100 + excess
+                places = {n * len(line) // edits if spread else n for n in range(edits)}
+                typed = "".join("x" if at in places else old for at, old in enumerate(line))
+                expected.append((len(texts), [] if excess else [1]))
+                texts.append(f"{line}\n{typed}")
+    result = dedup_lines(corpus.documents(spark, corpus.numbered(texts)))
+    assert corpus.rows_of(result, "doc_id", "removed_lines") == corpus.in_order(expected)
+
+
+@pytest.mark.parametrize("percent", [50, 85, 95])
+def test_every_similar_pair_is_a_candidate(spark, percent):
+    # The corrupted lines are made up for the test.
+    chance, lines = random.Random(percent), set()
+    for length in (*range(1, 45), 59, 60, 100, 119, 120, 140, 200):
+        line = chance.choices("abcdefghé𝔞", k=length)
+        lines.add("".join(line))
+        for kinds in ([(0, 1)], [(1, 0)], [(0, 1), (1, 0), (1, 1)]):
+            typed, reach = list(line), chance.choice([0.1, 1, 1])
+            for _ in range((100 - percent) * length // 100):
+                at = int(chance.random() * reach * len(typed))
+                removed, added = chance.choice(kinds)
+                typed[at : at + removed] = "x" * added
+            lines.add("".join(typed))
+    rows = [(n, n, line) for n, line in enumerate(sorted(lines))]
+    table = small_table(spark, rows, "line long, group long, text string")
+    found = {tuple(sorted(pair)) for pair in candidate_pairs(table, percent / 100).collect()}
+    similar = {(a[0], b[0]) for a, b in combinations(rows, 2) if linked(a[2], b[2], percent)}
+    assert len(similar) > 80 and similar <= found
+
+
 def test_a_crowd_of_variants_and_a_very_long_line_keep_one_occurrence(spark):
     chance = random.Random(3)
     notice, long = corpus.prose(chance, 600), corpus.prose(chance, 100_000)
