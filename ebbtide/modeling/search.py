@@ -1,17 +1,10 @@
-"""Seeded random search for model settings, and for the number of features to keep.
-
-Boosting adds one tree at a time, so the first trees of a model are the very model that a shorter
-fit gives. Boosted trials therefore come in *series* that differ only in their number of trees, and
-a whole series is judged from the fits of its longest member.
-"""
+"""Seeded random search for model settings, and for the number of features to keep."""
 
 import math
 import random
 import statistics
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +23,8 @@ from ebbtide.session import map_concurrently
 from ebbtide.settings import DEFAULTS, KEY, TARGET
 from ebbtide.sources.scratch import materialize, tidy_working_tables
 
-# Each series already fits its folds side by side.
-CONCURRENT_SERIES = 4
+# Each trial already fits its folds side by side.
+CONCURRENT_TRIALS = 4
 
 FEWEST_FEATURES = 10
 EXPLAINED_ROWS = 20_000
@@ -42,7 +35,7 @@ LITTLE_OVERFITTING = "train_vs_oof"
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """Inclusive ranges to draw from; the shares and leaf size evenly, the rest on a log scale."""
+    """Inclusive ranges to draw from; learning rate and ridge on a log scale, the rest evenly."""
 
     n_trees: Sequence[int] = (2, 100)
     learning_rate: Sequence[float] = (0.001, 0.9)
@@ -52,35 +45,26 @@ class SearchSpace:
     min_leaf_rows: Sequence[int] = (1, 60)
     ridge: Sequence[float] = (0.01, 1000.0)
 
-    def draw(self, trials: int, seed: int, family: str = BOOSTED_TREES) -> list[TreeSettings]:
-        """Settings for every trial; boosted ones in about as many series as each has members."""
+    def draw(self, trials: int, seed: int) -> list[TreeSettings]:
+        """Every trial's own settings: a Latin hypercube, so that even a few cover each range."""
         if trials < 2:
             raise ValueError(f"a search needs at least two trials, got {trials}")
-        fewest, most = self.n_trees
-        length = min(math.isqrt(trials), most - fewest + 1) if family == BOOSTED_TREES else 1
-        longest = replace(self, n_trees=(fewest + length - 1, most))
-        drawn, steps = [], np.arange(length)
-        for settings in longest._latin_hypercube(math.ceil(trials / length), seed):
-            sizes = np.geomspace(settings.n_trees, fewest, length)[::-1].round()
-            distinct = np.maximum.accumulate(sizes - steps) + steps
-            drawn += [replace(settings, n_trees=int(size)) for size in distinct]
-        return drawn[-trials:]
-
-    def _latin_hypercube(self, count: int, seed: int) -> list[TreeSettings]:
-        """However few the settings, they cover each range evenly."""
         chance = np.random.default_rng(seed)
 
         def evenly(low: float, high: float) -> np.ndarray:
-            strata = (chance.permutation(count) + chance.random(count)) / count
+            strata = (chance.permutation(trials) + chance.random(trials)) / trials
             return low + (high - low) * strata
 
+        def whole(low: int, high: int) -> np.ndarray:
+            return evenly(low, high + 1).astype(int)
+
         def by_ratio(low: float, high: float) -> np.ndarray:
             return np.exp(evenly(math.log(low), math.log(high)))
 
         drawn = {
-            "n_trees": by_ratio(*self.n_trees).round().astype(int),
+            "n_trees": whole(*self.n_trees),
             "learning_rate": by_ratio(*self.learning_rate),
-            "max_depth": by_ratio(*self.max_depth).round().astype(int),
+            "max_depth": whole(*self.max_depth),
             "row_share": evenly(*self.row_share),
             "feature_share": evenly(*self.feature_share),
             "min_leaf_rows": evenly(*self.min_leaf_rows).round().astype(int),
@@ -89,7 +73,7 @@ class SearchSpace:
         }
         return [
             TreeSettings(seed=seed, **{name: each[index].item() for name, each in drawn.items()})
-            for index in range(count)
+            for index in range(trials)
         ]
 
 
@@ -149,11 +133,14 @@ def search_settings(
     family: str = BOOSTED_TREES,
 ) -> list[Trial]:
     """Judge randomly drawn settings of a model family on the same holdouts."""
-    drawn, recipe = space.draw(trials, seed, family), Recipe(features, family=family)
+    drawn, recipe = space.draw(trials, seed), Recipe(features, family=family)
     if not tests:
         return [Trial(settings, {}) for settings in drawn]
-    series = _in_series(drawn) if family == BOOSTED_TREES else [[settings] for settings in drawn]
-    return _run(tests[0].tested.sparkSession, lambda each: _judge(tests, recipe, each), series)
+
+    def attempt(settings: TreeSettings) -> Trial:
+        return _judge(tests, replace(recipe, settings=settings))
+
+    return map_concurrently(tests[0].tested.sparkSession, attempt, drawn, CONCURRENT_TRIALS)
 
 
 def search_subsets(
@@ -166,59 +153,38 @@ def search_subsets(
     """Draw settings and a feature count, and cross-validate on that many top features.
 
     Each trial ranks the features by mean absolute Shapley value in its own fit on all of them.
-    The members of a series draw one count, and share their folds' fits where they select alike.
     """
     sample = sample_rows(folds.rows, EXPLAINED_ROWS, KEY, seed=seed)
     sample = materialize(sample.repartition(folds.partitions, *KEY), "explained")
     chance, pooled = random.Random(seed), holdouts(folds, ["pooled"])
     counts = range(min(FEWEST_FEATURES, len(features)), len(features) + 1)
-    series = _in_series(space.draw(trials, seed))
-    repeats = [math.ceil(len(series) / len(counts))] * len(counts)
-
-    def attempt(draw: tuple[list[TreeSettings], int]) -> list[SubsetTrial]:
-        members, count = draw
-        explainer = Explainer(folds.fit(Recipe(features, members[-1])), folds.rows)
-        ranked = explainer.importances(sample, [settings.n_trees for settings in members])
-        importances, by_choice = dict(zip(members, ranked, strict=True)), defaultdict(list)
-        for settings in members:
-            by_choice[tuple(sorted(by_importance(importances[settings])[:count]))].append(settings)
-        judged = {
-            trial.settings: (chosen, trial.objective("pooled"))
-            for chosen, alike in by_choice.items()
-            for trial in _judge(pooled, Recipe(chosen), alike)
-        }
-        return [SubsetTrial(each, importances[each], *judged[each]) for each in members]
-
-    draws = zip(series, chance.sample(counts, len(series), counts=repeats), strict=True)
-    return _run(folds.rows.sparkSession, attempt, list(draws))
-
-
-def _in_series(drawn: Sequence[TreeSettings]) -> list[list[TreeSettings]]:
-    return [list(alike) for _, alike in groupby(drawn, lambda each: replace(each, n_trees=0))]
+    drawn = space.draw(trials, seed)
+    repeats = [math.ceil(trials / len(counts))] * len(counts)
 
+    def attempt(draw: tuple[TreeSettings, int]) -> SubsetTrial:
+        settings, count = draw
+        explainer = Explainer(folds.fit(Recipe(features, settings)), folds.rows)
+        (importances,) = explainer.importances(sample, [settings.n_trees])
+        chosen = tuple(sorted(by_importance(importances)[:count]))
+        auc = _judge(pooled, Recipe(chosen, settings)).objective("pooled")
+        return SubsetTrial(settings, importances, chosen, auc)
 
-def _run[Draw, Result](
-    spark: SparkSession, attempt: Callable[[Draw], list[Result]], draws: Sequence[Draw]
-) -> list[Result]:
-    return list(chain.from_iterable(map_concurrently(spark, attempt, draws, CONCURRENT_SERIES)))
+    draws = zip(drawn, chance.sample(counts, trials, counts=repeats), strict=True)
+    return map_concurrently(folds.rows.sparkSession, attempt, draws, CONCURRENT_TRIALS)
 
 
-def _judge(tests: Sequence[Holdout], recipe: Recipe, series: Sequence[TreeSettings]) -> list[Trial]:
-    """Fit the last settings of a series on every holdout, and measure all of them in one job."""
+def _judge(tests: Sequence[Holdout], recipe: Recipe) -> Trial:
+    """Fit a recipe on every holdout, and measure all of them in one job."""
 
     def predict(holdout: Holdout) -> DataFrame:
-        fitted = holdout.trainer.fit(replace(recipe, settings=series[-1]))
-        if len(series) > 1:
-            predicted = fitted.predict_stages(holdout.tested, [each.n_trees for each in series])
-        else:
-            predicted = fitted.predict(holdout.tested).withColumn("stage", F.lit(0))
-        return predicted.select("stage", memberships(holdout.members), "proba", TARGET)
+        predicted = holdout.trainer.fit(recipe).predict(holdout.tested)
+        return predicted.select(memberships(holdout.members), "proba", TARGET)
 
     spark = tests[0].tested.sparkSession
     cases = union_all(map_concurrently(spark, predict, tests, len(tests))).dropna(subset="member")
     with tidy_working_tables(spark):
-        measured = evaluate(cases, ["stage", "scheme", "member"], ["n", "auc"]).collect()
-    trials = [Trial(settings, {}) for settings in series]
-    for stage, scheme, member, n, auc in sorted(measured):
-        trials[stage].results.setdefault(scheme, {})[member] = Tested(n, auc)
-    return trials
+        measured = evaluate(cases, ["scheme", "member"], ["n", "auc"]).collect()
+    results = {}
+    for scheme, member, n, auc in sorted(measured):
+        results.setdefault(scheme, {})[member] = Tested(n, auc)
+    return Trial(recipe.settings, results)

@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import constant
 from ebbtide.modeling.encoding import TreeEncoding
 from ebbtide.operators.checks import require_columns
 from ebbtide.sources import files
@@ -121,25 +120,6 @@ class TreeClassifier:
         outputs = {"log_odds": 2 * half_log_odds, "leaves": vector_to_array(F.col("leaves"))}
         return traced.withColumns(outputs).drop(_INPUTS, *_OUTPUTS)
 
-    def predict_stages(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Each row once per ``stage``, with the ``proba`` of the first ``sizes[stage]`` trees."""
-        trees = self.read_nodes(rows.sparkSession)
-        values = [[node.value for node in tree if node.is_leaf] for tree in trees]
-        terms = F.zip_with(
-            constant(values, "array<array<double>>"),
-            "leaves",
-            lambda own, leaf: F.get(own, leaf.cast("int")),
-        )
-        log_odds = F.expr("aggregate(slice(_terms, 1, _size), 0D, (total, term) -> total + term)")
-        stages = F.posexplode(constant(list(sizes), "array<int>")).alias("stage", "_size")
-        return (
-            self.trace(rows)
-            .withColumn("_terms", terms)
-            .select(*rows.drop("proba").columns, "_terms", stages)
-            .withColumn("proba", 1 / (1 + F.exp(-log_odds)))
-            .drop("_terms", "_size")
-        )
-
     def read_nodes(self, spark: SparkSession) -> list[list[Node]]:
         """Each boosted tree's nodes in preorder, from the table that Spark ML saves them in."""
         with tidy_working_tables(spark):

@@ -193,6 +193,14 @@ def test_drawn_settings_are_repeatable_distinct_and_within_their_ranges():
         assert all(low <= getattr(settings, name) <= high for settings in drawn)
 
 
+def test_every_trial_has_its_own_settings_with_even_depths_and_tree_counts():
+    drawn = pd.DataFrame(map(asdict, search.FULL_SPACE.draw(100, seed=42)))
+    assert set(drawn[["learning_rate", "row_share", "feature_share"]].nunique()) == {100}
+    assert set(drawn.max_depth) == set(range(2, 31))
+    assert drawn.max_depth.median() == pytest.approx(16, abs=1)
+    assert drawn.n_trees.median() == pytest.approx(51, abs=1)
+
+
 def test_search_marks_and_saves_the_best_trial(spark, data, training, store):
     result = queries.hyperparameter_search(spark, data, 3, SMALL_SPACE, store.root)
     result = to_pandas(result, "trial")
@@ -211,13 +219,13 @@ def test_every_tuning_entry_point_defaults_to_a_hundred_trials():
         assert inspect.signature(job).parameters["settings"].default.trials == 100
 
 
-def test_trials_that_share_a_fit_equal_their_own_fits_under_every_scheme(spark, data, folds, store):
+def test_trials_equal_their_own_fits_under_every_scheme(spark, data, folds, store):
     result = queries.search_by_scheme(spark, data, 4, space=SMALL_SPACE, root=store.root)
     result = to_pandas(result, "trial", "scheme", "member")
-    shorter, longer, *_ = SMALL_SPACE.draw(4, seed=42)
-    assert replace(shorter, n_trees=longer.n_trees) == longer != shorter
+    drawn = SMALL_SPACE.draw(4, seed=42)
+    assert result.row_share.unique().tolist() == [settings.row_share for settings in drawn]
 
-    recipe, labelled = Recipe(MODEL_FEATURES, shorter), labelled_scores(open_tables(spark, data))
+    recipe, labelled = Recipe(MODEL_FEATURES, drawn[0]), labelled_scores(open_tables(spark, data))
     predicted = to_pandas(folds.out_of_fold(recipe), "fold").assign(pooled="all")
     members = {"fold": "fold", "cohort": "cohort", "state": STATE, "pooled": "pooled"}
     expected = {
@@ -252,6 +260,7 @@ def test_subset_search_keeps_the_most_important_features(spark, data, training):
     for _, trial in result.groupby("trial"):
         (size,) = set(trial.n_features)
         assert size >= 10 and trial.selected.tolist() == [True] * size + [False] * (17 - size)
+    assert result.n_features.nunique() == 4
     assert set(result.auc_oof[result.is_best]) == {result.auc_oof.max()}
     assert result.auc_oof.max() > bar(training)
 
