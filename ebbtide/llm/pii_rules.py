@@ -120,6 +120,13 @@ _DIGIT = "[0-9]"
 _CAPITALISED = "[A-Z][a-zß-ÿ]+"
 _SPELLED_DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 _GIVEN_NAME, _TITLE = (f"(?:{'|'.join(words)})" for words in (GIVEN_NAMES, TITLES))
+_LISTED_NAME = rf"{_GIVEN_NAME}(?: [A-Z]\.)? {_CAPITALISED}\b"
+_NAME_PART = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
+# Cues, titles and kinds of institution stay outside a name, where the labelers look for them.
+_CONTEXT_WORD = rf"(?i:{'|'.join(CUES['name'] + TITLES + INSTITUTIONS)})\b"
+_NAME_WORD = rf"(?!{_CONTEXT_WORD})(?:[DO]['’])?{_NAME_PART}(?:-?{_NAME_PART}){{0,2}}\b"
+# Listed and titled names have their own finders, and must not be counted twice.
+_OTHER_NAME = f"(?!{_LISTED_NAME})" + "".join(rf"(?<!\b{each} )(?<!\b{each}\. )" for each in TITLES)
 
 FINDERS = (
     Finder(
@@ -198,7 +205,7 @@ FINDERS = (
     Finder(
         "name",
         hint=f"{_GIVEN_NAME} [A-Z]",
-        pattern=rf"\b({_GIVEN_NAME}(?: [A-Z]\.)? {_CAPITALISED})\b",
+        pattern=rf"\b({_LISTED_NAME})",
         gazetteer=_prefix_vote(GIVEN_NAMES, 0),
     ),
     Finder(
@@ -208,6 +215,13 @@ FINDERS = (
         strict=".{3,}",
         gazetteer=_prefix_vote(GIVEN_NAMES, 0),
     ),
+    Finder(
+        "name",
+        hint="[A-ZÀ-Þ][a-zß-ÿ]+ [A-ZÀ-Þ]",
+        pattern=rf"(?=[A-ZÀ-Þ])\b{_OTHER_NAME}({_NAME_WORD}(?: [A-Z]\.)?(?: {_NAME_WORD})++)",
+        gazetteer=lambda value: int(value.split(" ")[0] in GIVEN_NAMES),
+        needs_cue=True,
+    ),
     Finder(
         "address",
         hint=_DIGIT,
@@ -284,6 +298,9 @@ def _names_institution(span: Candidate) -> int:
 
 
 def _cue(span: Candidate) -> int:
+    """A cue before an institution's name announces the institution, and says nothing of a part."""
+    if span.finder.kind == "name" and _names_institution(span):
+        return 0
     announced = any(word in CUES[span.finder.kind] for word in span.words_before)
     return 1 if announced else -span.finder.needs_cue
 

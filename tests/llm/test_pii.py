@@ -101,6 +101,31 @@ def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark):
         assert [[(s.kind, r.text[s.start : s.end]) for s in r.spans] for r in found] == expected
 
 
+def test_a_cue_announces_names_that_no_gazetteer_lists(spark):
+    # The people and places are made up for the test.
+    names = {
+        "Dear Kevin Miller,": ["Kevin Miller"],
+        "my name is Wei Zhang": ["Wei Zhang"],
+        "Kind Regards,\nÉlodie O'Exemple": ["Élodie O'Exemple"],
+        "signed by Kofi T. McSample-Test": ["Kofi T. McSample-Test"],
+        "dear Ravi Probe and Mei Ling Muster": ["Ravi Probe", "Mei Ling Muster"],
+        "we met Maria Exemplo": ["Maria Exemplo"],
+        "contact Invented Valley Hospital": [],
+        "contact the Maria Exemplo Hospital": [],
+        "across the Invented Valley": [],
+    }
+    chance = random.Random(4)
+
+    def table(phrases):
+        texts = [f"{corpus.prose(chance, 5)} {each} {corpus.prose(chance, 5)}" for each in phrases]
+        return corpus.documents(spark, corpus.numbered(texts))
+
+    headings = [corpus.prose(chance, 2).title() for _ in range(2000)]
+    for training in ([*names] * 20, [*names, *headings], []):
+        found = fit_pii_detector(table(training)).find(table(names)).orderBy("doc_id").collect()
+        assert [[r.text[s.start : s.end] for s in r.spans] for r in found] == [*names.values()]
+
+
 def test_reliabilities_are_recovered_from_votes_alone():
     chance, accuracies = np.random.default_rng(3), np.array([0.97, 0.9, 0.75, 0.55, 0.55])
     truth = np.where(chance.random(20_000) < 0.3, 1, -1)[:, None]
