@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from ebbtide.plans.end_to_end import Start, run
 from ebbtide.session import build_session
 from ebbtide.settings import COHORT, Settings
@@ -48,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.cohorts:
         overrides["scoring_start"], overrides["scoring_end"] = options.cohorts
     run(
-        build_session(),
+        SparkSession.getActiveSession() or build_session(),
         options.root,
         options.run_date,
         csv_root=options.csv_root,

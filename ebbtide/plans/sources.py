@@ -72,13 +72,14 @@ def preprocess(store: Store, raw: Tables, require_products: bool = False) -> Tab
     )
 
     def write_facts(layer: Store) -> dict[str, DataFrame]:
+        products, payments, reviews = map(raw, ("products", "order_payments", "order_reviews"))
         facts = {
-            "pre_order_items": marketplace.prepare_items(items, raw("products"), orders),
-            "pre_orders": marketplace.prepare_orders(pairs),
-            "pre_payments": marketplace.prepare_payments(raw("order_payments"), pairs),
-            "pre_reviews": marketplace.prepare_reviews(raw("order_reviews"), pairs),
+            "pre_order_items": partial(marketplace.prepare_items, items, products, orders),
+            "pre_orders": partial(marketplace.prepare_orders, pairs),
+            "pre_payments": partial(marketplace.prepare_payments, payments, pairs),
+            "pre_reviews": partial(marketplace.prepare_reviews, reviews, pairs),
         }
-        return layer.write_all(Layer.INTERMEDIATE, facts, by=EVENT_MONTH)
+        return layer.build_all(Layer.INTERMEDIATE, facts, by=EVENT_MONTH)
 
     def write_parties_and_distances(layer: Store) -> dict[str, DataFrame]:
         write = partial(layer.write, Layer.INTERMEDIATE)

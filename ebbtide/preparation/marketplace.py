@@ -1,7 +1,8 @@
 """Keys every marketplace fact by seller and month.
 
 Only items name a seller, so orders, payments, reviews and customers all reach theirs through one
-table of distinct (order, seller) pairs.
+table of distinct (order, seller) pairs. An order, product or buyer may hold a large share of a
+table, so the joins on them first count their hot keys: pass them stored tables.
 """
 
 import logging
@@ -14,12 +15,16 @@ from ebbtide.functions.months import cohort_of, elapsed_days
 from ebbtide.functions.text import pad_zip
 from ebbtide.operators.checks import DataCheckError, lookup_profile, require_unique
 from ebbtide.operators.reshape import nan_to_null
+from ebbtide.operators.skew import hot_keys, salted_join
+from ebbtide.session import run_concurrently
 from ebbtide.settings import EVENT_MONTH, SELLER
 from ebbtide.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
 PURCHASE = "order_purchase_timestamp"
+_SOLD = ("order_id", "product_id", SELLER, "price", "freight_value")
+_ORDER_FACTS = ("customer_id", PURCHASE, "order_status")
 PRIMARY_KEYS: Mapping[str, str] = {
     "products": "product_id",
     "shop_orders": "order_id",
@@ -62,30 +67,49 @@ def prepare_orders(pairs: DataFrame) -> DataFrame:
     return pairs.where("order_known").drop("order_known", "customer_id")
 
 
-def prepare_items(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sold items with their product's attributes, order facts and days allowed for posting.
+def sold_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sold items with their order's facts and the days allowed for posting.
 
     Like units of one product in one order count once.
     """
-    sold = ["order_id", "product_id", SELLER, "price", "freight_value"]
-    attributes = [column for column in products.columns if column != "product_id"]
-    order_facts = ["customer_id", PURCHASE, "order_status"]
     days_to_post = elapsed_days(PURCHASE, "shipping_limit_date").alias("days_to_post")
-    units = nan_to_null(items.select(*sold, "shipping_limit_date")).dropna(subset=SELLER)
+    units = nan_to_null(items.select(*_SOLD, "shipping_limit_date")).dropna(subset=SELLER)
+    if hot := hot_keys(items, "order_id"):
+        units = units.distinct()
     return (
-        units.join(orders.select("order_id", *order_facts), "order_id", "left")
-        .select(*sold, *order_facts, days_to_post)
+        salted_join(units, orders.select("order_id", *_ORDER_FACTS), "order_id", hot, how="left")
+        .select(*_SOLD, *_ORDER_FACTS, days_to_post)
         .distinct()
-        .join(nan_to_null(products), "product_id", "left")
         .withColumn(EVENT_MONTH, cohort_of(PURCHASE))
-        .select(*sold, *attributes, *order_facts, EVENT_MONTH, "days_to_post")
     )
 
 
+def prepare_items(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """``sold_items`` with their product's attributes."""
+    attributes = [column for column in products.columns if column != "product_id"]
+    sold, hot = run_concurrently(
+        items.sparkSession, lambda: sold_items(items, orders), lambda: hot_keys(items, "product_id")
+    )
+    described = salted_join(sold, nan_to_null(products), "product_id", hot, how="left")
+    return described.select(*_SOLD, *attributes, *_ORDER_FACTS, EVENT_MONTH, "days_to_post")
+
+
+def _for_each_seller(facts: DataFrame, sellers: DataFrame, distinct: bool) -> DataFrame:
+    """Join by order, of which one may have very many facts and another very many sellers.
+
+    Repeated facts are dropped first if ``distinct`` asks for it, or if any order is hot.
+    """
+    many_facts, many_sellers = run_concurrently(
+        facts.sparkSession, lambda: hot_keys(facts, "order_id"), lambda: hot_keys(sellers, "order_id")
+    )
+    facts = facts.distinct() if distinct or many_facts else facts
+    return salted_join(facts, sellers, "order_id", many_facts, many_sellers)
+
+
 def prepare_payments(payments: DataFrame, pairs: DataFrame) -> DataFrame:
     """Every distinct payment, in full, once for each seller of its order."""
     sellers = pairs.select("order_id", SELLER, EVENT_MONTH, "order_status")
-    return nan_to_null(payments).distinct().join(sellers, "order_id")
+    return _for_each_seller(nan_to_null(payments), sellers, distinct=True)
 
 
 def prepare_reviews(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -98,8 +122,9 @@ def prepare_reviews(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
         "days_to_sent_survey": elapsed_days(PURCHASE, sent),
     }
     content = [column for column in reviews.columns if column not in (sent, answered)]
+    sellers = pairs.select("order_id", SELLER, "order_status", PURCHASE)
     return (
-        reviews.join(pairs.select("order_id", SELLER, "order_status", PURCHASE), "order_id")
+        _for_each_seller(reviews, sellers, distinct=False)
         .withColumns(timing)
         .select(*content, SELLER, "order_status", *timing)
         .distinct()
@@ -110,7 +135,9 @@ def prepare_customers(customers: DataFrame, pairs: DataFrame) -> DataFrame:
     """The buyer, with a repaired zip, of every order and seller."""
     zip_code = "customer_zip_code_prefix"
     details = [column for column in customers.columns if column != "customer_id"]
-    return pairs.join(customers.withColumn(zip_code, pad_zip(zip_code)), "customer_id").select(
+    bought = pairs.select("customer_id", "order_id", SELLER, EVENT_MONTH, "order_status")
+    buyers, hot = customers.withColumn(zip_code, pad_zip(zip_code)), hot_keys(pairs, "customer_id")
+    return salted_join(bought, buyers, "customer_id", hot).select(
         "order_id", SELLER, *details, EVENT_MONTH, "order_status"
     )
 

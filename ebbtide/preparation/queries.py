@@ -13,7 +13,6 @@ def _pairs(raw: Tables) -> DataFrame:
 
 
 def _stored_pairs(raw: Tables) -> DataFrame:
-    """Spark splits a hot order only in a join that shuffles both sides, not in a chained one."""
     return materialize(_pairs(raw), "pairs")
 
 
@@ -58,7 +57,7 @@ def pre_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer, with a repaired zip, of every order and seller."""
     raw = open_tables(spark, data_dir)
     marketplace.check_primary_keys(raw, "customers")
-    return marketplace.prepare_customers(raw("customers"), _pairs(raw))
+    return marketplace.prepare_customers(raw("customers"), _stored_pairs(raw))
 
 
 def pre_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def customer_seller_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each order travels from each of its sellers to the buyer, in kilometres."""
     raw = open_tables(spark, data_dir)
     return geography.shipping_distances(
-        marketplace.prepare_customers(raw("customers"), _pairs(raw)),
+        marketplace.prepare_customers(raw("customers"), _stored_pairs(raw)),
         marketplace.prepare_sellers(raw("sellers")),
         raw("geolocation"),
     )
