@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.cohorts.audience import eligible_sellers
 from ebbtide.cohorts.calendar import monthly_activity
-from ebbtide.features import catalog
+from ebbtide.features import catalog, custom
 from ebbtide.features.catalog import FEATURE_COHORTS
 from ebbtide.features.spec import Aggregate, FeatureSpec, Formula
 from ebbtide.features.table import seller_attributes
@@ -17,7 +17,7 @@ from ebbtide.functions.months import cohort_of, cohort_range, shift_cohort
 from ebbtide.operators.reshape import nan_to_null
 from ebbtide.preparation import marketplace
 from ebbtide.preparation.geography import shipping_distances
-from ebbtide.settings import DEFAULTS, EVENT_MONTH, SELLER
+from ebbtide.settings import DEFAULTS, DELIVERED, EVENT_MONTH, SELLER
 from ebbtide.sources.scratch import materialize
 from ebbtide.sources.tables import Tables, open_tables
 
@@ -34,6 +34,21 @@ CUSTOMER_ORDERS = FeatureSpec(
     ],
 )
 
+# An example of a specification that mixes a built-in aggregate with the caller's own.
+SELLING_PATTERNS = FeatureSpec(
+    where=DELIVERED,
+    derived={
+        name: f"IF(abs({name}) < double('inf'), {name}, NULL)" for name in ("price", "freight_value")
+    },
+    features=[
+        Aggregate("n_items", "count"),
+        custom.weighted_mean("weighted_freight", "freight_value", weight="price"),
+        custom.latest_value("last_price", "price", time=marketplace.PURCHASE),
+        custom.concentration("product_concentration", "product_id"),
+        custom.longest_gap("longest_gap_days", marketplace.PURCHASE),
+    ],
+)
+
 
 def _audience_features(
     raw: Tables,
@@ -143,8 +158,10 @@ def approx_customer_reach(
     The estimates come from HyperLogLog sketches with a standard error under 1%.
     """
     raw = open_tables(spark, data_dir)
+    facts = ["order_id", SELLER, "customer_id", "order_status", EVENT_MONTH]
+    sales = materialize(marketplace.sales(raw).select(*facts), "sales")
     return trailing_features(
-        marketplace.prepare_customers(raw("customers"), marketplace.sales(raw)),
+        marketplace.prepare_customers(raw("customers"), sales),
         catalog.APPROXIMATE_REACH,
         entity=SELLER,
         month=EVENT_MONTH,
@@ -177,3 +194,26 @@ def features_from_spec(
         windows=windows,
         facts_are_stored=True,
     ).withColumnRenamed(entity, "entity_id")
+
+
+def features_custom_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    spec: FeatureSpec = SELLING_PATTERNS,
+    windows: Sequence[int] = DEFAULTS.windows,
+) -> DataFrame:
+    """Features of sold items by the caller's own aggregates, per seller, cohort and window.
+
+    The cohorts are all months that look back at an item, and a window without one has no row.
+    """
+    raw = open_tables(spark, data_dir)
+    orders, lags = raw("shop_orders"), range(1, max(windows) + 1)
+    months = orders.select(cohort_of(marketplace.PURCHASE).alias("month")).dropna().distinct()
+    return trailing_features(
+        marketplace.sold_items(raw("order_items"), orders),
+        spec,
+        entity=SELLER,
+        month=EVENT_MONTH,
+        cohorts=sorted({shift_cohort(month, lag) for (month,) in months.collect() for lag in lags}),
+        windows=windows,
+    )

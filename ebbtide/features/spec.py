@@ -1,10 +1,12 @@
 """Features described as data: derived columns, named aggregates and formulas over them."""
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
+from pyspark.sql import Column
+
 FUNCTIONS = (
     "count",
     "sum",
@@ -47,7 +49,39 @@ class Aggregate:
     @property
     def value(self) -> str:
         """SQL for what is aggregated: the column, or null in rows that ``where`` rejects."""
-        return self.column if self.where == "true" else f"IF({self.where}, {self.column}, NULL)"
+        return _narrowed(self.column, self.where)
+
+
+@dataclass(frozen=True)
+class CustomAggregate:
+    """An aggregate that the caller defines, by three functions from Columns to a Column.
+
+    ``partial`` aggregates the SQL expressions ``columns`` of an entity's rows in one month to a
+    state, which may be a struct. ``merge`` aggregates the states of a window's months to one, and
+    ``finish`` turns that into the feature. Both aggregations must skip nulls, as Spark's own do.
+    ``where`` is as in ``Aggregate``: the rows that it rejects arrive as nulls.
+
+    A state should not grow with the rows. Where that takes a state for each product or day, name
+    that expression as ``per``. States are then made and merged for each of its non-null values, in
+    as many tasks as it takes, and ``finish`` is an aggregation over them.
+    """
+
+    name: str
+    columns: Sequence[str]
+    partial: Callable[..., Column]
+    merge: Callable[[Column], Column]
+    finish: Callable[[Column], Column]
+    per: str | None = None
+    where: str = "true"
+
+    @property
+    def values(self) -> list[str]:
+        """SQL for the arguments of ``partial``, followed by ``per`` if there is one."""
+        return [_narrowed(sql, self.where) for sql in filter(None, [*self.columns, self.per])]
+
+
+def _narrowed(sql: str, where: str) -> str:
+    return sql if where == "true" else f"IF({where}, {sql}, NULL)"
 
 
 @dataclass(frozen=True)
@@ -70,7 +104,7 @@ class FeatureSpec:
     null if never; from then on a fact is evaluated once for all later cohorts.
     """
 
-    features: Sequence[Aggregate | Formula]
+    features: Sequence[Aggregate | CustomAggregate | Formula]
     where: str = "true"
     derived: Mapping[str, str] = field(default_factory=dict)
     as_of: Mapping[str, str] = field(default_factory=dict)
@@ -85,6 +119,10 @@ class FeatureSpec:
     def aggregates(self) -> list[Aggregate]:
         return [feature for feature in self.features if isinstance(feature, Aggregate)]
 
+    @property
+    def custom_aggregates(self) -> list[CustomAggregate]:
+        return [feature for feature in self.features if isinstance(feature, CustomAggregate)]
+
     @property
     def formulas(self) -> list[Formula]:
         return [feature for feature in self.features if isinstance(feature, Formula)]

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from ebbtide.cohorts.sql import AUDIENCE
 from ebbtide.features.catalog import PRODUCT_MEASURES, REVIEW_MEASURES
 from ebbtide.preparation import sql as prepared
-from ebbtide.sources.sql import cohort_of, elapsed_days, without_nan
+from ebbtide.sources.sql import cohort_of, elapsed_days, finite, without_nan
 
 _WINDOWS = (3, 6, 9)
 _PURCHASE = "order_purchase_timestamp"
@@ -183,3 +183,22 @@ SELECT o_custkey AS entity_id, {cohort_of("starts")} AS cohort, window_months,
     max(price) FILTER (o_orderstatus = 'F') AS max_finished_price,
     count(*) / window_months AS orders_per_month
 FROM facts JOIN frames ON {_IN_WINDOW} GROUP BY o_custkey, starts, window_months"""
+
+FEATURES_CUSTOM_AGGREGATES = f"""
+WITH items AS (
+    SELECT seller_id, product_id, {_PURCHASE} AS bought, {finite("price")} AS price,
+        {finite("freight_value")} AS freight, unnest({list(_WINDOWS)}) AS window_months
+    FROM ({prepared.PRE_ORDER_ITEMS}) WHERE order_status = 'delivered' AND {_PURCHASE} IS NOT NULL),
+framed AS (
+    SELECT *, {cohort_of("date_trunc('month', bought) + to_months(ahead::INTEGER)")} AS cohort
+    FROM (SELECT *, unnest(range(1, window_months + 1)) AS ahead FROM items)),
+ordered AS (
+    SELECT *, lag(bought) OVER (PARTITION BY seller_id, cohort, window_months ORDER BY bought) AS prior,
+        count(*) OVER (PARTITION BY seller_id, cohort, window_months, product_id) AS alike
+    FROM framed)
+SELECT seller_id, cohort, window_months, count(*) AS n_items,
+    sum(price * freight) / nullif(sum(price) FILTER (freight IS NOT NULL), 0) AS weighted_freight,
+    first(price ORDER BY bought DESC, price DESC) FILTER (price IS NOT NULL) AS last_price,
+    avg(alike) / count(*) AS product_concentration,
+    max({elapsed_days("prior", "bought")}) FILTER (prior < bought) AS longest_gap_days
+FROM ordered GROUP BY seller_id, cohort, window_months"""

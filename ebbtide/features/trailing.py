@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.features.spec import Aggregate, FeatureSpec, words
+from ebbtide.features.spec import Aggregate, CustomAggregate, FeatureSpec, words
 from ebbtide.functions.columns import as_column, quoted
 from ebbtide.functions.months import (
     cohort_of,
@@ -96,6 +96,7 @@ def trailing_features(
     windows: Sequence[int],
     audience: DataFrame | None = None,
     facts_are_stored: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per entity, cohort and ``window_months``, with a column for each feature.
 
@@ -103,20 +104,23 @@ def trailing_features(
     cohort; without such facts its features are null. The result has all windows of the (entity,
     cohort) rows of ``audience``, or without an audience just the windows that hold facts.
 
-    Distinct counts, medians and slopes read the facts a second time. The columns needed are then
-    copied to the shared folder first, unless ``facts`` is a stored table already.
+    Distinct counts, medians, slopes and aggregates ``per`` value read the facts a second time. The
+    columns needed are then copied to the shared folder first, unless ``facts`` is a stored table
+    already. The result is hashed by entity, into as many ``partitions`` as are asked for.
     """
     steps = _Calculation(spec, cohorts, windows)
     rows = steps.value_rows(facts, entity, month)
-    if not facts_are_stored and any(map(steps.values_for, ("nunique", "median", "slope"))):
+    if steps.rereads_facts and not facts_are_stored:
         rows = materialize(rows, "facts")
-    parts = [steps.monthly_partials(rows), *steps.medians(rows)]
+    parts = [steps.monthly_partials(rows), *steps.medians(rows), *steps.per_value_results(rows)]
     if audience is not None:
         members = audience.select(
             F.col(entity).alias("_entity"), cohort_to_month(COHORT).alias("_cohort")
         )
         parts.append(_for_one_cohort(members).withColumn("_member", F.lit(True)))
-    merged = steps.merge(union_all(parts), rows, members_only=audience is not None)
+    # Shuffling before the rows multiply serves the window function and the aggregation.
+    partials = union_all(parts).repartition(*filter(None, [partitions]), "_entity")
+    merged = steps.merge(partials, rows, members_only=audience is not None)
     return steps.finish(merged).withColumnRenamed("_entity", entity)
 
 
@@ -151,9 +155,17 @@ class _Calculation:
         self.reach = max(windows)
         self.cohort_months = set(map(month_number, cohorts))
         self.visible = months_before(cohorts, self.reach)
-        self.aggregates = [_ALL_ROWS, *spec.aggregates, *map(_row_count, spec.aggregates)]
-        expressions = dict.fromkeys(aggregate.value for aggregate in self.aggregates)
-        self.columns = {sql: f"v{index}" for index, sql in enumerate(expressions)}
+        counted = [*spec.aggregates, *spec.custom_aggregates]
+        self.aggregates = [_ALL_ROWS, *spec.aggregates, *map(_row_count, counted)]
+        self.custom = {f"state{index}": each for index, each in enumerate(spec.custom_aggregates)}
+        expressions = [aggregate.value for aggregate in self.aggregates]
+        expressions += [sql for custom in spec.custom_aggregates for sql in custom.values]
+        self.columns = {sql: f"v{index}" for index, sql in enumerate(dict.fromkeys(expressions))}
+
+    @property
+    def rereads_facts(self) -> bool:
+        per_value = any(custom.per for custom in self.custom.values())
+        return per_value or any(map(self.values_for, ("nunique", "median", "slope")))
 
     def values_for(self, function: str) -> list[str]:
         """The value columns to which ``function`` is applied."""
@@ -197,7 +209,35 @@ class _Calculation:
                 partials[f"{kind}_{value}"] = _PARTIALS[kind].format(v=value)
         if counted := self.values_for("nunique"):
             rows = union_all([rows, self._latest_sightings(rows, counted)])
-        return rows.groupBy(*_SPAN).agg(*_aliased(partials))
+        states = [self._state(each).alias(name) for name, each in self.custom.items() if not each.per]
+        return rows.groupBy(*_SPAN).agg(*_aliased(partials), *states)
+
+    def _state(self, custom: CustomAggregate) -> Column:
+        arguments = custom.values[: len(custom.columns)]
+        return custom.partial(*(F.col(self.columns[sql]) for sql in arguments))
+
+    def per_value_results(self, rows: DataFrame) -> list[DataFrame]:
+        """Finished aggregates ``per`` value for each entity, cohort and window.
+
+        Their states are shuffled by entity and value, so one entity is spread over many tasks.
+        """
+        parts = []
+        for name, custom in self.custom.items():
+            if not custom.per:
+                continue
+            value, frame = self.columns[custom.values[-1]], ["_entity", "_cohort", "_nth_window"]
+            monthly = rows.dropna(subset=value).groupBy(*_SPAN, value)
+            states = monthly.agg(self._state(custom).alias(name)).repartition("_entity", value)
+            results = (
+                self._in_windows(self._spread(states))
+                .groupBy(*frame, value)
+                .agg(custom.merge(F.col(name)).alias(name))
+                .groupBy(*frame)
+                .agg(custom.finish(F.col(name)).alias("result"))
+                .select("_entity", "_cohort", F.struct("_nth_window", "result").alias(name))
+            )
+            parts.append(_for_one_cohort(results))
+        return parts
 
     def _latest_sightings(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
         """One row per distinct value and month, whose span ends when the value is seen again.
@@ -259,9 +299,13 @@ class _Calculation:
             .where(_among("_cohort", self.cohort_months))
         )
 
+    def _in_windows(self, spread: DataFrame) -> DataFrame:
+        """One copy of each row for every window that reaches back to it."""
+        windows = F.posexplode(F.lit(self.windows)).alias("_nth_window", "window_months")
+        return spread.select("*", windows).where("_lag <= window_months")
+
     def merge(self, partials: DataFrame, rows: DataFrame, members_only: bool) -> DataFrame:
         """Merge partials into one row per entity, cohort and window."""
-        windows = F.posexplode(F.lit(self.windows)).alias("_nth_window", "window_months")
         features = {
             each.name: f"IF({self._merged(_row_count(each))} > 0, {self._merged(each)}, NULL)"
             for each in self.spec.aggregates
@@ -269,17 +313,22 @@ class _Calculation:
         has_facts = f"{self._merged(_ALL_ROWS)} > 0"
         features["_wanted"] = "bool_or(_member)" if members_only else has_facts
         return (
-            # Shuffling before the rows multiply serves the window function and the aggregation.
-            self._spread(partials.repartition("_entity"))
-            .select("*", *_aliased(self._mean_shifts()))
-            .select("*", windows)
-            .where("_lag <= window_months")
+            self._in_windows(self._spread(partials).select("*", *_aliased(self._mean_shifts())))
             .select("*", *_aliased(self._trend_axis(rows)))
             .groupBy("_entity", "_cohort", "window_months")
-            .agg(*_aliased(features))
+            .agg(*_aliased(features), *map(self._merged_custom, self.custom))
             .where("_wanted")
         )
 
+    def _merged_custom(self, name: str) -> Column:
+        custom, state = self.custom[name], F.col(name)
+        if custom.per:
+            own = F.when(state["_nth_window"] == F.col("_nth_window"), state["result"])
+            result = F.first(own, ignorenulls=True)
+        else:
+            result = custom.finish(custom.merge(state))
+        return F.when(F.expr(self._merged(_row_count(custom))) > 0, result).alias(custom.name)
+
     def _merged(self, aggregate: Aggregate) -> str:
         return _MERGES[aggregate.function].format(v=self.columns[aggregate.value])
 
@@ -323,7 +372,7 @@ class _Calculation:
         return merged.withColumns(calendar).select(*keys, *_aliased(features))
 
 
-def _row_count(aggregate: Aggregate) -> Aggregate:
+def _row_count(aggregate: Aggregate | CustomAggregate) -> Aggregate:
     """Counts the rows that an aggregate looks at; without any, the aggregate is null."""
     return replace(_ALL_ROWS, where=aggregate.where)
 

@@ -5,10 +5,11 @@ import statistics
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from ebbtide.features import queries, sql, trailing
+from ebbtide.features import custom, queries, sql, trailing
 from ebbtide.features.catalog import SOURCES, feature_names
-from ebbtide.features.spec import Aggregate, FeatureSpec, Formula
+from ebbtide.features.spec import Aggregate, CustomAggregate, FeatureSpec, Formula
 from ebbtide.operators.reshape import small_table
 from ebbtide.preparation.queries import customer_seller_distance
 from ebbtide.settings import MODEL_FEATURES
@@ -115,3 +116,29 @@ def test_estimated_reach_is_close_to_the_exact_one(spark, request, dataset):
     assert estimated[[*key, "n_orders"]].equals(exact[[*key, "n_orders"]])
     counts = ["n_buyers", "n_zips"]
     np.testing.assert_allclose(estimated[counts], exact[counts], rtol=0.03)
+
+
+def test_a_callers_aggregates_mix_with_built_in_ones_and_formulas(spark):
+    product = CustomAggregate("product", ["x"], F.product, F.product, F.abs, where="x != 0")
+    commonest = CustomAggregate("commonest", ["1"], F.count, F.sum, F.max, per="x", where="x > 0")
+    spec = FeatureSpec(
+        [
+            product,
+            commonest,
+            custom.concentration("_alike", "x"),
+            Aggregate("values", "nunique", "x"),
+            Aggregate("middle", "median", "x"),
+            Formula("variety", "1 / _alike"),
+        ]
+    )
+    facts = [("a", 201806, x) for x in (2.0, 0.0, None)] + [("a", 201805, -3.0), ("b", 201806, 0.0)]
+    facts += [("a", 201802, 2.0), ("a", 201807, 9.0)]
+    result = compute(spark, facts, spec, windows=(3, 6))
+    assert result["a"] == pytest.approx((6, 1, 3, 0, 3, 12, 2, 3, 1, 16 / 6))
+    assert result["b"] == (None, None, 1, 0, 1) * 2
+
+
+def test_a_callers_aggregates_need_no_python_workers(spark, odd_data, capsys):
+    queries.features_custom_aggregates(spark, odd_data).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and not any(word in plan for word in ("Python", "Pandas", "Arrow"))
