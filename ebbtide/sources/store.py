@@ -1,8 +1,8 @@
 """The layered folder in which jobs keep tables, small JSON artefacts and models."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
 from functools import partial
 from typing import Any, Self
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ebbtide.operators.checks import DataCheckError
+from ebbtide.operators.reshape import union_all
 from ebbtide.session import map_concurrently
 from ebbtide.sources import files
+from ebbtide.sources.buckets import Buckets
 from ebbtide.sources.scratch import scratch_path
 from ebbtide.sources.tables import Tables
 
@@ -22,7 +24,13 @@ MODELING = "modeling"
 SCORING = "scoring"
 
 _COMMITS = "_commits"
-_SCHEMA = "_schema.json"
+_SCHEMA, _BUCKETS, _INHERITED = "_schema.json", "_buckets.json", "_inherited.json"
+
+# What Spark calls the partition of null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# How a table's rows are laid out: in a folder per value of a column, in buckets, or anyhow.
+type Layout = str | Buckets | None
 
 
 class Layer(StrEnum):
@@ -45,8 +53,9 @@ class Store:
 
     A table is never overwritten. Each write goes to a new version folder, which counts only once
     its layer has a commit marker of that name. So a job that fails, or is still running, leaves the
-    earlier tables in force. Old versions stay until the storage expires them. Histories are the
-    exception: they are plain tables that grow partition by partition.
+    earlier tables in force. Old versions stay until the storage expires them, which it must not do
+    to a table that is patched. Histories are the exception: they are plain tables that grow
+    partition by partition.
     """
 
     spark: SparkSession
@@ -66,16 +75,28 @@ class Store:
     def path(self, layer: Layer, name: str) -> str:
         return f"{self.root}/{self.namespace}/{layer}/{name}"
 
-    def read(self, layer: Layer, name: str) -> DataFrame:
-        """The latest committed version of a table."""
+    def version(self, layer: Layer, name: str, pending: bool = False) -> str | None:
+        """A table's latest committed version, or with ``pending`` the one being written, if any."""
+        for version in reversed(files.list_names(self.spark, self.path(layer, name))):
+            own = pending and version == self.open_version
+            if own or files.exists(self.spark, self.path(layer, f"{_COMMITS}/{version}")):
+                return version
+        return None
+
+    def read(self, layer: Layer, name: str, pending: bool = False) -> DataFrame:
+        """A table in its latest ``version``."""
         folder = self.path(layer, name)
         if layer == Layer.HISTORY:
             return self.spark.read.parquet(folder)
-        for version in reversed(files.list_names(self.spark, folder)):
-            if files.exists(self.spark, self.path(layer, f"{_COMMITS}/{version}")):
-                schema = files.read_json(self.spark, f"{folder}/{version}/{_SCHEMA}")
-                return self._open(f"{folder}/{version}", StructType.fromJson(schema))
-        raise DataCheckError(f"no table is stored at {folder}")
+        if not (version := self.version(layer, name, pending)):
+            raise DataCheckError(f"no table is stored at {folder}")
+        path = f"{folder}/{version}"
+        schema = StructType.fromJson(self._note(path, _SCHEMA))
+        if buckets := self._note(path, _BUCKETS):
+            return Buckets(**buckets).read(self.spark, path, schema)
+        inherited = self._note(path, _INHERITED).items()
+        earlier = (self._open(f"{folder}/{old}", schema, *kept) for old, kept in inherited)
+        return union_all([self._open(path, schema), *earlier])
 
     def tables(self, layer: Layer) -> Tables:
         """The stored tables of one layer, by name."""
@@ -91,23 +112,48 @@ class Store:
         yield replace(self, open_version=version)
         files.write_json(self.spark, self.path(layer, f"{_COMMITS}/{version}"), {})
 
-    def write(self, layer: Layer, name: str, frame: DataFrame, by: str | None = None) -> DataFrame:
-        """Replace a table, partitioned ``by`` a column if given, and return the stored copy."""
+    def write(self, layer: Layer, name: str, frame: DataFrame, by: Layout = None) -> DataFrame:
+        """Replace a table, laid out ``by`` a column or buckets if given; returns the stored copy."""
         with self.replacing(layer) as store:
             path = f"{self.path(layer, name)}/{store.open_version}"
-            writer = frame.hint("rebalance", by).write.partitionBy(by) if by else frame.write
-            writer.parquet(path)
+            if isinstance(by, Buckets):
+                stored = by.write(frame, path)
+                files.write_json(self.spark, f"{path}/{_BUCKETS}", asdict(by))
+            else:
+                writer = frame.hint("rebalance", by).write.partitionBy(by) if by else frame.write
+                writer.parquet(path)
+                stored = self._open(path, frame.schema)
             files.write_json(self.spark, f"{path}/{_SCHEMA}", frame.schema.jsonValue())
-        return self._open(path, frame.schema)
+        return stored
+
+    def patch(
+        self, layer: Layer, name: str, frame: DataFrame, by: str, values: Collection[int | None]
+    ) -> DataFrame:
+        """Replace only the partitions in which ``by`` is one of ``values``; returns the whole table.
+
+        The files of the other partitions are not touched: the new version refers to them.
+        """
+        replaced = {f"{by}={_NULL_PARTITION if value is None else value}" for value in values}
+        folder, inherited = self.path(layer, name), {}
+        if latest := self.version(layer, name):
+            entries = files.list_names(self.spark, f"{folder}/{latest}")
+            holders = self._note(f"{folder}/{latest}", _INHERITED)
+            holders[latest] = [entry for entry in entries if entry.startswith(f"{by}=")]
+            remaining = {version: sorted(set(held) - replaced) for version, held in holders.items()}
+            inherited = {version: held for version, held in remaining.items() if held}
+        with self.replacing(layer) as store:
+            store.write(layer, name, frame, by)
+            files.write_json(self.spark, f"{folder}/{store.open_version}/{_INHERITED}", inherited)
+            return store.read(layer, name, pending=True)
 
     def write_all(
-        self, layer: Layer, frames: Mapping[str, DataFrame], by: str | None = None
+        self, layer: Layer, frames: Mapping[str, DataFrame], by: Layout = None
     ) -> dict[str, DataFrame]:
         """Replace several tables together and return the stored copies."""
         return self.build_all(layer, {name: partial(frames.get, name) for name in frames}, by)
 
     def build_all(
-        self, layer: Layer, builders: Mapping[str, Callable[[], DataFrame]], by: str | None = None
+        self, layer: Layer, builders: Mapping[str, Callable[[], DataFrame]], by: Layout = None
     ) -> dict[str, DataFrame]:
         """``write_all`` for tables that already run jobs while they are being built."""
         with self.replacing(layer) as store:
@@ -116,8 +162,14 @@ class Store:
             )
         return dict(zip(builders, stored, strict=True))
 
-    def _open(self, path: str, schema: StructType) -> DataFrame:
-        table = self.spark.read.schema(schema).parquet(path)
+    def _note(self, path: str, name: str) -> dict:
+        """One of the JSON files that describe a version; empty if it has none."""
+        is_there = files.exists(self.spark, f"{path}/{name}")
+        return files.read_json(self.spark, f"{path}/{name}") if is_there else {}
+
+    def _open(self, path: str, schema: StructType, *partitions: str) -> DataFrame:
+        folders = [f"{path}/{partition}" for partition in partitions] or [path]
+        table = self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
         return table if table.columns == schema.names else table.select(*schema.names)
 
     def read_json(self, layer: Layer, name: str) -> Any:

@@ -11,14 +11,21 @@ from ebbtide.features import catalog
 from ebbtide.features.trailing import trailing_features
 from ebbtide.functions.months import cohort_range
 from ebbtide.monitoring.queries import rating_migration
+from ebbtide.operators.skew import hot_keys, salted_join
+from ebbtide.plans import population
+from ebbtide.plans.queries import build_model_table
 from ebbtide.plans.sources import preprocess
 from ebbtide.preparation import queries as preparation
+from ebbtide.preparation import sql as preparation_sql
 from ebbtide.preparation.geography import shipping_distances
 from ebbtide.scoring.score_map import ScoreMap
 from ebbtide.session import configured
+from ebbtide.settings import MODEL_FEATURES, Settings
+from ebbtide.sources.buckets import Buckets
+from ebbtide.sources.store import Layer
 from ebbtide.sources.tables import open_tables
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 # Makes a few thousand rows behave like tables that are too large to broadcast.
 AS_IF_LARGE = {
@@ -61,7 +68,17 @@ def final_plan(frame, capsys):
 
 
 def split_keys(plan):
-    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
+    """The join keys that are split, adaptively or by salts."""
+    return set(re.findall(r"Join(?:\(skew=true\) \[| \[(?=\w+#\d+, _salt#))(\w+)#", plan))
+
+
+def shuffles(plan):
+    """The rows that each task reads, for every shuffle of a physical plan."""
+    if plan.nodeName() == "Exchange":
+        shuffled = plan.execute().toJavaRDD().glom().collect()
+        yield [len(partition) for partition in shuffled]
+    for index in range(plan.children().size()):
+        yield from shuffles(plan.children().apply(index))
 
 
 @pytest.mark.parametrize(
@@ -80,6 +97,50 @@ def test_joins_on_a_hot_key_are_split(spark, skewed_data, capsys, query, hot_key
     assert split_keys(plan) == hot_keys
 
 
+@pytest.mark.parametrize("name", ["pre_order_items", "pre_payments", "pre_reviews", "pre_customers"])
+def test_no_task_is_overloaded_even_without_adaptive_execution(spark, skewed_data, name):
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        result = getattr(preparation, name)(spark, skewed_data)
+        loads = list(shuffles(result._jdf.queryExecution().executedPlan()))
+        assert_same_rows(result, run_sql(getattr(preparation_sql, name.upper()), skewed_data))
+    assert len(loads) >= 2 and all(max(tasks) < 2 * sum(tasks) / len(tasks) for tasks in loads)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salts_change_no_row_and_copy_only_the_partners_of_hot_keys(spark, how):
+    left = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key", "id")
+    right = spark.range(3000).selectExpr("IF(id < 2, 1, IF(id % 2 = 0, 4, id)) AS key", "id AS other")
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        in_left, in_right = hot_keys(left, "key"), hot_keys(right, "key") if how == "inner" else {}
+        joined = salted_join(left, right, "key", in_left, in_right, how)
+        shuffled = sum(map(sum, shuffles(joined._jdf.queryExecution().executedPlan())))
+        assert_same_rows(joined, left.join(right, "key", how))
+        assert not hot_keys(left, "id") and not hot_keys(left.limit(0), "key")
+    assert (len(in_left), len(in_right)) == (2, how == "inner") and shuffled < 12_250
+
+
+def test_the_wide_rows_are_never_shuffled(spark, tiny_data, store, monkeypatch):
+    plans, write = {}, Buckets.write
+
+    def record(buckets, frame, path):
+        # Spark drops a needless shuffle only below another step; this one stands in for the write.
+        consumed = buckets.deal(frame).sample(1.0)
+        plans[path.split("/")[-2]] = consumed._jdf.queryExecution().executedPlan().toString()
+        return write(buckets, frame, path)
+
+    monkeypatch.setattr(Buckets, "write", record)
+    monkeypatch.setattr(population, "FEWEST_MONTHS_PER_BUCKET", 1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = build_model_table(spark, tiny_data, store.root, Settings(features=MODEL_FEATURES))
+        stored = (store.read(Layer.FEATURES, name) for name in ("feature_table", "spine"))
+        rejoined = population.with_labels(*stored)
+        plans["reopened"] = rejoined._jdf.queryExecution().executedPlan().toString()
+    for name in ("feature_table", "model_table", "reopened"):
+        assert "Exchange" not in plans[name] and "SelectedBucketsCount: 4 out of 4" in plans[name]
+    assert "hashpartitioning(seller_id" not in plans["orders"] and "Sort" not in plans["model_table"]
+    assert_same_rows(rejoined.select(*table.columns), table, 0, 0)
+
+
 def test_distances_split_a_hot_seller_and_a_hot_zip(spark, capsys):
     numbers = spark.range(ROWS, numPartitions=4)
     hot_zip = "string(10000 + IF(id % 3 = 1, 0, id))"
