@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str | None) -> str:
+    """SQL for a string or null, whatever quotes and escapes it holds."""
+    return "string(NULL)" if text is None else f"string(X'{text.encode().hex()}')"
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested array, map or struct literal, sent to the JVM in one call instead of per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

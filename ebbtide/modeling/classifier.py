@@ -1,23 +1,25 @@
 """Fits and loads churn classifiers by family name."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cache, cached_property, partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.modeling.encoding import TreeEncoding, kept_levels
-from ebbtide.modeling.logistic import LOGISTIC_REGRESSION, LogisticClassifier
+from ebbtide.modeling.logistic import LOGISTIC_REGRESSION, LogisticClassifier, Problem
 from ebbtide.modeling.trees import (
     BOOSTED_TREES,
     TREE_MODELS,
+    Examples,
     TreeClassifier,
     TreeSettings,
-    encode_examples,
 )
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.reshape import text_columns
+from ebbtide.session import CONCURRENT_JOBS, map_concurrently
 from ebbtide.settings import TARGET
 from ebbtide.sources import files
 
@@ -37,6 +39,7 @@ class Recipe:
     def __post_init__(self) -> None:
         if self.family not in FAMILIES:
             raise ValueError(f"unknown model family {self.family!r}; choose from {FAMILIES}")
+        object.__setattr__(self, "features", tuple(self.features))
 
 
 class Trainer:
@@ -52,23 +55,47 @@ class Trainer:
         sizes = (F.count_if(F.col(TARGET) == label) for label in (0, 1))
         return tuple(self.rows.agg(*sizes).first())
 
-    def fit(self, recipe: Recipe, narrow: DataFrame | None = None) -> Classifier:
-        """``narrow`` may give the same rows with fewer columns, which is quicker to plan."""
-        rows = self.rows if narrow is None else narrow
-        features, settings = tuple(recipe.features), recipe.settings
-        weight = self._row_weight(settings.balanced)
+    def fit(self, recipe: Recipe) -> Classifier:
         if recipe.family == LOGISTIC_REGRESSION:
-            return LogisticClassifier.fit(rows, features, TARGET, weight, settings.ridge)
-        levels = {name: self._kept_levels(name) for name in text_columns(rows, features)}
-        encoding = TreeEncoding(features, levels)
-        examples = encode_examples(rows, encoding, TARGET, weight)
-        return TreeClassifier.fit(recipe.family, settings, encoding, examples)
-
-    def _row_weight(self, balanced: bool) -> Column:
-        if not (balanced and all(self.class_sizes)):
-            return F.lit(1.0)
-        stayed, churned = (sum(self.class_sizes) / (2 * size) for size in self.class_sizes)
-        return F.when(F.col(TARGET) == 1, churned).otherwise(stayed)
+            return self._fit_logistic([recipe])[0]
+        return self._fit_trees(self._examples(recipe.features), recipe)
+
+    def fit_all(self, recipes: Sequence[Recipe], workers: int = CONCURRENT_JOBS) -> list[Classifier]:
+        """The models that ``fit`` would give, for less work.
+
+        Trees take their inputs from one encoded copy of the rows, ``workers`` fits at a time. The
+        logistic models all share their passes.
+        """
+        logistic = [recipe for recipe in recipes if recipe.family == LOGISTIC_REGRESSION]
+        trees = [recipe for recipe in recipes if recipe.family != LOGISTIC_REGRESSION]
+        models = self._fit_logistic(logistic) if logistic else []
+        if trees:
+            examples = self._examples(chain(*(recipe.features for recipe in trees))).checkpoint()
+            fit = partial(self._fit_trees, examples)
+            models += map_concurrently(self.rows.sparkSession, fit, trees, workers)
+        fitted = dict(zip([*logistic, *trees], models, strict=True))
+        return [fitted[recipe] for recipe in recipes]
+
+    def _examples(self, features: Iterable[str]) -> Examples:
+        features = tuple(dict.fromkeys(features))
+        levels = {name: self._kept_levels(name) for name in text_columns(self.rows, features)}
+        return Examples.of(self.rows, TreeEncoding(features, levels), TARGET)
+
+    def _fit_trees(self, examples: Examples, recipe: Recipe) -> TreeClassifier:
+        own, weights = examples.only(recipe.features), self._class_weights(recipe)
+        return TreeClassifier.fit(recipe.family, recipe.settings, own, weights)
+
+    def _fit_logistic(self, recipes: Sequence[Recipe]) -> list[LogisticClassifier]:
+        problems = [
+            Problem(recipe.features, recipe.settings.ridge, self._class_weights(recipe))
+            for recipe in recipes
+        ]
+        return LogisticClassifier.fit_all(self.rows, TARGET, problems)
+
+    def _class_weights(self, recipe: Recipe) -> tuple[float, float]:
+        if not (recipe.settings.balanced and all(self.class_sizes)):
+            return 1.0, 1.0
+        return tuple(sum(self.class_sizes) / (2 * size) for size in self.class_sizes)
 
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:

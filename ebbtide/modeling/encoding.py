@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import constant, finite, quoted
+from ebbtide.functions.columns import finite, quoted, text_literal
 from ebbtide.functions.text import keep_levels
 from ebbtide.operators.reshape import numeric_columns, text_columns
 from ebbtide.settings import MISSING_LEVEL, MISSING_NUMBER, RARE_LEVEL
@@ -69,22 +70,25 @@ class TreeEncoding:
     features: Sequence[str]
     levels: Mapping[str, Sequence[str]]
 
-    def inputs(self) -> list[Column]:
+    def only(self, features: Sequence[str]) -> Self:
+        return type(self)(features, _entries(self.levels, features))
+
+    def inputs(self) -> list[str]:
+        """SQL for every input."""
         return [
             self._category(name) if name in self.levels else self._number(name)
             for name in self.features
         ]
 
-    def _category(self, name: str) -> Column:
-        known = constant(self.levels[name], "array<string>")
-        return F.array_position(known, _level(name)).cast("double")
+    def _category(self, name: str) -> str:
+        known = ", ".join(map(text_literal, [*self.levels[name], None]))
+        level = f"coalesce({quoted(name)}, {text_literal(MISSING_LEVEL)})"
+        return f"double(array_position(array({known}), {level}))"
 
     @staticmethod
-    def _number(name: str) -> Column:
+    def _number(name: str) -> str:
         value = quoted(name)
-        return F.expr(
-            f"IF(abs({value}) <= {_LARGEST_FLOAT}D, double(float({value})), {MISSING_NUMBER}D)"
-        )
+        return f"IF(abs({value}) <= {_LARGEST_FLOAT}D, double(float({value})), {MISSING_NUMBER}D)"
 
 
 @dataclass(frozen=True)
@@ -109,12 +113,25 @@ class LinearEncoding:
             dict(zip(numeric, rows.agg(F.array(*moments)).first()[0], strict=True)),
         )
 
-    def inputs(self) -> list[Column]:
-        inputs = []
+    def only(self, features: Sequence[str]) -> Self:
+        return type(self)(features, _entries(self.levels, features), _entries(self.moments, features))
+
+    def inputs(self) -> list[str]:
+        """SQL for every input."""
+        return list(chain.from_iterable(self.inputs_by_feature().values()))
+
+    def inputs_by_feature(self) -> dict[str, list[str]]:
+        inputs = {}
         for name, (mean, deviation) in self.moments.items():
-            standardised = (finite(name) - mean) / deviation if deviation else F.lit(None)
-            inputs += [finite(name).isNull(), F.coalesce(standardised, F.lit(0.0))]
+            known = f"abs({quoted(name)}) < double('inf')"
+            scaled = f"({quoted(name)} - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
+            inputs[name] = [f"IF({known}, 0D, 1D)", f"IF({known}, {scaled}, 0D)"]
         for name, kept in self.levels.items():
-            indicators = [F.col(name).eqNullSafe(level).cast("double") for level in kept]
-            inputs += [*indicators, F.lit(1.0) - sum(indicators)]
-        return [column.cast("double") for column in inputs]
+            tests = [f"{quoted(name)} <=> {text_literal(level)}" for level in kept]
+            tests.append(f"NOT ({' OR '.join(tests) or 'false'})")
+            inputs[name] = [f"double({test})" for test in tests]
+        return inputs
+
+
+def _entries[Value](learnt: Mapping[str, Value], features: Sequence[str]) -> dict[str, Value]:
+    return {name: learnt[name] for name in features if name in learnt}

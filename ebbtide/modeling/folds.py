@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -45,9 +44,9 @@ class Layout:
         return self._stored.selectExpr(*(f"{sql} AS {quoted(n)}" for n, sql in sources.items()))
 
 
-def lay_out(rows: DataFrame) -> DataFrame:
-    """The rows in their default ``Layout``."""
-    return Layout(rows, partitions_for(rows)).select(rows.columns)
+def lay_out(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The rows in a ``Layout``, by default of as many partitions as their number calls for."""
+    return Layout(rows, partitions or partitions_for(rows)).select(rows.columns)
 
 
 def partitions_for(rows: DataFrame) -> int:
@@ -73,8 +72,7 @@ class Folds:
     ):
         self.count, self.partitions = count, partitions or partitions_for(rows)
         wanted = rows.select(*dict.fromkeys([*KEY, TARGET, *columns]))
-        self._layout = Layout(wanted.join(assign_folds(rows, count), KEY), self.partitions)
-        self.rows = self._layout.select([*wanted.columns, FOLD])
+        self.rows = lay_out(wanted.join(assign_folds(rows, count), KEY), self.partitions)
         self.on_all = Trainer(self.rows)
         self.on_others = [Trainer(self.rows.where(F.col(FOLD) != fold)) for fold in range(count)]
         self._validated = lru_cache(REMEMBERED_RECIPES)(self._fit_and_validate)
@@ -83,21 +81,17 @@ class Folds:
         """The recipe fitted on all rows."""
         return self.on_all.fit(recipe)
 
-    def out_of_fold(self, recipe: Recipe, columns: Sequence[str] | None = None) -> DataFrame:
-        """The rows' ``columns`` with a ``proba`` whose model and encoding never saw their fold."""
+    def out_of_fold(self, recipe: Recipe) -> DataFrame:
+        """The rows with a ``proba`` whose model and encoding never saw their fold."""
 
         def predict(fold: int) -> DataFrame:
-            fitted = self.on_others[fold].fit(recipe, needed.where(f"{FOLD} != {fold}"))
-            return fitted.predict(needed.where(f"{FOLD} = {fold}"))
+            return self.on_others[fold].fit(recipe).predict(self.rows.where(F.col(FOLD) == fold))
 
-        columns = columns or self.rows.columns
-        needed = self._layout.select([*columns, *recipe.features, TARGET, FOLD])
-        predicted = map_concurrently(self.rows.sparkSession, predict, range(self.count))
-        return union_all(predicted).select(*columns, "proba")
+        return union_all(map_concurrently(self.rows.sparkSession, predict, range(self.count)))
 
     def fit_and_validate(self, recipe: Recipe) -> tuple[Classifier, DataFrame]:
         """``fit`` and ``out_of_fold``, side by side; a recipe just tried is not fitted again."""
-        return self._validated(replace(recipe, features=tuple(recipe.features)))
+        return self._validated(recipe)
 
     def _fit_and_validate(self, recipe: Recipe) -> tuple[Classifier, DataFrame]:
         jobs = (lambda: self.fit(recipe), lambda: self.out_of_fold(recipe))

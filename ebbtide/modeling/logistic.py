@@ -2,21 +2,23 @@
 
 Missing-value flags and level indicators are nearly collinear, and on them Spark ML's L-BFGS takes
 some 75 passes over the rows to reach the optimum. With a few dozen inputs, Newton's method needs
-fewer than ten.
+fewer than ten, and any number of models can take their steps in the same passes.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any, ClassVar, Self
+from itertools import chain
+from typing import Any, ClassVar, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.modeling.arrays import LinearArrays, sigmoid
 from ebbtide.modeling.encoding import LinearEncoding
 from ebbtide.operators.checks import require_columns
-from ebbtide.operators.matrices import sum_over_batches
+from ebbtide.operators.matrices import sum_each_over_batches
 from ebbtide.sources import files
 from ebbtide.sources.scratch import materialize, tidy_working_tables
 
@@ -26,6 +28,14 @@ MOST_PASSES = 100
 SETTLED_STEP = 1e-6
 
 
+class Problem(NamedTuple):
+    """A model to fit, with the weights of the sellers who stayed and who churned."""
+
+    features: Sequence[str]
+    ridge: float
+    class_weights: tuple[float, float]
+
+
 @dataclass(frozen=True)
 class LogisticClassifier:
     """An intercept and one weight per input of the encoding."""
@@ -34,29 +44,54 @@ class LogisticClassifier:
     intercept: float
     weights: Sequence[float]
     family: ClassVar[str] = LOGISTIC_REGRESSION
+    output: ClassVar[str] = "log_odds"
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: str, row_weight: Column, ridge: float
-    ) -> Self:
+    def fit_all(cls, rows: DataFrame, label: str, problems: Sequence[Problem]) -> list[Self]:
         """Minimise the log loss plus ``ridge / 2`` times the squared weights, not the intercept."""
-        encoding = LinearEncoding.learn(rows, features)
-        columns = [F.col(label), row_weight, F.lit(1.0), *encoding.inputs()]
-        examples = rows.select([column.alias(f"x{index}") for index, column in enumerate(columns)])
+        features = list(dict.fromkeys(chain(*(problem.features for problem in problems))))
+        shared = LinearEncoding.learn(rows, features)
+        encodings = [shared.only(problem.features) for problem in problems]
+        columns = [label, "1D", *shared.inputs()]
+        descents = [
+            _Descent([columns.index(sql) for sql in ["1D", *encoding.inputs()]], problem)
+            for encoding, problem in zip(encodings, problems, strict=True)
+        ]
+        examples = rows.selectExpr(*(f"{sql} AS x{index}" for index, sql in enumerate(columns)))
         with tidy_working_tables(rows.sparkSession):
-            intercept, *weights = _newton(materialize(examples, "examples"), ridge).tolist()
-        return cls(encoding, intercept, weights)
+            _descend(materialize(examples, "examples"), descents)
+        optima = (descent.trial.tolist() for descent in descents)
+        return [cls(own, best[0], best[1:]) for own, best in zip(encodings, optima, strict=True)]
 
     @property
     def features(self) -> list[str]:
         return list(self.encoding.features)
 
+    @property
+    def arrays(self) -> LinearArrays:
+        by_feature = self.encoding.inputs_by_feature()
+        owners = [self.features.index(name) for name, inputs in by_feature.items() for _ in inputs]
+        return LinearArrays(self.intercept, np.array(self.weights), np.array(owners))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the churn probability as ``proba``, replacing a column of that name."""
+        return rows.withColumn("proba", 1 / (1 + F.exp(-self._log_odds(rows))))
+
+    def with_output(self, rows: DataFrame) -> DataFrame:
+        """Add the column that ``output`` names."""
+        return rows.withColumn(self.output, self._log_odds(rows))
+
+    def contributions(self, centres: Sequence[float]) -> list[Column]:
+        """What each feature's flags, values and levels add to the log-odds beyond ``centres``."""
+        terms = [[] for _ in self.features]
+        inputs = zip(self.arrays.owners, self.weights, self.encoding.inputs(), centres, strict=True)
+        for owner, weight, sql, centre in inputs:
+            terms[owner].append(f"({weight!r}D) * ({sql} - ({centre!r}D))")
+        return [F.expr(" + ".join(own)) for own in terms]
+
+    def _log_odds(self, rows: DataFrame) -> Column:
         require_columns(rows, self.features, "the table to score")
-        terms = zip(self.weights, self.encoding.inputs(), strict=True)
-        log_odds = sum((weight * column for weight, column in terms), F.lit(self.intercept))
-        return rows.withColumn("proba", 1 / (1 + F.exp(-log_odds)))
+        return sum(self.contributions([0.0] * len(self.weights)), F.lit(self.intercept))
 
     def save(self, spark: SparkSession, path: str) -> None:
         description = {"family": self.family, **asdict(self)}
@@ -67,36 +102,53 @@ class LogisticClassifier:
         return cls(LinearEncoding(**saved["encoding"]), saved["intercept"], saved["weights"])
 
 
-def _newton(examples: DataFrame, ridge: float) -> np.ndarray:
-    """The optimal weights for rows of (label, row weight, 1, inputs...), one pass per step."""
-    size = len(examples.columns) - 2
-    penalty = np.diag([0.0] + [ridge] * (size - 1))
-    weights, step, lowest = np.zeros(size), np.zeros(size), math.inf
+class _Descent:
+    """Newton's method on some ``columns`` of the examples, of which the first is constant."""
+
+    def __init__(self, columns: Sequence[int], problem: Problem):
+        self.columns, self.class_weights = columns, np.array(problem.class_weights)
+        self.penalty = np.diag([0.0] + [problem.ridge] * (len(columns) - 1))
+        self.weights, self.step = np.zeros(len(columns)), np.zeros(len(columns))
+        self.lowest, self.settled = math.inf, False
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.weights + self.step
+
+    def advance(self, loss: float, slope: np.ndarray, curvature: np.ndarray) -> None:
+        """Take the next step, given the log loss at ``trial`` with its gradient and Hessian."""
+        loss += self.trial @ self.penalty @ self.trial / 2
+        if loss > self.lowest and not math.isclose(loss, self.lowest):
+            self.step /= 2
+            return
+        self.weights, self.lowest = self.trial, loss
+        downhill = -slope - self.penalty @ self.weights
+        self.step = np.linalg.lstsq(curvature + self.penalty, downhill)[0]
+        self.settled = np.abs(self.step).max() < SETTLED_STEP
+
+
+def _descend(examples: DataFrame, descents: Sequence[_Descent]) -> None:
+    """Advance all descents that have not settled, by one step per pass."""
     for _ in range(MOST_PASSES):
-        trial = weights + step
-        loss, slope, curvature = _expansion(examples, trial)
-        loss += trial @ penalty @ trial / 2
-        if loss > lowest and not math.isclose(loss, lowest):
-            step /= 2
-            continue
-        weights, lowest = trial, loss
-        step = np.linalg.lstsq(curvature + penalty, -slope - penalty @ weights)[0]
-        if np.abs(step).max() < SETTLED_STEP:
-            return weights + step
+        for descent, sums in zip(descents, _expansions(examples, descents), strict=True):
+            descent.advance(sums[0, 0], sums[1], sums[2:])
+        if not (descents := [descent for descent in descents if not descent.settled]):
+            return
     raise RuntimeError(f"logistic regression did not settle in {MOST_PASSES} passes")
 
 
-def _expansion(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log loss at ``weights``, with its gradient and Hessian."""
-    size = len(weights)
+def _expansions(examples: DataFrame, descents: Sequence[_Descent]) -> list[np.ndarray]:
+    """Per descent, a row with the log loss at its trial, a row with the gradient, and the Hessian."""
+    trials = [(descent.columns, descent.trial, descent.class_weights) for descent in descents]
 
-    def summarise(batch: np.ndarray) -> np.ndarray:
-        label, row_weight, inputs = batch[:, 0], batch[:, 1], batch[:, 2:]
-        log_odds = inputs @ weights
-        proba = np.exp(-np.logaddexp(0, -log_odds))
+    def expand(batch: np.ndarray, columns: list, weights: np.ndarray, by_class: np.ndarray):
+        label, inputs = batch[:, 0], batch[:, columns]
+        row_weight, log_odds = by_class[label.astype(int)], inputs @ weights
+        proba = sigmoid(log_odds)
         loss = row_weight @ (np.logaddexp(0, log_odds) - label * log_odds)
+        slope = (row_weight * (proba - label)) @ inputs
         curvature = inputs.T * (row_weight * proba * (1 - proba)) @ inputs
-        return np.vstack([np.full(size, loss), (row_weight * (proba - label)) @ inputs, curvature])
+        return np.vstack([np.full(len(weights), loss), slope, curvature])
 
-    sums = sum_over_batches(examples, summarise, (size + 2, size))
-    return sums[0, 0], sums[1], sums[2:]
+    shapes = [(len(descent.columns) + 2, len(descent.columns)) for descent in descents]
+    return sum_each_over_batches(examples, lambda batch: [expand(batch, *t) for t in trials], shapes)

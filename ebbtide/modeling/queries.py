@@ -1,6 +1,7 @@
 """Modeling experiments on the feature rows and labels stored with past scoring runs.
 
 Functions with a ``root`` keep their by-products in the store there, or in a new one by default.
+``fit_partitions`` pins the number of tasks of a fit, and with it the samples that trees draw.
 """
 
 import logging
@@ -13,16 +14,28 @@ from pyspark.sql import functions as F
 from ebbtide.evaluation.curves import APPROVAL_RATE, cut_at
 from ebbtide.evaluation.ranking import evaluate
 from ebbtide.modeling import screens, search, validation
+from ebbtide.modeling.binned import BinnedFolds
 from ebbtide.modeling.classifier import Recipe, Trainer
 from ebbtide.modeling.correlation import correlated_groups
 from ebbtide.modeling.encoding import fill_and_flag, kept_levels
-from ebbtide.modeling.folds import FOLD, Folds
+from ebbtide.modeling.folds import FOLD, Folds, lay_out
 from ebbtide.modeling.logistic import LOGISTIC_REGRESSION
+from ebbtide.modeling.permutation import permutation_losses
 from ebbtide.modeling.selection import add_features
+from ebbtide.modeling.spaces import DEFAULT_SPACES, SearchSpace
 from ebbtide.modeling.trees import BOOSTED_TREES, DECISION_TREE, RANDOM_FOREST, TreeSettings
 from ebbtide.operators.reshape import small_table
-from ebbtide.session import run_concurrently
-from ebbtide.settings import DEFAULTS, KEY, MODEL_FEATURES, NUMERIC_FEATURES, PERIODS, STATE, TARGET
+from ebbtide.session import map_concurrently, run_concurrently
+from ebbtide.settings import (
+    COHORT,
+    DEFAULTS,
+    KEY,
+    MODEL_FEATURES,
+    NUMERIC_FEATURES,
+    PERIODS,
+    STATE,
+    TARGET,
+)
 from ebbtide.sources.history import issued_scores, labelled_scores
 from ebbtide.sources.scratch import materialize, tidy_job
 from ebbtide.sources.store import Layer, Store
@@ -50,6 +63,11 @@ FAMILY_SETTINGS = {
 }
 
 
+def family_recipe(family: str) -> Recipe:
+    """A model family with its untuned settings, on the production features."""
+    return Recipe(MODEL_FEATURES, FAMILY_SETTINGS.get(family), family)
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, label and features; what the earlier model made of them is no input."""
     return labelled_scores(open_tables(spark, data_dir)).select(*KEY, TARGET, *MODEL_FEATURES)
@@ -59,12 +77,12 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir).where(PERIODS.in_training())
 
 
-def _folds(spark: SparkSession, data_dir: str) -> Folds:
-    return Folds(_training(spark, data_dir), MODEL_FEATURES, DEFAULTS.folds)
+def _folds(spark: SparkSession, data_dir: str, partitions: int | None) -> Folds:
+    return Folds(_training(spark, data_dir), MODEL_FEATURES, DEFAULTS.folds, partitions)
 
 
-def _reported(settings: TreeSettings) -> list:
-    return [getattr(settings, name) for name in REPORTED_SETTINGS]
+def _reported(recipe: Recipe) -> list:
+    return [getattr(recipe.settings, name) for name in REPORTED_SETTINGS]
 
 
 def prepare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,37 +105,54 @@ def screen_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy_job
 def screen_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of strongly correlated features, and the best single predictor of each."""
-    return correlated_groups(_folds(spark, data_dir), NUMERIC_FEATURES)
+    folds = _folds(spark, data_dir, partitions=None)
+    alone = BinnedFolds(folds, NUMERIC_FEATURES).aucs_alone()
+    return correlated_groups(folds.rows, NUMERIC_FEATURES, alone)
 
 
 @tidy_job
-def recursive_feature_addition(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_feature_addition(
+    spark: SparkSession, data_dir: str, fit_partitions: int | None = None
+) -> DataFrame:
     """The features in order of importance, each kept if it improves cross-validated AUC."""
     schema = "feature string, step int, importance double, cv_auc double, gain double, kept boolean"
-    return small_table(spark, add_features(_folds(spark, data_dir), MODEL_FEATURES), schema)
+    folds = _folds(spark, data_dir, fit_partitions)
+    steps = add_features(folds, BinnedFolds(folds, MODEL_FEATURES), MODEL_FEATURES)
+    return small_table(spark, steps, schema)
 
 
-def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_probabilities(
+    spark: SparkSession, data_dir: str, fit_partitions: int | None = None
+) -> DataFrame:
     """Every training row's churn probability from boosted trees that never saw it."""
-    predictions = _folds(spark, data_dir).out_of_fold(Recipe(MODEL_FEATURES))
+    predictions = _folds(spark, data_dir, fit_partitions).out_of_fold(Recipe(MODEL_FEATURES))
     return predictions.select(*KEY, TARGET, FOLD, F.col("proba").alias("oof_proba"))
 
 
-def cross_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validation_metrics(
+    spark: SparkSession, data_dir: str, fit_partitions: int | None = None
+) -> DataFrame:
     """Cross-validated AUC across folds, months and states, penalised for instability."""
-    return validation.cross_validate(_folds(spark, data_dir), Recipe(MODEL_FEATURES))
+    folds = _folds(spark, data_dir, fit_partitions)
+    return validation.cross_validate(folds, Recipe(MODEL_FEATURES))
 
 
-def rolling_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_time_validation(
+    spark: SparkSession, data_dir: str, fit_partitions: int | None = None
+) -> DataFrame:
     """AUC on five rolling windows, each trained on earlier months than it is tested on."""
-    return validation.validate_over_time(_labelled(spark, data_dir), Recipe(MODEL_FEATURES))
+    rows = _labelled(spark, data_dir)
+    return validation.validate_over_time(rows, Recipe(MODEL_FEATURES), partitions=fit_partitions)
 
 
 @tidy_job
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(
+    spark: SparkSession, data_dir: str, fit_partitions: int | None = None
+) -> DataFrame:
     """Accuracy by the number of training rows; logs the mean fitting and scoring time per size."""
+    rows, recipe = _training(spark, data_dir), Recipe(MODEL_FEATURES)
     curve = validation.accuracy_by_training_size(
-        _training(spark, data_dir), Recipe(MODEL_FEATURES), DEFAULTS.folds
+        rows, recipe, DEFAULTS.folds, partitions=fit_partitions
     )
     timings = ["fit_seconds", "score_seconds"]
     for size in sorted(curve.dropna(subset=timings).groupBy("pct").avg(*timings).collect()):
@@ -130,19 +165,22 @@ def hyperparameter_search(
     spark: SparkSession,
     data_dir: str,
     trials: int = DEFAULTS.trials,
-    space: search.SearchSpace = search.FULL_SPACE,
+    space: SearchSpace = DEFAULT_SPACES[BOOSTED_TREES],
     root: str | None = None,
+    fit_partitions: int | None = None,
 ) -> DataFrame:
     """Boosted-tree settings judged by cross-validated AUC and overfitting; saves the best."""
-    tests = validation.holdouts(_folds(spark, data_dir), [search.LITTLE_OVERFITTING])
-    tried = search.search_settings(tests, MODEL_FEATURES, trials, space=space)
+    recipes = search.draw_recipes(MODEL_FEATURES, {BOOSTED_TREES: space}, trials)
+    folds = _folds(spark, data_dir, fit_partitions)
+    tests = validation.holdouts(folds, [search.LITTLE_OVERFITTING])
+    tried = search.judge(tests, recipes)
     best = search.best_index([trial.objective() for trial in tried])
     store = Store.open(spark, root)
-    store.write_json(Layer.MODEL_INPUT, "tree_settings", asdict(tried[best].settings))
+    store.write_json(Layer.MODEL_INPUT, "tree_settings", asdict(recipes[best].settings))
     report = []
     for index, trial in enumerate(tried):
         aucs = (trial.results[search.LITTLE_OVERFITTING][side].auc for side in ("train", "oof"))
-        report.append((index, *_reported(trial.settings), *aucs, trial.objective(), index == best))
+        report.append((index, *_reported(trial.recipe), *aucs, trial.objective(), index == best))
     measures = "auc_train double, auc_oof double, objective double, is_best boolean"
     return small_table(spark, report, f"trial int, {_SETTINGS_SCHEMA}, {measures}")
 
@@ -155,25 +193,28 @@ def search_by_scheme(
     schemes: Sequence[str] | str = ("fold", "cohort", "state", "pooled", "rolling"),
     penalised: bool = True,
     group: str | None = STATE,
-    space: search.SearchSpace = search.FULL_SPACE,
+    space: SearchSpace = DEFAULT_SPACES[BOOSTED_TREES],
     root: str | None = None,
+    fit_partitions: int | None = None,
 ) -> DataFrame:
     """Boosted-tree settings judged by high and stable AUC under each of the validation schemes.
 
     Returns every trial's AUC per scheme and member, and saves each scheme's best settings.
     """
     schemes = [schemes] if isinstance(schemes, str) else schemes
-    tests = validation.holdouts(_folds(spark, data_dir), schemes, group, _labelled(spark, data_dir))
-    tried = search.search_settings(tests, MODEL_FEATURES, trials, space=space)
+    recipes = search.draw_recipes(MODEL_FEATURES, {BOOSTED_TREES: space}, trials)
+    folds = _folds(spark, data_dir, fit_partitions)
+    tests = validation.holdouts(folds, schemes, group, _labelled(spark, data_dir))
+    tried = search.judge(tests, recipes)
     store, report = Store.open(spark, root), []
     for scheme in dict.fromkeys(schemes):
         objectives = [trial.objective(scheme, penalised) for trial in tried]
         if (best := search.best_index(objectives)) is not None:
-            winner = asdict(tried[best].settings)
+            winner = asdict(recipes[best].settings)
             store.write_json(Layer.MODEL_INPUT, f"tree_settings_by_{scheme}", winner)
         report += [
-            (index, scheme, member, *_reported(settings), *tested, objectives[index], index == best)
-            for index, (settings, results) in enumerate(tried)
+            (index, scheme, member, *_reported(recipe), *tested, objectives[index], index == best)
+            for index, (recipe, results) in enumerate(tried)
             for member, tested in results.get(scheme, {}).items()
         ]
     schema = f"""trial int, scheme string, member string, {_SETTINGS_SCHEMA}, n bigint, auc double,
@@ -186,15 +227,20 @@ def search_with_feature_subsets(
     spark: SparkSession,
     data_dir: str,
     trials: int = DEFAULTS.trials,
-    space: search.SearchSpace = search.FULL_SPACE,
+    space: SearchSpace = DEFAULT_SPACES[BOOSTED_TREES],
+    fit_partitions: int | None = None,
 ) -> DataFrame:
     """Settings searched together with the number of most important features to keep."""
-    tried = search.search_subsets(_folds(spark, data_dir), MODEL_FEATURES, trials, space=space)
-    best = search.best_index([trial.auc_oof for trial in tried])
+    drawn = search.draw_recipes(MODEL_FEATURES, {BOOSTED_TREES: space}, trials)
+    folds = _folds(spark, data_dir, fit_partitions)
+    recipes, importances = search.keep_top_features(folds, drawn)
+    tried = search.judge(validation.holdouts(folds, ["pooled"]), recipes)
+    aucs = [trial.objective("pooled") for trial in tried]
+    best = search.best_index(aucs)
     report = [
-        (index, feature, importance, feature in selected, len(selected), auc, index == best)
-        for index, (_, importances, selected, auc) in enumerate(tried)
-        for feature, importance in importances.items()
+        (index, feature, importance, feature in kept, len(kept), aucs[index], index == best)
+        for index, kept in enumerate(recipe.features for recipe in recipes)
+        for feature, importance in importances[index].items()
     ]
     schema = """trial int, feature string, importance double, selected boolean, n_features int,
         auc_oof double, is_best boolean"""
@@ -206,15 +252,17 @@ def compare_model_families(
     data_dir: str,
     families: Sequence[str] = tuple(FAMILY_SETTINGS),
     root: str | None = None,
+    fit_partitions: int | None = None,
 ) -> DataFrame:
     """Model families evaluated in-sample, cross-validated and out of time.
 
     Their operating points and their AUC and KS by state, on unseen rows, go to the store.
     """
-    recipes = [Recipe(MODEL_FEATURES, FAMILY_SETTINGS.get(name), name) for name in families]
+    recipes = [family_recipe(name) for name in families]
     out_of_time = materialize(_labelled(spark, data_dir).where(PERIODS.out_of_time()), "oot")
     by = ["family", "split_name"]
-    predicted = validation.predict_all_splits(_folds(spark, data_dir), out_of_time, recipes)
+    folds = _folds(spark, data_dir, fit_partitions)
+    predicted = validation.predict_all_splits(folds, out_of_time, recipes)
     predicted = materialize(predicted.select(*by, *KEY, STATE, TARGET, "proba"), "predictions")
     unseen, store = predicted.where("split_name <> 'train'"), Store.open(spark, root)
     measures = ["n", "n_churn", "auc", "ks", "average_precision", "brier", "log_loss"]
@@ -243,3 +291,27 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         rows = rows.withColumn("proba", F.lit(None).cast("double"))
     return rows.select(*KEY, "split_name", TARGET, F.col("proba").alias("new_proba"))
+
+
+def permutation_importance(
+    spark: SparkSession,
+    data_dir: str,
+    families: Sequence[str] = tuple(FAMILY_SETTINGS),
+    repetitions: int = 5,
+    seed: int = DEFAULTS.seed,
+    fit_partitions: int | None = None,
+) -> DataFrame:
+    """The AUC that each model family loses on the later months when a feature is permuted.
+
+    There are no rows unless both the training months and the later ones hold both classes.
+    """
+    rows = materialize(_labelled(spark, data_dir), "labelled")
+    training, later = rows.where(PERIODS.in_training()), rows.where(F.col(COHORT) > PERIODS.split)
+    if not all([*Trainer(training).class_sizes, *Trainer(later).class_sizes]):
+        schema = """family string, feature string, repetition int, n bigint, base_auc double,
+            permuted_auc double, importance double, importance_rank int"""
+        return small_table(spark, [], schema)
+    trainer = Trainer(lay_out(training, fit_partitions))
+    fitted = map_concurrently(spark, trainer.fit, map(family_recipe, families))
+    losses = permutation_losses(dict(zip(families, fitted, strict=True)), later, repetitions, seed)
+    return losses.withColumnRenamed("model", "family")

@@ -1,30 +1,33 @@
-"""Seeded random search for model settings, and for the number of features to keep."""
+"""Seeded searches for a model's family, its settings and the number of features to keep.
+
+Trials that differ only in their tree count share their fits, and one job judges all trials.
+"""
 
 import math
 import random
 import statistics
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.evaluation.ranking import evaluate
-from ebbtide.modeling.attribution import Explainer
 from ebbtide.modeling.classifier import Recipe
 from ebbtide.modeling.folds import Folds
-from ebbtide.modeling.trees import BOOSTED_TREES, DEEPEST_TREE, TreeSettings
-from ebbtide.modeling.validation import COMPLETE_SCHEMES, Holdout, holdouts, memberships
+from ebbtide.modeling.series import FittedSeries, share_fits
+from ebbtide.modeling.spaces import SearchSpace
+from ebbtide.modeling.validation import COMPLETE_SCHEMES, Holdout, memberships
 from ebbtide.operators.reshape import union_all
 from ebbtide.operators.sampling import sample_rows
 from ebbtide.session import map_concurrently
 from ebbtide.settings import DEFAULTS, KEY, TARGET
-from ebbtide.sources.scratch import materialize, tidy_working_tables
+from ebbtide.sources.scratch import tidy_working_tables
 
-# Each trial already fits its folds side by side.
-CONCURRENT_TRIALS = 4
+CONCURRENT_FITS = 12
 
 FEWEST_FEATURES = 10
 EXPLAINED_ROWS = 20_000
@@ -33,53 +36,6 @@ EXPLAINED_ROWS = 20_000
 LITTLE_OVERFITTING = "train_vs_oof"
 
 
-@dataclass(frozen=True)
-class SearchSpace:
-    """Inclusive ranges to draw from; learning rate and ridge on a log scale, the rest evenly."""
-
-    n_trees: Sequence[int] = (2, 100)
-    learning_rate: Sequence[float] = (0.001, 0.9)
-    max_depth: Sequence[int] = (2, DEEPEST_TREE)
-    row_share: Sequence[float] = (0.3, 1.0)
-    feature_share: Sequence[float] = (0.1, 0.8)
-    min_leaf_rows: Sequence[int] = (1, 60)
-    ridge: Sequence[float] = (0.01, 1000.0)
-
-    def draw(self, trials: int, seed: int) -> list[TreeSettings]:
-        """Every trial's own settings: a Latin hypercube, so that even a few cover each range."""
-        if trials < 2:
-            raise ValueError(f"a search needs at least two trials, got {trials}")
-        chance = np.random.default_rng(seed)
-
-        def evenly(low: float, high: float) -> np.ndarray:
-            strata = (chance.permutation(trials) + chance.random(trials)) / trials
-            return low + (high - low) * strata
-
-        def whole(low: int, high: int) -> np.ndarray:
-            return evenly(low, high + 1).astype(int)
-
-        def by_ratio(low: float, high: float) -> np.ndarray:
-            return np.exp(evenly(math.log(low), math.log(high)))
-
-        drawn = {
-            "n_trees": whole(*self.n_trees),
-            "learning_rate": by_ratio(*self.learning_rate),
-            "max_depth": whole(*self.max_depth),
-            "row_share": evenly(*self.row_share),
-            "feature_share": evenly(*self.feature_share),
-            "min_leaf_rows": evenly(*self.min_leaf_rows).round().astype(int),
-            "balanced": evenly(0, 1) < 0.5,
-            "ridge": by_ratio(*self.ridge),
-        }
-        return [
-            TreeSettings(seed=seed, **{name: each[index].item() for name, each in drawn.items()})
-            for index in range(trials)
-        ]
-
-
-FULL_SPACE = SearchSpace()
-
-
 class Tested(NamedTuple):
     """The rows of one member of a validation scheme, and their AUC."""
 
@@ -88,9 +44,9 @@ class Tested(NamedTuple):
 
 
 class Trial(NamedTuple):
-    """Settings with their results, by validation scheme and member."""
+    """A recipe with its results, by validation scheme and member."""
 
-    settings: TreeSettings
+    recipe: Recipe
     results: Mapping[str, Mapping[str, Tested]]
 
     def objective(self, scheme: str = LITTLE_OVERFITTING, penalised: bool = True) -> float | None:
@@ -104,15 +60,6 @@ class Trial(NamedTuple):
         return statistics.fmean(aucs) - 2 * float(np.std(aucs, ddof=correction))
 
 
-class SubsetTrial(NamedTuple):
-    """Settings, the importances they give, and the out-of-fold AUC on the features selected."""
-
-    settings: TreeSettings
-    importances: Mapping[str, float]
-    selected: Sequence[str]
-    auc_oof: float
-
-
 def best_index(objectives: Sequence[float | None]) -> int | None:
     """The first trial with the highest objective, if any has one."""
     judged = (index for index, objective in enumerate(objectives) if objective is not None)
@@ -124,67 +71,68 @@ def by_importance(importances: Mapping[str, float]) -> list[str]:
     return sorted(importances, key=lambda feature: (-importances[feature], feature))
 
 
-def search_settings(
-    tests: Sequence[Holdout],
+def draw_recipes(
     features: Sequence[str],
+    spaces: Mapping[str, SearchSpace],
     trials: int = DEFAULTS.trials,
     seed: int = DEFAULTS.seed,
-    space: SearchSpace = FULL_SPACE,
-    family: str = BOOSTED_TREES,
-) -> list[Trial]:
-    """Judge randomly drawn settings of a model family on the same holdouts."""
-    drawn, recipe = space.draw(trials, seed), Recipe(features, family=family)
-    if not tests:
-        return [Trial(settings, {}) for settings in drawn]
-
-    def attempt(settings: TreeSettings) -> Trial:
-        return _judge(tests, replace(recipe, settings=settings))
-
-    return map_concurrently(tests[0].tested.sparkSession, attempt, drawn, CONCURRENT_TRIALS)
-
-
-def search_subsets(
-    folds: Folds,
-    features: Sequence[str],
-    trials: int = DEFAULTS.trials,
-    seed: int = DEFAULTS.seed,
-    space: SearchSpace = FULL_SPACE,
-) -> list[SubsetTrial]:
-    """Draw settings and a feature count, and cross-validate on that many top features.
-
-    Each trial ranks the features by mean absolute Shapley value in its own fit on all of them.
+) -> list[Recipe]:
+    """A recipe per trial. The families take turns, and each draws from its own space."""
+    if trials < max(len(spaces), 2) or not spaces:
+        raise ValueError(f"a search needs at least two trials and one per family, got {trials}")
+    recipes = [None] * trials
+    for turn, (family, space) in enumerate(spaces.items()):
+        own, base = slice(turn, None, len(spaces)), Recipe(features, family=family)
+        drawn = space.draw(len(recipes[own]), seed, family)
+        recipes[own] = [replace(base, settings=settings) for settings in drawn]
+    return recipes
+
+
+def keep_top_features(
+    folds: Folds, recipes: Sequence[Recipe], seed: int = DEFAULTS.seed
+) -> tuple[list[Recipe], list[dict[str, float]]]:
+    """Cut every recipe down to its most important features; also returns all its importances.
+
+    A recipe ranks the features by mean absolute Shapley value in its own fit on all of them, over
+    a sample of ``EXPLAINED_ROWS``. How many it keeps is drawn once for each series, so that recipes
+    which agree on their features go on sharing a fit.
     """
     sample = sample_rows(folds.rows, EXPLAINED_ROWS, KEY, seed=seed)
-    sample = materialize(sample.repartition(folds.partitions, *KEY), "explained")
-    chance, pooled = random.Random(seed), holdouts(folds, ["pooled"])
-    counts = range(min(FEWEST_FEATURES, len(features)), len(features) + 1)
-    drawn = space.draw(trials, seed)
-    repeats = [math.ceil(trials / len(counts))] * len(counts)
-
-    def attempt(draw: tuple[TreeSettings, int]) -> SubsetTrial:
-        settings, count = draw
-        explainer = Explainer(folds.fit(Recipe(features, settings)), folds.rows)
-        (importances,) = explainer.importances(sample, [settings.n_trees])
-        chosen = tuple(sorted(by_importance(importances)[:count]))
-        auc = _judge(pooled, Recipe(chosen, settings)).objective("pooled")
-        return SubsetTrial(settings, importances, chosen, auc)
-
-    draws = zip(drawn, chance.sample(counts, trials, counts=repeats), strict=True)
-    return map_concurrently(folds.rows.sparkSession, attempt, draws, CONCURRENT_TRIALS)
-
-
-def _judge(tests: Sequence[Holdout], recipe: Recipe) -> Trial:
-    """Fit a recipe on every holdout, and measure all of them in one job."""
+    tasks = folds.rows.sparkSession.sparkContext.defaultParallelism
+    fitted = FittedSeries(folds.on_all, recipes, CONCURRENT_FITS)
+    importances = fitted.importances(sample.repartition(tasks, *KEY))
+    chance, counts, narrowed = random.Random(seed), {}, list(recipes)
+    for shared, served in share_fits(recipes).items():
+        if shared.family not in counts:
+            choices = range(min(FEWEST_FEATURES, len(shared.features)), len(shared.features) + 1)
+            counts[shared.family] = cycle(chance.sample(choices, len(choices)))
+        count = next(counts[shared.family])
+        for index in served:
+            kept = sorted(by_importance(importances[index])[:count])
+            narrowed[index] = replace(recipes[index], features=kept)
+    return narrowed, importances
+
+
+def judge(tests: Sequence[Holdout], recipes: Sequence[Recipe]) -> list[Trial]:
+    """Fit the recipes on every holdout, and measure all of them in one pass over the tested rows."""
 
     def predict(holdout: Holdout) -> DataFrame:
-        predicted = holdout.trainer.fit(recipe).predict(holdout.tested)
-        return predicted.select(memberships(holdout.members), "proba", TARGET)
-
+        fitted = FittedSeries(holdout.trainer, recipes, math.ceil(CONCURRENT_FITS / len(tests)))
+        return (
+            holdout.tested.withColumn("_probabilities", fitted.probabilities())
+            .select(memberships(holdout.members), TARGET, "_probabilities")
+            .dropna(subset="member")
+            .select("scheme", "member", TARGET, trial_and_proba)
+        )
+
+    trial_and_proba = F.posexplode_outer("_probabilities").alias("trial", "proba")
+    trials = [Trial(recipe, {}) for recipe in recipes]
+    if not tests:
+        return trials
     spark = tests[0].tested.sparkSession
-    cases = union_all(map_concurrently(spark, predict, tests, len(tests))).dropna(subset="member")
+    cases = union_all(map_concurrently(spark, predict, tests, len(tests)))
     with tidy_working_tables(spark):
-        measured = evaluate(cases, ["scheme", "member"], ["n", "auc"]).collect()
-    results = {}
-    for scheme, member, n, auc in sorted(measured):
-        results.setdefault(scheme, {})[member] = Tested(n, auc)
-    return Trial(recipe.settings, results)
+        measured = evaluate(cases, ["trial", "scheme", "member"], ["n", "auc"]).collect()
+    for index, scheme, member, n, auc in sorted(measured):
+        trials[index].results.setdefault(scheme, {})[member] = Tested(n, auc)
+    return trials

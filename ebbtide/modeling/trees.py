@@ -1,18 +1,25 @@
-"""Spark ML's tree classifiers, kept together with the encoding of their inputs."""
+"""Spark ML's tree models, kept together with the encoding of their inputs.
 
-from collections.abc import Mapping, Sequence
+Forests and single trees are regressions on the 0/1 label. They split as classification trees do,
+but keep apart the leaves that differ only in probability, which Spark ML's classifiers merge.
+"""
+
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from typing import Any, NamedTuple, Self
+from functools import cached_property
+from typing import Any, Self
 
-from pyspark.ml import Estimator, Model, classification
+from pyspark.ml import Estimator, Model, classification, regression
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.columns import constant
+from ebbtide.modeling.arrays import TreeArrays
 from ebbtide.modeling.encoding import TreeEncoding
 from ebbtide.operators.checks import require_columns
 from ebbtide.sources import files
-from ebbtide.sources.scratch import tidy_working_tables, working_path
 
 BOOSTED_TREES = "boosted_trees"
 RANDOM_FOREST = "random_forest"
@@ -20,26 +27,33 @@ DECISION_TREE = "decision_tree"
 
 TREE_MODELS = {
     BOOSTED_TREES: classification.GBTClassificationModel,
-    RANDOM_FOREST: classification.RandomForestClassificationModel,
-    DECISION_TREE: classification.DecisionTreeClassificationModel,
+    RANDOM_FOREST: regression.RandomForestRegressionModel,
+    DECISION_TREE: regression.DecisionTreeRegressionModel,
 }
 
 # Working columns of the Spark ML models; they never reach a result.
 _INPUTS, _LABEL, _WEIGHT = "_inputs", "_label", "_weight"
-_OUTPUTS = _MARGINS, _PROBABILITIES, _CLASS = "_margins", "_probabilities", "_class"
+_OUTPUTS = _MARGINS, _PREDICTION, _LEAVES = "_margins", "_prediction", "_leaves"
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Spark ML grows no tree beyond this many levels.
 DEEPEST_TREE = 30
 
+# Boosting cuts the lineage of its residuals after this many trees.
+_TREES_PER_CHECKPOINT = 20
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Settings of the tree families. Every level of a boosted tree is one pass over the rows.
 
-    ``row_share`` and ``feature_share`` are sampled per tree and per split. ``balanced`` weights
-    both classes equally, in every family, and ``ridge`` is the penalty of the logistic one.
+    ``row_share`` and ``feature_share`` are sampled per tree and per split. A split must remove
+    ``min_gain`` of its node's variance, and no tree has more than ``max_leaves``. ``balanced``
+    weights both classes equally, in every family, and ``ridge`` is the penalty of the logistic one.
+
+    The samples of a forest depend on its size. It is grown to ``grown_trees`` if that is more than
+    ``n_trees``, and then cut back, so that forests of several sizes can come from one fit.
     """
 
     n_trees: int = 10
@@ -51,89 +65,121 @@ class TreeSettings:
     balanced: bool = False
     seed: int = 42
     ridge: float = 1.0
+    max_leaves: int | None = None
+    min_gain: float = 0.0
+    grown_trees: int = 0
 
     def __post_init__(self) -> None:
         if self.max_depth > DEEPEST_TREE:
             raise ValueError(f"trees have at most {DEEPEST_TREE} levels, got {self.max_depth}")
+        if self.max_leaves is not None and self.max_leaves < 3:
+            raise ValueError(f"max_leaves must be at least 3, got {self.max_leaves}")
 
 
-class Node(NamedTuple):
-    """A node of a boosted tree. A leaf has no children, and adds ``value`` to the log-odds.
-
-    Other nodes send a row ``left`` if its input is among ``split``, or at most its one value.
-    """
+@dataclass(frozen=True)
+class Examples:
+    """Labelled input vectors, from which any of their features can be fitted."""
 
-    value: float
-    left: int
-    right: int
-    feature: int
-    categorical: bool
-    split: Sequence[float]
+    encoding: TreeEncoding
+    vectors: DataFrame
 
-    @property
-    def is_leaf(self) -> bool:
-        return self.left < 0
+    @classmethod
+    def of(cls, rows: DataFrame, encoding: TreeEncoding, label: str) -> Self:
+        labels = F.col(label).alias(_LABEL, metadata=_TWO_CLASSES)
+        return cls(encoding, rows.select(_input_vector(encoding), labels))
 
+    def checkpoint(self) -> Self:
+        """The same rows in the same partitions, encoded once for all the fits that follow."""
+        return type(self)(self.encoding, self.vectors.checkpoint())
 
-def encode_examples(
-    rows: DataFrame, encoding: TreeEncoding, label: str, row_weight: Column
-) -> DataFrame:
-    """The input vectors, labels and weights that a fit takes."""
-    labels = F.col(label).alias(_LABEL, metadata=_TWO_CLASSES)
-    return rows.select(_input_vector(encoding), labels, row_weight.alias(_WEIGHT))
+    def only(self, features: tuple[str, ...]) -> Self:
+        if features == self.encoding.features:
+            return self
+        slots = [self.encoding.features.index(name) for name in features]
+        slicer = VectorSlicer(inputCol="_all", outputCol=_INPUTS, indices=slots)
+        vectors = slicer.transform(self.vectors.withColumnRenamed(_INPUTS, "_all"))
+        return type(self)(self.encoding.only(features), vectors)
 
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A fitted tree model that takes plain feature columns."""
+    """A fitted tree model that takes plain feature columns.
+
+    ``kept_trees`` is set for a forest that was cut back.
+    """
 
     family: str
     encoding: TreeEncoding
     model: Model
+    kept_trees: int | None = None
 
     @classmethod
     def fit(
-        cls, family: str, settings: TreeSettings, encoding: TreeEncoding, examples: DataFrame
+        cls,
+        family: str,
+        settings: TreeSettings,
+        examples: Examples,
+        class_weights: tuple[float, float],
     ) -> Self:
-        """Fit on the result of ``encode_examples``."""
-        estimator = _estimator(family, settings)
-        estimator.setFeaturesCol(_INPUTS).setLabelCol(_LABEL).setWeightCol(_WEIGHT)
-        estimator.setRawPredictionCol(_MARGINS).setProbabilityCol(_PROBABILITIES)
-        return cls(family, encoding, estimator.setPredictionCol(_CLASS).fit(examples))
+        """Spark ML cannot count leaves, so ``max_leaves`` sets the share of rows that each needs.
+
+        If a large sample still makes room for too many, the fit is repeated with a greater share.
+        """
+        weight = "IF({} = 0, {!r}D, {!r}D) AS {}".format(_LABEL, *class_weights, _WEIGHT)
+        weighted = examples.vectors.selectExpr(_INPUTS, _LABEL, weight)
+        cut_back = family == RANDOM_FOREST and settings.grown_trees > settings.n_trees
+        leaf_share = 0.0
+        if settings.max_leaves and settings.max_leaves < 2**settings.max_depth:
+            leaf_share = (1 if family == DECISION_TREE else settings.row_share) / settings.max_leaves
+        while True:
+            model = _estimator(family, settings, leaf_share).fit(weighted)
+            fitted = cls(family, examples.encoding, model, settings.n_trees if cut_back else None)
+            if not leaf_share or max(map(len, fitted.arrays.leaf_values())) <= settings.max_leaves:
+                return fitted
+            leaf_share = min(1.25 * leaf_share, (leaf_share + 0.5) / 2)
 
     @property
     def features(self) -> list[str]:
         return list(self.encoding.features)
 
+    @property
+    def output(self) -> str:
+        """What the trees add up to."""
+        return "log_odds" if self.family == BOOSTED_TREES else "proba"
+
+    @cached_property
+    def arrays(self) -> TreeArrays:
+        description = self.model.toDebugString
+        if self.family == BOOSTED_TREES:
+            # Spark's boosting works on half the log-odds.
+            weights = [2 * weight for weight in self.model.treeWeights]
+            return TreeArrays.parse(description, weights, averaged=False)
+        kept = description.partition(f"Tree {self.kept_trees} ")[0]
+        return TreeArrays.parse(kept, [1.0] * (kept.count("Tree ") + 1), averaged=True)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the churn probability as ``proba``, replacing a column of that name."""
+        applied, output = self._apply(rows)
+        proba = 1 / (1 + F.exp(-output)) if self.family == BOOSTED_TREES else output
+        return applied.withColumn("proba", proba).drop(_INPUTS, *_OUTPUTS)
+
+    def with_output(self, rows: DataFrame) -> DataFrame:
+        """Add the column that ``output`` names."""
+        applied, output = self._apply(rows)
+        return applied.withColumn(self.output, output).drop(_INPUTS, *_OUTPUTS)
+
+    def _apply(self, rows: DataFrame) -> tuple[DataFrame, Column]:
         require_columns(rows, self.features, "the table to score")
-        predicted = self.model.transform(rows.select("*", _input_vector(self.encoding)))
-        proba = vector_to_array(F.col(_PROBABILITIES))[1]
-        return predicted.withColumn("proba", proba).drop(_INPUTS, *_OUTPUTS)
-
-    def trace(self, rows: DataFrame) -> DataFrame:
-        """Add boosted trees' ``log_odds`` and the ``leaves`` reached, numbered from the left."""
-        inputs = rows.select("*", _input_vector(self.encoding))
-        traced = self.model.transform(inputs, {self.model.leafCol: "leaves"})
-        half_log_odds = vector_to_array(F.col(_MARGINS))[1]
-        outputs = {"log_odds": 2 * half_log_odds, "leaves": vector_to_array(F.col("leaves"))}
-        return traced.withColumns(outputs).drop(_INPUTS, *_OUTPUTS)
-
-    def read_nodes(self, spark: SparkSession) -> list[list[Node]]:
-        """Each boosted tree's nodes in preorder, from the table that Spark ML saves them in."""
-        with tidy_working_tables(spark):
-            path = working_path(spark, "trees")
-            self.model.save(path)
-            saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-        weights = self.model.treeWeights
-        trees = [[] for _ in weights]
-        for node in sorted(saved, key=lambda node: node.id):
-            # Spark's boosting works on half the log-odds.
-            value, split = 2 * weights[node.treeID] * node.prediction, node.split
-            test = split.featureIndex, split.numCategories > 0, split.leftCategoriesOrThreshold
-            trees[node.treeID].append(Node(value, node.leftChild, node.rightChild, *test))
-        return trees
+        applied = self.model.transform(rows.select("*", _input_vector(self.encoding)))
+        if self.family == BOOSTED_TREES:
+            return applied, 2 * vector_to_array(F.col(_MARGINS))[1]
+        mean = F.col(_PREDICTION)
+        if self.kept_trees:
+            values = constant(self.arrays.leaf_values(), "array<array<double>>")
+            leaves = F.slice(vector_to_array(F.col(_LEAVES)), 1, self.kept_trees)
+            votes = F.zip_with(values, leaves, lambda tree, leaf: F.get(tree, leaf.cast("int")))
+            mean = F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / self.kept_trees
+        return applied, F.least(F.greatest(mean, F.lit(0.0)), F.lit(1.0))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the splits remove."""
@@ -142,33 +188,48 @@ class TreeClassifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.model.save(f"{path}/trees")
-        description = {"family": self.family, "encoding": asdict(self.encoding)}
+        description = {
+            "family": self.family,
+            "encoding": asdict(self.encoding),
+            "kept_trees": self.kept_trees,
+        }
         files.write_json(spark, f"{path}/model.json", description)
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any], path: str) -> Self:
         model = TREE_MODELS[saved["family"]].load(f"{path}/trees")
-        return cls(saved["family"], TreeEncoding(**saved["encoding"]), model)
+        return cls(saved["family"], TreeEncoding(**saved["encoding"]), model, saved["kept_trees"])
 
 
-def _estimator(family: str, settings: TreeSettings) -> Estimator:
+def _estimator(family: str, settings: TreeSettings, leaf_share: float) -> Estimator:
     tree = {
+        "featuresCol": _INPUTS,
+        "labelCol": _LABEL,
+        "weightCol": _WEIGHT,
+        "predictionCol": _PREDICTION,
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
+        "minWeightFractionPerNode": leaf_share,
+        "minInfoGain": settings.min_gain,
         "seed": settings.seed,
     }
     if family == DECISION_TREE:
-        return classification.DecisionTreeClassifier(**tree)
+        return regression.DecisionTreeRegressor(**tree)
     ensemble = {
         "subsamplingRate": settings.row_share,
         "featureSubsetStrategy": str(float(settings.feature_share)),
         **tree,
     }
     if family == RANDOM_FOREST:
-        return classification.RandomForestClassifier(numTrees=settings.n_trees, **ensemble)
-    return classification.GBTClassifier(
-        maxIter=settings.n_trees, stepSize=settings.learning_rate, **ensemble
+        size = max(settings.n_trees, settings.grown_trees)
+        return regression.RandomForestRegressor(numTrees=size, leafCol=_LEAVES, **ensemble)
+    boosting = classification.GBTClassifier(
+        maxIter=settings.n_trees,
+        stepSize=settings.learning_rate,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
+        **ensemble,
     )
+    return boosting.setRawPredictionCol(_MARGINS).setProbabilityCol("")
 
 
 def _input_vector(encoding: TreeEncoding) -> Column:
@@ -181,4 +242,5 @@ def _input_vector(encoding: TreeEncoding) -> Column:
         else:
             attributes.setdefault("numeric", []).append({"idx": index})
     metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(encoding.features)}}
-    return array_to_vector(F.array(*encoding.inputs())).alias(_INPUTS, metadata=metadata)
+    inputs = F.expr(f"array({', '.join(encoding.inputs())})")
+    return array_to_vector(inputs).alias(_INPUTS, metadata=metadata)

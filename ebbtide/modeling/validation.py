@@ -3,17 +3,15 @@
 import time
 from collections.abc import Collection, Mapping, Sequence
 from itertools import product
-from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.evaluation.ranking import CLASSES, evaluate, metrics, tally_classes
+from ebbtide.evaluation.ranking import evaluate
 from ebbtide.modeling.classifier import Recipe, Trainer
 from ebbtide.modeling.folds import FOLD, Folds, assign_folds, lay_out
-from ebbtide.modeling.trees import TreeSettings
-from ebbtide.operators.ordered import bounded_running_totals, running_totals
+from ebbtide.operators.ordered import running_totals
 from ebbtide.operators.reshape import small_table, stack, union_all
 from ebbtide.session import map_concurrently
 from ebbtide.settings import COHORT, KEY, SELLER, STATE, TARGET
@@ -35,11 +33,6 @@ BY_GROUP, ROLLING = "state", "rolling"
 # These schemes' members are all there are, so their deviation is the population's, not a sample's.
 COMPLETE_SCHEMES = ("fold", "train_vs_oof", "pooled", ROLLING)
 
-# Screens fit these for hundreds of candidates: few trees, but deep enough for interactions.
-SCREENING_TREES = TreeSettings(n_trees=3, learning_rate=0.4, max_depth=3)
-SINGLE_FEATURE_TREES = TreeSettings(n_trees=2, learning_rate=0.4, max_depth=2)
-CONCURRENT_SCREENINGS = 4
-
 _ROLLING_BOUNDS = "split_index int, train_start int, train_end int, test_start int, test_end int"
 _LEARNING_CURVE = """pct int, fold int, n_train bigint, n_test bigint, train_accuracy double,
     test_accuracy double, fit_seconds double, score_seconds double"""
@@ -77,7 +70,7 @@ def holdouts(
         found.append(Holdout(trainer, folds.rows.where(F.col(FOLD) == fold), unseen))
     if ROLLING in schemes:
         cohorts = [row[COHORT] for row in history.select(COHORT).distinct().collect()]
-        found += _in_time(history, rolling_windows(cohorts))
+        found += _in_time(history, rolling_windows(cohorts), folds.partitions)
     return [holdout for holdout in found if holdout.members]
 
 
@@ -87,21 +80,6 @@ def memberships(members: Mapping[str, str]) -> Column:
     return F.expr(f"explode(map({pairs})) AS (scheme, member)")
 
 
-def screening_aucs(
-    folds: Folds, feature_sets: Sequence[Sequence[str]], trees: TreeSettings = SCREENING_TREES
-) -> list[float]:
-    """For each set of features, the mean AUC of a few small trees on the folds they never saw."""
-
-    def judge(features: Sequence[str]) -> float:
-        predictions = folds.out_of_fold(Recipe(features, trees), [FOLD, TARGET])
-        # Such small trees give a few hundred distinct probabilities at most.
-        tallies = tally_classes(predictions, [FOLD], "proba").coalesce(1)
-        counts = bounded_running_totals(tallies, [FOLD], ["value"], CLASSES)
-        return fmean(row.auc for row in counts.groupBy(FOLD).agg(*metrics("auc")).collect())
-
-    return map_concurrently(folds.rows.sparkSession, judge, feature_sets, CONCURRENT_SCREENINGS)
-
-
 def cross_validate(
     folds: Folds, recipe: Recipe, schemes: Collection[str] = STABILITY_SCHEMES
 ) -> DataFrame:
@@ -134,11 +112,13 @@ def rolling_windows(
     return [(cohorts[at : at + length], cohorts[at + length :][:test_cohorts]) for at in starts]
 
 
-def _in_time(rows: DataFrame, windows: Sequence[tuple[list[int], list[int]]]) -> list[Holdout]:
+def _in_time(
+    rows: DataFrame, windows: Sequence[tuple[list[int], list[int]]], partitions: int | None
+) -> list[Holdout]:
     def of(cohorts: list[int]) -> DataFrame:
         return laid_out.where(F.col(COHORT).isin(cohorts))
 
-    laid_out = lay_out(rows) if windows else rows
+    laid_out = lay_out(rows, partitions) if windows else rows
     return [
         Holdout(Trainer(of(train)), of(test), {ROLLING: str(split)})
         for split, (train, test) in enumerate(windows)
@@ -146,7 +126,11 @@ def _in_time(rows: DataFrame, windows: Sequence[tuple[list[int], list[int]]]) ->
 
 
 def validate_over_time(
-    rows: DataFrame, recipe: Recipe, splits: int = 5, test_cohorts: int = 3
+    rows: DataFrame,
+    recipe: Recipe,
+    splits: int = 5,
+    test_cohorts: int = 3,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Back-test on windows that roll forward one cohort at a time, each tested on what follows it.
 
@@ -161,7 +145,7 @@ def validate_over_time(
     def predict(holdout: Holdout) -> DataFrame:
         return holdout.trainer.fit(recipe).predict(holdout.tested)
 
-    if in_time := _in_time(rows.select(*KEY, TARGET, *recipe.features), windows):
+    if in_time := _in_time(rows.select(*KEY, TARGET, *recipe.features), windows, partitions):
         predictions = dict(enumerate(map_concurrently(spark, predict, in_time)))
         measured = evaluate(stack(predictions, "split"), ["split"], ["n", "auc"])
         for split, n_test, auc in sorted(measured.collect()):
@@ -175,7 +159,11 @@ def validate_over_time(
 
 
 def accuracy_by_training_size(
-    rows: DataFrame, recipe: Recipe, folds: int, percents: Sequence[int] = (10, 33, 55, 78, 100)
+    rows: DataFrame,
+    recipe: Recipe,
+    folds: int,
+    percents: Sequence[int] = (10, 33, 55, 78, 100),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Training and test accuracy per fold when only the earliest part of the other folds trains.
 
@@ -184,7 +172,7 @@ def accuracy_by_training_size(
     in_others = {f"beside_{fold}": (F.col(FOLD) != fold).cast("int") for fold in range(folds)}
     folded = assign_folds(rows, folds).withColumns(in_others)
     ranks = running_totals(folded, [], [COHORT, SELLER], list(in_others))
-    ranked = lay_out(rows.select(*KEY, TARGET, *recipe.features).join(ranks, KEY))
+    ranked = lay_out(rows.select(*KEY, TARGET, *recipe.features).join(ranks, KEY), partitions)
     earliest = "beside_{1} = 1 AND 100 * cum_beside_{1} <= {0} * total_beside_{1}"
     parts = {point: earliest.format(*point) for point in product(percents, range(folds))}
     sizes = ranked.selectExpr(

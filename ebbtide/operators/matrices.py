@@ -1,35 +1,66 @@
-"""Matrix products over all rows, for statistics that would need thousands of SQL aggregates."""
+"""Matrix arithmetic over all rows, for work that would need thousands of SQL expressions."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+type Shape = tuple[int, ...]
+
 
 def sum_over_batches(
-    numbers: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+    numbers: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], shape: Shape
 ) -> np.ndarray:
-    """Add up ``summarise(batch)`` over all batches of a frame of doubles; null arrives as NaN.
+    """Add up ``summarise(batch)`` over all batches of a frame of numbers; null arrives as NaN.
 
     Each task emits one array of ``shape`` and Spark adds those cell by cell, so what is collected
     depends neither on the number of rows nor on the number of tasks.
     """
-    size = math.prod(shape)
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum((summarise(batch.to_numpy(dtype=float)) for batch in batches), np.zeros(shape))
-        yield pd.DataFrame({"cell": np.arange(size), "amount": total.ravel()})
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            total += summarise(np.array(columns, dtype=float).T)
+        filled = np.flatnonzero(total)
+        yield pa.record_batch({"cell": filled, "amount": total.ravel()[filled]})
 
     cells = (
         numbers.toDF(*(f"x{index}" for index in range(len(numbers.columns))))
-        .mapInPandas(partial_sums, "cell bigint, amount double")
+        .mapInArrow(partial_sums, "cell bigint, amount double")
         .groupBy("cell")
         .agg(F.sum("amount").alias("amount"))
         .toArrow()
     )
-    totals = np.zeros(size)
+    totals = np.zeros(math.prod(shape))
     totals[cells["cell"].to_numpy()] = cells["amount"].to_numpy()
     return totals.reshape(shape)
+
+
+def sum_each_over_batches(
+    numbers: DataFrame,
+    summarise: Callable[[np.ndarray], Iterable[np.ndarray]],
+    shapes: Sequence[Shape],
+) -> list[np.ndarray]:
+    """``sum_over_batches`` for several arrays of different shapes, in the same pass."""
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+
+    def end_to_end(batch: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.ravel(summary) for summary in summarise(batch)])
+
+    totals = np.split(sum_over_batches(numbers, end_to_end, (int(ends[-1]),)), ends[:-1])
+    return [total.reshape(shape) for total, shape in zip(totals, shapes, strict=True)]
+
+
+def map_batches(function: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str]) -> Column:
+    """An array of doubles per row, computed from a matrix of the SQL expressions ``inputs``."""
+
+    def apply(lists: pa.Array) -> pa.Array:
+        result = function(lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1))
+        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
+        return pa.ListArray.from_arrays(offsets, result.ravel())
+
+    return F.arrow_udf(apply, "array<double>")(F.expr(f"array({', '.join(inputs)})"))

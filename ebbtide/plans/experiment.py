@@ -28,7 +28,7 @@ SCORE_BANDS = 9
 def report_experiment(
     store: Store, rows: DataFrame, recipe: Recipe, settings: Settings
 ) -> DataFrame:
-    """Evaluate boosted trees in-sample ('train'), out of fold ('dev') and out of time ('oot').
+    """Evaluate a recipe in-sample ('train'), out of fold ('dev') and out of time ('oot').
 
     ``rows`` is a stored table of labelled feature rows. All reports are replaced together, and the
     one returned holds every prediction with its score, its band and its point on the ROC and
@@ -56,7 +56,9 @@ def report_experiment(
     monthly, unseen = ["n", "churn_rate", "auc", "ks"], scored.where(F.col(SPLIT) != "train")
     outcomes = F.count("*").alias("n"), F.avg(TARGET).alias("churn_rate")
     reports = {
-        "learning_curve": lambda: accuracy_by_training_size(training, recipe, settings.folds),
+        "learning_curve": lambda: accuracy_by_training_size(
+            training, recipe, settings.folds, partitions=folds.partitions
+        ),
         "attributions": attributions,
         "predictions": lambda: scored.join(at_proba, [SPLIT, "proba"]),
         "metrics": lambda: counts.groupBy(SPLIT).agg(*overall),

@@ -18,12 +18,15 @@ from ebbtide.functions.months import cohort_range
 from ebbtide.modeling import screens
 from ebbtide.modeling.attribution import Explainer
 from ebbtide.modeling.churn_model import ChurnModel
-from ebbtide.modeling.classifier import Recipe, Trainer, load_classifier
+from ebbtide.modeling.classifier import FAMILIES, Recipe, Trainer, load_classifier
 from ebbtide.modeling.folds import lay_out
+from ebbtide.modeling.logistic import LOGISTIC_REGRESSION
+from ebbtide.modeling.queries import family_recipe
+from ebbtide.modeling.spaces import DEFAULT_SPACES, SearchSpace
 from ebbtide.modeling.trees import RANDOM_FOREST, TreeSettings
 from ebbtide.operators.checks import require_rows, rows_per_key
 from ebbtide.operators.reshape import small_table, stack
-from ebbtide.plans import experiment, monitoring, scoring, sources, training
+from ebbtide.plans import champion, deliveries, experiment, monitoring, scoring, sources, training
 from ebbtide.plans.population import Activity, Population, write_model_table
 from ebbtide.preparation.marketplace import sales
 from ebbtide.session import map_concurrently
@@ -265,7 +268,7 @@ def deploy_model_family(
 ) -> DataFrame:
     """Tune a model family, save the winner with its score map and ratings, and score with it.
 
-    ``ranges`` override those of ``SearchSpace``. Every trial is saved with its objective.
+    ``ranges`` override the family's default ones. Every trial is saved with its objective.
     """
     settings = Settings(
         features=MODEL_FEATURES, family=family, trials=trials, search_ranges=ranges or {}
@@ -274,6 +277,39 @@ def deploy_model_family(
     return scored.select(*KEY, F.lit(family).alias("family"), "objective", *DEPLOYED_OUTPUTS)
 
 
+@tidy_job
+def select_champion_model(
+    spark: SparkSession,
+    data_dir: str,
+    families: Sequence[str] = FAMILIES,
+    spaces: Mapping[str, SearchSpace] = DEFAULT_SPACES,
+    trials: int = DEFAULTS.trials,
+    scheme: str = "cohort",
+    root: str | None = None,
+    fit_partitions: int | None = None,
+) -> DataFrame:
+    """Choose family, settings and features together, and save the most stable model.
+
+    Returns every trial's AUC in each member of the validation ``scheme``, by default each cohort.
+    Families that ``spaces`` does not name keep their default space.
+    """
+    rows = labelled_scores(open_tables(spark, data_dir)).select(*KEY, TARGET, *MODEL_FEATURES)
+    tried = champion.select_champion(
+        Store.open(spark, root),
+        materialize(rows, "labelled"),
+        MODEL_FEATURES,
+        {family: (DEFAULT_SPACES | spaces).get(family) for family in families},
+        scheme,
+        Settings(trials=trials, fit_partitions=fit_partitions),
+    )
+    return tried.selectExpr(
+        *("trial", f"int(member) AS {COHORT}" if scheme == "cohort" else "member", "family"),
+        *("ridge AS penalty", "max_depth", "min_leaf_rows", "max_leaves", "n_trees"),
+        *("learning_rate", "size(features) AS n_features", "array_join(features, ',') AS features"),
+        *("n", "auc", "objective", "is_best", "auc_oot"),
+    )
+
+
 @tidy_job
 def report_model_experiment(
     spark: SparkSession,
@@ -319,6 +355,35 @@ def score_monthly_batch(
     return run.scores.join(run.labels, KEY, "left")
 
 
+@tidy_job
+def score_delivery(
+    spark: SparkSession,
+    delivery_dir: str,
+    root: str,
+    model_path: str | None = None,
+    run_date: date | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The monthly run from just the rows that arrived since the last, without rebuilding history.
+
+    Brings the store's prepared tables up to date, and then scores and labels as
+    ``score_monthly_batch`` does, by default with the store's own model. The months that changed in
+    each table are stored as the report ``changed_months``. The run can be repeated at any time.
+    """
+    store = Store.open(spark, root)
+    model = ChurnModel.load(spark, model_path or training.model_path(store))
+    shared, delivery = store.within(SOURCES), open_tables(spark, delivery_dir)
+    changes = deliveries.load_delivery(shared, delivery, settings.require_products)
+    shared.write_json(Layer.REPORTING, "changed_months", changes)
+    prepared = shared.tables(Layer.INTERMEDIATE)
+    activity = Activity.of_months(prepared(deliveries.SELLER_MONTHS), settings)
+    cohorts, day = scoring.monthly_cohorts(activity), run_date or date.today()
+    run = scoring.score_cohorts(
+        store.within(SCORING), model, prepared, activity, cohorts, day, settings
+    )
+    return run.scores.join(run.labels, KEY, "left")
+
+
 @tidy_job
 def score_backfill(
     spark: SparkSession,
@@ -388,29 +453,68 @@ def report_target_quality(spark: SparkSession, data_dir: str, root: str | None =
     return monitoring.report_quality(store, _labelled(spark, data_dir), MODEL_FEATURES, PERIODS)
 
 
-def _explain_stored_rows(store: Store, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _training_rows(runs: Tables) -> DataFrame:
+    return labelled_scores(runs).where(PERIODS.in_training()).select(*KEY, TARGET, *MODEL_FEATURES)
+
+
+def _fit_and_save(store: Store, rows: DataFrame, recipe: Recipe) -> str:
+    path = store.path(Layer.MODELS, f"explained_{recipe.family}/{new_version()}")
+    Trainer(rows).fit(recipe).save(store.spark, path)
+    return path
+
+
+def _explain_stored_rows(
+    store: Store, data_dir: str, fit_partitions: int | None
+) -> tuple[DataFrame, DataFrame]:
     """Fit, save and reload boosted trees on past runs' rows, then explain the scored sample."""
     runs = open_tables(store.spark, data_dir)
-    path = store.path(Layer.MODELS, f"explained_trees/{new_version()}")
-    rows = labelled_scores(runs).where(PERIODS.in_training()).select(*KEY, TARGET, *MODEL_FEATURES)
-    rows = lay_out(rows)
-    Trainer(rows).fit(Recipe(MODEL_FEATURES)).save(store.spark, path)
+    rows = lay_out(_training_rows(runs), fit_partitions)
+    path = _fit_and_save(store, rows, Recipe(MODEL_FEATURES))
     explainer = Explainer(load_classifier(store.spark, path), rows)
     reports = store.within(SCORING)
     return monitoring.report_attributions(reports, explainer, issued_scores(runs), DEFAULTS)
 
 
 @tidy_job
-def monitor_attributions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def monitor_attributions(
+    spark: SparkSession, data_dir: str, root: str | None = None, fit_partitions: int | None = None
+) -> DataFrame:
     """Store the attribution reports; returns each sampled prediction's Shapley values."""
-    attributions, _ = _explain_stored_rows(Store.open(spark, root), data_dir)
+    attributions, _ = _explain_stored_rows(Store.open(spark, root), data_dir, fit_partitions)
     return attributions
 
 
 @tidy_job
 def attribution_importance(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, fit_partitions: int | None = None
 ) -> DataFrame:
     """Store the attribution reports; returns the features ranked by month and by period."""
-    _, ranked = _explain_stored_rows(Store.open(spark, root), data_dir)
+    _, ranked = _explain_stored_rows(Store.open(spark, root), data_dir, fit_partitions)
     return ranked.drop("grain")
+
+
+@tidy_job
+def explain_model_families(
+    spark: SparkSession, data_dir: str, root: str | None = None, fit_partitions: int | None = None
+) -> DataFrame:
+    """Explain every scored row under a saved logistic model and a saved forest, side by side.
+
+    The ``linear`` attributions add up to the log-odds, and the ``forest`` ones to the probability.
+    There are no rows unless the training months hold both classes.
+    """
+    store, runs = Store.open(spark, root), open_tables(spark, data_dir)
+    families = {"linear": LOGISTIC_REGRESSION, "forest": RANDOM_FOREST}
+    names = {side: [f"{side}_attribution", f"{side}_base", f"{side}_output"] for side in families}
+    rows = materialize(_training_rows(runs), "training")
+    if not all(Trainer(rows).class_sizes):
+        measures = (f"0D AS {name}" for own in names.values() for name in own)
+        return runs("score_runs").selectExpr(*KEY, "'' AS feature", *measures).limit(0)
+    rows, scores = lay_out(rows, fit_partitions), _scores(spark, data_dir)
+
+    def explain(side: str) -> DataFrame:
+        path = _fit_and_save(store, rows, family_recipe(families[side]))
+        stored = monitoring.explain_saved_model(store.within(SCORING), path, rows, scores, PERIODS)
+        return stored.toDF(*KEY, "feature", *names[side])
+
+    linear, forest = map_concurrently(spark, explain, families)
+    return linear.join(forest, [*KEY, "feature"])

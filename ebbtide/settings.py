@@ -114,7 +114,7 @@ class Settings:
     they are given here. ``audience_filters`` maps flag columns to the values that keep a seller;
     by default a seller needs a delivered order within ``history_months``. ``score_group`` names a
     column for each of whose values scores and ratings are fitted, or limits given.
-    ``search_ranges`` and ``rating_rules`` override fields of ``SearchSpace`` and ``RatingRules``.
+    ``search_ranges`` override the family's ``SearchSpace``, and ``rating_rules`` ``RatingRules``.
     ``fit_partitions`` is the number of tasks of a fit; by default it follows from the row count.
     """
 
@@ -138,7 +138,7 @@ class Settings:
     rating_limits: Sequence[float] | Mapping[str, Sequence[float]] | None = None
     score_group: str | None = None
     family: str = "boosted_trees"
-    search_ranges: Mapping[str, Sequence[float]] = field(default_factory=dict)
+    search_ranges: Mapping[str, Sequence[float] | int] = field(default_factory=dict)
     rating_rules: Mapping[str, Any] = field(default_factory=dict)
     fit_partitions: int | None = None
 

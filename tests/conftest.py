@@ -2,9 +2,14 @@ import os
 
 import pytest
 
+from ebbtide.modeling.folds import Folds
 from ebbtide.session import build_session
+from ebbtide.settings import MODEL_FEATURES, PERIODS
+from ebbtide.sources.history import labelled_scores
 from ebbtide.sources.store import Store
+from ebbtide.sources.tables import open_tables
 from tests.odd_tables import write_odd_tables
+from tests.support import labelled_rows
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +56,17 @@ def odd_data(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def training(data):
+    """The training rows in pandas, with the fold that each belongs in."""
+    rows = labelled_rows(data, "split_name = 'train'")
+    classes = rows.groupby("target_churn")
+    return rows.assign(fold=5 * classes.cumcount() // classes.cohort.transform("size"))
+
+
+@pytest.fixture(scope="session")
+def folds(spark, data):
+    rows = labelled_scores(open_tables(spark, data)).where(PERIODS.in_training())
+    return Folds(rows, MODEL_FEATURES, 5)

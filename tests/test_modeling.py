@@ -1,7 +1,6 @@
-"""Classifiers, cross-validation and searches, by their definitions and by held-out accuracy."""
+"""Classifiers and cross-validation, by their definitions and by held-out accuracy."""
 
-import inspect
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,48 +8,22 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from ebbtide.modeling import queries, search
+from ebbtide.modeling import queries
 from ebbtide.modeling.churn_model import ChurnModel
 from ebbtide.modeling.classifier import FAMILIES, Recipe, Trainer, load_classifier
 from ebbtide.modeling.encoding import kept_levels
 from ebbtide.modeling.folds import Folds
 from ebbtide.modeling.trees import TreeSettings
-from ebbtide.modeling.validation import holdouts, validate_over_time
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.reshape import small_table
-from ebbtide.plans import end_to_end
-from ebbtide.plans import queries as jobs
 from ebbtide.scoring.limits import RatingRules
 from ebbtide.session import configured
-from ebbtide.settings import MODEL_FEATURES, NUMERIC_FEATURES, PERIODS, STATE
-from ebbtide.sources.history import labelled_scores
+from ebbtide.settings import MODEL_FEATURES, NUMERIC_FEATURES, STATE
 from ebbtide.sources.store import Layer
-from ebbtide.sources.tables import open_tables
-from tests.support import assert_same_rows, labelled_rows, pairwise_auc, to_pandas
+from tests.support import assert_same_rows, bar, labelled_rows, pairwise_auc, to_pandas
 
 ORDER = ["cohort", "seller_id"]
 SMALL_TREES = TreeSettings(n_trees=2, max_depth=2)
-SMALL_SPACE = search.SearchSpace(n_trees=(2, 4), max_depth=(2, 3), feature_share=(0.6, 0.8))
-
-
-@pytest.fixture(scope="module")
-def training(data):
-    """The training rows in pandas, with the fold that each belongs in."""
-    rows = labelled_rows(data, "split_name = 'train'")
-    classes = rows.groupby("target_churn")
-    return rows.assign(fold=5 * classes.cumcount() // classes.cohort.transform("size"))
-
-
-@pytest.fixture(scope="module")
-def folds(spark, data):
-    rows = labelled_scores(open_tables(spark, data)).where(PERIODS.in_training())
-    return Folds(rows, MODEL_FEATURES, 5)
-
-
-def bar(rows):
-    """A model should rank about as well as the best-known single feature does alone."""
-    recency = rows.ord_recency_m9.where(np.isfinite(rows.ord_recency_m9))
-    return pairwise_auc(rows.target_churn, recency) - 0.05
 
 
 @pytest.mark.parametrize(
@@ -88,6 +61,25 @@ def test_unknown_families_and_missing_models_are_refused(spark, tmp_path):
         load_classifier(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("family", FAMILIES[:3])
+def test_no_tree_has_more_than_its_leaves(folds, family):
+    def most_leaves(**limits):
+        settings = TreeSettings(n_trees=2, max_depth=6, min_leaf_rows=1, row_share=0.5, **limits)
+        return max(map(len, folds.fit(Recipe(MODEL_FEATURES, settings, family)).arrays.leaf_values()))
+
+    assert 2 < most_leaves(max_leaves=6) <= 6 < most_leaves()
+
+
+def test_a_forest_that_was_cut_back_is_saved_as_such(spark, folds, tmp_path):
+    whole = TreeSettings(n_trees=9, feature_share=0.3)
+    recipes = (Recipe(MODEL_FEATURES, each, "random_forest") for each in (whole, replace(whole, n_trees=2, grown_trees=9)))
+    grown, cut = map(folds.fit, recipes)
+    cut.save(spark, str(tmp_path))
+    loaded = load_classifier(spark, str(tmp_path))
+    assert loaded.arrays.leaf_values() == grown.arrays.leaf_values()[:2]
+    assert_same_rows(*(m.predict(folds.rows).select(*ORDER, "proba") for m in (loaded, cut)), 0, 0)
+
+
 def test_balancing_weighs_both_classes_equally(spark):
     rarely_churning = [(1.0, float(n < 10)) for n in range(100)]
     rows = small_table(spark, rarely_churning, "x double, target_churn double")
@@ -182,89 +174,6 @@ def test_learning_curve_sizes_and_accuracy(spark, data, training):
         assert point.pct < 100 or point.test_accuracy > max(own.mean(), 1 - own.mean()) - 0.05
 
 
-def test_drawn_settings_are_repeatable_distinct_and_within_their_ranges():
-    drawn = search.FULL_SPACE.draw(100, seed=42)
-    assert drawn == search.FULL_SPACE.draw(100, seed=42) != search.FULL_SPACE.draw(100, seed=1)
-    assert len(set(drawn)) == 100 and sum(settings.balanced for settings in drawn) == 50
-    assert max(each.n_trees for each in drawn) > 80 and max(each.max_depth for each in drawn) > 22
-    for trials in (2, 7, 30):
-        assert len(set(SMALL_SPACE.draw(trials, seed=42))) == trials
-    for name, (low, high) in asdict(search.FULL_SPACE).items():
-        assert all(low <= getattr(settings, name) <= high for settings in drawn)
-
-
-def test_every_trial_has_its_own_settings_with_even_depths_and_tree_counts():
-    drawn = pd.DataFrame(map(asdict, search.FULL_SPACE.draw(100, seed=42)))
-    assert set(drawn[["learning_rate", "row_share", "feature_share"]].nunique()) == {100}
-    assert set(drawn.max_depth) == set(range(2, 31))
-    assert drawn.max_depth.median() == pytest.approx(16, abs=1)
-    assert drawn.n_trees.median() == pytest.approx(51, abs=1)
-
-
-def test_search_marks_and_saves_the_best_trial(spark, data, training, store):
-    result = queries.hyperparameter_search(spark, data, 3, SMALL_SPACE, store.root)
-    result = to_pandas(result, "trial")
-    aucs = result[["auc_train", "auc_oof"]]
-    np.testing.assert_allclose(result.objective, aucs.mean(axis=1) - 2 * aucs.std(axis=1, ddof=0))
-    (best,) = result[result.is_best].itertuples()
-    assert best.trial == result.objective.idxmax() and best.auc_oof > bar(training)
-    assert store.read_json(Layer.MODEL_INPUT, "tree_settings")["row_share"] == best.row_share
-
-
-def test_every_tuning_entry_point_defaults_to_a_hundred_trials():
-    searches = (queries.hyperparameter_search, queries.search_with_feature_subsets)
-    for job in (*searches, queries.search_by_scheme, jobs.deploy_model_family):
-        assert inspect.signature(job).parameters["trials"].default == 100
-    for job in (jobs.train_churn_model, end_to_end.run):
-        assert inspect.signature(job).parameters["settings"].default.trials == 100
-
-
-def test_trials_equal_their_own_fits_under_every_scheme(spark, data, folds, store):
-    result = queries.search_by_scheme(spark, data, 4, space=SMALL_SPACE, root=store.root)
-    result = to_pandas(result, "trial", "scheme", "member")
-    drawn = SMALL_SPACE.draw(4, seed=42)
-    assert result.row_share.unique().tolist() == [settings.row_share for settings in drawn]
-
-    recipe, labelled = Recipe(MODEL_FEATURES, drawn[0]), labelled_scores(open_tables(spark, data))
-    predicted = to_pandas(folds.out_of_fold(recipe), "fold").assign(pooled="all")
-    members = {"fold": "fold", "cohort": "cohort", "state": STATE, "pooled": "pooled"}
-    expected = {
-        scheme: [pairwise_auc(own.target_churn, own.proba) for _, own in predicted.groupby(column)]
-        for scheme, column in members.items()
-    }
-    expected["rolling"] = to_pandas(validate_over_time(labelled, recipe), "split_index").auc
-    assert set(result.scheme) == set(expected)
-    for scheme, rows in result.groupby("scheme"):
-        aucs, first = expected[scheme], rows[rows.trial == 0]
-        deviation = np.std(aucs, ddof=scheme in ("cohort", "state"))
-        np.testing.assert_allclose(first.auc, aucs)
-        np.testing.assert_allclose(first.objective, np.mean(aucs) - 2 * deviation)
-        best = rows.loc[rows.objective.idxmax()]
-        assert rows.is_best.tolist() == (rows.trial == best.trial).tolist()
-        saved = store.read_json(Layer.MODEL_INPUT, f"tree_settings_by_{scheme}")
-        assert (saved["n_trees"], saved["row_share"]) == (best.n_trees, best.row_share)
-
-
-def test_objectives_without_penalty_and_schemes_without_their_input(folds):
-    trial = search.Trial(SMALL_TREES, {"state": {"QA": search.Tested(10, 0.7)}})
-    assert (trial.objective("state"), trial.objective("state", penalised=False)) == (None, 0.7)
-    assert (search.best_index([None, 0.5, 0.5]), search.best_index([None])) == (1, None)
-    for schemes, complaint in {("state",): "group column", ("weekly",): "choose"}.items():
-        with pytest.raises(ValueError, match=complaint):
-            holdouts(folds, schemes)
-
-
-def test_subset_search_keeps_the_most_important_features(spark, data, training):
-    result = queries.search_with_feature_subsets(spark, data, 4, SMALL_SPACE)
-    result = to_pandas(result, "feature").sort_values("importance", ascending=False, kind="stable")
-    for _, trial in result.groupby("trial"):
-        (size,) = set(trial.n_features)
-        assert size >= 10 and trial.selected.tolist() == [True] * size + [False] * (17 - size)
-    assert result.n_features.nunique() == 4
-    assert set(result.auc_oof[result.is_best]) == {result.auc_oof.max()}
-    assert result.auc_oof.max() > bar(training)
-
-
 def test_model_families_are_compared_on_the_same_rows(spark, data, training, store):
     result = to_pandas(queries.compare_model_families(spark, data, root=store.root), "family")
     later = labelled_rows(data, "split_name = 'oot'")
