@@ -4,10 +4,13 @@ import codecs
 import json
 import os
 import string
+from collections.abc import Callable
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ebbtide.llm.arrays import Ragged, offsets_of, utf8
@@ -96,6 +99,20 @@ class TextEncoder:
         self._pieces, self._ids = pa.array([], pa.string()), Ragged.from_lists([], np.uint32)
 
 
+def share_encoder(spark: SparkSession, tokenizer_file: str | Path) -> Callable[[], TextEncoder]:
+    """A function that gives a task its worker's encoder. Executors do not need the file."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> TextEncoder:
+        # A worker keeps its copy of the broadcast between tasks, and with it the encoder's cache.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def _concatenate(parts: list[Ragged]) -> Ragged:
     lengths = np.concatenate([part.lengths for part in parts])
     return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
