@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.chat import rotate_perspectives
 from ebbtide.llm.decontamination import find_contamination
+from ebbtide.llm.importance import fit_importance
 from ebbtide.llm.jaccard_join import jaccard_groups
 from ebbtide.llm.line_dedup import dedup_lines
 from ebbtide.llm.mixing import Mixture, plan_mixture
+from ebbtide.llm.packing import Limits, pack_examples
 from ebbtide.llm.pii import fit_pii_detector
 from ebbtide.llm.quality import fit_quality_model, ratings_from_labels
 from ebbtide.llm.rows import store
@@ -28,6 +30,10 @@ N_SHARDS = 40
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
+# Plain documents bear loss on every token, and are separated by another id than in token files.
+SEQUENCE_LIMITS = Limits(tokens=1024, segments=64, loss_tokens=1024)
+SEPARATOR_ID = 0
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data as ``kind:start:end`` spans.
@@ -141,12 +147,33 @@ def export_token_ids(
     """
     spark = docs.sparkSession
     path = path or scratch_path(spark, "token-ids")
-    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(docs, path, tokenizer_file, END_ID)
+    write_token_files(docs, path, _tokenizer_file(tokenizer_dir), END_ID)
     return read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1024 tokens."""
+    docs, tokenizer_file = _documents(spark, data_dir), _tokenizer_file(tokenizer_dir)
+    return pack_examples(docs, tokenizer_file, SEPARATOR_ID, SEQUENCE_LIMITS).select(
+        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")),
+        *("doc_tokens", "sequence_id", "offset", "n_loss"),
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if among the 5% drawn."""
+    docs, target = _documents(spark, data_dir), open_tables(spark, data_dir)("benchmark")
+    drawn = fit_importance(docs, target).draw(docs, percent=5, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def _tokenizer_file(tokenizer_dir: str | None) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_tables(spark, data_dir)("documents")
