@@ -27,9 +27,17 @@ class ChatTemplate:
     closing: str = "<|im_end|>"
     gap: str = "\n"
 
+    def escape(self, text: Column, *further: str) -> Column:
+        """Defuse the markers in a text: their first character becomes a reference, like ``&#60;``."""
+        for marker in filter(None, (self.opening, self.closing, *further)):
+            text = F.replace(text, F.lit(marker), F.lit(f"&#{ord(marker[0])};{marker[1:]}"))
+        return text
+
 
 def rotate_perspectives(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), segment_chars: int = 65_536
+    conversations: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    segment_chars: int | None = None,
 ) -> DataFrame:
     """Turn rows of (``conv_id``, ``turn``, ``role``, ``text``) into one example per participant.
 
@@ -37,16 +45,18 @@ def rotate_perspectives(
     ``perspective`` their own turns have the role 'assistant', and the others' turns are from users
     who carry their name. Returns ``conv_id``, ``perspective``, ``segment``, the ``messages``, the
     rendered ``text`` and its ``loss_spans``: the code point ranges [``start``, ``stop``) of the
-    participant's own words and closing markers.
+    participant's own words and closing markers. Markers within texts and names are escaped, so that
+    nobody can forge a turn.
 
-    A conversation of more than about ``segment_chars`` characters continues, between turns, in
-    further rows with ascending ``segment``, so no task ever holds a long one whole. The texts of
-    a perspective's segments add up to the whole dialogue.
+    An example is a whole dialogue, however long, with the ``segment`` 0, so each must fit in a
+    task. If they may not, set ``segment_chars``: a conversation of more than about that many
+    characters then continues, between turns, in further segments. Each of them repeats the first
+    system turn, and ``trainable`` is false for those in which the participant says nothing.
 
     Turns are ordered by number, null last, and ties by role and a hash of the text. A repeated
     row is one turn. A null text is empty. A null role is a user named 'unknown', who gets no
     perspective. Rows with a null ``conv_id`` form one conversation. A conversation without
-    participants gives no rows. Other columns are ignored.
+    participants gives no rows, and nor does an empty table. Other columns are ignored.
     """
     content = F.coalesce("text", F.lit(""))
     turns = conversations.select(
@@ -59,18 +69,45 @@ def rotate_perspectives(
         ).alias("place"),
         content.alias("content"),
     )
+    seated = _seat_whole(turns) if segment_chars is None else _seat_in_segments(turns, segment_chars)
+    examples = seated.select("conversation.conv_id", "perspective", "segment", "turns")
+    return _render(examples.withColumn("messages", F.transform("turns", _message)), template)
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_set(F.struct("place", "content"))).alias("turns")
+
+
+def _participants() -> Column:
+    return F.array_distinct(F.filter("turns.place.speaker", lambda name: name != SYSTEM))
+
+
+def _seat_whole(turns: DataFrame) -> DataFrame:
+    """Every conversation's ``turns``, once for each ``perspective``."""
+    dialogues = turns.groupBy("conversation").agg(_in_order())
+    return dialogues.select("*", F.expr("0L AS segment"), F.explode(_participants()).alias("perspective"))
+
+
+def _seat_in_segments(turns: DataFrame, segment_chars: int) -> DataFrame:
+    """Every segment's ``turns``, once for each ``perspective`` of its whole conversation."""
     cuts = _cut_long_conversations(turns, segment_chars)
     casts = cuts.select("conversation", "place.speaker").where(F.col("speaker") != SYSTEM)
-    own_cast = F.array_distinct(F.filter("turns.place.speaker", lambda name: name != SYSTEM))
-    cast = F.when(F.col("speaker").isNull(), own_cast).otherwise(F.array("speaker"))
-    seated = (
+    cast = F.when(F.col("speaker").isNull(), _participants()).otherwise(F.array("speaker"))
+    prompts = (
+        turns.where(F.col("place.speaker") == SYSTEM)
+        .join(cuts, ["conversation", "place"], "semi")
+        .groupBy("conversation")
+        .agg(F.min(F.struct("place", "content")).alias("prompt"))
+    )
+    return (
         turns.join(cuts, ["conversation", "place"], "left")
         .groupBy("conversation", F.zeroifnull("segment").alias("segment"))
-        .agg(F.sort_array(F.collect_set(F.struct("place", "content"))).alias("turns"))
+        .agg(_in_order())
+        .join(store(prompts, "prompts"), "conversation", "left")
+        .withColumn("turns", F.expr("IF(prompt.place < turns[0].place, array(prompt) || turns, turns)"))
         .join(store(casts.distinct(), "casts"), "conversation", "left")
-        .select("conversation.conv_id", F.explode(cast).alias("perspective"), "segment", "turns")
+        .withColumn("perspective", F.explode(cast))
     )
-    return _render(seated.withColumn("messages", F.transform("turns", _message)), template)
 
 
 def _cut_long_conversations(turns: DataFrame, segment_chars: int) -> DataFrame:
@@ -100,26 +137,31 @@ def _message(turn: Column) -> Column:
 
 
 def _render(examples: DataFrame, template: ChatTemplate) -> DataFrame:
-    def header(message: Column) -> Column:
-        speaker = F.concat_ws(template.name_prefix, message["role"], message["name"])
-        return F.concat(F.lit(template.opening), speaker, F.lit(template.separator))
-
-    def rendered(message: Column) -> Column:
-        return F.concat(header(message), message["content"], F.lit(template.closing + template.gap))
-
-    def advance(so_far: Column, message: Column) -> Column:
-        start = so_far["length"] + F.length(header(message))
-        stop = start + F.length(message["content"]) + len(template.closing)
+    def pieces(message: Column) -> Column:
+        name = template.escape(message["name"], template.separator)
+        speaker = F.concat_ws(template.name_prefix, message["role"], name)
+        return F.struct(
+            F.concat(F.lit(template.opening), speaker, F.lit(template.separator)).alias("header"),
+            F.concat(template.escape(message["content"]), F.lit(template.closing)).alias("body"),
+            (message["role"] == ASSISTANT).alias("trained"),
+        )
+
+    def rendered(turn: Column) -> Column:
+        return F.concat(turn["header"], turn["body"], F.lit(template.gap))
+
+    def advance(so_far: Column, turn: Column) -> Column:
+        start = so_far["length"] + F.length(turn["header"])
+        stop = start + F.length(turn["body"])
         span = F.struct(start.alias("start"), stop.alias("stop"))
         trained = F.array_append(so_far["spans"], span)
-        spans = F.when(message["role"] == ASSISTANT, trained).otherwise(so_far["spans"])
+        spans = F.when(turn["trained"], trained).otherwise(so_far["spans"])
         return F.struct((stop + len(template.gap)).alias("length"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, stop: int>>")
     nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-    return examples.drop("turns").withColumns(
-        {
-            "text": F.concat_ws("", F.transform("messages", rendered)),
-            "loss_spans": F.aggregate("messages", nothing, advance)["spans"],
-        }
-    )
+    outputs = {
+        "text": F.concat_ws("", F.transform("turns", rendered)),
+        "loss_spans": F.aggregate("turns", nothing, advance)["spans"],
+        "trainable": F.array_contains("turns.trained", True),
+    }
+    return examples.withColumn("turns", F.transform("messages", pieces)).withColumns(outputs).drop("turns")
