@@ -4,34 +4,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.components import connected_components
+from ebbtide.llm.edit_bounds import judge_pairs
 from ebbtide.llm.rows import lookup_table, pack, row_key, store, unpack
 from ebbtide.llm.segment_join import allowed_edits, candidate_pairs
 from ebbtide.llm.simhash import BLOCK_BITS, hamming_distance, simhash
+from ebbtide.operators.skew import hot_keys, salted_join
+
+# Lines that share a block by chance differ in half of their other bits.
+MAX_DIFFERING_BITS = 0.4
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
 
-# Words of up to this many bytes recur too often in a line to align two lines by them.
-_SHORT_WORD = 6
-
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.85, n_blocks: int = 6) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_similarity: float = 0.93, n_blocks: int = 12, exact: bool = False
+) -> DataFrame:
     """Keep the first occurrence of every group of similar lines, and remove the others.
 
     A line is normalised to its lower-case words, joined by spaces, and known by a 64-bit hash of
-    these. Any two lines link if one minus their edit distance, as a share of the longer line, is
-    at least ``min_similarity``. Of each connected group, the occurrence with the smallest
-    ``doc_id`` and line number stays. A SimHash of ``n_blocks`` blocks finds the closest links
-    first; it saves work and has no bearing on the result.
+    these. Two lines are candidates if their SimHashes agree in one of ``n_blocks`` blocks and in
+    60% of all bits; by the pigeonhole principle, that is every pair within ``n_blocks - 1`` bits,
+    and it is most similar pairs. Candidates link if one minus their edit distance, as a share of
+    the longer line, is at least ``min_similarity``. Of each connected group, the occurrence with
+    the smallest ``doc_id`` and line number stays.
+
+    The defaults find over nine in ten links. A lower similarity, or a script without spaces, needs
+    more blocks or ``exact``. That adds the segment join, which misses nothing but whose work grows
+    with the square of the lines.
 
     Returns every input row with its ``text`` shortened and with ``removed_lines``, the numbers of
     the lines that went, from 0. Other columns pass through, but for one of that name. Lines end
-    at line feeds, and those without words always stay. Null and empty texts are unchanged. A null
-    id sorts first. Repeats of a row count as one document and all get its result.
+    at line feeds, and those without words always stay. Null and empty texts are unchanged. Very
+    long lines are compared whole, which is slow only for related ones that turn out not to link. A
+    null id sorts first. Repeats of a row count as one document and all get its result. An empty
+    table gives no rows.
     """
     occurrences = store(_occurrences(docs, n_blocks), "line-occurrences")
-    groups = _similar_lines(docs, occurrences, min_similarity, n_blocks * BLOCK_BITS // 4)
-    removals = lookup_table(_removals(occurrences, groups), "removed-lines")
+    groups = _groups_by_simhash(docs, occurrences, min_similarity, n_blocks)
+    if exact:
+        texts = _fetch_texts(docs, occurrences)
+        further = candidate_pairs(_with_group(texts, groups), min_similarity)
+        groups = _merge(groups, _verify(store(further, "line-candidates"), texts, min_similarity))
+    removals = lookup_table(_removals(occurrences, groups.toDF("line", "group")), "removed-lines")
 
     kept = F.filter(F.split("row.text", "\n"), lambda _, no: ~F.array_contains("removed", no))
     shortened = F.when(F.col("removed").isNotNull(), F.concat_ws("\n", kept))
@@ -48,120 +63,122 @@ def _words(line: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, n_blocks: int) -> DataFrame:
-    """The place, the hash ``line`` and the fingerprint of every line that has words."""
+    """The place, the hash ``line``, the ``length`` and the fingerprint of every line with words."""
     lines = (
         docs.select(row_key().alias("key"), "text")
-        .select("key.*", "text")
-        .dropDuplicates(_DOCUMENT)
-        .select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .select("key.*", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
+        .where(F.col("text").rlike(r"(?U)\w"))
         .select(*_PLACE, _words(F.col("text")).alias("words"))
-        .withColumn("line", F.xxhash64("words"))
+        .selectExpr("*", "concat_ws(' ', words) AS text")
+        .selectExpr(*_PLACE, "words", "xxhash64(text) AS line", "length(text) AS length")
     )
-    return simhash(lines, [*_PLACE, "line"], "words", n_blocks)
+    return simhash(lines, [*_PLACE, "line", "length"], "words", n_blocks)
 
 
-def _similar_lines(
-    docs: DataFrame, occurrences: DataFrame, min_similarity: float, max_distance: int
+def _groups_by_simhash(
+    docs: DataFrame, occurrences: DataFrame, min_similarity: float, n_blocks: int
 ) -> DataFrame:
-    """The ``group`` of every ``line`` that links with another.
+    """The connected components of all candidates that link.
 
-    The lines that agree in a SimHash block form a bucket, and are compared with two of their
-    number. That groups a crowd of variants of one line without verifying all of its pairs. The
-    segment join then supplies every pair that could still join two groups.
+    The lines that agree in a block form a bucket, and are first compared with its most frequent one.
+    That groups a crowd of variants without verifying all of its pairs. Then the lines that are
+    still outside a bucket's largest group meet its other lines, so no candidate is passed over
+    that could join two groups.
     """
-    texts = store(_fetch_texts(docs, occurrences.dropDuplicates(["line"])), "line-texts")
-    members = store(_bucket_members(occurrences).drop(*_PLACE), "bucket-members")
-    pairs = members.where("anchor").alias("a").join(members.alias("b"), "bucket")
-    near = pairs.where(hamming_distance("a.fingerprint", "b.fingerprint") <= max_distance)
-    ends = near.select(F.least("a.line", "b.line"), F.greatest("a.line", "b.line")).toDF("a", "b")
-    anchored = connected_components(_verify(ends.where("a != b").distinct(), texts, min_similarity))
 
-    lines = texts.join(anchored.toDF("line", "group"), "line", "left")
-    lines = lines.withColumn("group", F.coalesce("group", "line"))
-    candidates = store(candidate_pairs(lines, min_similarity), "line-candidates")
-    further = _verify(candidates, texts, min_similarity)
-    groups = anchored if further.isEmpty() else connected_components(anchored.union(further))
-    return groups.toDF("line", "group")
+    def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+        a, b = (
+            side.select("bucket", F.struct("line", "group", "length", "fingerprint").alias(name))
+            for side, name in ((left, "a"), (right, "b"))
+        )
+        allowed = allowed_edits("greatest(a.length, b.length)", min_similarity)
+        differing = hamming_distance("a.fingerprint", "b.fingerprint", n_blocks)
+        pairs = (
+            salted_join(a, b, "bucket", hot_keys(left, "bucket"))
+            .where(f"a.group != b.group AND abs(a.length - b.length) <= {allowed}")
+            .where(differing <= MAX_DIFFERING_BITS * BLOCK_BITS * n_blocks)
+            .selectExpr("least(a.line, b.line) AS a", "greatest(a.line, b.line) AS b")
+        )
+        return store(pairs.distinct(), "line-candidates")
+
+    members = _bucket_members(occurrences)
+    alone = members.withColumn("group", F.col("line"))
+    with_anchors = candidates(alone.where("NOT anchor"), alone.where("anchor"))
+    crowded = members.where("NOT anchor AND size > 2")
+    wanted = with_anchors.select(F.explode(F.array("a", "b")).alias("line"))
+    wanted = lookup_table(wanted.union(crowded.select("line")).distinct(), "compared-lines")
+    texts = _fetch_texts(docs, members.join(wanted, "line", "semi"))
+    groups = connected_components(_verify(with_anchors, texts, min_similarity))
+
+    crowded = store(_with_group(crowded.drop(*_PLACE), groups), "crowded-buckets")
+    sizes = crowded.groupBy("bucket", "group").count().groupBy("bucket")
+    largest = sizes.agg(F.max(F.struct("count", "group")).alias("main"), F.count("*").alias("n"))
+    divided = lookup_table(largest.where("n > 1"), "divided-buckets")
+    crowded = store(crowded.join(divided, "bucket"), "divided-members")
+    further = candidates(crowded, crowded.where("group != main.group"))
+    return _merge(groups, _verify(further, texts, min_similarity))
 
 
 def _bucket_members(occurrences: DataFrame) -> DataFrame:
-    """An occurrence of each line of every bucket of several; the first and last are anchors."""
-    entries = occurrences.select("*", F.posexplode("fingerprint").alias("block", "bits")).select(
-        *occurrences.columns, F.expr(f"shiftleft(bigint(block), {BLOCK_BITS}) + bits AS bucket")
+    """An occurrence of each line of every bucket of several, its ``size``, and who is its ``anchor``."""
+    entries = occurrences.select("*", F.explode_outer(F.array_distinct("fingerprint")).alias("bucket"))
+    # Nearly all buckets hold one line, so only they and the line go through the large shuffle.
+    shared = entries.groupBy("bucket").agg(F.expr("min(line) < max(line) AS shared")).where("shared")
+    example = F.min(F.struct(*_PLACE, "length", "fingerprint")).alias("example")
+    members = (
+        entries.join(lookup_table(shared.select("bucket"), "buckets"), "bucket")
+        .groupBy("bucket", "line")
+        .agg(F.count("*").alias("copies"), example)
     )
-    buckets = entries.groupBy("bucket").agg(F.min("line").alias("low"), F.max("line").alias("high"))
-    return (
-        entries.join(lookup_table(buckets.where("low < high"), "buckets"), "bucket")
-        .select(*entries.columns, F.expr("line IN (low, high) AS anchor"))
-        .dropDuplicates(["bucket", "line", "fingerprint"])
+    members = store(members.select("bucket", "line", "copies", "example.*"), "bucket-lines")
+    buckets = members.groupBy("bucket").agg(
+        F.expr("max(struct(copies, line)).line AS commonest"), F.count("*").alias("size")
     )
+    described = members.join(lookup_table(buckets, "anchors"), "bucket")
+    return described.withColumn("anchor", F.expr("line = commonest")).drop("copies", "commonest")
 
 
-def _fetch_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The normalised ``text`` of each given ``line``, read from its given place."""
-    wanted = lines.groupBy(F.struct(*_DOCUMENT).alias("key")).agg(
-        F.collect_list("line").alias("lines"), F.collect_list("line_no").alias("numbers")
+def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = lines.join(groups.toDF("line", "group"), "line", "left")
+    return grouped.withColumn("group", F.coalesce("group", "line"))
+
+
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    return groups if links.isEmpty() else connected_components(groups.union(links))
+
+
+def _fetch_texts(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The normalised ``text`` of each ``line``, read from the first of its given places."""
+    lines = occurrences.groupBy("line").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    wanted = lines.groupBy(F.col("place").dropFields("line_no").alias("key")).agg(
+        F.collect_list("line").alias("lines"), F.collect_list("place.line_no").alias("numbers")
     )
-    return (
+    texts = (
         docs.select(row_key().alias("key"), "text")
         .join(lookup_table(wanted, "wanted-lines"), "key")
         .withColumn("parts", F.split("text", "\n"))
         .select("parts", F.inline(F.arrays_zip("lines", "numbers")).alias("line", "line_no"))
         .select("line", F.concat_ws(" ", _words(F.get("parts", "line_no"))).alias("text"))
-        .dropDuplicates(["line"])
     )
+    return store(texts.distinct(), "line-texts")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) of lines whose edit similarity is high enough.
-
-    Edit distance takes quadratic time. It is needed only where neither editing word by word nor
-    editing piece by piece, which both take linear time, is cheap enough already.
-    """
-    longer = "greatest(length(x_text), length(y_text))"
-    replacing = "greatest(length(v), length(w)) + int(v IS NULL OR w IS NULL)"
-    editing = "levenshtein(nvl(v, ''), nvl(w, ''))"
-    similar = f"""{_cost("x", "y", replacing)} <= allowed
-        OR {_cost(_pieces("x", "y"), _pieces("y", "x"), editing)} <= allowed
-        OR levenshtein(x_text, y_text, allowed) >= 0"""
-    verdicts = (
-        pairs.join(texts.toDF("a", "x_text"), "a")
-        .join(texts.toDF("b", "y_text"), "b")
-        .selectExpr("*", "split(x_text, ' ') AS x", "split(y_text, ' ') AS y")
-        .selectExpr("*", f"{allowed_edits(longer, min_similarity)} AS allowed")
-        .selectExpr("a", "b", f"{similar} AS similar")
-    )
-    return store(verdicts, "line-pairs").where("similar").drop("similar")
-
-
-def _cost(parts: str, others: str, each: str) -> str:
-    """SQL for the sum of ``each`` over the unequal parts ``v`` and ``w`` at the same place."""
-    costs = f"zip_with({parts}, {others}, (v, w) -> if(v = w, 0, {each}))"
-    return f"aggregate({costs}, 0, (total, cost) -> total + cost)"
-
-
-def _pieces(words: str, others: str) -> str:
-    """SQL that cuts a line before each long word that follows the same word in the other line."""
-
-    def step(of: str) -> str:
-        return f"xxhash64(word, get({of}, at - 1))"
-
-    steps = (f"transform({of}, (word, at) -> {step(of)})" for of in (words, others))
-    shared = f"octet_length(word) > {_SHORT_WORD} AND NOT array_contains(own, {step(words)})"
-    marked = f"concat_ws(' ', transform({words}, (word, at) -> if({shared}, '#' || word, word)))"
-    return f"transform(array(array_except({', '.join(steps)})), own -> split({marked}, '#'))[0]"
+    """The pairs (``a``, ``b``) of lines whose edit similarity is high enough."""
+    spelled = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
+    return store(judge_pairs(spelled, min_similarity), "line-pairs").where("similar").drop("similar")
 
 
 def _removals(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
     """Per document ``key``, the numbers of the lines that are not the first of their group."""
     copied = occurrences.groupBy("line").count().where("count > 1").select("line", "line")
     repeated = groups.union(copied).groupBy("line").agg(F.min("group").alias("group"))
-    rivals = occurrences.drop("fingerprint").join(lookup_table(repeated, "repeated-lines"), "line")
-    rivals = store(rivals.drop("line"), "rival-lines")
+    rivals = occurrences.join(lookup_table(repeated, "repeated-lines"), "line")
+    rivals = store(rivals.select(*_PLACE, "group"), "rival-lines")
     keepers = rivals.groupBy("group").agg(F.min(F.struct(*_PLACE)).alias("keeper"))
     return (
         rivals.join(lookup_table(keepers, "keepers"), "group")
         .where(F.struct(*_PLACE) != F.col("keeper"))
         .groupBy(F.struct(*_DOCUMENT).alias("key"))
-        .agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
+        .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     )

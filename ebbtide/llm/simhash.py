@@ -1,119 +1,56 @@
-"""SimHash fingerprints of word lists, computed entirely by Spark's generated code.
+"""Sparse SimHash fingerprints of lines, as column expressions without any Python.
 
-A bit of the fingerprint is the majority of that bit over the hashes of the distinct words, so
-similar lists differ in few bits (Charikar, 2002). A row per word and a sum per bit would be slow.
-Instead, a row holds a batch of 31 words, which bitwise adders reduce to narrow counters, twelve to
-a 64-bit value. The batches are then summed in wide counters, two to a value, which no list can
-overflow.
+A bit of a SimHash is the majority of that bit over the hashes of a text's features, so similar
+texts differ in few bits (Charikar, 2002). If all features vote on all bits, however, one changed
+word in twenty flips a tenth of them, and no block that is wide enough to join on stays whole. So
+the projection here is sparse (Li, Hastie and Church, 2006): the 64 bits of a block are decided by
+three features, those whose hashes come next after the block's own point. An edit spoils just the
+blocks in which its features vote.
+
+The features are the character n-grams around every space and at both ends of the line. A typo
+changes about as many of them as of the words, but unrelated lines share far fewer.
 """
 
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 30
-
-_NARROW_BITS = 5
-_NARROW_MAX = (1 << _NARROW_BITS) - 1
-_NARROW_ONES = sum(1 << bit for bit in range(0, 2 * BLOCK_BITS, _NARROW_BITS))
-_NARROW_PAIR = _NARROW_MAX | _NARROW_MAX << BLOCK_BITS
-_WIDE_MAX = (1 << BLOCK_BITS) - 1
-_WIDE_ONES = 1 | 1 << BLOCK_BITS
+BLOCK_BITS = 64
 
+# A feature reaches this many characters into the word on either side.
+REACH = 3
 
-def simhash(rows: DataFrame, keys: Sequence[str], words: str, n_blocks: int) -> DataFrame:
-    """The ``keys`` of every row that has words, and its ``fingerprint``.
 
-    The fingerprint is an array of ``n_blocks`` integers of ``BLOCK_BITS`` bits. ``keys`` must
-    identify a row. Nothing is shuffled if the rows are already partitioned by some of them.
-    """
-    batches = _hashed_batches(rows, keys, words, n_hashes=(n_blocks + 1) // 2)
-    wide = [
-        F.expr(f"sum(shiftright(narrow{shift}, {lane}) & {_NARROW_PAIR}) AS wide{lane + shift}")
-        for lane in range(0, BLOCK_BITS, _NARROW_BITS)
-        for shift in range(_NARROW_BITS)
-    ]
-    blocks = [
-        f"int(shiftright(max(if(h = {n // 2}, bits, 0)), {n % 2 * BLOCK_BITS}) & {_WIDE_MAX})"
-        for n in range(n_blocks)
-    ]
-    return (
-        _count_ones(batches, [*keys, "h", "votes"])
-        .groupBy(*keys, "h")
-        .agg(F.sum("votes").alias("votes"), *wide)
-        .selectExpr(
-            "*",
-            f"({_WIDE_MAX // 2} - shiftright(votes, 1)) * {_WIDE_ONES} AS bias",
-            f"(xxhash64(votes) & {_WIDE_MAX}) * (~votes & 1) * {_WIDE_ONES} AS ties",
-        )
-        .select(*keys, "h", _majorities().alias("bits"))
-        .groupBy(*keys)
-        .agg(F.array(*map(F.expr, blocks)).alias("fingerprint"))
-    )
+def block_points(n_blocks: int) -> list[int]:
+    """Evenly spaced points among the 64-bit hashes."""
+    return [((2 * block + 1) << 63) // n_blocks - (1 << 63) for block in range(n_blocks)]
 
 
-def _hashed_batches(rows: DataFrame, keys: Sequence[str], words: str, n_hashes: int) -> DataFrame:
-    """A row per batch of ``votes`` distinct words and hash ``h``, with a column for each word.
+def simhash(rows: DataFrame, keep: Sequence[str], words: str, n_blocks: int) -> DataFrame:
+    """The columns ``keep``, and the ``fingerprint`` of non-empty ``words``: an array of blocks.
 
-    The columns beyond the end of a list are 0, and so vote for no bit. One hash to a row keeps the
-    generated methods small enough for the JVM to compile.
+    A line of one word has two features, and its third voter is 0.
     """
-    places = range(_NARROW_MAX)
-    starts = f"if(size(words) > 0, sequence(0, size(words) - 1, {_NARROW_MAX}), NULL)"
-    votes = f"least(size(words) - start, {_NARROW_MAX}) AS votes"
-    digests = (f"xxhash64(get(words, start + {at})) AS word{at}" for at in places)
-    hashes = (f"if(votes > {at}, xxhash64(word{at} ^ h), 0) AS hash{at}" for at in places)
+    points = [f"{point}L" for point in block_points(n_blocks)]
+    joint = f"xxhash64(substring(a, -{REACH}), substring(b, 1, {REACH}))"
+    features = f"array_distinct(zip_with(array('') || {words}, {words}, (a, b) -> {joint}))"
+    starts = (f"array_position(marked, {point}) - {n}" for n, point in enumerate(points, 1))
+    majority = "(ring[at] & ring[at + 1]) | (ring[at + 2] & (ring[at] | ring[at + 1]))"
     return (
-        rows.select(*keys, F.array_distinct(words).alias("words"))
-        .selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr(*keys, votes, *digests)
-        .withColumn("h", F.explode(F.lit(list(range(n_hashes)))))
-        .selectExpr(*keys, "h", "votes", *hashes)
-    )
-
-
-def _count_ones(batches: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """Replace the other columns by the ``narrow`` counters of how many of them have each bit set.
-
-    A full adder turns three columns of one weight into their sum and a carry of twice the weight,
-    for all 64 bits at once. That leaves one column for each binary digit of the counts.
-    """
-    digits = [[name for name in batches.columns if name not in kept]]
-    while any(len(columns) > 1 for columns in digits):
-        added = [[] for _ in range(_NARROW_BITS)]
-        for digit, columns in enumerate(digits):
-            while len(columns) >= 3:
-                a, b, c, *columns = columns
-                added[digit].append(f"{a} ^ {b} ^ {c}")
-                added[digit + 1].append(f"({a} & {b}) | ({c} & ({a} | {b}))")
-            added[digit] += columns
-        digits = [[f"d{d}_{n}" for n in range(len(terms))] for d, terms in enumerate(added)]
-        batches = batches.selectExpr(*kept, *chain(*added)).toDF(*kept, *chain(*digits))
-
-    def counters(shift: int) -> str:
-        lanes = (f"shiftright({name}, {shift}) & {_NARROW_ONES}" for name in chain(*digits))
-        return " | ".join(f"shiftleft({lane}, {digit})" for digit, lane in enumerate(lanes))
-
-    return batches.selectExpr(*kept, *(f"{counters(s)} AS narrow{s}" for s in range(_NARROW_BITS)))
-
-
-def _majorities() -> Column:
-    """Two blocks of the fingerprint, side by side.
-
-    Adding ``bias`` carries a counter into its top bit exactly if it holds a majority. The pattern
-    ``ties``, which varies with the number of words, casts the deciding votes.
-    """
-    carries = (
-        f"""shiftright((wide{bit} + bias + (shiftright(ties, {bit}) & {_WIDE_ONES}))
-            & {_WIDE_ONES << BLOCK_BITS - 1}, {bit})"""
-        for bit in range(BLOCK_BITS)
+        rows.selectExpr(*keep, f"sort_array({features}) AS hashes")
+        .selectExpr(
+            *keep,
+            f"sort_array(hashes || array({', '.join(points)})) AS marked",
+            "hashes || array_repeat(0L, 3 - size(hashes)) || slice(hashes, 1, 3) AS ring",
+        )
+        .selectExpr(*keep, "ring", f"CAST(array({', '.join(starts)}) AS array<int>) AS starts")
+        # Passing through a generator has the starts computed by generated code, not interpreted.
+        .selectExpr(*keep, "ring", "explode_outer(array(starts)) AS starts")
+        .selectExpr(*keep, f"transform(starts, at -> {majority}) AS fingerprint")
     )
-    return F.expr(" | ".join(carries))
 
 
-def hamming_distance(a: Column | str, b: Column | str) -> Column:
+def hamming_distance(a: str, b: str, n_blocks: int) -> Column:
     """The number of bits in which two fingerprints differ."""
-    by_block = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return F.aggregate(by_block, F.lit(0), lambda total, bits: total + bits)
+    return F.expr(" + ".join(f"bit_count({a}[{n}] ^ {b}[{n}])" for n in range(n_blocks)))

@@ -7,20 +7,25 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ebbtide.llm import queries
+from ebbtide.llm.edit_bounds import judge_pairs
 from ebbtide.llm.line_dedup import dedup_lines
 from ebbtide.llm.segment_join import candidate_pairs
-from ebbtide.llm.simhash import BLOCK_BITS, simhash
+from ebbtide.llm.simhash import REACH, block_points, simhash
 from ebbtide.operators.reshape import small_table
 from tests.llm import corpus
 
-N_BLOCKS = 6
+N_BLOCKS = 12
 
 
 def fingerprints(spark, lines):
     table = small_table(spark, [(line,) for line in lines], "line string")
-    keyed = table.selectExpr("xxhash64(line) AS id", "line", "split(line, ' ') AS words")
-    found = simhash(keyed, ["id"], "words", N_BLOCKS).join(keyed, "id")
-    return dict(found.select("line", "fingerprint").collect())
+    split = table.selectExpr("line", "split(line, ' ') AS words")
+    return dict(simhash(split, ["line"], "words", N_BLOCKS).collect())
+
+
+def normalised(line):
+    return " ".join(re.findall(r"\w+", line.lower()))
 
 
 def edit_distance(a, b):
@@ -37,10 +42,7 @@ def linked(a, b, percent=85):
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
-def brute_force(rows):
-    def normalised(line):
-        return " ".join(re.findall(r"\w+", line.lower()))
-
+def brute_force(rows, linked=linked):
     first = {}
     for doc_id, text, _ in sorted(rows, key=lambda row: -1 if row[0] is None else row[0]):
         for number, line in enumerate((text or "").split("\n")):
@@ -54,31 +56,30 @@ def brute_force(rows):
         yield doc_id, text and "\n".join(x for n, x in lines if n not in gone), gone
 
 
-def test_fingerprint_bits_are_majorities_of_the_word_hashes(spark):
+def test_fingerprint_bits_are_majorities_of_each_blocks_voters(spark):
     chance = random.Random(1)
     lines = [corpus.prose(chance, count) for count in (1, 2, 30, 31, 32, 63, 70_000)] + ["a b a a"]
-    hashes = small_table(spark, [(line,) for line in lines], "line string").selectExpr(
-        "line", "array_distinct(split(line, ' ')) AS words"
-    ).selectExpr(
-        "line",
-        "transform(words, w -> transform(array(0, 1, 2), h -> xxhash64(xxhash64(w) ^ h)))",
-        "xxhash64(bigint(size(words)))",
-    )
     found = fingerprints(spark, lines)
-    for line, codes, ties in hashes.collect():
-        ones = (np.array(codes)[:, :, None] >> np.arange(2 * BLOCK_BITS) & 1).sum(0)
-        votes = 2 * ones.reshape(N_BLOCKS, BLOCK_BITS) + (ties >> np.arange(BLOCK_BITS) & 1)
-        assert found[line] == ((votes > len(codes)) @ (1 << np.arange(BLOCK_BITS)[::-1])).tolist()
-
-
-def test_exactly_the_later_members_of_each_group_are_removed(spark, capsys):
+    for line in lines:
+        ends, starts = zip(*((word[-REACH:], word[:REACH]) for word in line.split()), strict=True)
+        joints = small_table(spark, zip(["", *ends], [*starts, None], strict=True), "a string, b string")
+        hashes = sorted(set(joints.selectExpr("xxhash64(a, b)").toArrow()[0].to_pylist()))
+        ring = hashes + [0] * (len(hashes) < 3) + hashes
+        for block, point in zip(found[line], block_points(N_BLOCKS), strict=True):
+            voters = np.array(ring[np.searchsorted(hashes, point) :][:3])
+            votes = (voters[:, None] >> np.arange(64) & 1).sum(0)
+            assert (np.int64(block) >> np.arange(64) & 1).tolist() == (votes >= 2).tolist()
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_exactly_the_later_members_of_each_group_are_removed(spark, capsys, exact):
     chance, lines = random.Random(2), []
     for length in (8, 40, 90):
         family = [corpus.prose(chance, length)]
         for _ in range(20):
             family.append(corpus.edited(chance, chance.choice(family), 1))
         lines += [*family, f"  {family[0].upper()}!", family[1]]
-    # Equal words in another order share every block, so one bucket holds several groups.
+    # Equal words in another order share most blocks, so one bucket holds several groups.
     shuffled = corpus.words(chance, 30)
     for _ in range(4):
         chance.shuffle(shuffled)
@@ -88,9 +89,17 @@ def test_exactly_the_later_members_of_each_group_are_removed(spark, capsys):
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
     rows = corpus.numbered(texts) + corpus.odd_rows()
 
-    result = dedup_lines(corpus.documents(spark, rows))
+    blocks = fingerprints(spark, set(filter(None, map(normalised, lines))))
+
+    def linked_candidates(a, b):
+        if not (exact or a in blocks and b in blocks and set(blocks[a]) & set(blocks[b])):
+            return False
+        differing = 0 if exact else np.bitwise_count(np.bitwise_xor(blocks[a], blocks[b]).view("u8"))
+        return np.sum(differing) <= 0.4 * 64 * N_BLOCKS and linked(a, b)
+
+    result = dedup_lines(corpus.documents(spark, rows), 0.85, exact=exact)
     found = corpus.rows_of(result, "doc_id", "text", "removed_lines")
-    assert found == corpus.in_order(brute_force(rows))
+    assert found == corpus.in_order(brute_force(rows, linked_candidates))
     assert sum(len(removed) for *_, removed in found) > 45
     corpus.assert_passes_through(result)
     corpus.assert_native(result, capsys)
@@ -108,10 +117,64 @@ def test_lines_of_any_length_link_up_to_the_last_allowed_edit(spark):
                 typed = "".join("x" if at in places else old for at, old in enumerate(line))
                 expected.append((len(texts), [] if excess else [1]))
                 texts.append(f"{line}\n{typed}")
-    result = dedup_lines(corpus.documents(spark, corpus.numbered(texts)))
+    result = dedup_lines(corpus.documents(spark, corpus.numbered(texts)), 0.85, exact=True)
     assert corpus.rows_of(result, "doc_id", "removed_lines") == corpus.in_order(expected)
 
 
+def test_blocks_alone_find_nine_in_ten_fuzzy_links_and_no_false_one(spark):
+    # The typos and edits are made up for the test.
+    chance, pairs = random.Random(5), []
+    for number in range(600):
+        line = corpus.prose(chance, chance.choice([5, 10, 20, 40, 80]))
+        edits = chance.randint(1, max(9 * len(line) // 100, 1))
+        places = chance.sample(range(len(line)), edits)
+        typed = "".join("x" if at in places else old for at, old in enumerate(line))
+        pairs.append((line, typed if number % 2 else corpus.edited(chance, line, edits // 8 + 1)))
+    result = dedup_lines(corpus.documents(spark, corpus.numbered(list(map("\n".join, pairs)))))
+    found = {row.doc_id for row in result.where("size(removed_lines) > 0").collect()}
+    similar = {number for number, pair in enumerate(pairs) if linked(*pair, percent=93)}
+    assert found <= similar and len(found) >= 0.9 * len(similar) > 300
+
+
+def test_the_bounds_never_change_a_verdict(spark):
+    chance, rows = random.Random(6), []
+    for number in range(120):
+        line = corpus.prose(chance, chance.choice([1, 2, 6, 30, 220]))
+        words = corpus.edited(chance, f"{line} end", chance.randint(1, len(line) // 60 + 1)).split()
+        turn = chance.choice([0, 0, 0, 8])
+        rows.append((number, number, line, " ".join(words[turn:] + words[:turn])))
+    rows = [row for row in rows if row[3] and row[2] != row[3]]
+    pairs = small_table(spark, rows, "a long, b long, a_text string, b_text string")
+    expected = [(a, b, linked(x, y)) for a, b, x, y in rows]
+    assert sorted(judge_pairs(pairs, 0.85).collect()) == expected
+    assert 30 < sum(similar for *_, similar in expected) < 90
+
+
+def test_megabyte_lines_of_short_words_are_compared_in_about_linear_time(spark):
+    chance = random.Random(7)
+    words = chance.choices(corpus.SYLLABLES[:40], k=310_000)
+    line = " ".join(words)
+    for _ in range(500):
+        words.insert(chance.randrange(len(words)), "xx")
+    result = dedup_lines(corpus.documents(spark, corpus.numbered([line, " ".join(words)])))
+    assert len(line) > 1_000_000
+    assert corpus.rows_of(result, "doc_id", "removed_lines") == [(0, []), (1, [0])]
+
+
+def test_query_removes_nine_in_ten_of_the_lines_that_the_exact_join_adds_to_copies(spark, data):
+    def removed(result):
+        return {(row.doc_id, number) for row in result.collect() for number in row.removed_lines}
+
+    docs, seen, copies = spark.read.parquet(f"{data}/documents.parquet"), {}, set()
+    for doc_id, text in sorted(docs.select("doc_id", "text").collect()):
+        for number, line in enumerate(map(normalised, text.split("\n"))):
+            if line and seen.setdefault(line, (doc_id, number)) != (doc_id, number):
+                copies.add((doc_id, number))
+    found, wanted = removed(queries.fuzzy_line_dedup(spark, data)), removed(dedup_lines(docs, exact=True))
+    assert copies < found <= wanted
+    assert len(found - copies) >= 0.9 * len(wanted - copies)
+
+
 @pytest.mark.parametrize("percent", [50, 85, 95])
 def test_every_similar_pair_is_a_candidate(spark, percent):
     # The corrupted lines are made up for the test.
