@@ -97,7 +97,9 @@ def test_joins_on_a_hot_key_are_split(spark, skewed_data, capsys, query, hot_key
     assert split_keys(plan) == hot_keys
 
 
-@pytest.mark.parametrize("name", ["pre_order_items", "pre_payments", "pre_reviews", "pre_customers"])
+@pytest.mark.parametrize(
+    "name", ["pre_order_items", "pre_payments", "pre_reviews", "pre_customers"]
+)
 def test_no_task_is_overloaded_even_without_adaptive_execution(spark, skewed_data, name):
     with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
         result = getattr(preparation, name)(spark, skewed_data)
@@ -109,7 +111,7 @@ def test_no_task_is_overloaded_even_without_adaptive_execution(spark, skewed_dat
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salts_change_no_row_and_copy_only_the_partners_of_hot_keys(spark, how):
     left = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key", "id")
-    right = spark.range(3000).selectExpr("IF(id < 2, 1, IF(id % 2 = 0, 4, id)) AS key", "id AS other")
+    right = spark.range(3000).selectExpr("IF(id < 2, 1, IF(id % 2 = 0, 4, id)) AS key", "id AS no")
     with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
         in_left, in_right = hot_keys(left, "key"), hot_keys(right, "key") if how == "inner" else {}
         joined = salted_join(left, right, "key", in_left, in_right, how)
@@ -137,7 +139,8 @@ def test_the_wide_rows_are_never_shuffled(spark, tiny_data, store, monkeypatch):
         plans["reopened"] = rejoined._jdf.queryExecution().executedPlan().toString()
     for name in ("feature_table", "model_table", "reopened"):
         assert "Exchange" not in plans[name] and "SelectedBucketsCount: 4 out of 4" in plans[name]
-    assert "hashpartitioning(seller_id" not in plans["orders"] and "Sort" not in plans["model_table"]
+    assert "hashpartitioning(seller_id" not in plans["orders"]
+    assert "Sort" not in plans["model_table"]
     assert_same_rows(rejoined.select(*table.columns), table, 0, 0)
 
 
