@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from ebbtide.plans.end_to_end import Start, run
+from ebbtide.plans.queries import score_delivery
 from ebbtide.session import build_session
 from ebbtide.settings import COHORT, Settings
 from ebbtide.sources.store import MODELING, SCORING
@@ -39,7 +40,15 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     cohorts.add_argument(
         "--cohorts", type=int, nargs=2, metavar=("FIRST", "LAST"), help="YYYYmm range to score"
     )
-    return parser.parse_args(arguments)
+    cohorts.add_argument(
+        "--delivery",
+        help="folder of Parquet tables with new and late rows: load it, then score as --monthly",
+    )
+    parser.add_argument("--model", help="saved model for --delivery; by default the root's own")
+    options = parser.parse_args(arguments)
+    if options.delivery and options.job != "score":
+        parser.error("--delivery goes with the job 'score'")
+    return options
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,16 +58,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     overrides = json.loads(options.settings.read_text()) if options.settings else {}
     if options.cohorts:
         overrides["scoring_start"], overrides["scoring_end"] = options.cohorts
-    run(
-        SparkSession.getActiveSession() or build_session(),
-        options.root,
-        options.run_date,
-        csv_root=options.csv_root,
-        settings=Settings.from_dict(overrides),
-        parts=PARTS[options.job],
-        start=Start[options.start.upper()],
-        monthly=options.monthly,
-    ).orderBy(COHORT).show(truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    root, day, settings = options.root, options.run_date, Settings.from_dict(overrides)
+    if options.delivery:
+        scored = score_delivery(spark, options.delivery, root, options.model, day, settings)
+        summary = scored.groupBy(COHORT).count()
+    else:
+        start, parts = Start[options.start.upper()], PARTS[options.job]
+        summary = run(spark, root, day, options.csv_root, settings, parts, start, options.monthly)
+    summary.orderBy(COHORT).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide.__main__ import main
 from ebbtide.cohorts.calendar import monthly_activity
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.plans import deliveries, queries, training
@@ -65,12 +66,14 @@ def test_late_rows_of_any_table_change_just_their_months_and_end_as_a_rebuild(
         changes = deliveries.load_delivery(store, delivery)
         for name, changed in changes.items():
             for old, new in zip(before[name], by_month(store, name), strict=True):
-                assert {month for month in old | new if old.get(month) != new.get(month)} == {*changed}
+                differing = {month for month in old | new if old.get(month) != new.get(month)}
+                assert differing == set(changed)
     assert changes["pre_orders"] == [201501, 100 * bought.year + bought.month]
 
     written = all_files(store)
     deliveries.load_delivery(store, early.get)
-    assert deliveries.load_delivery(store, the_correction) == changes and all_files(store) == written
+    assert deliveries.load_delivery(store, the_correction) == changes
+    assert all_files(store) == written
     rebuilt, kept = preprocess(store.within("rebuilt"), raw), store.tables(Layer.INTERMEDIATE)
     for name in PREPARED_TABLES:
         assert_same_rows(kept(name), rebuilt(name))
@@ -79,14 +82,15 @@ def test_late_rows_of_any_table_change_just_their_months_and_end_as_a_rebuild(
         deliveries.load_delivery(store.within("rebuilt"), the_correction)
 
 
-def test_a_delivery_is_scored_like_a_full_run_and_can_be_repeated(spark, tiny_data, store, tmp_path):
+def test_a_delivery_is_scored_like_a_full_run_however_often(spark, tiny_data, store, tmp_path):
     full, day = Store(spark, str(tmp_path / "full")), date(2018, 10, 1)
     settings = Settings(features=["ord_recency_m9"], tree_settings={"n_trees": 2}, folds=2)
     queries.train_churn_model(spark, tiny_data, full.root, settings)
     expected = queries.score_monthly_batch(spark, None, full.root, day).toArrow()
-    for _ in range(2):
-        scored = queries.score_delivery(spark, tiny_data, store.root, training.model_path(full), day)
-        assert_same_rows(scored, expected)
+    model = training.model_path(full)
+    options = f"--delivery {tiny_data} --root {store.root} --model {model} --run-date {day}"
+    main(["score", *options.split()])
+    assert_same_rows(queries.score_delivery(spark, tiny_data, store.root, model, day), expected)
     assert store.within(SCORING).read(Layer.HISTORY, "score_runs").count() == expected.num_rows
     report = store.within(SOURCES).read_json(Layer.REPORTING, "changed_months")
     assert list(report) == list(PREPARED_TABLES) and 201801 in report["pre_orders"]
