@@ -27,7 +27,7 @@ def latest_value(name: str, value: str, time: str, where: str = "true") -> Custo
     return CustomAggregate(
         name,
         [value, time],
-        partial=lambda x, t: F.max(F.when(x.isNotNull(), F.struct(t.alias("at"), x.alias("value")))),
+        partial=lambda x, t: F.max(F.when(x.isNotNull(), F.struct(t, x.alias("value")))),
         merge=F.max,
         finish=lambda state: state["value"],
         where=where,

@@ -38,7 +38,8 @@ CUSTOMER_ORDERS = FeatureSpec(
 SELLING_PATTERNS = FeatureSpec(
     where=DELIVERED,
     derived={
-        name: f"IF(abs({name}) < double('inf'), {name}, NULL)" for name in ("price", "freight_value")
+        name: f"IF(abs({name}) < double('inf'), {name}, NULL)"
+        for name in ("price", "freight_value")
     },
     features=[
         Aggregate("n_items", "count"),

@@ -193,7 +193,8 @@ framed AS (
     SELECT *, {cohort_of("date_trunc('month', bought) + to_months(ahead::INTEGER)")} AS cohort
     FROM (SELECT *, unnest(range(1, window_months + 1)) AS ahead FROM items)),
 ordered AS (
-    SELECT *, lag(bought) OVER (PARTITION BY seller_id, cohort, window_months ORDER BY bought) AS prior,
+    SELECT *,
+        lag(bought) OVER (PARTITION BY seller_id, cohort, window_months ORDER BY bought) AS prior,
         count(*) OVER (PARTITION BY seller_id, cohort, window_months, product_id) AS alike
     FROM framed)
 SELECT seller_id, cohort, window_months, count(*) AS n_items,

@@ -209,7 +209,7 @@ class _Calculation:
                 partials[f"{kind}_{value}"] = _PARTIALS[kind].format(v=value)
         if counted := self.values_for("nunique"):
             rows = union_all([rows, self._latest_sightings(rows, counted)])
-        states = [self._state(each).alias(name) for name, each in self.custom.items() if not each.per]
+        states = [self._state(own).alias(name) for name, own in self.custom.items() if not own.per]
         return rows.groupBy(*_SPAN).agg(*_aliased(partials), *states)
 
     def _state(self, custom: CustomAggregate) -> Column:

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A line of Spark ML's description of a regression tree.
-_NODE_LINE = re.compile(r"^ *(?:If \(feature (\d+) (?:<= (.+)|in \{(.*)\})\)|Predict: (.+)|Else .*)$")
+_NODE_LINE = re.compile(r" *(?:If \(feature (\d+) (?:<= (.+)|in \{(.*)\})\)|Predict: (.+)|Else )")
 
 # Leaves are explained in groups, whose working arrays have about this many cells.
 _CELLS = 1 << 18

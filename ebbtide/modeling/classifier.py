@@ -60,7 +60,9 @@ class Trainer:
             return self._fit_logistic([recipe])[0]
         return self._fit_trees(self._examples(recipe.features), recipe)
 
-    def fit_all(self, recipes: Sequence[Recipe], workers: int = CONCURRENT_JOBS) -> list[Classifier]:
+    def fit_all(
+        self, recipes: Sequence[Recipe], workers: int = CONCURRENT_JOBS
+    ) -> list[Classifier]:
         """The models that ``fit`` would give, for less work.
 
         Trees take their inputs from one encoded copy of the rows, ``workers`` fits at a time. The

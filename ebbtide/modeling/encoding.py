@@ -114,7 +114,8 @@ class LinearEncoding:
         )
 
     def only(self, features: Sequence[str]) -> Self:
-        return type(self)(features, _entries(self.levels, features), _entries(self.moments, features))
+        learnt = _entries(self.levels, features), _entries(self.moments, features)
+        return type(self)(features, *learnt)
 
     def inputs(self) -> list[str]:
         """SQL for every input."""

@@ -138,7 +138,7 @@ def _descend(examples: DataFrame, descents: Sequence[_Descent]) -> None:
 
 
 def _expansions(examples: DataFrame, descents: Sequence[_Descent]) -> list[np.ndarray]:
-    """Per descent, a row with the log loss at its trial, a row with the gradient, and the Hessian."""
+    """Per descent, a row with the log loss at its trial, one with the gradient, and the Hessian."""
     trials = [(descent.columns, descent.trial, descent.class_weights) for descent in descents]
 
     def expand(batch: np.ndarray, columns: list, weights: np.ndarray, by_class: np.ndarray):
@@ -151,4 +151,6 @@ def _expansions(examples: DataFrame, descents: Sequence[_Descent]) -> list[np.nd
         return np.vstack([np.full(len(weights), loss), slope, curvature])
 
     shapes = [(len(descent.columns) + 2, len(descent.columns)) for descent in descents]
-    return sum_each_over_batches(examples, lambda batch: [expand(batch, *t) for t in trials], shapes)
+    return sum_each_over_batches(
+        examples, lambda batch: [expand(batch, *trial) for trial in trials], shapes
+    )

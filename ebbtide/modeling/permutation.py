@@ -85,7 +85,7 @@ def with_donors(
 
 
 def _versions(paired: DataFrame, features: Sequence[str], used: Sequence[str]) -> DataFrame:
-    """A row for each ``used`` feature, with the donor's value in that ``slot``, and the row itself."""
+    """The row itself, and one for each ``used`` feature with the donor's value in that ``slot``."""
     slots = {name: features.index(name) for name in used}
     values = (
         f"IF(slot = {slot}, donor.{quoted(name)}, own.{quoted(name)}) AS {quoted(name)}"

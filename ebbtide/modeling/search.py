@@ -114,7 +114,7 @@ def keep_top_features(
 
 
 def judge(tests: Sequence[Holdout], recipes: Sequence[Recipe]) -> list[Trial]:
-    """Fit the recipes on every holdout, and measure all of them in one pass over the tested rows."""
+    """Fit the recipes on every holdout, and measure them all in one pass over the tested rows."""
 
     def predict(holdout: Holdout) -> DataFrame:
         fitted = FittedSeries(holdout.trainer, recipes, math.ceil(CONCURRENT_FITS / len(tests)))

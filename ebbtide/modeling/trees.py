@@ -130,7 +130,8 @@ class TreeClassifier:
         cut_back = family == RANDOM_FOREST and settings.grown_trees > settings.n_trees
         leaf_share = 0.0
         if settings.max_leaves and settings.max_leaves < 2**settings.max_depth:
-            leaf_share = (1 if family == DECISION_TREE else settings.row_share) / settings.max_leaves
+            sampled = 1 if family == DECISION_TREE else settings.row_share
+            leaf_share = sampled / settings.max_leaves
         while True:
             model = _estimator(family, settings, leaf_share).fit(weighted)
             fitted = cls(family, examples.encoding, model, settings.n_trees if cut_back else None)
@@ -178,7 +179,8 @@ class TreeClassifier:
             values = constant(self.arrays.leaf_values(), "array<array<double>>")
             leaves = F.slice(vector_to_array(F.col(_LEAVES)), 1, self.kept_trees)
             votes = F.zip_with(values, leaves, lambda tree, leaf: F.get(tree, leaf.cast("int")))
-            mean = F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / self.kept_trees
+            total = F.aggregate(votes, F.lit(0.0), lambda so_far, vote: so_far + vote)
+            mean = total / self.kept_trees
         return applied, F.least(F.greatest(mean, F.lit(0.0)), F.lit(1.0))
 
     def importances(self) -> dict[str, float]:

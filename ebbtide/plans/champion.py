@@ -62,7 +62,8 @@ def select_champion(
     best, auc_oot = search.best_index([trial.objective(scheme) for trial in trials]), None
     if best is not None:
         version = new_version()
-        folds.fit(recipes[best]).save(store.spark, store.path(Layer.MODELS, f"{CHAMPION}/{version}"))
+        winner = folds.fit(recipes[best])
+        winner.save(store.spark, store.path(Layer.MODELS, f"{CHAMPION}/{version}"))
         store.write_json(Layer.MODELS, CHAMPION, {"version": version, **asdict(recipes[best])})
         later = load_champion(store).predict(rows.where(settings.periods.out_of_time()))
         auc_oot = evaluate(later, [], ["auc"]).first().auc

@@ -122,14 +122,15 @@ class _Update:
         return dict(zip(ORDER_FACTS, [orders, *others], strict=True))
 
     def apply(self, name: str, fresh: DataFrame) -> list[int | None]:
-        """Put ``fresh`` in the place of the touched orders' rows; returns the months that changed."""
+        """Put ``fresh`` in the place of the touched orders' rows; returns the changed months."""
         if EVENT_MONTH not in fresh.columns:
             if not self.is_first and fresh.subtract(self.layer.read(LAYER, name)).isEmpty():
                 return []
             self.layer.write(LAYER, name, fresh)
             return [None]
         after = _digests(fresh)
-        before = {} if self.is_first else _digests(self._stored(name, {*self.months, *after}, "semi"))
+        concerned = {*self.months, *after}
+        before = {} if self.is_first else _digests(self._stored(name, concerned, "semi"))
         changed = [month for month in {*before, *after} if before.get(month) != after.get(month)]
         if self.is_first:
             self.layer.write(LAYER, name, fresh, EVENT_MONTH)
@@ -158,7 +159,9 @@ def _survey(delivery: Tables) -> tuple[dict[str, int], str]:
     return {name: size for name, size, _ in tables}, fingerprint
 
 
-def _referring_orders(loaded: Tables, delivery: Tables, sizes: Mapping[str, int]) -> list[DataFrame]:
+def _referring_orders(
+    loaded: Tables, delivery: Tables, sizes: Mapping[str, int]
+) -> list[DataFrame]:
     """The earlier orders whose product, buyer or seller is delivered, or whose zip has moved."""
     zips = delivery("geolocation").select(pad_zip("geolocation_zip_code_prefix").alias("zip"))
     references = (

@@ -100,7 +100,9 @@ def _for_each_seller(facts: DataFrame, sellers: DataFrame, distinct: bool) -> Da
     Repeated facts are dropped first if ``distinct`` asks for it, or if any order is hot.
     """
     many_facts, many_sellers = run_concurrently(
-        facts.sparkSession, lambda: hot_keys(facts, "order_id"), lambda: hot_keys(sellers, "order_id")
+        facts.sparkSession,
+        lambda: hot_keys(facts, "order_id"),
+        lambda: hot_keys(sellers, "order_id"),
     )
     facts = facts.distinct() if distinct or many_facts else facts
     return salted_join(facts, sellers, "order_id", many_facts, many_sellers)

@@ -113,7 +113,7 @@ class Store:
         files.write_json(self.spark, self.path(layer, f"{_COMMITS}/{version}"), {})
 
     def write(self, layer: Layer, name: str, frame: DataFrame, by: Layout = None) -> DataFrame:
-        """Replace a table, laid out ``by`` a column or buckets if given; returns the stored copy."""
+        """Replace a table, laid out ``by`` a column or in buckets; returns the stored copy."""
         with self.replacing(layer) as store:
             path = f"{self.path(layer, name)}/{store.open_version}"
             if isinstance(by, Buckets):
@@ -129,7 +129,7 @@ class Store:
     def patch(
         self, layer: Layer, name: str, frame: DataFrame, by: str, values: Collection[int | None]
     ) -> DataFrame:
-        """Replace only the partitions in which ``by`` is one of ``values``; returns the whole table.
+        """Replace only the partitions in which ``by`` is among ``values``; returns the whole table.
 
         The files of the other partitions are not touched: the new version refers to them.
         """

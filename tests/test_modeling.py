@@ -65,14 +65,16 @@ def test_unknown_families_and_missing_models_are_refused(spark, tmp_path):
 def test_no_tree_has_more_than_its_leaves(folds, family):
     def most_leaves(**limits):
         settings = TreeSettings(n_trees=2, max_depth=6, min_leaf_rows=1, row_share=0.5, **limits)
-        return max(map(len, folds.fit(Recipe(MODEL_FEATURES, settings, family)).arrays.leaf_values()))
+        fitted = folds.fit(Recipe(MODEL_FEATURES, settings, family))
+        return max(map(len, fitted.arrays.leaf_values()))
 
     assert 2 < most_leaves(max_leaves=6) <= 6 < most_leaves()
 
 
 def test_a_forest_that_was_cut_back_is_saved_as_such(spark, folds, tmp_path):
     whole = TreeSettings(n_trees=9, feature_share=0.3)
-    recipes = (Recipe(MODEL_FEATURES, each, "random_forest") for each in (whole, replace(whole, n_trees=2, grown_trees=9)))
+    settings = whole, replace(whole, n_trees=2, grown_trees=9)
+    recipes = (Recipe(MODEL_FEATURES, each, "random_forest") for each in settings)
     grown, cut = map(folds.fit, recipes)
     cut.save(spark, str(tmp_path))
     loaded = load_classifier(spark, str(tmp_path))

@@ -152,10 +152,12 @@ def test_a_recipe_that_is_read_off_a_shared_fit_equals_its_own_fit(folds, monkey
     series = FittedSeries(folds.on_all, recipes)
     assert len(calls) == 3
     staged = np.stack(to_pandas(folds.rows.withColumn("all", series.probabilities()), *KEY)["all"])
-    for own, proba, importances in zip(own_fits, staged.T, series.importances(folds.rows), strict=True):
+    ranked = series.importances(folds.rows)
+    for own, proba, importances in zip(own_fits, staged.T, ranked, strict=True):
         np.testing.assert_allclose(proba, to_pandas(own.predict(folds.rows), *KEY).proba, atol=1e-9)
         values = to_pandas(Explainer(own, folds.rows).explain(folds.rows), "feature")
-        assert importances == pytest.approx(values.attribution.abs().groupby(values.feature).mean().to_dict())
+        means = values.attribution.abs().groupby(values.feature).mean()
+        assert importances == pytest.approx(means.to_dict())
 
 
 def test_the_champion_is_the_most_stable_trial_and_is_saved(spark, data, folds, store):
