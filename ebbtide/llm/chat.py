@@ -28,7 +28,7 @@ class ChatTemplate:
     gap: str = "\n"
 
     def escape(self, text: Column, *further: str) -> Column:
-        """Defuse the markers in a text: their first character becomes a reference, like ``&#60;``."""
+        """Defuse the markers in a text by writing their first character like ``&#60;``."""
         for marker in filter(None, (self.opening, self.closing, *further)):
             text = F.replace(text, F.lit(marker), F.lit(f"&#{ord(marker[0])};{marker[1:]}"))
         return text
@@ -69,7 +69,7 @@ def rotate_perspectives(
         ).alias("place"),
         content.alias("content"),
     )
-    seated = _seat_whole(turns) if segment_chars is None else _seat_in_segments(turns, segment_chars)
+    seated = _seat_in_segments(turns, segment_chars) if segment_chars else _seat_whole(turns)
     examples = seated.select("conversation.conv_id", "perspective", "segment", "turns")
     return _render(examples.withColumn("messages", F.transform("turns", _message)), template)
 
@@ -85,7 +85,8 @@ def _participants() -> Column:
 def _seat_whole(turns: DataFrame) -> DataFrame:
     """Every conversation's ``turns``, once for each ``perspective``."""
     dialogues = turns.groupBy("conversation").agg(_in_order())
-    return dialogues.select("*", F.expr("0L AS segment"), F.explode(_participants()).alias("perspective"))
+    seats = F.explode(_participants()).alias("perspective")
+    return dialogues.select("*", F.expr("0L AS segment"), seats)
 
 
 def _seat_in_segments(turns: DataFrame, segment_chars: int) -> DataFrame:
@@ -104,7 +105,8 @@ def _seat_in_segments(turns: DataFrame, segment_chars: int) -> DataFrame:
         .groupBy("conversation", F.zeroifnull("segment").alias("segment"))
         .agg(_in_order())
         .join(store(prompts, "prompts"), "conversation", "left")
-        .withColumn("turns", F.expr("IF(prompt.place < turns[0].place, array(prompt) || turns, turns)"))
+        .withColumn("continues", F.expr("prompt.place < turns[0].place"))
+        .withColumn("turns", F.expr("IF(continues, array(prompt) || turns, turns)"))
         .join(store(casts.distinct(), "casts"), "conversation", "left")
         .withColumn("perspective", F.explode(cast))
     )
@@ -164,4 +166,5 @@ def _render(examples: DataFrame, template: ChatTemplate) -> DataFrame:
         "loss_spans": F.aggregate("turns", nothing, advance)["spans"],
         "trainable": F.array_contains("turns.trained", True),
     }
-    return examples.withColumn("turns", F.transform("messages", pieces)).withColumns(outputs).drop("turns")
+    marked_up = examples.withColumn("turns", F.transform("messages", pieces))
+    return marked_up.withColumns(outputs).drop("turns")

@@ -52,7 +52,8 @@ def find_contamination(
 
     A null text has no words, on either side. Repeated documents each get their row, and repeated
     items count once. An item with a null id hits words but is not listed. Other columns are
-    ignored. An empty benchmark hits nothing.
+    ignored. Very long texts are searched whole. An empty benchmark hits nothing, and an empty table
+    of documents gives no rows.
     """
     return _overlaps(docs, benchmark, rule).select(
         "key.doc_id", "n_words", "n_hit", "contaminated", "item_ids", "spans"

@@ -12,7 +12,7 @@ _RUNS = (4, 16)
 
 
 def judge_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """Whether the lines ``a`` and ``b`` are ``similar``, given their unequal ``a_text`` and ``b_text``.
+    """Whether lines ``a`` and ``b`` are ``similar``, given their unequal ``a_text`` and ``b_text``.
 
     The words with which both begin and end are set aside first. Editing the rest word by word, or
     stretch by stretch between the passages that they share, takes about linear time and bounds the
@@ -28,7 +28,8 @@ def judge_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
         OR levenshtein({_spelled("x")}, {_spelled("y")}, allowed) >= 0"""
     return (
         pairs.selectExpr(
-            *("a", "b", f"{longer} AS longer", f"{allowed_edits(longer, min_similarity)} AS allowed"),
+            *("a", "b", f"{longer} AS longer"),
+            f"{allowed_edits(longer, min_similarity)} AS allowed",
             *("split(a_text, ' ') AS x", "split(b_text, ' ') AS y"),
         )
         .selectExpr("*", f"{agreeing.format('x', 'y')} AS head")
@@ -45,7 +46,7 @@ def _aligned_cost(run: int) -> str:
     """SQL for the cost of editing ``x`` into ``y`` between the runs of words that each has once."""
     marks = " || ".join(
         f"""transform({side}, (word, at) ->
-            named_struct('run', xxhash64(slice({side}, at + 1, {run})), 'side', '{side}', 'at', at))"""
+            struct(xxhash64(slice({side}, at + 1, {run})) AS run, '{side}' AS side, at AS at))"""
         for side in "xy"
     )
     is_anchor = """mark.side = 'x' AND get(marks, n + 1).side = 'y'

@@ -60,6 +60,7 @@ class MultisetHash:
 
         This is the Tanimoto coefficient of the fingerprints, with an error of about
         ``0.5 / sqrt(lanes)``. It is 1 for equal fingerprints, those of empty texts included.
+        Paragraphs count as wholes, so any edit to a text of one paragraph gives about 0.
         """
 
         def total(terms: Column) -> Column:
@@ -88,6 +89,7 @@ def fingerprint_documents(
     Each keyword ``name`` gives a further text of the row, such as an earlier version, and adds
     ``<name>_fingerprint`` and the likeness ``near_<name>``. Rows are handled one by one, without
     a shuffle, so repeats and null ids need no care. New columns replace any of the same name.
+    Very long texts are hashed whole, and an empty table gives no rows.
     """
     sums = {f"{name}_sums": hashing.of(text) for name, text in others.items()}
     results = {"fingerprint": hashing.to_hex("sums")}

@@ -43,7 +43,7 @@ class ImportanceModel:
     longest: int
 
     def weights(self) -> Column:
-        """A struct of the ``text``'s ``n_words``, its ``n_features`` and their summed ``weight``."""
+        """A struct of the ``text``'s ``n_words``, ``n_features`` and their summed ``weight``."""
         gains, longest = self.gains, self.longest
 
         def weigh(texts: pa.Array) -> pa.Array:
@@ -51,7 +51,7 @@ class ImportanceModel:
             for owners, buckets in hashed_ngrams(texts, longest, len(gains)):
                 sizes.append(np.bincount(owners, minlength=len(texts)))
                 weight += np.bincount(owners, gains[buckets], len(texts))
-            return struct_of(n_words=sizes[0], n_features=sum(sizes), weight=weight.astype(np.int64))
+            return struct_of(n_words=sizes[0], n_features=sum(sizes), weight=weight.astype(int))
 
         return map_texts(weigh, _WEIGHTS)
 
@@ -63,8 +63,8 @@ class ImportanceModel:
         The number drawn is rounded down, and equal scores go to the smaller id.
 
         A null or empty text has no features and the weight 0, and a very long one counts in full.
-        A null id has the noise of an empty one and sorts first. Every repeat of a row takes part and
-        has its own rank. Other columns are ignored. An empty table gives no rows.
+        A null id has the noise of an empty one and sorts first. Every repeat of a row takes part
+        and has its own rank. Other columns are ignored. An empty table gives no rows.
         """
         weighed = docs.select(row_key().alias("key"), self.weights().alias("weights"))
         weighed = weighed.select("key.*", "weights.*")
@@ -77,7 +77,9 @@ class ImportanceModel:
             scored.where(~eligible), allowMissingColumns=True
         )
 
-    def resample(self, docs: DataFrame, percent: int, min_words: int = 20, seed: int = 42) -> DataFrame:
+    def resample(
+        self, docs: DataFrame, percent: int, min_words: int = 20, seed: int = 42
+    ) -> DataFrame:
         """The rows that ``draw`` ranks, with all their columns; repeats of a row go together."""
         drawn = self.draw(docs, percent, min_words, seed).dropna(subset="rank")
         keys = drawn.select(F.struct("doc_id", "text_hash").alias("key")).distinct()

@@ -34,7 +34,8 @@ def jaccard_groups(
 
     A null text or one without words links with nothing. Repeated rows link with each other. A row
     with a null id links like any other but names no group. Other columns are ignored, and an
-    empty table gives no rows. ``capacity`` sizes the tasks and does not change the result.
+    empty table gives no rows. ``capacity`` sizes the tasks and does not change the result. A very
+    long text is compared by all of its shingles.
     """
     groups = _groups(docs, shingle_words, threshold, capacity)
     return groups.select("key.doc_id", "identity.n_shingles", "component_id", "n_links")

@@ -80,10 +80,10 @@ def _groups_by_simhash(
 ) -> DataFrame:
     """The connected components of all candidates that link.
 
-    The lines that agree in a block form a bucket, and are first compared with its most frequent one.
-    That groups a crowd of variants without verifying all of its pairs. Then the lines that are
-    still outside a bucket's largest group meet its other lines, so no candidate is passed over
-    that could join two groups.
+    The lines that agree in a block form a bucket, and are first compared with its most frequent
+    one. That groups a crowd of variants without verifying all of its pairs. Then the lines that are
+    still outside a bucket's largest group meet its other lines, so no candidate is passed over that
+    could join two groups.
     """
 
     def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -120,10 +120,11 @@ def _groups_by_simhash(
 
 
 def _bucket_members(occurrences: DataFrame) -> DataFrame:
-    """An occurrence of each line of every bucket of several, its ``size``, and who is its ``anchor``."""
-    entries = occurrences.select("*", F.explode_outer(F.array_distinct("fingerprint")).alias("bucket"))
+    """An occurrence of each line of every shared bucket, with its ``size`` and its ``anchor``."""
+    entries = occurrences.withColumn("bucket", F.explode_outer(F.array_distinct("fingerprint")))
     # Nearly all buckets hold one line, so only they and the line go through the large shuffle.
-    shared = entries.groupBy("bucket").agg(F.expr("min(line) < max(line) AS shared")).where("shared")
+    several = F.expr("min(line) < max(line) AS shared")
+    shared = entries.groupBy("bucket").agg(several).where("shared")
     example = F.min(F.struct(*_PLACE, "length", "fingerprint")).alias("example")
     members = (
         entries.join(lookup_table(shared.select("bucket"), "buckets"), "bucket")
@@ -166,7 +167,8 @@ def _fetch_texts(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
 def _verify(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) of lines whose edit similarity is high enough."""
     spelled = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-    return store(judge_pairs(spelled, min_similarity), "line-pairs").where("similar").drop("similar")
+    verdicts = store(judge_pairs(spelled, min_similarity), "line-pairs")
+    return verdicts.where("similar").drop("similar")
 
 
 def _removals(occurrences: DataFrame, groups: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 The leaves of every group are numbered and cut into *blocks*, each a complete subtree of bounded
 size. Within a block, every row stands for its own ancestor at the current level, so the siblings of
-that node lie a fixed number of rows away. ``lag`` and ``lead`` fetch them, masked by the node's slot
-in its run and by the run's length, and the run's first row hashes the parent. All levels of a block
-share one shuffle and one sort. The tops of the blocks are the leaves of the next tier, which has
-some 250 times fewer rows, so no task sees more than a block however large a group is.
+that node lie a fixed number of rows away. ``lag`` and ``lead`` fetch them, masked by the node's
+slot in its run and by the run's length, and the run's first row hashes the parent. All levels of a
+block share one shuffle and one sort. The tops of the blocks are the leaves of the next tier, which
+has some 250 times fewer rows, so no task sees more than a block however large a group is.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ _PROOF = "array<struct<before: string, after: string>>"
 
 
 def leaf_digest(fields: Sequence[Column | str] = FIELDS) -> Column:
-    """The SHA-256, in hex, of the fields: each '-' if null, else its byte count, ':' and its text."""
+    """The hex SHA-256 of the fields: each '-' if null, else its byte count, ':' and its text."""
     texts = (as_column(field).cast("string") for field in fields)
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
@@ -39,7 +39,7 @@ def build_manifest(
     fanout: int = 2,
     **carried: Column,
 ) -> DataFrame:
-    """Every row's ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof``, and ``carried`` columns.
+    """Each row's ``doc_id``, ``leaf``, ``subroot``, ``root``, ``proof`` and ``carried`` columns.
 
     Within each ``group`` the leaves ascend by id. While there are several nodes, every run of
     ``fanout`` becomes the digest of its digests' hex text, the last run too, however short. That
@@ -75,7 +75,7 @@ def build_manifest(
 
 
 def verify(manifest: DataFrame, leaf: Column | str = "leaf") -> DataFrame:
-    """Add the ``folded_root`` that each proof leads to from ``leaf``, and ``verified`` if it is right."""
+    """Add the ``folded_root`` that a proof leads to from ``leaf``; the root is ``verified``."""
 
     def climb(node: Column, step: Column) -> Column:
         return F.sha2(F.concat(step["before"], node, step["after"]), 256)

@@ -56,7 +56,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, measure: Column | None = Non
     A null source is a source of its own, and one without a positive weight gives nothing. A null
     text or size counts as 0. A quality that is null, NaN or not positive comes last. Repeats of a
     row draw the same key, so they are taken or left together. The result depends on the seed but
-    not on the order or partitioning of the rows. Other columns are ignored.
+    not on the order or partitioning of the rows. A very long text counts in full and is never cut.
+    Other columns are ignored, and an empty table gives no rows.
     """
     measured = store(_measured(docs, mixture, measure).drop("row"), "measures")
     return _with_copies(measured, _quotas(measured, mixture)).select(

@@ -1,7 +1,7 @@
 """Packing examples into training sequences under several limits at once.
 
-A sequence is a bin with room for so many tokens, segments and loss-bearing tokens, and a piece of an
-example demands some of each. An open bin takes, again and again, the piece that fits and whose
+A sequence is a bin with room for so many tokens, segments and loss-bearing tokens, and a piece of
+an example demands some of each. An open bin takes, again and again, the piece that fits and whose
 demands have the largest dot product with the room that is left, each dimension weighted by how
 scarce it is (Panigrahy, Talwar, Uyeda and Wieder, 2011). So a bin that is short of one resource is
 completed by pieces that use up the others.
@@ -78,14 +78,14 @@ def pack_examples(
 
     An example is the ids of its ``prompt`` column, if one is named, then of its ``text``, then
     ``end_id``. All but the prompt's bear loss. An example is cut where it exceeds a limit by
-    itself. A sequence that would end with more than ``max_padding`` free tokens also cuts a piece to
-    fill them; with None, every example that fits a sequence stays whole.
+    itself. A sequence that would end with more than ``max_padding`` free tokens also cuts a piece
+    to fill them; with None, every example that fits a sequence stays whole.
 
     Returns one row per piece: ``doc_id``, its ``start`` and ``length`` among the example's
     ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian
-    unsigned 32-bit integers, of which the last ``n_loss`` bear loss. Sequence ids are unique but not
-    consecutive. Sequences combine the pieces of up to ``pool_size`` neighbouring rows, so pass a
-    stored table, shuffled beforehand if sources should mix; it gives the same result every time.
+    unsigned 32-bit integers, of which the last ``n_loss`` bear loss. Sequence ids are unique but
+    not consecutive. Sequences combine the pieces of up to ``pool_size`` neighbouring rows, so pass
+    a stored table, shuffled beforehand if sources should mix; it gives the same result every time.
 
     A null text or prompt is empty, so every example has at least its end id. A very long text just
     gives many pieces. Of pieces that suit equally, the earlier is placed first. Every repeat of a
@@ -108,7 +108,8 @@ def pack_examples(
         "text",
         (F.col(prompt) if prompt else F.lit("")).alias("prompt"),
     )
-    return inputs.mapInArrow(pack, ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"]))
+    numbers = ", ".join(f"{name} long" for name in _NUMBERS)
+    return inputs.mapInArrow(pack, f"{numbers}, ids binary")
 
 
 def assemble_sequences(pieces: DataFrame, tokens: int, pad_id: int) -> DataFrame:
@@ -120,7 +121,7 @@ def assemble_sequences(pieces: DataFrame, tokens: int, pad_id: int) -> DataFrame
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "n_loss", "ids")))
     padding = (tokens - F.sum("length")).cast("int")
     pad = F.lit(pad_id.to_bytes(4, "little"))
-    flags = "concat(array_repeat(false, int(p.length - p.n_loss)), array_repeat(true, int(p.n_loss)))"
+    flags = "array_repeat(false, int(p.length - p.n_loss)) || array_repeat(true, int(p.n_loss))"
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         pieces.groupBy("sequence_id")

@@ -39,7 +39,8 @@ class QualityModel:
 
         The tail probability is that of ``min_grade`` or better, by default of the highest grade,
         and a row is selected if it reaches ``min_probability``. A text that is null or has no
-        words is certain to have grade 0. The new columns replace any of the same name.
+        words is certain to have grade 0, and a very long one is read whole. Repeated rows get equal
+        grades, and an empty table gives no rows. The new columns replace any of the same name.
         """
         return unpack(
             pack(docs, graded=self._graded(min_grade)),

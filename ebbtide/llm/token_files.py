@@ -41,7 +41,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | Path, en
     ``path`` must not exist yet. ``tokenizer_file`` is a JSON file of the ``tokenizers`` library;
     executors do not need it. A null text is empty, and gives the end id alone. Null ids come
     first, rows that share an id are ordered by a hash of their text, and each repeat of a row is
-    written. Other columns are ignored. An empty table gives a folder without chunks.
+    written. Other columns are ignored. An empty table gives a folder without chunks. A very long
+    text is encoded whole, in a chunk that is as large as it needs.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})

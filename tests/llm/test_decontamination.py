@@ -85,3 +85,8 @@ def test_query_returns_the_rows_of_its_statement(spark, data):
     expected = run_sql(sql.BENCHMARK_CONTAMINATION, data)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(queries.benchmark_contamination(spark, data), expected)
+
+
+def test_no_documents_give_no_rows(spark):
+    benchmark = small_table(spark, [(1, "any item")], "item_id long, text string")
+    assert find_contamination(corpus.documents(spark, []), benchmark).collect() == []

@@ -1,9 +1,12 @@
-"""Multiset hashes by their algebra."""
+"""Multiset hashes by their algebra, and against summing the vectors in plain Python."""
 
+import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ebbtide.llm.fingerprints import MultisetHash, fingerprint_documents
 from ebbtide.operators.reshape import small_table
@@ -43,3 +46,19 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     expected = [(100 - shift) / (100 + shift) for shift in shifts]
     assert near_first == pytest.approx([*expected, 0], abs=0.13) and set(near_own) == {1}
     assert fingerprint_documents(corpus.documents(spark, [])).collect() == []
+
+
+def test_fingerprints_and_likeness_equal_the_plain_sums(spark):
+    def vector(text):
+        digests = [hashlib.sha256(part.encode()).digest() for part in text.split("\n") if part]
+        seeds = [xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(128)]
+        hashes = np.array([[xxh64_intdigest(d, seed) for seed in seeds] for d in digests], "u8")
+        return (2 * (hashes.view("i8") >> 56) + 1).sum(axis=0)
+
+    texts = "one\ntwo\ntwo\n\ntrês 😀", "two\none\nfour"
+    docs = corpus.documents(spark, [(1, *texts)])
+    row, (a, b) = fingerprint_documents(docs, other="source").first(), map(vector, texts)
+    written = [sums.astype(">i4").tobytes().hex() for sums in (a, b)]
+    assert [row.fingerprint, row.other_fingerprint] == written
+    assert row.near_other == pytest.approx(a @ b / (a @ a + b @ b - a @ b))
+    assert fingerprint_documents(docs.limit(0)).collect() == []

@@ -18,6 +18,7 @@ from ebbtide.llm.importance import fit_importance, hashed_ngrams
 from tests.llm import corpus
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PIECES = [*"aAZ9 _-\n\0éÉ😀", " A ", "b" * 300]
 
 
 def buckets(text, lengths=(1, 2, 3)):
@@ -30,7 +31,7 @@ def brute_force(rows, target, percent):
     features = [buckets(text) for _, text, _ in rows]
     s, t = Counter(chain(*features)), Counter(chain(*map(buckets, target)))
     in_corpus, in_target = s.total() + 10_000, t.total() + 10_000
-    ratios = ((t[bucket] + 1) * in_corpus / ((s[bucket] + 1) * in_target) for bucket in range(10_000))
+    ratios = ((t[n] + 1) * in_corpus / ((s[n] + 1) * in_target) for n in range(10_000))
     gains, scored, contest = [math.floor(1000 * math.log(ratio)) for ratio in ratios], [], []
     for (doc_id, text, _), own in zip(rows, features, strict=True):
         name = f"42:{'' if doc_id is None else doc_id}".encode()
@@ -46,10 +47,10 @@ def brute_force(rows, target, percent):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*"aAZ9 _-\n\0éÉ😀", " A ", "b" * 300])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
 def test_a_batch_gives_the_ngrams_of_each_text_and_none_across_two(texts):
     for n, found in enumerate(hashed_ngrams(pa.array(texts), 4, 10_000), 1):
-        expected = [(row, bucket) for row, text in enumerate(texts) for bucket in buckets(text, [n])]
+        expected = [(row, each) for row, text in enumerate(texts) for each in buckets(text, [n])]
         assert list(zip(*found, strict=True)) == expected
 
 
@@ -81,7 +82,8 @@ def test_equal_scores_go_to_the_smaller_id(spark):
 def test_an_empty_table_gives_no_rows(spark):
     docs = corpus.documents(spark, [])
     model = fit_importance(docs, docs)
-    assert not model.gains.any() and model.draw(docs, 5).isEmpty() and model.resample(docs, 5).isEmpty()
+    assert not model.gains.any()
+    assert model.draw(docs, 5).isEmpty() and model.resample(docs, 5).isEmpty()
 
 
 def test_query_draws_a_twentieth_of_the_corpus(spark, tiny_data):

@@ -122,3 +122,7 @@ def test_impossible_parameters_are_refused(spark):
 def test_query_returns_the_rows_of_its_statement(spark, data):
     expected = run_sql(sql.NEAR_DUPLICATE_GROUPS, data)
     assert_same_rows(queries.near_duplicate_groups(spark, data), expected)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert jaccard_groups(corpus.documents(spark, [])).collect() == []

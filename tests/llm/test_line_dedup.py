@@ -62,7 +62,8 @@ def test_fingerprint_bits_are_majorities_of_each_blocks_voters(spark):
     found = fingerprints(spark, lines)
     for line in lines:
         ends, starts = zip(*((word[-REACH:], word[:REACH]) for word in line.split()), strict=True)
-        joints = small_table(spark, zip(["", *ends], [*starts, None], strict=True), "a string, b string")
+        pairs = zip(["", *ends], [*starts, None], strict=True)
+        joints = small_table(spark, pairs, "a string, b string")
         hashes = sorted(set(joints.selectExpr("xxhash64(a, b)").toArrow()[0].to_pylist()))
         ring = hashes + [0] * (len(hashes) < 3) + hashes
         for block, point in zip(found[line], block_points(N_BLOCKS), strict=True):
@@ -94,7 +95,7 @@ def test_exactly_the_later_members_of_each_group_are_removed(spark, capsys, exac
     def linked_candidates(a, b):
         if not (exact or a in blocks and b in blocks and set(blocks[a]) & set(blocks[b])):
             return False
-        differing = 0 if exact else np.bitwise_count(np.bitwise_xor(blocks[a], blocks[b]).view("u8"))
+        differing = not exact and np.bitwise_count(np.bitwise_xor(blocks[a], blocks[b]).view("u8"))
         return np.sum(differing) <= 0.4 * 64 * N_BLOCKS and linked(a, b)
 
     result = dedup_lines(corpus.documents(spark, rows), 0.85, exact=exact)
@@ -170,7 +171,8 @@ def test_query_removes_nine_in_ten_of_the_lines_that_the_exact_join_adds_to_copi
         for number, line in enumerate(map(normalised, text.split("\n"))):
             if line and seen.setdefault(line, (doc_id, number)) != (doc_id, number):
                 copies.add((doc_id, number))
-    found, wanted = removed(queries.fuzzy_line_dedup(spark, data)), removed(dedup_lines(docs, exact=True))
+    found = removed(queries.fuzzy_line_dedup(spark, data))
+    wanted = removed(dedup_lines(docs, exact=True))
     assert copies < found <= wanted
     assert len(found - copies) >= 0.9 * len(wanted - copies)
 

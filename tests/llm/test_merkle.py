@@ -58,7 +58,8 @@ def rows():
     sizes = {"en": 257, "de": 64, "é": 2, "z": 1, "": 9, "😀": 3, "￮": 17}
     languages = [language for language, size in sizes.items() for _ in range(size)]
     ids = chance.sample(range(-500, 5000), len(languages))
-    plain = [(n, "web", lang, n % 7, corpus.prose(chance, 3)) for n, lang in zip(ids, languages, strict=True)]
+    numbered = zip(ids, languages, strict=True)
+    plain = [(n, "web", language, n % 7, corpus.prose(chance, 3)) for n, language in numbered]
     return plain + [(n, source, None, None, text) for n, text, source in corpus.odd_rows()]
 
 

@@ -65,3 +65,20 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert plan.groupby("source").copies.sum().to_dict() == {"a": 4000, "b": 0}
     poor, good, unknown = plan[:30_000].groupby(plan.doc_id % 3).copies.mean()
     assert np.log(1 - good) / np.log(1 - poor) == pytest.approx(3, rel=0.1) and unknown == 0
+
+
+def test_the_fractional_epoch_is_the_prefix_of_ascending_exponential_keys(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "string(id % 3) AS source", "'' AS text")
+    measure = F.expr("struct(1 + doc_id * 7 % 40 AS size, (1 + doc_id % 11) / 11D AS quality)")
+    plan = plan_mixture(docs, Mixture(weights=(3, 1, 2), budget=1.1, seed=5), measure)
+    plan = to_pandas(plan.withColumn("hash", F.xxhash64(F.lit(5), "doc_id", "size")), "doc_id")
+    uniform = ((plan.hash.to_numpy().view(np.uint64) >> 12) + 0.5) / 2**52
+    by_key = plan.assign(key=-np.log(uniform) / plan.quality).sort_values("key")
+    for _, own in by_key.groupby("source"):
+        epochs, left = divmod(own.target.iloc[0], own["size"].sum())
+        sampled = own["size"].cumsum() - own["size"] / 2 < left
+        assert own.copies.tolist() == (epochs + sampled).tolist() and 0 < sampled.mean() < 1
+
+
+def test_an_empty_table_has_an_empty_plan(spark):
+    assert plan_mixture(corpus.documents(spark, []), Mixture()).collect() == []

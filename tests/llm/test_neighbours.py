@@ -14,4 +14,5 @@ def test_every_text_meets_that_of_the_next_smaller_id(spark, rows):
     ring = sorted((row for row in texts if row[0] is not None), key=lambda row: (-row[0], row[1]))
     expected = [(*row, after[1]) for row, after in zip(ring, ring[1:] + ring[:1], strict=True)]
     expected += [(*row, "") for row in texts if row[0] is None]
-    assert corpus.rows_of(with_next_text(corpus.documents(spark, rows))) == corpus.in_order(expected)
+    found = corpus.rows_of(with_next_text(corpus.documents(spark, rows)))
+    assert found == corpus.in_order(expected)

@@ -128,7 +128,7 @@ def test_query_places_every_id_once_with_little_padding(spark, data, encode):
     texts = {row["doc_id"]: row["text"] for row in documents}
     for own in grouped(pieces, "doc_id", "start"):
         ids = np.array([*encode(texts.pop(own[0].doc_id)), 0], "<u4")
-        assert [*(piece.start for piece in own), len(ids)] == [0, *accumulate(p.length for p in own)]
+        assert [*(p.start for p in own), len(ids)] == [0, *accumulate(p.length for p in own)]
         for piece in own:
             checksum = zlib.crc32(ids[piece.start :][: piece.length])
             assert (piece.ids_crc32, piece.doc_tokens) == (checksum, len(ids))
