@@ -22,6 +22,7 @@ from ebbtide.llm.label_model import LabelModel, fit_label_model
 from ebbtide.llm.ordinal import OrdinalModel, fit_ordinal
 from ebbtide.llm.pii_rules import FINDERS, KINDS, LABELERS, Candidate, find_candidates
 from ebbtide.llm.rows import store
+from ebbtide.operators.sampling import sample_rows
 
 N_FEATURES = 1 << 20
 
@@ -62,8 +63,9 @@ class PiiDetector:
         phone numbers are ``certain`` and always reported. Other candidates must reach
         ``min_probability`` and must not overlap a certain or more probable span.
 
-        A null or empty text has no spans. Rows are handled one by one, so repeats and null ids
-        need no care. Other columns pass through, but for one named ``spans``.
+        A null or empty text has no spans, and a very long one is searched whole in linear time.
+        Rows are handled one by one, so repeats and null ids need no care, and an empty table gives
+        no rows. Other columns pass through, but for one named ``spans``.
         """
         classifier = self.classifier
 
@@ -93,16 +95,11 @@ def fit_pii_detector(
     patterns = candidates.groupBy(*pattern).agg(F.sum("count").alias("count")).toArrow()
     label_models = {kind: _fit_kind(patterns.filter(pc.field("kind") == kind)) for kind in KINDS}
 
-    draw = F.xxhash64("features")
-    rank = F.row_number().over(Window.partitionBy(*pattern).orderBy(draw))
-    sample = (
-        candidates.withColumn("rank", rank)
-        .where(F.col("rank") <= examples_per_pattern)
-        .orderBy("rank", draw)
-        .limit(max_examples)
-        .select(*pattern, "features")
-    )
-    examples = [*sample.collect(), *_lone_votes()]
+    # Each pattern is thinned to a bounded number of candidates before its rows meet in one task.
+    sample = sample_rows(candidates, examples_per_pattern, ["features"], pattern)
+    rank = F.row_number().over(Window.partitionBy(*pattern).orderBy(F.xxhash64("features")))
+    sample = sample.withColumn("rank", rank).orderBy("rank", F.xxhash64("features"))
+    examples = [*sample.select(*pattern, "features").take(max_examples), *_lone_votes()]
     labels = np.array(
         [
             1.0 if certain else label_models[kind].posterior(np.array(votes))

@@ -26,7 +26,8 @@ GIVEN_NAMES = _words("""Ahmed Alice Ana Andrew Anna Barbara Carlos Carmen Charle
     Laura Linda Luis Maria Marie Mary Michael Mohammed Olivia Patricia Paul Peter Pierre Priya
     Richard Robert Sarah Sofia Sophie Susan Thomas William""")
 TITLES = _words("Dr Frau Herr Mme Mr Mrs Ms Mx Prof Sra")
-STREET_TYPES = _words("Avenue Boulevard Court Drive Lane Place Road Square Street Way")
+STREET_TYPES = _words("""Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street
+    Way""")
 TOP_LEVEL_DOMAINS = _words("br com de edu es fr gov io it net nl org uk")
 ROLE_MAILBOXES = _words("admin info no-reply noreply postmaster sales support webmaster")
 ISSUER_PREFIXES = _words("34 35 37 4 51 52 53 54 55 6011 65")
@@ -49,6 +50,14 @@ CUES = {
 COUNTER_CUES = _words("build checksum commit hash invoice isbn order release serial sha version")
 INSTITUTIONS = _words("airport award college foundation hospital museum prize school university")
 
+# Words that make a capitalised run a place or a role, and verbs that follow a person.
+PLACES = _words("""angeles bay city county francisco island kingdom lake las los mount new river san
+    states united valley york""")
+ROLES = _words("""colleagues committee customer department desk director friends hiring human madam
+    manager office resources sales service services sir staff support team""")
+PERSONAL_VERBS = _words("""admitted arrested asked died married replied said says testified told
+    wrote""")
+
 
 def passes_luhn(number: str) -> bool:
     """Whether a text holds 12 to 19 digits that end in their Luhn check digit."""
@@ -182,6 +191,12 @@ FINDERS = (
         pattern=r"(?<![\w+])((?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4})\b",
         strict=r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}",
     ),
+    Finder(
+        "phone",
+        hint=_DIGIT,
+        pattern=r"(?<![\w+])(?<![0-9] )([0-9]{10,11})\b(?! [0-9])",
+        needs_cue=True,
+    ),
     Finder(
         "iban",
         hint=_DIGIT,
@@ -297,11 +312,18 @@ def _names_institution(span: Candidate) -> int:
     return -any(word in INSTITUTIONS for word in span.words_after[:2])
 
 
+def _names_place_or_role(span: Candidate) -> int:
+    words = span.value.lower().split() if span.finder.kind == "name" else ()
+    return -any(word in PLACES + ROLES for word in words)
+
+
 def _cue(span: Candidate) -> int:
-    """A cue before an institution's name announces the institution, and says nothing of a part."""
-    if span.finder.kind == "name" and _names_institution(span):
+    """A cue before an institution, a place or a role announces that, and no person."""
+    is_name = span.finder.kind == "name"
+    if is_name and (_names_institution(span) or _names_place_or_role(span)):
         return 0
     announced = any(word in CUES[span.finder.kind] for word in span.words_before)
+    announced |= is_name and any(word in PERSONAL_VERBS for word in span.words_after[:2])
     return 1 if announced else -span.finder.needs_cue
 
 
@@ -324,6 +346,7 @@ LABELERS = (
     Labeler("regex: part of a number", _part_of_number, 0.9),
     Labeler("gazetteer: listed", _listed, 0.85),
     Labeler("gazetteer: institution", _names_institution, 0.95),
+    Labeler("gazetteer: place or role", _names_place_or_role, 0.95),
     Labeler("context: cue", _cue, 0.8),
     Labeler("context: counter-cue", _counter_cue, 0.95),
 )

@@ -39,7 +39,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data as ``kind:start:end`` spans.
 
     The counts and ``base_sha256`` cover the spans that their pattern and checksum make certain;
-    ``spans`` also has those that the classifier adds.
+    ``spans`` and ``n_spans`` also have those that the classifier adds.
     """
 
     def listed(spans: Column) -> Column:
@@ -57,6 +57,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         F.sha2(listed(certain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -6,6 +6,7 @@ All names, addresses, numbers and keys here are made up for the tests.
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -32,6 +33,8 @@ PERSONAL = [
     ("name", "dear ", "Maria Exemplo"),
     ("name", "as Dr. ", "Mustermann"),
     ("address", "ship it to ", "12 Invented Hill Road"),
+    ("address", "at ", "12 Main St"),
+    ("phone", "Call me on ", "4155550132"),
     ("birthdate", "born on ", "1984-02-29"),
 ]
 IMPERSONAL = [
@@ -113,6 +116,10 @@ def test_a_cue_announces_names_that_no_gazetteer_lists(spark):
         "contact Invented Valley Hospital": [],
         "contact the Maria Exemplo Hospital": [],
         "across the Invented Valley": [],
+        "Kevin Miller was admitted": ["Kevin Miller"],
+        "contact Customer Service": [],
+        "Dear Sir Or Madam,": [],
+        "signed in New York": [],
     }
     chance = random.Random(4)
 
@@ -126,6 +133,56 @@ def test_a_cue_announces_names_that_no_gazetteer_lists(spark):
         assert [[r.text[s.start : s.end] for s in r.spans] for r in found] == [*names.values()]
 
 
+def planted(chance):
+    """A text around a random value, and the value's kind and text if it is personal."""
+
+    def digits(count):
+        return "".join(chance.choices("123456789", k=count))
+
+    def hexadecimal(count):
+        return f"{chance.getrandbits(4 * count):0{count}x}"
+
+    name, account = corpus.prose(chance, 2).title(), digits(18)
+    day, iban = f"19{digits(2)}-0{digits(1)}-1{digits(1)}", 98 - int(f"{account}131400") % 97
+    kind, value, frames = chance.choice(
+        [
+            ("email", f"{digits(3)}jo [at] example [dot] org", ["write to {}", "see {}"]),
+            ("ip", ":".join(hexadecimal(4) for _ in range(8)), ["login from {}", "at {}"]),
+            ("phone", f"({digits(3)}) {digits(3)}-{digits(4)}", ["call {}", "try {}"]),
+            ("phone", digits(10), ["call me on {}", "mobile: {}"]),
+            ("iban", f"DE{iban:02}{account}", ["account {}", "pay {}"]),
+            ("ssn", f"0{digits(2)}-{digits(2)}-{digits(4)}", ["ssn {}", "number {}"]),
+            ("secret", hexadecimal(32), ["token = {}", "password: {}"]),
+            ("name", name, ["dear {},", "signed by {}", "then {} said", "see Dr. {}"]),
+            ("address", f"{digits(2)} {name} Road", ["ship to {}", "at {}"]),
+            ("address", f"{digits(3)} {name} Ave", ["lives at {}", "near {}"]),
+            ("birthdate", day, ["born on {}", "dob: {}"]),
+            (None, day, ["the meeting of {}", "release {}"]),
+            (None, digits(10), ["order {}", "about {}"]),
+            (None, hexadecimal(40), ["commit {}", "checksum {}"]),
+            (None, name, ["chapter: {}", "the {} Museum"]),
+            (None, name, ["contact {} Support", "signed in {} County"]),
+        ]
+    )
+    phrase = chance.choice(frames).format(value)
+    text = f"{corpus.prose(chance, 5)} {phrase} {corpus.prose(chance, 5)}"
+    return text, {(kind, value)} if kind else set()
+
+
+def test_every_learnt_kind_has_precision_and_recall_of_nine_tenths_on_unseen_texts(spark):
+    chance = random.Random(5)
+    seen, unseen = (dict(planted(chance) for _ in range(1400)) for _ in range(2))
+    training, held_out = (corpus.documents(spark, corpus.numbered([*t])) for t in (seen, unseen))
+    right, reported, wanted = Counter(), Counter(), Counter()
+    for row in fit_pii_detector(training).find(held_out).collect():
+        found = {(span.kind, row.text[span.start : span.end]) for span in row.spans}
+        truth = unseen[row.text]
+        for counter, spans in ((right, found & truth), (reported, found), (wanted, truth)):
+            counter.update(kind for kind, _ in spans)
+    assert len(wanted) == 9 and reported.keys() == wanted.keys()
+    assert not [kind for kind in wanted if right[kind] < 0.9 * max(reported[kind], wanted[kind])]
+
+
 def test_reliabilities_are_recovered_from_votes_alone():
     chance, accuracies = np.random.default_rng(3), np.array([0.97, 0.9, 0.75, 0.55, 0.55])
     truth = np.where(chance.random(20_000) < 0.3, 1, -1)[:, None]
