@@ -1,6 +1,6 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame operations only."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.components import connected_components
@@ -10,6 +10,9 @@ from ebbtide.llm.segment_join import allowed_edits, candidate_pairs
 from ebbtide.llm.simhash import BLOCK_BITS, hamming_distance, simhash
 from ebbtide.operators.skew import hot_keys, salted_join
 
+# No pair of lines is passed over whose fingerprints differ in at most this many blocks.
+RADIUS = 3
+
 # Lines that share a block by chance differ in half of their other bits.
 MAX_DIFFERING_BITS = 0.4
 
@@ -23,11 +26,11 @@ def dedup_lines(
     """Keep the first occurrence of every group of similar lines, and remove the others.
 
     A line is normalised to its lower-case words, joined by spaces, and known by a 64-bit hash of
-    these. Two lines are candidates if their SimHashes agree in one of ``n_blocks`` blocks and in
-    60% of all bits; by the pigeonhole principle, that is every pair within ``n_blocks - 1`` bits,
-    and it is most similar pairs. Candidates link if one minus their edit distance, as a share of
-    the longer line, is at least ``min_similarity``. Of each connected group, the occurrence with
-    the smallest ``doc_id`` and line number stays.
+    these. Two lines are candidates if their SimHashes differ in at most ``RADIUS`` of ``n_blocks``
+    blocks. So is a line with the commonest of those that share one of its blocks, which reaches
+    much further. Candidates link if one minus their edit distance, as a share of the longer line,
+    is at least ``min_similarity``. Of each connected group, the occurrence with the smallest
+    ``doc_id`` and line number stays.
 
     The defaults find over nine in ten links. A lower similarity, or a script without spaces, needs
     more blocks or ``exact``. That adds the segment join, which misses nothing but whose work grows
@@ -81,9 +84,11 @@ def _groups_by_simhash(
     """The connected components of all candidates that link.
 
     The lines that agree in a block form a bucket, and are first compared with its most frequent
-    one. That groups a crowd of variants without verifying all of its pairs. Then the lines that are
-    still outside a bucket's largest group meet its other lines, so no candidate is passed over that
-    could join two groups.
+    one. That groups a crowd of variants without verifying all of its pairs. By the pigeonhole
+    principle, two lines within the radius also meet in one of the ``RADIUS + 1`` smallest buckets
+    of both. Only there are the lines outside a bucket's largest group compared with the others. A
+    variant that is too far from its crowd to link has that many buckets of its own, and so does not
+    meet the crowd again.
     """
 
     def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def _groups_by_simhash(
     members = _bucket_members(occurrences)
     alone = members.withColumn("group", F.col("line"))
     with_anchors = candidates(alone.where("NOT anchor"), alone.where("anchor"))
-    crowded = members.where("NOT anchor AND size > 2")
+    crowded = store(_in_smallest_buckets(members).where("NOT anchor AND size > 2"), "close-lines")
     wanted = with_anchors.select(F.explode(F.array("a", "b")).alias("line"))
     wanted = lookup_table(wanted.union(crowded.select("line")).distinct(), "compared-lines")
     texts = _fetch_texts(docs, members.join(wanted, "line", "semi"))
@@ -139,6 +144,14 @@ def _bucket_members(occurrences: DataFrame) -> DataFrame:
     return described.withColumn("anchor", F.expr("line = commonest")).drop("copies", "commonest")
 
 
+def _in_smallest_buckets(members: DataFrame) -> DataFrame:
+    """Each line in its ``RADIUS + 1`` smallest buckets, counting those that it has alone."""
+    own = Window.partitionBy("line")
+    alone_in = F.size(F.array_distinct("fingerprint")) - F.count("*").over(own)
+    rank = alone_in + F.row_number().over(own.orderBy("size", "bucket"))
+    return members.withColumn("rank", rank).where(F.col("rank") <= RADIUS + 1).drop("rank")
+
+
 def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = lines.join(groups.toDF("line", "group"), "line", "left")
     return grouped.withColumn("group", F.coalesce("group", "line"))

@@ -9,7 +9,7 @@ import pytest
 
 from ebbtide.llm import queries
 from ebbtide.llm.edit_bounds import judge_pairs
-from ebbtide.llm.line_dedup import dedup_lines
+from ebbtide.llm.line_dedup import RADIUS, dedup_lines
 from ebbtide.llm.segment_join import candidate_pairs
 from ebbtide.llm.simhash import REACH, block_points, simhash
 from ebbtide.operators.reshape import small_table
@@ -42,7 +42,7 @@ def linked(a, b, percent=85):
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
-def brute_force(rows, linked=linked):
+def brute_force(rows):
     first = {}
     for doc_id, text, _ in sorted(rows, key=lambda row: -1 if row[0] is None else row[0]):
         for number, line in enumerate((text or "").split("\n")):
@@ -72,8 +72,7 @@ def test_fingerprint_bits_are_majorities_of_each_blocks_voters(spark):
             assert (np.int64(block) >> np.arange(64) & 1).tolist() == (votes >= 2).tolist()
 
 
-@pytest.mark.parametrize("exact", [True, False])
-def test_exactly_the_later_members_of_each_group_are_removed(spark, capsys, exact):
+def test_exactly_the_later_members_of_each_group_are_removed(spark, capsys):
     chance, lines = random.Random(2), []
     for length in (8, 40, 90):
         family = [corpus.prose(chance, length)]
@@ -90,17 +89,9 @@ def test_exactly_the_later_members_of_each_group_are_removed(spark, capsys, exac
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
     rows = corpus.numbered(texts) + corpus.odd_rows()
 
-    blocks = fingerprints(spark, set(filter(None, map(normalised, lines))))
-
-    def linked_candidates(a, b):
-        if not (exact or a in blocks and b in blocks and set(blocks[a]) & set(blocks[b])):
-            return False
-        differing = not exact and np.bitwise_count(np.bitwise_xor(blocks[a], blocks[b]).view("u8"))
-        return np.sum(differing) <= 0.4 * 64 * N_BLOCKS and linked(a, b)
-
-    result = dedup_lines(corpus.documents(spark, rows), 0.85, exact=exact)
+    result = dedup_lines(corpus.documents(spark, rows), 0.85, exact=True)
     found = corpus.rows_of(result, "doc_id", "text", "removed_lines")
-    assert found == corpus.in_order(brute_force(rows, linked_candidates))
+    assert found == corpus.in_order(brute_force(rows))
     assert sum(len(removed) for *_, removed in found) > 45
     corpus.assert_passes_through(result)
     corpus.assert_native(result, capsys)
@@ -137,6 +128,22 @@ def test_blocks_alone_find_nine_in_ten_fuzzy_links_and_no_false_one(spark):
     assert found <= similar and len(found) >= 0.9 * len(similar) > 300
 
 
+def test_no_link_within_the_radius_is_lost_in_buckets_of_many_groups(spark):
+    # Features do not reach the middle of a long word, so lines that differ there share all blocks.
+    chance, texts = random.Random(8), []
+    frames = [(corpus.prose(chance, 1), corpus.prose(chance, 1)) for _ in range(30)]
+    for _ in range(40):
+        line = " ".join(f"{start}{corpus.prose(chance, 1)}{end}" for start, end in frames)
+        texts.append(f"{line}\n{corpus.edited(chance, line, 1)}")
+    blocks = fingerprints(spark, "\n".join(texts).split("\n"))
+    apart = [np.not_equal(*map(blocks.get, text.split("\n"))).sum() for text in texts]
+    result = dedup_lines(corpus.documents(spark, corpus.numbered(texts)))
+    removed = dict(corpus.rows_of(result, "doc_id", "removed_lines"))
+    within = [number for number, distance in enumerate(apart) if distance <= RADIUS]
+    assert len(within) > 20 and all(removed[number] == [1] for number in within)
+    assert not any(0 in lines for lines in removed.values())
+
+
 def test_the_bounds_never_change_a_verdict(spark):
     chance, rows = random.Random(6), []
     for number in range(120):
