@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.reshape import small_table
 from ebbtide.session import configured, map_concurrently
-from ebbtide.sources import files
+from ebbtide.sources import csv_files, files
 from ebbtide.sources.csv_files import read_csv, write_csv
 from ebbtide.sources.history import RUN_PARTITIONS, first_runs, store_runs
 from ebbtide.sources.scratch import materialize, shared_folder, tidy_working_tables
@@ -63,6 +63,21 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, line_end, bre
         assert frame.orderBy("n").collect() == rows
 
 
+def test_only_the_files_with_line_breaks_are_stored_to_be_rejoined(spark, tmp_path, monkeypatch):
+    (tmp_path / "plain.csv").write_text("a,n\n" + "".join(f'"x,y",{n}\n' for n in range(500)))
+    (tmp_path / "two lines [é] 100%.csv").write_text('a,n\n"x\ny",500\nz,501\n')
+    stored = []
+
+    def record(frame, label):
+        stored.append(materialize(frame, label))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_files, "materialize", record)
+    rows = read_csv(spark, str(tmp_path), {"a": "string", "n": "int"}).orderBy("n").collect()
+    assert rows == [*(("x,y", n) for n in range(500)), ("x\ny", 500), ("z", 501)]
+    assert [lines.count() for lines in stored] == [4]
+
+
 # Deliberately corrupted files, made up for the test.
 @pytest.mark.parametrize(
     ("content", "complaint"),
@@ -70,7 +85,8 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, line_end, bre
         ('a,n\n"x\ny",one\n', "MALFORMED"),
         ('a,n\n"x\ny",1,2\n', "MALFORMED"),
         ('a,n\n"x,1\ny,2\n', "inside a quoted field"),
-        ("n,a\n1,2\n", "another header"),
+        ('n,a\n1,"x\ny"\n', "another header"),
+        ("n,a\n1,2\n", "header does not conform"),
     ],
 )
 def test_faults_in_files_with_line_breaks_stop_the_read(spark, tmp_path, content, complaint):
