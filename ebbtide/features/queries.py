@@ -136,7 +136,7 @@ def features_distance(
     def distances(pairs: DataFrame) -> DataFrame:
         buyers = marketplace.prepare_customers(raw("customers"), pairs)
         sellers = marketplace.prepare_sellers(raw("sellers"))
-        return shipping_distances(buyers, sellers, raw("geolocation"))
+        return shipping_distances(materialize(buyers, "buyers"), sellers, raw("geolocation"))
 
     features = _audience_features(raw, catalog.DISTANCES, cohorts, distances)
     return windows_side_by_side(features, DEFAULTS.windows)

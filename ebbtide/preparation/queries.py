@@ -74,7 +74,7 @@ def customer_seller_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each order travels from each of its sellers to the buyer, in kilometres."""
     raw = open_tables(spark, data_dir)
     return geography.shipping_distances(
-        marketplace.prepare_customers(raw("customers"), _stored_pairs(raw)),
+        materialize(marketplace.prepare_customers(raw("customers"), _stored_pairs(raw)), "buyers"),
         marketplace.prepare_sellers(raw("sellers")),
         raw("geolocation"),
     )

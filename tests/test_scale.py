@@ -144,7 +144,9 @@ def test_the_wide_rows_are_never_shuffled(spark, tiny_data, store, monkeypatch):
     assert_same_rows(rejoined.select(*table.columns), table, 0, 0)
 
 
-def test_distances_split_a_hot_seller_and_a_hot_zip(spark, capsys):
+@pytest.fixture
+def skewed_parties(spark):
+    """Buyers, sellers and address points, where one seller and one zip hold a third of the rows."""
     numbers = spark.range(ROWS, numPartitions=4)
     hot_zip = "string(10000 + IF(id % 3 = 1, 0, id))"
     buyers = numbers.selectExpr(
@@ -157,11 +159,28 @@ def test_distances_split_a_hot_seller_and_a_hot_zip(spark, capsys):
     sellers = numbers.selectExpr("string(id) AS seller_id", f"{hot_zip} AS seller_zip_code_prefix")
     points = numbers.selectExpr("string(10000 + id)", "id / 100", "id / 90", "'city'", "'QA'")
     names = (f"geolocation_{name}" for name in ("zip_code_prefix", "lat", "lng", "city", "state"))
+    return buyers, sellers, points.toDF(*names)
+
+
+def test_distances_split_a_hot_seller_and_a_hot_zip(spark, skewed_parties, capsys):
     with configured(spark, AS_IF_LARGE):
-        plan = final_plan(shipping_distances(buyers, sellers, points.toDF(*names)), capsys)
+        plan = final_plan(shipping_distances(*skewed_parties), capsys)
     assert split_keys(plan) == {"seller_id", "seller_zip_code_prefix", "customer_zip_code_prefix"}
 
 
+def test_distances_overload_no_task_without_adaptive_execution(spark, skewed_parties, monkeypatch):
+    def heaviest(routes):
+        loads = shuffles(routes._jdf.queryExecution().executedPlan())
+        return max(max(tasks) * len(tasks) / sum(tasks) for tasks in loads)
+
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        salted = shipping_distances(*skewed_parties)
+        monkeypatch.setattr("ebbtide.operators.skew.FEWEST_HOT_ROWS", ROWS)
+        plain = shipping_distances(*skewed_parties)
+        assert heaviest(salted) < 2 < 5 < heaviest(plain)
+        assert_same_rows(salted, plain)
+
+
 def test_scores_by_group_split_a_hot_state(spark, capsys):
     rows = spark.range(ROWS, numPartitions=4).selectExpr(
         "string(IF(id % 3 = 0, 0, id % 200)) AS state", f"id / {ROWS} AS proba"
