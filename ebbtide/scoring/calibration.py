@@ -6,7 +6,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegressio
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.operators.ordered import with_positions
+from ebbtide.functions.columns import quoted
+from ebbtide.operators.ordered import fill_forward, with_first_and_next, with_positions
 from ebbtide.settings import TARGET
 from ebbtide.sources.scratch import materialize
 
@@ -16,6 +17,9 @@ CALIBRATED = "calibrated"
 POOLED_PER_TASK = 200_000
 MERGED_PER_TASK = 16
 
+# An isotonic curve of up to this many points travels with the tasks. A longer one stays a table.
+MOST_SHIPPED_POINTS = 100_000
+
 
 def _outcomes(labelled: DataFrame) -> DataFrame:
     """Rows ``n`` and churn ``rate`` per distinct probability; ties can then not overload a task."""
@@ -51,20 +55,47 @@ def with_sigmoid_calibration(rows: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def with_isotonic_calibration(rows: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add ``calibrated``, the best non-decreasing fit of churn on ``labelled``; null if empty."""
+    """Add ``calibrated``, the best non-decreasing fit of churn on ``labelled``; null if empty.
+
+    The fit is linear between its points and level beyond them. The number of points decides only
+    whether the rows are shuffled to meet them, not the result.
+    """
     outcomes = _outcomes(labelled)
     if not (count := outcomes.count()):
         return rows.withColumn(CALIBRATED, F.lit(None).cast("double"))
     ends = _pool_violators(outcomes, count).selectExpr(
         "explode(array(low, high)) AS proba", "churners / n AS rate", "n"
     )
-    regression = IsotonicRegression(
-        featuresCol="proba", labelCol="rate", weightCol="n", predictionCol=CALIBRATED
-    )
-    calibrated = regression.fit(materialize(ends, "pools")).transform(rows)
+    ends = materialize(ends, "pools")
+    if ends.count() <= MOST_SHIPPED_POINTS:
+        regression = IsotonicRegression(
+            featuresCol="proba", labelCol="rate", weightCol="n", predictionCol=CALIBRATED
+        )
+        calibrated = regression.fit(ends).transform(rows)
+    else:
+        calibrated = _merge_with_curve(rows, ends)
     return calibrated.withColumn(CALIBRATED, F.expr(f"least(1D, greatest(0D, {CALIBRATED}))"))
 
 
+def _merge_with_curve(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Sort the rows among the curve's ``points``, and read each off the segment that it follows.
+
+    Rows of equal probability are ordered by their hash, so that they may fill many tasks.
+    """
+    starts = points.select(F.struct("proba", "rate").alias("start")).distinct()
+    segments = with_first_and_next(starts, [], ["start"]).selectExpr(
+        "IF(start = first_value, double('-inf'), start.proba) AS proba",
+        "struct(start, coalesce(next_value, start) AS stop) AS _segment",
+    )
+    hashed = rows.withColumn("_tie", F.xxhash64(*map(quoted, rows.columns)))
+    merged = hashed.unionByName(segments, allowMissingColumns=True)
+    placed = fill_forward(merged, [], ["proba", "_tie"], ["_segment"]).where("_tie IS NOT NULL")
+    start, stop = F.col("_segment.start"), F.col("_segment.stop")
+    along = F.try_divide(F.col("proba") - start["proba"], stop["proba"] - start["proba"])
+    rate = start["rate"] + F.greatest(along, F.lit(0.0)) * (stop["rate"] - start["rate"])
+    return placed.withColumn(CALIBRATED, rate).drop("_tie", "_segment")
+
+
 def _pool_violators(outcomes: DataFrame, count: int) -> DataFrame:
     """The steps of the isotonic fit, found in ever longer stretches of the probabilities.
 
