@@ -5,7 +5,8 @@ the orders that a delivery touches are prepared anew, and only the months in whi
 differ are rewritten. To find those orders' earlier facts, everything delivered is kept beside the
 prepared tables as ``loaded_<name>``, the facts under their order's purchase month.
 
-Of the other months, just the key columns are read. One commit covers all tables and the record of
+Of the other months, just the key columns are read. The same goes for the customers and products of
+earlier deliveries that no touched order refers to. One commit covers all tables and the record of
 the delivery, so a delivery counts wholly or not at all.
 """
 
@@ -24,8 +25,9 @@ from ebbtide.functions.months import cohort_of
 from ebbtide.functions.text import pad_zip
 from ebbtide.operators.checks import DataCheckError
 from ebbtide.operators.reshape import small_table, stack, union_all
+from ebbtide.operators.skew import hot_keys, salted_join
 from ebbtide.plans.sources import PREPARED_TABLES, preprocess
-from ebbtide.preparation.marketplace import PURCHASE
+from ebbtide.preparation.marketplace import PRIMARY_KEYS, PURCHASE
 from ebbtide.session import map_concurrently
 from ebbtide.settings import EVENT_MONTH, SELLER
 from ebbtide.sources.schemas import RAW_SCHEMAS
@@ -42,6 +44,9 @@ ORDER = "order_id"
 ORDER_FACTS = ("shop_orders", "order_items", "order_payments", "order_reviews")
 DIRECTORIES = ("customers", "sellers", "products", "geolocation")
 
+# The directories that grow with the facts, and the facts that refer to them.
+_REFERRED_TO_BY = {"customers": "shop_orders", "products": "order_items"}
+
 _DELIVERY = "delivery"
 _LOG_SCHEMA = f"{_DELIVERY} int, fingerprint string, changes string"
 
@@ -64,7 +69,7 @@ def load_delivery(store: Store, delivery: Tables, require_products: bool = False
         update = _Update.of(layer, delivery, sizes, is_first=not log)
         facts = update.current_facts(delivery)
         raw = {name: rows.drop(EVENT_MONTH) for name, rows in facts.items()}
-        raw |= _extend_directories(layer, delivery, sizes, len(log))
+        raw |= _extend_directories(layer, delivery, sizes, len(log), facts)
         scratch = Store(store.spark, working_path(store.spark, "prepared"))
         prepared = preprocess(scratch, raw.__getitem__, require_products)
         fresh = {name: prepared(name) for name in PREPARED_TABLES}
@@ -112,8 +117,8 @@ class _Update:
             return delivery(name).unionByName(earlier)
 
         def dated(name: str) -> DataFrame:
-            rows = with_earlier(name)
-            joined = rows.join(orders.select(ORDER, EVENT_MONTH), ORDER, "left")
+            rows, months = with_earlier(name), orders.select(ORDER, EVENT_MONTH)
+            joined = salted_join(rows, months, ORDER, hot_keys(rows, ORDER), how="left")
             return materialize(joined.select(*rows.columns, EVENT_MONTH), name)
 
         orders = with_earlier("shop_orders").withColumn(EVENT_MONTH, cohort_of(PURCHASE))
@@ -181,17 +186,40 @@ def _referring_orders(
 
 
 def _extend_directories(
-    layer: Store, delivery: Tables, sizes: Mapping[str, int], number: int
+    layer: Store,
+    delivery: Tables,
+    sizes: Mapping[str, int],
+    number: int,
+    facts: Mapping[str, DataFrame],
 ) -> dict[str, DataFrame]:
-    """Add the delivered customers, sellers, products and address points, as a partition each."""
+    """Add the delivered customers, sellers, products and address points, as a partition each.
+
+    Returns all sellers and points, but only the customers and products that ``facts`` refer to or
+    whose key was just delivered. The latter lets the key check see an entry that came twice.
+    """
 
     def extend(name: str) -> DataFrame:
         if number and not sizes[name]:
-            return layer.read(LAYER, f"loaded_{name}").drop(_DELIVERY)
+            return layer.read(LAYER, f"loaded_{name}")
         rows = delivery(name).withColumn(_DELIVERY, F.lit(number))
-        return layer.patch(LAYER, f"loaded_{name}", rows, _DELIVERY, [number]).drop(_DELIVERY)
+        return layer.patch(LAYER, f"loaded_{name}", rows, _DELIVERY, [number])
+
+    def needed(name: str) -> DataFrame:
+        entries = extend(name)
+        if number and name in _REFERRED_TO_BY:
+            key, referring = PRIMARY_KEYS[name], facts[_REFERRED_TO_BY[name]]
+            entries = _look_up(entries, referring.select(key).union(delivery(name).select(key)))
+        return entries.drop(_DELIVERY)
+
+    return dict(zip(DIRECTORIES, map_concurrently(layer.spark, needed, DIRECTORIES), strict=True))
+
 
-    return dict(zip(DIRECTORIES, map_concurrently(layer.spark, extend, DIRECTORIES), strict=True))
+def _look_up(directory: DataFrame, keys: DataFrame) -> DataFrame:
+    """The entries with the given ``keys``, read from just the deliveries that brought any."""
+    keys = materialize(keys.distinct(), "keys")
+    found = directory.join(keys, keys.columns, "semi")
+    brought_by = [number for (number,) in found.select(_DELIVERY).distinct().collect()]
+    return materialize(found.where(F.col(_DELIVERY).isin(brought_by)), "entries")
 
 
 def _summarise_sales(layer: Store, months: Collection[int | None]) -> None:

@@ -1,6 +1,6 @@
 """Loading deliveries one by one, against preparing everything at once."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -15,6 +15,7 @@ from ebbtide.settings import Settings
 from ebbtide.sources.schemas import RAW_SCHEMAS
 from ebbtide.sources.store import SCORING, SOURCES, Layer, Store
 from ebbtide.sources.tables import open_tables
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows
 
 
@@ -82,6 +83,36 @@ def test_late_rows_of_any_table_change_just_their_months_and_end_as_a_rebuild(
         deliveries.load_delivery(store.within("rebuilt"), the_correction)
 
 
+def test_a_delivery_joins_only_the_buyers_and_products_it_needs_yet_refuses_a_known_key(
+    spark, store, tmp_path_factory, monkeypatch
+):
+    def load(**tables):
+        folder = write_tables(tmp_path_factory.mktemp("delivery"), **tables)
+        deliveries.load_delivery(store, open_tables(spark, folder))
+
+    def sale(number):
+        bought = datetime(2018, number, 1)
+        return {
+            "shop_orders": [(f"o{number}", f"c{number}", "delivered", *[bought] * 5)],
+            "order_items": [(f"o{number}", "1", f"p{number}", "s", bought, 9.0, 1.0)],
+        }
+
+    def record(scratch, raw, require_products):
+        given.update({name: raw(name).collect() for name in ("customers", "products")})
+        return preprocess(scratch, raw, require_products)
+
+    buyers, given = [(f"c{n}", f"person{n}", None, None, None) for n in range(50)], {}
+    products = [(f"p{n}", f"kind{n}", *[None] * 7) for n in range(50)]
+    load(customers=buyers, products=products, **sale(1))
+    monkeypatch.setattr(deliveries, "preprocess", record)
+    load(**sale(2))
+    assert given == {"customers": [buyers[2]], "products": [products[2]]}
+    prepared = store.read(Layer.INTERMEDIATE, "pre_customers").collect()
+    assert sorted(row.customer_unique_id for row in prepared) == ["person1", "person2"]
+    with pytest.raises(DataCheckError, match="customers repeats its key"):
+        load(customers=buyers[7:8])
+
+
 def test_a_delivery_is_scored_like_a_full_run_however_often(spark, tiny_data, store, tmp_path):
     full, day = Store(spark, str(tmp_path / "full")), date(2018, 10, 1)
     settings = Settings(features=["ord_recency_m9"], tree_settings={"n_trees": 2}, folds=2)
