@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import as_column
 from ebbtide.llm.rows import pack, store, unpack
+from ebbtide.operators.checks import rows_per_key
 from ebbtide.operators.ordered import with_positions
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -105,6 +106,24 @@ def audit(
     return unpack(judged, verified=F.col("proven").isNotNull())
 
 
+def differences(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Every ``doc_id`` under which a copy departs from a trusted manifest; none if it is complete.
+
+    Unlike ``audit``, this also finds rows that were lost or doubled. ``n_missing`` leaves have no
+    row and ``n_extra`` rows have no leaf, which makes the ``change`` 'removed', 'added' or, with
+    both, 'changed'. Null ids are reported together. Other columns are ignored, and either table may
+    be empty. Only digests are shuffled, and repeats are counted before that.
+    """
+    found = docs.select("doc_id", leaf_digest(fields).alias("leaf"))
+    counts = rows_per_key({"listed": manifest, "found": found}, ["doc_id", "leaf"])
+    per_id = counts.where("listed != found").groupBy("doc_id")
+    change = "CASE 0 WHEN n_extra THEN 'removed' WHEN n_missing THEN 'added' ELSE 'changed' END"
+    return per_id.agg(
+        F.expr("sum(greatest(listed - found, 0)) AS n_missing"),
+        F.expr("sum(greatest(found - listed, 0)) AS n_extra"),
+    ).withColumn("change", F.expr(change))
+
+
 def _grow(nodes: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
     """Grow every ``tree`` from its nodes, which have a ``position`` and the ``group_size``.
 

@@ -101,3 +101,25 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark, capsys):
     assert merkle.verify(merkle.build_manifest(table(spark, []))).collect() == []
     with pytest.raises(ValueError, match="two children"):
         merkle.build_manifest(table(spark, []), fanout=1)
+
+
+def test_differences_name_lost_doubled_and_changed_rows(spark):
+    def table(rows):
+        schema = "doc_id long, source string, lang string, n_chars long, text string, leaf string"
+        return spark.createDataFrame([(n, "web", None, 1, text, "own") for n, text in rows], schema)
+
+    kept = [(1, "a"), (2, "long " * 100_000), (3, "twice"), (None, None)]
+    original = table([*kept, (3, "twice"), (4, "lost"), (5, None), (None, "x")])
+    copy = table([*kept, (1, "a"), (5, ""), (6, "new"), (None, "y")])
+    manifest = merkle.build_manifest(original)
+    assert set(merkle.differences(copy, manifest).collect()) == {
+        (1, 0, 1, "added"),
+        (3, 1, 0, "removed"),
+        (4, 1, 0, "removed"),
+        (5, 1, 1, "changed"),
+        (6, 0, 1, "added"),
+        (None, 1, 1, "changed"),
+    }
+    assert merkle.differences(original, manifest).isEmpty()
+    assert sum(row.n_missing for row in merkle.differences(table([]), manifest).collect()) == 8
+    assert sum(row.n_extra for row in merkle.differences(copy, manifest.limit(0)).collect()) == 8
