@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ebbtide.evaluation.curves import APPROVAL_RATE, cut_at
 from ebbtide.evaluation.ranking import evaluate
 from ebbtide.modeling import screens, search, validation
+from ebbtide.modeling.adaptive import AdaptiveSearch, Journal
 from ebbtide.modeling.binned import BinnedFolds
 from ebbtide.modeling.classifier import Recipe, Trainer
 from ebbtide.modeling.correlation import correlated_groups
@@ -55,6 +56,8 @@ REPORTED_SETTINGS = {
 }
 _SETTINGS_SCHEMA = ", ".join(map(" ".join, REPORTED_SETTINGS.items()))
 
+BOOSTING_SEARCH = AdaptiveSearch(MODEL_FEATURES)
+
 FAMILY_SETTINGS = {
     BOOSTED_TREES: TreeSettings(),
     RANDOM_FOREST: TreeSettings(n_trees=40, max_depth=6, feature_share=0.3),
@@ -185,6 +188,36 @@ def hyperparameter_search(
     return small_table(spark, report, f"trial int, {_SETTINGS_SCHEMA}, {measures}")
 
 
+@tidy_job
+def adaptive_search(
+    spark: SparkSession,
+    data_dir: str,
+    trials: int = DEFAULTS.trials,
+    plan: AdaptiveSearch = BOOSTING_SEARCH,
+    root: str | None = None,
+    fit_partitions: int | None = None,
+) -> DataFrame:
+    """Settings from the whole ranges, each wave of trials proposed from the results before it.
+
+    Returns a row per trial and saves the best settings. Called again with the same ``root`` and
+    rows, it goes on from the last finished wave, whether it was stopped or is given more trials.
+    """
+    store, folds = Store.open(spark, root), _folds(spark, data_dir, fit_partitions)
+    tests = validation.holdouts(folds, [plan.scheme], STATE, _labelled(spark, data_dir))
+    waves = plan.run(Journal(store, tests), trials)
+    tried = [(wave, trial) for wave, own in enumerate(waves) for trial in own]
+    objectives = [trial.objective(plan.scheme) for _, trial in tried]
+    if (best := search.best_index(objectives)) is not None:
+        _, winner = tried[best]
+        store.write_json(Layer.MODEL_INPUT, "tree_settings", asdict(winner.recipe.settings))
+    report = []
+    for index, (wave, trial) in enumerate(tried):
+        measured = trial.objective(plan.scheme, penalised=False), objectives[index], index == best
+        report.append((index, wave, *_reported(trial.recipe), *measured))
+    measures = "auc_mean double, objective double, is_best boolean"
+    return small_table(spark, report, f"trial int, wave int, {_SETTINGS_SCHEMA}, {measures}")
+
+
 @tidy_job
 def search_by_scheme(
     spark: SparkSession,

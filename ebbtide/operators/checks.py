@@ -94,3 +94,10 @@ def key_overlap(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str)
 
 def _total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
+
+
+def content_digest(rows: DataFrame) -> tuple[Column, Column]:
+    """Aggregates that are equal for equal collections of rows, in whatever order."""
+    columns = sorted(rows.columns)
+    content = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.count("*").alias("size"), F.sum(content.cast("decimal(38)")).alias("digest")

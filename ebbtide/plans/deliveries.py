@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ebbtide.cohorts.calendar import monthly_activity
 from ebbtide.functions.months import cohort_of
 from ebbtide.functions.text import pad_zip
-from ebbtide.operators.checks import DataCheckError
+from ebbtide.operators.checks import DataCheckError, content_digest
 from ebbtide.operators.reshape import small_table, stack, union_all
 from ebbtide.operators.skew import hot_keys, salted_join
 from ebbtide.plans.sources import PREPARED_TABLES, preprocess
@@ -158,7 +158,7 @@ def _read_log(store: Store) -> list[tuple]:
 
 def _survey(delivery: Tables) -> tuple[dict[str, int], str]:
     """The rows of every delivered table, and a fingerprint of them all that ignores their order."""
-    summaries = {name: delivery(name).agg(*_digest(delivery(name))) for name in RAW_SCHEMAS}
+    summaries = {name: delivery(name).agg(*content_digest(delivery(name))) for name in RAW_SCHEMAS}
     tables = sorted(map(tuple, stack(summaries, "name").collect()))
     fingerprint = hashlib.sha256(json.dumps(tables, default=str).encode()).hexdigest()
     return {name: size for name, size, _ in tables}, fingerprint
@@ -233,13 +233,6 @@ def _among(months: Collection[int | None]) -> Column:
     return named | F.col(EVENT_MONTH).isNull() if None in months else named
 
 
-def _digest(rows: DataFrame) -> tuple[Column, Column]:
-    """Aggregates that are equal for equal collections of rows, in whatever order."""
-    columns = sorted(rows.columns)
-    content = F.xxhash64(*columns, *map(F.isnull, columns))
-    return F.count("*").alias("size"), F.sum(content.cast("decimal(38)")).alias("digest")
-
-
 def _digests(rows: DataFrame) -> dict[int | None, tuple]:
-    per_month = rows.groupBy(EVENT_MONTH).agg(*_digest(rows))
+    per_month = rows.groupBy(EVENT_MONTH).agg(*content_digest(rows))
     return {month: (size, digest) for month, size, digest in per_month.collect()}

@@ -115,6 +115,7 @@ class Settings:
     by default a seller needs a delivered order within ``history_months``. ``score_group`` names a
     column for each of whose values scores and ratings are fitted, or limits given.
     ``search_ranges`` override the family's ``SearchSpace``, and ``rating_rules`` ``RatingRules``.
+    With ``adaptive_search``, trials follow from earlier results and the ranges are the whole ones.
     ``fit_partitions`` is the number of tasks of a fit; by default it follows from the row count.
     """
 
@@ -139,6 +140,7 @@ class Settings:
     score_group: str | None = None
     family: str = "boosted_trees"
     search_ranges: Mapping[str, Sequence[float] | int] = field(default_factory=dict)
+    adaptive_search: bool = False
     rating_rules: Mapping[str, Any] = field(default_factory=dict)
     fit_partitions: int | None = None
 
