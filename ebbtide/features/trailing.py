@@ -9,6 +9,7 @@ A row's *lag* is the number of months from its own month to a cohort. Every row
 of lags that it counts for, which is the longest window unless noted otherwise.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from fractions import Fraction
@@ -50,7 +51,6 @@ _PARTIALS = {
     "min": "min({v})",
     "max": "max({v})",
     "sketch": "hll_sketch_agg(IF({v} IS NULL, NULL, xxhash64({v})), 14)",
-    "latest": "count(is_latest_{v})",
 }
 
 # How each function merges the partials of one window.
@@ -79,7 +79,7 @@ _NEEDS = {
     "max": ["max"],
     "std": ["n", "sum", "squares", "min", "max"],
     "median": [],
-    "nunique": ["latest"],
+    "nunique": [],
     "approx_nunique": ["sketch"],
     "active_months": ["n"],
     "slope": ["sum"],
@@ -97,6 +97,7 @@ def trailing_features(
     audience: DataFrame | None = None,
     facts_are_stored: bool = False,
     partitions: int | None = None,
+    states: DataFrame | None = None,
 ) -> DataFrame:
     """One row per entity, cohort and ``window_months``, with a column for each feature.
 
@@ -107,12 +108,16 @@ def trailing_features(
     Distinct counts, medians, slopes and aggregates ``per`` value read the facts a second time. The
     columns needed are then copied to the shared folder first, unless ``facts`` is a stored table
     already. The result is hashed by entity, into as many ``partitions`` as are asked for.
+
+    Given the ``monthly_states`` of all months that the cohorts look back at, facts are read only
+    for exact distinct counts, medians and aggregates ``per`` value.
     """
     steps = _Calculation(spec, cohorts, windows)
-    rows = steps.value_rows(facts, entity, month)
+    rows = steps.value_rows(facts, entity, month, steps.visible)
     if steps.rereads_facts and not facts_are_stored:
         rows = materialize(rows, "facts")
-    parts = [steps.monthly_partials(rows), *steps.medians(rows), *steps.per_value_results(rows)]
+    monthly = steps.monthly_partials(rows, states)
+    parts = [monthly, *steps.medians(rows), *steps.per_value_results(rows)]
     if audience is not None:
         members = audience.select(
             F.col(entity).alias("_entity"), cohort_to_month(COHORT).alias("_cohort")
@@ -120,10 +125,36 @@ def trailing_features(
         parts.append(_for_one_cohort(members).withColumn("_member", F.lit(True)))
     # Shuffling before the rows multiply serves the window function and the aggregation.
     partials = union_all(parts).repartition(*filter(None, [partitions]), "_entity")
-    merged = steps.merge(partials, rows, members_only=audience is not None)
+    dated = rows if states is None else states
+    merged = steps.merge(partials, dated, members_only=audience is not None)
     return steps.finish(merged).withColumnRenamed("_entity", entity)
 
 
+def monthly_states(
+    facts: DataFrame,
+    spec: FeatureSpec,
+    *,
+    entity: str,
+    month: str,
+    months: Sequence[int],
+    windows: Sequence[int],
+) -> DataFrame:
+    """The partial aggregates of some ``months``, with the column ``month`` to store them by.
+
+    Those of a month depend on no other month and on no cohort, so they hold until its facts change.
+    """
+    steps = _Calculation(spec, (), windows)
+    states = steps.value_rows(facts, entity, month, months).groupBy(*_SPAN).agg(*steps.states())
+    return states.withColumn(month, month_to_cohort("_month"))
+
+
+def state_signature(spec: FeatureSpec, windows: Sequence[int]) -> str:
+    """A digest of all that ``monthly_states`` depend on, but for the facts and their keys."""
+    steps = _Calculation(spec, (), windows)
+    described = replace(spec, features=()), steps.reach, steps.columns, steps.states()
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
+
+
 def months_before(cohorts: Sequence[int], reach: int) -> list[int]:
     """The months, as YYYYmm, that some cohort sees when it looks ``reach`` months back."""
     return sorted({shift_cohort(cohort, -lag) for cohort in cohorts for lag in range(1, reach + 1)})
@@ -172,12 +203,14 @@ class _Calculation:
         used = (self.columns[each.value] for each in self.aggregates if each.function == function)
         return list(dict.fromkeys(used))
 
-    def value_rows(self, facts: DataFrame, entity: str, month: Column | str) -> DataFrame:
-        """The facts that some cohort looks back at, reduced to their span and value columns."""
+    def value_rows(
+        self, facts: DataFrame, entity: str, month: Column | str, months: Sequence[int]
+    ) -> DataFrame:
+        """The facts of some ``months``, reduced to their span and value columns."""
         rows = facts.where(self.spec.where)
         for name, sql in self.spec.derived.items():
             rows = rows.withColumn(name, F.expr(sql))
-        rows = rows.where(F.col(entity).isNotNull() & as_column(month).isin(self.visible))
+        rows = rows.where(F.col(entity).isNotNull() & as_column(month).isin(list(months)))
         rows = rows.withColumns({"_entity": F.col(entity), "_month": cohort_to_month(month)})
         if self.spec.as_of:
             rows = self._evaluate_as_of(rows)
@@ -200,17 +233,26 @@ class _Calculation:
             .withColumns({name: F.expr(sql) for name, sql in self.spec.as_of.items()})
         )
 
-    def monthly_partials(self, rows: DataFrame) -> DataFrame:
-        """The partial aggregates per entity, month and span."""
+    def monthly_partials(self, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """The partial aggregates per entity, month and span; the states may be ``stored``."""
+        counted = self.values_for("nunique")
+        sightings = [self._latest_sightings(rows, counted)] if counted else []
+        latest = {f"latest_{value}": f"count(is_latest_{value})" for value in counted}
+        if stored is None:
+            per_span = union_all([rows, *sightings]).groupBy(*_SPAN)
+            return per_span.agg(*self.states(), *_aliased(latest))
+        seen = (each.groupBy(*_SPAN).agg(*_aliased(latest)) for each in sightings)
+        return union_all([stored.select("*", *_aliased(dict.fromkeys(latest, "0L"))), *seen])
+
+    def states(self) -> list[Column]:
+        """The partial aggregates that follow from a month's own facts."""
         partials = {}
         for aggregate in self.aggregates:
             value = self.columns[aggregate.value]
             for kind in _NEEDS[aggregate.function]:
                 partials[f"{kind}_{value}"] = _PARTIALS[kind].format(v=value)
-        if counted := self.values_for("nunique"):
-            rows = union_all([rows, self._latest_sightings(rows, counted)])
         states = [self._state(own).alias(name) for name, own in self.custom.items() if not own.per]
-        return rows.groupBy(*_SPAN).agg(*_aliased(partials), *states)
+        return [*_aliased(partials), *states]
 
     def _state(self, custom: CustomAggregate) -> Column:
         arguments = custom.values[: len(custom.columns)]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.features.catalog import FEATURE_COHORTS, feature_names
+from ebbtide.features.states import StoredStates
 from ebbtide.features.table import one_row_per_feature
 from ebbtide.functions.months import cohort_range
 from ebbtide.modeling import screens
@@ -368,7 +369,8 @@ def score_delivery(
 
     Brings the store's prepared tables up to date, and then scores and labels as
     ``score_monthly_batch`` does, by default with the store's own model. The months that changed in
-    each table are stored as the report ``changed_months``. The run can be repeated at any time.
+    each table are stored as the report ``changed_months``, and those whose facts the features had
+    to read as ``aggregated_months``. The run can be repeated at any time.
     """
     store = Store.open(spark, root)
     model = ChurnModel.load(spark, model_path or training.model_path(store))
@@ -378,9 +380,11 @@ def score_delivery(
     prepared = shared.tables(Layer.INTERMEDIATE)
     activity = Activity.of_months(prepared(deliveries.SELLER_MONTHS), settings)
     cohorts, day = scoring.monthly_cohorts(activity), run_date or date.today()
+    states = StoredStates(shared)
     run = scoring.score_cohorts(
-        store.within(SCORING), model, prepared, activity, cohorts, day, settings
+        store.within(SCORING), model, prepared, activity, cohorts, day, settings, states
     )
+    shared.write_json(Layer.REPORTING, "aggregated_months", dict(sorted(states.renewed.items())))
     return run.scores.join(run.labels, KEY, "left")
 
 

@@ -25,6 +25,7 @@ SCORING = "scoring"
 
 _COMMITS = "_commits"
 _SCHEMA, _BUCKETS, _INHERITED = "_schema.json", "_buckets.json", "_inherited.json"
+_ORIGIN = "_origin.json"
 
 # What Spark calls the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -133,19 +134,40 @@ class Store:
 
         The files of the other partitions are not touched: the new version refers to them.
         """
-        replaced = {f"{by}={_NULL_PARTITION if value is None else value}" for value in values}
+        replaced = {_partition(by, value) for value in values}
         folder, inherited = self.path(layer, name), {}
-        if latest := self.version(layer, name):
-            entries = files.list_names(self.spark, f"{folder}/{latest}")
-            holders = self._note(f"{folder}/{latest}", _INHERITED)
-            holders[latest] = [entry for entry in entries if entry.startswith(f"{by}=")]
-            remaining = {version: sorted(set(held) - replaced) for version, held in holders.items()}
-            inherited = {version: held for version, held in remaining.items() if held}
+        for entry, version in self._contents(layer, name).items():
+            if entry.startswith(f"{by}=") and entry not in replaced:
+                inherited.setdefault(version, []).append(entry)
         with self.replacing(layer) as store:
             store.write(layer, name, frame, by)
             files.write_json(self.spark, f"{folder}/{store.open_version}/{_INHERITED}", inherited)
             return store.read(layer, name, pending=True)
 
+    def partition_versions(
+        self, layer: Layer, name: str, by: str, values: Collection[int | None]
+    ) -> dict[int | None, str | None]:
+        """For each value of ``by``, the version that last wrote its rows; None if it has none.
+
+        In a table that is laid out otherwise, that is the latest version for every value.
+        """
+        contents = self._contents(layer, name)
+        others = (version for entry, version in contents.items() if not entry.startswith(f"{by}="))
+        undivided = max(others, default=None)
+        return {value: contents.get(_partition(by, value), undivided) for value in values}
+
+    def record_origin(self, layer: Layer, name: str, origin: Any) -> None:
+        """Note what a table was made from, in the ``replacing`` block that wrote it."""
+        if not self.open_version:
+            raise ValueError("an origin is recorded while its layer is being replaced")
+        version = f"{self.path(layer, name)}/{self.open_version}"
+        files.write_json(self.spark, f"{version}/{_ORIGIN}", origin)
+
+    def origin(self, layer: Layer, name: str) -> Any:
+        """What was recorded with a table's latest version; empty if nothing was."""
+        version = self.version(layer, name)
+        return self._note(f"{self.path(layer, name)}/{version}", _ORIGIN) if version else {}
+
     def write_all(
         self, layer: Layer, frames: Mapping[str, DataFrame], by: Layout = None
     ) -> dict[str, DataFrame]:
@@ -162,6 +184,15 @@ class Store:
             )
         return dict(zip(builders, stored, strict=True))
 
+    def _contents(self, layer: Layer, name: str) -> dict[str, str]:
+        """The partition folders or data files of a table, each with the version that holds it."""
+        if not (latest := self.version(layer, name)):
+            return {}
+        path = f"{self.path(layer, name)}/{latest}"
+        own = [entry for entry in files.list_names(self.spark, path) if entry[0] not in "_."]
+        holders = self._note(path, _INHERITED) | {latest: own}
+        return {entry: version for version, held in holders.items() for entry in held}
+
     def _note(self, path: str, name: str) -> dict:
         """One of the JSON files that describe a version; empty if it has none."""
         is_there = files.exists(self.spark, f"{path}/{name}")
@@ -177,3 +208,7 @@ class Store:
 
     def write_json(self, layer: Layer, name: str, value: Any) -> None:
         files.write_json(self.spark, self.path(layer, f"{name}.json"), value)
+
+
+def _partition(by: str, value: int | None) -> str:
+    return f"{by}={_NULL_PARTITION if value is None else value}"

@@ -125,3 +125,5 @@ def test_a_delivery_is_scored_like_a_full_run_however_often(spark, tiny_data, st
     assert store.within(SCORING).read(Layer.HISTORY, "score_runs").count() == expected.num_rows
     report = store.within(SOURCES).read_json(Layer.REPORTING, "changed_months")
     assert list(report) == list(PREPARED_TABLES) and 201801 in report["pre_orders"]
+    repeated = store.within(SOURCES).read_json(Layer.REPORTING, "aggregated_months")
+    assert repeated == {"pre_orders": []}
