@@ -12,7 +12,8 @@ a hot source nor a crowd of copies can load one task more than its input does.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from itertools import batched, chain, count
+from functools import partial
+from itertools import batched, chain, count, pairwise
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbtide.llm.arrays import slices
 from ebbtide.llm.tokenizing import TextEncoder, share_encoder
@@ -27,6 +29,14 @@ from ebbtide.llm.tokenizing import TextEncoder, share_encoder
 _NUMBERS = ("doc_id", "start", "length", "n_loss", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
 
+_SEQUENCES = pa.schema(
+    {
+        "ids": pa.binary(),
+        "loss_mask": pa.list_(pa.bool_()),
+        **dict.fromkeys(("segment_lengths", "doc_ids", "starts"), pa.list_(pa.int64())),
+    }
+)
+
 _ENCODED_BYTES = 4 << 20
 
 
@@ -65,6 +75,30 @@ class Piece(NamedTuple):
         return head, self._replace(ids=self.ids[length:], **rest)
 
 
+class MaskedPiece(NamedTuple):
+    """A run of an example's ``ids`` from ``start`` on, which bear loss where ``mask`` is set."""
+
+    doc_id: int | None
+    start: int
+    ids: np.ndarray
+    mask: np.ndarray
+
+    @property
+    def n_loss(self) -> int:
+        return np.count_nonzero(self.mask)
+
+    @property
+    def demands(self) -> tuple[int, int, int]:
+        return len(self.ids), 1, self.n_loss
+
+    def cut(self, tokens: int, loss_tokens: int) -> tuple[Self, Self]:
+        """The longest beginning that has room, and the rest."""
+        length = int(self.mask[:tokens].cumsum().searchsorted(loss_tokens, side="right"))
+        head = self._replace(ids=self.ids[:length], mask=self.mask[:length])
+        rest = self._replace(ids=self.ids[length:], mask=self.mask[length:])
+        return head, rest._replace(start=self.start + length)
+
+
 def pack_examples(
     examples: DataFrame,
     tokenizer_file: str | Path,
@@ -136,9 +170,44 @@ def assemble_sequences(pieces: DataFrame, tokens: int, pad_id: int) -> DataFrame
     )
 
 
-def fill_sequences(
-    pool: Sequence[Piece], limits: Limits, max_padding: int | None
-) -> Iterator[list[Piece]]:
+def pack_dialogues(
+    dialogues: DataFrame,
+    tokenizer_file: str | Path,
+    pad_id: int,
+    limits: Limits,
+    max_padding: int | None = None,
+    pool_size: int = 2048,
+) -> DataFrame:
+    """Pack examples that bear loss in any number of places, such as those of several turns.
+
+    Each has a ``doc_id``, a ``text`` and ``loss_spans``, code point ranges [``start``, ``stop``) as
+    ``chat.rotate_perspectives`` gives them. The stretches with and without loss are encoded apart,
+    so no token lies across a border. Cutting and pools are as in ``pack_examples``, but by default
+    an example that fits a sequence stays whole, and its answers keep their questions.
+
+    Returns one row per sequence, without a shuffle: ``ids``, ``loss_mask`` and ``segment_lengths``
+    as from ``assemble_sequences``, with the ``doc_ids`` and the ``starts`` of its pieces.
+
+    A null or empty text has no tokens and is in no sequence, and a very long one is in many. Spans
+    may overlap, come in any order or reach beyond the text; null ones, or those with a null end,
+    mark nothing. Every repeat of a row is packed, and null or shared ids are only carried along.
+    Other columns are ignored. An empty table gives no rows.
+    """
+    encoder = share_encoder(dialogues.sparkSession, tokenizer_file)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in batched(_cut_to_size(_encode_masked(batches, encoder()), limits), pool_size):
+            sequences = fill_sequences(pool, limits, max_padding)
+            rows = [_padded(pieces, limits.tokens, pad_id) for pieces in sequences]
+            yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
+
+    inputs = dialogues.select(F.col("doc_id").cast("long"), "text", "loss_spans")
+    return inputs.where("text != ''").mapInArrow(pack, from_arrow_schema(_SEQUENCES))
+
+
+def fill_sequences[Part: (Piece, MaskedPiece)](
+    pool: Sequence[Part], limits: Limits, max_padding: int | None
+) -> Iterator[list[Part]]:
     """Deal pieces that each fit an empty sequence over few sequences, one sequence at a time."""
     waiting, capacity = list(pool), np.array(astuple(limits), float)
     demands = np.array([piece.demands for piece in pool], float).T.copy()
@@ -167,12 +236,7 @@ def _encode(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, has_prompts: bool
 ) -> Iterator[Piece]:
     """Every example as one piece."""
-
-    def ids_of(texts: pa.Array) -> Iterator[np.ndarray]:
-        for encoded in map(encoder.encode, slices(texts, _ENCODED_BYTES)):
-            yield from np.split(encoded.values, encoded.offsets[1:-1])
-
-    end = np.array([end_id], np.uint32)
+    ids_of, end = partial(_ids_of, encoder), np.array([end_id], np.uint32)
     for batch in batches:
         prompts = ids_of(batch["prompt"]) if has_prompts else [end[:0]] * len(batch)
         rows = zip(batch["doc_id"].to_pylist(), prompts, ids_of(batch["text"]), strict=True)
@@ -181,7 +245,47 @@ def _encode(
             yield Piece(doc_id, len(ids), 0, ids, len(answered) + 1)
 
 
-def _cut_to_size(examples: Iterable[Piece], limits: Limits) -> Iterator[Piece]:
+def _encode_masked(
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder
+) -> Iterator[MaskedPiece]:
+    """Every dialogue as one piece."""
+    for batch in batches:
+        dialogues = list(map(_stretches, *(batch[c].to_pylist() for c in ("text", "loss_spans"))))
+        encoded = _ids_of(encoder, pa.array([text for texts, _ in dialogues for text in texts]))
+        for doc_id, (_, bear_loss) in zip(batch["doc_id"].to_pylist(), dialogues, strict=True):
+            parts = [next(encoded) for _ in bear_loss]
+            mask = np.repeat(bear_loss, list(map(len, parts)))
+            if len(mask):
+                yield MaskedPiece(doc_id, 0, np.concatenate(parts, dtype="<u4"), mask)
+
+
+def _stretches(text: str, spans: list[dict | None] | None) -> tuple[list[str], np.ndarray]:
+    """A text cut wherever loss begins or ends, and whether each part bears it."""
+    marked = np.zeros(len(text), bool)
+    for span in filter(None, spans or ()):
+        if None not in (span["start"], span["stop"]):
+            marked[max(span["start"], 0) : max(span["stop"], 0)] = True
+    starts = [0, *(np.flatnonzero(np.diff(marked)) + 1).tolist()]
+    return [text[start:stop] for start, stop in pairwise([*starts, len(text)])], marked[starts]
+
+
+def _ids_of(encoder: TextEncoder, texts: pa.Array) -> Iterator[np.ndarray]:
+    for encoded in map(encoder.encode, slices(texts, _ENCODED_BYTES)):
+        yield from np.split(encoded.values, encoded.offsets[1:-1])
+
+
+def _padded(pieces: Sequence[MaskedPiece], tokens: int, pad_id: int) -> dict:
+    doc_ids, starts, ids, masks = zip(*pieces, strict=True)
+    lengths = list(map(len, ids))
+    padding = np.full(tokens - sum(lengths), pad_id, "<u4")
+    mask = np.concatenate([*masks, np.zeros(len(padding), bool)])
+    values = np.concatenate([*ids, padding]).tobytes(), mask, lengths, doc_ids, starts
+    return dict(zip(_SEQUENCES.names, values, strict=True))
+
+
+def _cut_to_size[Part: (Piece, MaskedPiece)](
+    examples: Iterable[Part], limits: Limits
+) -> Iterator[Part]:
     for rest in examples:
         while len(rest.ids) > limits.tokens or rest.n_loss > limits.loss_tokens:
             head, rest = rest.cut(limits.tokens, limits.loss_tokens)

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from dataclasses import astuple
 from itertools import accumulate, groupby
 from pathlib import Path
@@ -14,7 +15,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ebbtide.llm import queries
-from ebbtide.llm.packing import Limits, Piece, assemble_sequences, fill_sequences, pack_examples
+from ebbtide.llm.chat import rotate_perspectives
+from ebbtide.llm.packing import (
+    Limits,
+    Piece,
+    assemble_sequences,
+    fill_sequences,
+    pack_dialogues,
+    pack_examples,
+)
+from ebbtide.operators.reshape import small_table
 from tests.llm import corpus
 
 
@@ -135,3 +145,56 @@ def test_query_places_every_id_once_with_little_padding(spark, data, encode):
     sequences = checked_sequences(pieces, queries.SEQUENCE_LIMITS)
     assert not texts and sum(piece.length for piece in pieces) > 0.99 * 1024 * len(sequences)
     assert sorted(pieces) == sorted(queries.packed_sequences(spark, data).collect())
+
+
+def masked_tokens(rows, encode):
+    """How often each id should occur at each place of an example, with or without loss."""
+    tokens = Counter()
+    for doc_id, text, spans in rows:
+        ranges = [range(*span) for span in spans or () if span and None not in span]
+        marked = [(any(at in own for own in ranges), sign) for at, sign in enumerate(text or "")]
+        stretches = groupby(marked, lambda pair: pair[0])
+        own = [(n, loss) for loss, run in stretches for n in encode("".join(c for _, c in run))]
+        tokens.update((doc_id, place, *token) for place, token in enumerate(own))
+    return tokens
+
+
+def packed_tokens(sequences, limits, pad_id):
+    tokens = Counter()
+    for row in sequences:
+        pieces = zip(row.doc_ids, row.starts, row.segment_lengths, strict=True)
+        places = [(doc_id, start + n) for doc_id, start, length in pieces for n in range(length)]
+        own = list(zip(ids_of([row]), row.loss_mask, strict=True))
+        assert len(own) == limits.tokens and set(own[len(places) :]) <= {(pad_id, False)}
+        assert len(row.starts) <= limits.segments and sum(row.loss_mask) <= limits.loss_tokens
+        assert min(row.segment_lengths) > 0
+        tokens.update((*place, *token) for place, token in zip(places, own, strict=False))
+    return tokens
+
+
+@pytest.mark.parametrize("max_padding", [None, 0])
+def test_odd_dialogues_keep_every_token_and_flag(spark, tokenizer_file, encode, max_padding):
+    chance, limits, rows = random.Random(3), Limits(64, 3, 20), []
+    texts = [corpus.prose(chance, chance.randint(1, 30)) for _ in range(60)]
+    for doc_id, text, _ in corpus.numbered([*texts, None, "", "é😀 \0", "long " * 5000]):
+        starts = [chance.randint(-5, len(text or "") + 5) for _ in range(chance.randint(0, 4))]
+        rows.append((doc_id, text, [(at, at + chance.randint(-2, 40)) for at in starts]))
+    rows += [rows[0], (None, "no spans", None), (1, "odd spans", [None, (None, 3), (5, None)])]
+    schema = "doc_id long, text string, loss_spans array<struct<start: int, stop: int>>"
+    dialogues = small_table(spark, rows, schema).withColumn("ids", F.lit(0)).repartition(2)
+    packed = pack_dialogues(dialogues, tokenizer_file, 1, limits, max_padding, pool_size=50)
+    assert packed_tokens(packed.collect(), limits, 1) == masked_tokens(rows, encode)
+    assert pack_dialogues(dialogues.limit(0), tokenizer_file, 1, limits).collect() == []
+
+
+def test_rendered_conversations_stay_whole_if_they_fit(spark, tiny_data, tokenizer_file, encode):
+    rendered = rotate_perspectives(spark.read.parquet(f"{tiny_data}/conversations.parquet"))
+    doc_id = F.xxhash64("conv_id", "perspective").alias("doc_id")
+    dialogues, limits = rendered.select(doc_id, "text", "loss_spans"), Limits(4096, 16, 2048)
+    sequences = pack_dialogues(dialogues, tokenizer_file, 1, limits).collect()
+    tokens = masked_tokens(dialogues.collect(), encode)
+    assert packed_tokens(sequences, limits, 1) == tokens
+    sizes, losses = Counter(t[0] for t in tokens), Counter(t[0] for t in tokens if t[-1])
+    pieces = Counter(doc_id for row in sequences for doc_id in row.doc_ids)
+    fitting = [n for n in sizes if sizes[n] <= limits.tokens and losses[n] <= limits.loss_tokens]
+    assert {pieces[n] for n in fitting} == {1} and len(sequences) < len(sizes)
