@@ -12,7 +12,7 @@ arrays. Those that reach across a sentinel are masked out before counting.
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,6 +102,28 @@ def fit_importance(
     return ImportanceModel(np.array(gains, float), longest)
 
 
+def divergences(
+    selections: Mapping[str, DataFrame],
+    target: DataFrame,
+    n_buckets: int = 10_000,
+    longest: int = 3,
+) -> dict[str, float]:
+    """The Kullback-Leibler divergence, in nats, from the target's n-grams to each selection's.
+
+    The further a draw lies below the whole corpus, the more it has gained, so shares and seeds can
+    be compared before anything is trained. Texts are counted as in ``fit_importance``, all of them
+    and in full; a table that is empty or has no words counts as even over the buckets.
+    """
+
+    def shares(texts: DataFrame) -> np.ndarray:
+        counts = _smoothed_counts(texts, n_buckets, longest)
+        return counts / counts.sum()
+
+    wanted, *found = map_concurrently(target.sparkSession, shares, [target, *selections.values()])
+    measured = (float(wanted @ np.log(wanted / own)) for own in found)
+    return dict(zip(selections, measured, strict=True))
+
+
 def hashed_ngrams(
     texts: pa.Array, longest: int, n_buckets: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbtide.llm import queries
-from ebbtide.llm.importance import fit_importance, hashed_ngrams
+from ebbtide.llm.importance import divergences, fit_importance, hashed_ngrams
 from tests.llm import corpus
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -93,3 +93,21 @@ def test_query_draws_a_twentieth_of_the_corpus(spark, tiny_data):
     result = queries.importance_resampling(spark, tiny_data)
     assert corpus.rows_of(result) == brute_force(rows, target, 5)
     assert {kind for _, kind in result.dtypes} == {"bigint"}
+
+
+def test_a_draw_diverges_less_from_the_target_than_the_corpus_does(spark):
+    def shares(texts):
+        features = [*range(10_000), *chain(*map(buckets, texts))]
+        return [count / len(features) for count in Counter(features).values()]
+
+    chance = random.Random(2)
+    topic = corpus.words(chance, 12)
+    on_topic = [" ".join(chance.choices(topic, k=300)) for _ in range(30)]
+    texts = [*on_topic[:10], *(corpus.prose(chance, 300) for _ in range(90)), None, ""]
+    docs, target = (corpus.documents(spark, corpus.numbered(own)) for own in (texts, on_topic[10:]))
+    drawn = fit_importance(docs, target).resample(docs, percent=10)
+    found = divergences({"corpus": docs, "drawn": drawn, "nothing": docs.limit(0)}, target)
+    for name, own in {"corpus": texts, "drawn": on_topic[:10], "nothing": []}.items():
+        pairs = zip(shares(on_topic[10:]), shares(own), strict=True)
+        assert math.isclose(found[name], sum(p * math.log(p / q) for p, q in pairs))
+    assert found["drawn"] < found["corpus"] / 2
