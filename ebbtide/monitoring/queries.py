@@ -6,6 +6,7 @@ from ebbtide.monitoring import performance, stability, volumes
 from ebbtide.monitoring.drift import with_side
 from ebbtide.monitoring.importance import sample_by_period
 from ebbtide.monitoring.quality import quality_along_features
+from ebbtide.monitoring.revisions import revision_effects
 from ebbtide.settings import DEFAULTS, KEY, MODEL_FEATURES, NUMERIC_FEATURES, PERIODS, Settings
 from ebbtide.sources.history import issued_scores, labelled_scores
 from ebbtide.sources.scratch import materialize
@@ -69,3 +70,9 @@ def period_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly feature percentiles from sketches, off by less than 0.1% in rank."""
     return stability.estimate_percentiles(_scores(spark, data_dir), NUMERIC_FEATURES)
+
+
+def label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labels of each month later runs changed, and what that does to churn and AUC."""
+    runs = open_tables(spark, data_dir)
+    return revision_effects(issued_scores(runs), runs("label_runs"))

@@ -1,5 +1,6 @@
 """DuckDB statements of what the monitoring queries return."""
 
+from ebbtide.evaluation.sql import auc_and_ks
 from ebbtide.sources.sql import LABELLED, SCORES, feature_values, inner_cuts, quantile_edges
 
 BUCKETED = """
@@ -125,3 +126,21 @@ SELECT side, feature, coalesce(level, 'Missing') AS bin, lower_edge, upper_edge,
     avg(proba) FILTER (target_churn = 0) AS mean_proba_not_churn,
     avg((proba - target_churn) ** 2) AS brier
 FROM binned GROUP BY 1, 2, 3, 4, 5"""
+
+LABEL_REVISIONS = f"""
+WITH {LABELLED},
+latest_labels AS (
+    SELECT *, count(*) OVER (PARTITION BY seller_id, cohort) AS n_runs FROM label_runs
+    QUALIFY row_number() OVER (PARTITION BY seller_id, cohort ORDER BY run_date DESC) = 1),
+relabelled AS (
+    SELECT seller_id, cohort, proba, n_runs, labelled.target_churn AS at_first,
+        latest_labels.target_churn
+    FROM labelled JOIN latest_labels USING (seller_id, cohort))
+SELECT cohort, count(*) AS n, count(*) FILTER (n_runs > 1) AS n_relabelled,
+    count(*) FILTER (at_first = 1 AND target_churn = 0) AS n_recovered,
+    count(*) FILTER (at_first = 0 AND target_churn = 1) AS n_lapsed,
+    avg(at_first) AS first_churn_rate, avg(target_churn) AS latest_churn_rate, first_auc, latest_auc
+FROM relabelled
+JOIN (SELECT cohort, auc AS first_auc FROM ({auc_and_ks("labelled", "cohort")})) USING (cohort)
+JOIN (SELECT cohort, auc AS latest_auc FROM ({auc_and_ks("relabelled", "cohort")})) USING (cohort)
+GROUP BY cohort, first_auc, latest_auc"""

@@ -41,6 +41,7 @@ FIXED_ROWS = {
     "build_churn_spine": 0,
     "features_from_spec": 0,
     "rating_migration": 0,
+    "label_revisions": 0,
     "ks_curve": 0,
     "screen_unstable_features": 0,
 }
