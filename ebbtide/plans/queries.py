@@ -356,6 +356,34 @@ def score_monthly_batch(
     return run.scores.join(run.labels, KEY, "left")
 
 
+def _load_delivery(shared: Store, delivery_dir: str, settings: Settings) -> tuple[Tables, Activity]:
+    delivery = open_tables(shared.spark, delivery_dir)
+    changes = deliveries.load_delivery(shared, delivery, settings.require_products)
+    shared.write_json(Layer.REPORTING, "changed_months", changes)
+    prepared = shared.tables(Layer.INTERMEDIATE)
+    return prepared, Activity.of_months(prepared(deliveries.SELLER_MONTHS), settings)
+
+
+@tidy_job
+def refresh_feature_table(
+    spark: SparkSession,
+    delivery_dir: str,
+    root: str | None = None,
+    cohorts: Sequence[int] = FEATURE_COHORTS,
+    settings: Settings = FIXED_RECIPE,
+) -> DataFrame:
+    """Load a delivery, and bring the features of past cohorts up to date for training again.
+
+    Returns the wide table of the features that ``settings`` name, by default the production ones.
+    It is merged from stored monthly states, of which only new and changed months are computed.
+    """
+    store = Store.open(spark, root)
+    shared = store.within(SOURCES)
+    prepared, activity = _load_delivery(shared, delivery_dir, settings)
+    population = Population(store, activity, cohorts, settings)
+    return population.write_features(prepared, settings.model_inputs, StoredStates(shared))
+
+
 @tidy_job
 def score_delivery(
     spark: SparkSession,
@@ -374,11 +402,8 @@ def score_delivery(
     """
     store = Store.open(spark, root)
     model = ChurnModel.load(spark, model_path or training.model_path(store))
-    shared, delivery = store.within(SOURCES), open_tables(spark, delivery_dir)
-    changes = deliveries.load_delivery(shared, delivery, settings.require_products)
-    shared.write_json(Layer.REPORTING, "changed_months", changes)
-    prepared = shared.tables(Layer.INTERMEDIATE)
-    activity = Activity.of_months(prepared(deliveries.SELLER_MONTHS), settings)
+    shared = store.within(SOURCES)
+    prepared, activity = _load_delivery(shared, delivery_dir, settings)
     cohorts, day = scoring.monthly_cohorts(activity), run_date or date.today()
     states = StoredStates(shared)
     run = scoring.score_cohorts(

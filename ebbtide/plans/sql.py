@@ -2,6 +2,7 @@
 
 from ebbtide.cohorts.sql import AUDIENCE, LAST_COMPLETE
 from ebbtide.evaluation.sql import auc_and_ks
+from ebbtide.features import sql as features
 from ebbtide.monitoring.sql import BUCKETED
 from ebbtide.preparation import sql as prepared
 from ebbtide.settings import NUMERIC_FEATURES
@@ -34,6 +35,29 @@ WITH {AUDIENCE}, {LAST_COMPLETE}
 SELECT seller_id, cohort, target_churn
 FROM spine WHERE starts <= (SELECT last_month FROM complete) - INTERVAL 5 MONTH"""
 
+
+def _model_inputs(prefix: str, statement: str, per_window: bool = True) -> str:
+    """The production features of one source, from its rows per window or from its wide rows."""
+
+    def pick(name: str) -> str:
+        feature, window = name.removeprefix(prefix).rsplit("_m", 1)
+        if per_window:
+            return f"max({feature}) FILTER (window_months = {window}) AS {name}"
+        return f"max({feature}_m{window}) AS {name}"
+
+    columns = ", ".join(pick(name) for name in NUMERIC_FEATURES if name.startswith(prefix))
+    return f"(SELECT seller_id, cohort, {columns} FROM ({statement}) GROUP BY seller_id, cohort)"
+
+
+# SQL has no geodesic, so the one distance among the production features is left out.
+MODEL_INPUTS_WITHOUT_DISTANCE = f"""
+SELECT * FROM {_model_inputs("ord_", features.FEATURES_ORDERS)}
+JOIN {_model_inputs("itm_", features.FEATURES_ITEMS)} USING (seller_id, cohort)
+JOIN {_model_inputs("rev_", features.FEATURES_REVIEWS, per_window=False)} USING (seller_id, cohort)
+JOIN {_model_inputs("pay_", features.FEATURES_PAYMENTS)} USING (seller_id, cohort)
+LEFT JOIN (SELECT DISTINCT seller_id, seller_state AS sel_seller_state FROM sellers)
+    USING (seller_id)"""
+
 TRAIN_OOT_SPLIT = f"""
 WITH {LABELLED}
 (SELECT seller_id, cohort, split_name, target_churn, count(*) OVER copies AS n_copies

@@ -11,10 +11,12 @@ from ebbtide.features.states import StoredStates
 from ebbtide.features.trailing import state_signature, trailing_features
 from ebbtide.functions.months import cohort_range
 from ebbtide.operators.reshape import small_table
+from ebbtide.plans.queries import refresh_feature_table
+from ebbtide.plans.sql import MODEL_INPUTS_WITHOUT_DISTANCE
 from ebbtide.preparation.queries import pre_orders
-from ebbtide.settings import EVENT_MONTH, SELLER
+from ebbtide.settings import EVENT_MONTH, KEY, MODEL_FEATURES, SELLER
 from ebbtide.sources.store import Layer, Store
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 COHORTS, WINDOWS = [201804, 201806], [2, 4]
 TOTALS = FeatureSpec([Aggregate(name, name, "price") for name in ("sum", "std", "slope")])
@@ -108,3 +110,10 @@ def test_states_are_shared_only_by_specifications_that_aggregate_alike(spark):
     assert len({state_signature(*each) for each in different}) == len(different)
     renamed = FeatureSpec([replace(each, name=f"my_{each.name}") for each in TOTALS.features])
     assert state_signature(renamed, [1, 4]) == state_signature(TOTALS, WINDOWS)
+
+
+def test_refreshed_features_equal_their_statement(spark, odd_data):
+    refreshed = refresh_feature_table(spark, odd_data)
+    expected = run_sql(MODEL_INPUTS_WITHOUT_DISTANCE, odd_data)
+    assert set(refreshed.columns) == {*KEY, *MODEL_FEATURES} and expected.num_rows
+    assert_same_rows(refreshed.select(*expected.column_names), expected)
