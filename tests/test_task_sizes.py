@@ -1,9 +1,11 @@
 """Steps that multiply their rows take more tasks for more rows, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from ebbtide.features import trailing
+from ebbtide.features import custom, trailing
 from ebbtide.features.spec import Aggregate, FeatureSpec
 from ebbtide.functions.months import cohort_range
 
@@ -33,3 +35,16 @@ def assert_evenly_filled(features, tasks):
 def test_windows_of_stored_facts_are_merged_in_bounded_tasks(spark, tasks):
     features = features_of(spark, tasks, Aggregate("total", "sum", "price"), facts_are_stored=True)
     assert_evenly_filled(features, tasks)
+
+
+def shuffle_sizes(frame, keys):
+    """The number of tasks behind every shuffle by just these keys."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    return [int(size) for size in re.findall(rf"hashpartitioning\({columns}(\d+)\)", plan)]
+
+
+def test_states_per_value_are_merged_in_bounded_tasks(spark, tasks):
+    features = features_of(spark, tasks, custom.concentration("focus", "string(price)"))
+    assert shuffle_sizes(features, ["_entity", r"v\d+"]) == [tasks]
+    assert features.where("focus = 1").count() == tasks * ROWS_PER_TASK
