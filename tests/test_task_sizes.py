@@ -48,3 +48,8 @@ def test_states_per_value_are_merged_in_bounded_tasks(spark, tasks):
     features = features_of(spark, tasks, custom.concentration("focus", "string(price)"))
     assert shuffle_sizes(features, ["_entity", r"v\d+"]) == [tasks]
     assert features.where("focus = 1").count() == tasks * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("function", ["sum", "nunique"])
+def test_windows_of_computed_facts_are_merged_in_bounded_tasks(spark, tasks, function):
+    assert_evenly_filled(features_of(spark, tasks, Aggregate("value", function, "price")), tasks)
