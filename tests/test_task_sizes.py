@@ -53,3 +53,9 @@ def test_states_per_value_are_merged_in_bounded_tasks(spark, tasks):
 @pytest.mark.parametrize("function", ["sum", "nunique"])
 def test_windows_of_computed_facts_are_merged_in_bounded_tasks(spark, tasks, function):
     assert_evenly_filled(features_of(spark, tasks, Aggregate("value", function, "price")), tasks)
+
+
+def test_medians_are_ranked_in_bounded_tasks(spark, tasks):
+    features = features_of(spark, tasks, Aggregate("middle", "median", "price"), partitions=2)
+    assert shuffle_sizes(features, ["_entity"]) == [2, tasks]
+    assert features.where("middle = id / 7").count() == tasks * ROWS_PER_TASK
