@@ -24,6 +24,7 @@ from ebbtide.cohorts.calendar import monthly_activity
 from ebbtide.functions.months import cohort_of
 from ebbtide.functions.text import pad_zip
 from ebbtide.operators.checks import DataCheckError, content_digest
+from ebbtide.operators.key_sets import KeySet
 from ebbtide.operators.reshape import small_table, stack, union_all
 from ebbtide.operators.skew import hot_keys, salted_join
 from ebbtide.plans.sources import PREPARED_TABLES, preprocess
@@ -89,19 +90,18 @@ class _Update:
     """The orders that a delivery ``touched``, and the ``months`` they were stored under."""
 
     layer: Store
-    touched: DataFrame
+    touched: KeySet | None
     months: Collection[int | None]
     is_first: bool
 
     @classmethod
     def of(cls, layer: Store, delivery: Tables, sizes: Mapping[str, int], is_first: bool):
-        named = [delivery(name).select(ORDER) for name in ORDER_FACTS]
         if is_first:
-            return cls(layer, union_all(named), (), is_first)
+            return cls(layer, None, (), is_first)
+        named = [delivery(name).select(ORDER) for name in ORDER_FACTS]
         loaded = cache(lambda name: layer.read(LAYER, f"loaded_{name}"))
-        touched = union_all([*named, *_referring_orders(loaded, delivery, sizes)])
-        touched = materialize(touched.distinct(), "touched")
-        homes = loaded("shop_orders").join(touched, ORDER, "semi").select(EVENT_MONTH).distinct()
+        touched = KeySet.of(union_all([*named, *_referring_orders(loaded, delivery, sizes)]))
+        homes = touched.matching(loaded("shop_orders")).select(EVENT_MONTH).distinct()
         # Facts that came before their order have been waiting without a month.
         return cls(layer, touched, {None, *(month for (month,) in homes.collect())}, is_first)
 
@@ -111,7 +111,8 @@ class _Update:
         def with_earlier(name: str) -> DataFrame:
             if self.is_first:
                 return delivery(name)
-            earlier = self._stored(f"loaded_{name}", self.months, "semi").drop(EVENT_MONTH)
+            stored = self._stored(f"loaded_{name}", self.months)
+            earlier = self.touched.matching(stored).drop(EVENT_MONTH)
             if name == "shop_orders":
                 earlier = earlier.join(delivery(name), ORDER, "anti")
             return delivery(name).unionByName(earlier)
@@ -134,19 +135,20 @@ class _Update:
             self.layer.write(LAYER, name, fresh)
             return [None]
         after = _digests(fresh)
-        concerned = {*self.months, *after}
-        before = {} if self.is_first else _digests(self._stored(name, concerned, "semi"))
+        before = {}
+        if not self.is_first:
+            before = _digests(self.touched.matching(self._stored(name, {*self.months, *after})))
         changed = [month for month in {*before, *after} if before.get(month) != after.get(month)]
         if self.is_first:
             self.layer.write(LAYER, name, fresh, EVENT_MONTH)
         elif changed:
-            rows = fresh.where(_among(changed)).unionByName(self._stored(name, changed, "anti"))
+            untouched = self.touched.others(self._stored(name, changed))
+            rows = fresh.where(_among(changed)).unionByName(untouched)
             self.layer.patch(LAYER, name, rows, EVENT_MONTH, changed)
         return sorted(changed, key=lambda month: month or 0)
 
-    def _stored(self, name: str, months: Collection[int | None], how: str) -> DataFrame:
-        """Of some months of a table, the rows of the touched orders ('semi') or the others."""
-        return self.layer.read(LAYER, name).where(_among(months)).join(self.touched, ORDER, how)
+    def _stored(self, name: str, months: Collection[int | None]) -> DataFrame:
+        return self.layer.read(LAYER, name).where(_among(months))
 
 
 def _read_log(store: Store) -> list[tuple]:
@@ -181,7 +183,7 @@ def _referring_orders(
             located = loaded(directory).withColumn("zip", pad_zip(zip_code))
             entries.append(located.join(zips, "zip", "semi").select(key))
         if entries:
-            orders.append(loaded(facts).join(union_all(entries), key, "semi").select(ORDER))
+            orders.append(KeySet.of(union_all(entries)).matching(loaded(facts)).select(ORDER))
     return orders
 
 
@@ -216,8 +218,7 @@ def _extend_directories(
 
 def _look_up(directory: DataFrame, keys: DataFrame) -> DataFrame:
     """The entries with the given ``keys``, read from just the deliveries that brought any."""
-    keys = materialize(keys.distinct(), "keys")
-    found = directory.join(keys, keys.columns, "semi")
+    found = KeySet.of(keys).matching(directory)
     brought_by = [number for (number,) in found.select(_DELIVERY).distinct().collect()]
     return materialize(found.where(F.col(_DELIVERY).isin(brought_by)), "entries")
 
