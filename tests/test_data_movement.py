@@ -3,7 +3,11 @@
 import pytest
 
 from ebbtide.operators import key_sets
+from ebbtide.plans import population, sources
 from ebbtide.session import configured
+from ebbtide.settings import DEFAULTS
+from ebbtide.sources import store as stores
+from ebbtide.sources.tables import open_tables
 from tests.support import assert_same_rows
 from tests.test_scale import shuffles
 
@@ -27,3 +31,21 @@ def test_a_key_set_parts_rows_as_joins_do(spark, monkeypatch, words, most_shuffl
         for how, part in (("semi", known.matching(rows)), ("anti", known.others(rows))):
             assert_same_rows(part, rows.join(keys, "key", how))
             assert rows_shuffled(part) < most_shuffled
+
+
+def test_large_prepared_tables_are_not_shuffled_by_month(spark, tiny_data, store, monkeypatch):
+    raw, hints = open_tables(spark, tiny_data), []
+    gathered = sources.preprocess(store.within("small"), raw)
+    monkeypatch.setattr(stores, "MOST_GATHERED_ROWS", 0)
+    monkeypatch.setattr(type(raw("sellers")), "hint", lambda rows, *how: hints.append(how) or rows)
+    sources.preprocess(store, raw)
+    assert not hints
+    for name in sources.PREPARED_TABLES:
+        assert_same_rows(store.read(stores.Layer.INTERMEDIATE, name), gathered(name))
+
+
+def test_buckets_outnumber_the_shuffle_partitions_before_they_grow_large(spark):
+    months = spark.range(9 * population.MOST_MONTHS_PER_BUCKET).selectExpr(
+        "string(id) AS seller_id", "201801 AS cohort_info", "1L AS n_orders"
+    )
+    assert population.Activity.of_months(months, DEFAULTS).buckets.count == 9
