@@ -33,7 +33,7 @@ from ebbtide.session import map_concurrently
 from ebbtide.settings import EVENT_MONTH, SELLER
 from ebbtide.sources.schemas import RAW_SCHEMAS
 from ebbtide.sources.scratch import materialize, working_path
-from ebbtide.sources.store import Layer, Store
+from ebbtide.sources.store import Layer, Store, folders_by
 from ebbtide.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -67,16 +67,10 @@ def load_delivery(store: Store, delivery: Tables, require_products: bool = False
         if known == fingerprint:
             return json.loads(changes)
     with store.replacing(LAYER) as layer:
-        update = _Update.of(layer, delivery, sizes, is_first=not log)
-        facts = update.current_facts(delivery)
-        raw = {name: rows.drop(EVENT_MONTH) for name, rows in facts.items()}
-        raw |= _extend_directories(layer, delivery, sizes, len(log), facts)
-        scratch = Store(store.spark, working_path(store.spark, "prepared"))
-        prepared = preprocess(scratch, raw.__getitem__, require_products)
-        fresh = {name: prepared(name) for name in PREPARED_TABLES}
-        fresh |= {f"loaded_{name}": rows for name, rows in facts.items()}
-        months = map_concurrently(store.spark, lambda name: update.apply(name, fresh[name]), fresh)
-        changes = dict(zip(PREPARED_TABLES, months, strict=False))
+        if log:
+            changes = _load_further(layer, delivery, sizes, len(log), require_products)
+        else:
+            changes = _load_first(layer, delivery, sizes, require_products)
         _summarise_sales(layer, changes["pre_orders"])
         log.append((len(log), fingerprint, json.dumps(changes)))
         layer.write(LAYER, LOG, small_table(store.spark, log, _LOG_SCHEMA))
@@ -85,32 +79,74 @@ def load_delivery(store: Store, delivery: Tables, require_products: bool = False
     return changes
 
 
+def _load_first(
+    layer: Store, delivery: Tables, sizes: Mapping[str, int], require_products: bool
+) -> Changes:
+    """With nothing to compare or merge, every table is written once, straight to its place."""
+
+    def keep(name: str) -> None:
+        rows = orders if name == "shop_orders" else _dated(delivery(name), orders)
+        layer.write(LAYER, f"loaded_{name}", rows, folders_by(EVENT_MONTH, sizes[name]))
+
+    def months(name: str) -> list[int | None]:
+        if EVENT_MONTH not in prepared(name).columns:
+            return [None]
+        found = prepared(name).select(EVENT_MONTH).distinct().collect()
+        return sorted((month for (month,) in found), key=lambda month: month or 0)
+
+    orders = delivery("shop_orders").withColumn(EVENT_MONTH, cohort_of(PURCHASE))
+    raw = {name: delivery(name) for name in ORDER_FACTS}
+    raw |= _extend_directories(layer, delivery, sizes, 0, raw)
+    prepared = preprocess(layer, raw.__getitem__, require_products)
+    map_concurrently(layer.spark, keep, ORDER_FACTS)
+    filled = map_concurrently(layer.spark, months, PREPARED_TABLES)
+    return dict(zip(PREPARED_TABLES, filled, strict=True))
+
+
+def _load_further(
+    layer: Store, delivery: Tables, sizes: Mapping[str, int], number: int, require_products: bool
+) -> Changes:
+    """Prepare the touched orders aside, and patch the months in which they then differ."""
+    update = _Update.of(layer, delivery, sizes)
+    facts = update.current_facts(delivery)
+    raw = {name: rows.drop(EVENT_MONTH) for name, rows in facts.items()}
+    raw |= _extend_directories(layer, delivery, sizes, number, facts)
+    scratch = Store(layer.spark, working_path(layer.spark, "prepared"))
+    prepared = preprocess(scratch, raw.__getitem__, require_products)
+    fresh = {name: prepared(name) for name in PREPARED_TABLES}
+    fresh |= {f"loaded_{name}": rows for name, rows in facts.items()}
+    months = map_concurrently(layer.spark, lambda name: update.apply(name, fresh[name]), fresh)
+    return dict(zip(PREPARED_TABLES, months, strict=False))
+
+
+def _dated(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The facts with their order's month, which is null if the order is unknown."""
+    months = orders.select(ORDER, EVENT_MONTH)
+    joined = salted_join(facts, months, ORDER, hot_keys(facts, ORDER), how="left")
+    return joined.select(*facts.columns, EVENT_MONTH)
+
+
 @dataclass(frozen=True)
 class _Update:
     """The orders that a delivery ``touched``, and the ``months`` they were stored under."""
 
     layer: Store
-    touched: KeySet | None
+    touched: KeySet
     months: Collection[int | None]
-    is_first: bool
 
     @classmethod
-    def of(cls, layer: Store, delivery: Tables, sizes: Mapping[str, int], is_first: bool):
-        if is_first:
-            return cls(layer, None, (), is_first)
+    def of(cls, layer: Store, delivery: Tables, sizes: Mapping[str, int]):
         named = [delivery(name).select(ORDER) for name in ORDER_FACTS]
         loaded = cache(lambda name: layer.read(LAYER, f"loaded_{name}"))
         touched = KeySet.of(union_all([*named, *_referring_orders(loaded, delivery, sizes)]))
         homes = touched.matching(loaded("shop_orders")).select(EVENT_MONTH).distinct()
         # Facts that came before their order have been waiting without a month.
-        return cls(layer, touched, {None, *(month for (month,) in homes.collect())}, is_first)
+        return cls(layer, touched, {None, *(month for (month,) in homes.collect())})
 
     def current_facts(self, delivery: Tables) -> dict[str, DataFrame]:
         """All facts of the touched orders, earlier and new, with the order's month as it now is."""
 
         def with_earlier(name: str) -> DataFrame:
-            if self.is_first:
-                return delivery(name)
             stored = self._stored(f"loaded_{name}", self.months)
             earlier = self.touched.matching(stored).drop(EVENT_MONTH)
             if name == "shop_orders":
@@ -118,9 +154,7 @@ class _Update:
             return delivery(name).unionByName(earlier)
 
         def dated(name: str) -> DataFrame:
-            rows, months = with_earlier(name), orders.select(ORDER, EVENT_MONTH)
-            joined = salted_join(rows, months, ORDER, hot_keys(rows, ORDER), how="left")
-            return materialize(joined.select(*rows.columns, EVENT_MONTH), name)
+            return materialize(_dated(with_earlier(name), orders), name)
 
         orders = with_earlier("shop_orders").withColumn(EVENT_MONTH, cohort_of(PURCHASE))
         orders = materialize(orders, "orders")
@@ -130,18 +164,14 @@ class _Update:
     def apply(self, name: str, fresh: DataFrame) -> list[int | None]:
         """Put ``fresh`` in the place of the touched orders' rows; returns the changed months."""
         if EVENT_MONTH not in fresh.columns:
-            if not self.is_first and fresh.subtract(self.layer.read(LAYER, name)).isEmpty():
+            if fresh.subtract(self.layer.read(LAYER, name)).isEmpty():
                 return []
             self.layer.write(LAYER, name, fresh)
             return [None]
         after = _digests(fresh)
-        before = {}
-        if not self.is_first:
-            before = _digests(self.touched.matching(self._stored(name, {*self.months, *after})))
+        before = _digests(self.touched.matching(self._stored(name, {*self.months, *after})))
         changed = [month for month in {*before, *after} if before.get(month) != after.get(month)]
-        if self.is_first:
-            self.layer.write(LAYER, name, fresh, EVENT_MONTH)
-        elif changed:
+        if changed:
             untouched = self.touched.others(self._stored(name, changed))
             rows = fresh.where(_among(changed)).unionByName(untouched)
             self.layer.patch(LAYER, name, rows, EVENT_MONTH, changed)

@@ -3,7 +3,7 @@
 import pytest
 
 from ebbtide.operators import key_sets
-from ebbtide.plans import population, sources
+from ebbtide.plans import deliveries, population, sources
 from ebbtide.session import configured
 from ebbtide.settings import DEFAULTS
 from ebbtide.sources import store as stores
@@ -49,3 +49,20 @@ def test_buckets_outnumber_the_shuffle_partitions_before_they_grow_large(spark):
         "string(id) AS seller_id", "201801 AS cohort_info", "1L AS n_orders"
     )
     assert population.Activity.of_months(months, DEFAULTS).buckets.count == 9
+
+
+def test_a_first_delivery_writes_every_table_once(spark, tiny_data, store, monkeypatch):
+    written, write = [], stores.Store.write
+
+    def record(self, layer, name, *arguments):
+        written.append(name)
+        return write(self, layer, name, *arguments)
+
+    monkeypatch.setattr(stores.Store, "write", record)
+    monkeypatch.setattr(stores, "MOST_GATHERED_ROWS", 0)
+    raw = open_tables(spark, tiny_data)
+    deliveries.load_delivery(store, raw)
+    assert set(sources.PREPARED_TABLES) < set(written) and len(written) == len(set(written))
+    for name in deliveries.ORDER_FACTS:
+        kept = store.read(deliveries.LAYER, f"loaded_{name}").drop("cohort_info")
+        assert kept.exceptAll(raw(name)).isEmpty() and kept.count() == raw(name).count()
