@@ -1,8 +1,10 @@
 """Jobs shuffle and write no more than their results take."""
 
+from pathlib import Path
+
 import pytest
 
-from ebbtide.operators import key_sets
+from ebbtide.operators import checks, key_sets
 from ebbtide.plans import deliveries, population, sources
 from ebbtide.session import configured
 from ebbtide.settings import DEFAULTS
@@ -66,3 +68,23 @@ def test_a_first_delivery_writes_every_table_once(spark, tiny_data, store, monke
     for name in deliveries.ORDER_FACTS:
         kept = store.read(deliveries.LAYER, f"loaded_{name}").drop("cohort_info")
         assert kept.exceptAll(raw(name)).isEmpty() and kept.count() == raw(name).count()
+
+
+def test_keys_are_shuffled_only_where_their_hashes_repeat(spark, monkeypatch):
+    compared, count = [], checks.grain_violations
+    monkeypatch.setattr(
+        checks, "grain_violations", lambda rows, keys: compared.append(keys) or count(rows, keys)
+    )
+    # Hashing skips nulls, so these two different keys collide.
+    colliding = spark.sql("VALUES (1, NULL), (NULL, 1) AS keys(a, b)")
+    checks.require_unique({"plain": spark.range(100), "colliding": colliding})
+    assert compared == [["hash"], ["hash"], ["a", "b"]]
+    with pytest.raises(checks.DataCheckError, match="twice repeats its key .* in 2 rows"):
+        checks.require_unique({"twice": colliding.union(colliding)})
+
+
+@pytest.mark.parametrize("layout", [None, stores.Buckets("key", 2)])
+def test_stored_ids_are_compressed(spark, store, layout):
+    ids = spark.range(0, 20_000, numPartitions=2).selectExpr("md5(string(id)) AS key")
+    store.write(stores.Layer.RAW, "ids", ids, layout)
+    assert sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet")) < 20_000 * 24
