@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from ebbtide.modeling import screens
 from ebbtide.operators import checks, key_sets
 from ebbtide.plans import deliveries, population, sources
 from ebbtide.session import configured
@@ -88,3 +89,19 @@ def test_stored_ids_are_compressed(spark, store, layout):
     ids = spark.range(0, 20_000, numPartitions=2).selectExpr("md5(string(id)) AS key")
     store.write(stores.Layer.RAW, "ids", ids, layout)
     assert sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet")) < 20_000 * 24
+
+
+@pytest.mark.parametrize("bins", [3, screens.HASH_BINS])
+def test_commonest_values_are_exact_without_counting_every_value(spark, monkeypatch, bins):
+    asked, count = [], screens._highest_counts
+    monkeypatch.setattr(screens, "HASH_BINS", bins)
+    monkeypatch.setattr(
+        screens, "_highest_counts", lambda long, own: asked.append(own) or count(long, own)
+    )
+    rows = spark.range(2000).selectExpr(
+        *("string(id) AS seller_id", "201801 AS cohort", "IF(id < 1500, NULL, id) AS sparse"),
+        *("greatest(id, 2) AS nearly_unique", "id AS counter", "string(id % 4) AS label"),
+    )
+    report = screens.redundancy(rows, rows.columns[2:]).collect()
+    assert [row.mode_share for row in report] == [0.75, 3 / 2000, 1 / 2000, 0.25]
+    assert [len(own[0]) for own in asked] == [1, 0]
