@@ -44,3 +44,13 @@ def test_shapley_values_are_worked_out_per_pattern_not_per_row(tree, inputs, mon
     monkeypatch.setattr(arrays, "_contributions", record)
     (together,) = tree.attributions(inputs, background, [1])
     assert widths == [4] and np.abs(together - singly).max() < 1e-15
+
+
+def test_categories_are_tested_only_at_their_own_splits(tree, inputs, monkeypatch):
+    sizes, among = [], arrays._among
+    monkeypatch.setattr(arrays, "_among", lambda *both: sizes.append(both[0].size) or among(*both))
+    first, second, category = inputs.T
+    paths = [(first <= 0.5) & np.isin(category, [0, 3]), first <= 0.5, second > 0.2, first <= 0.8]
+    expected = np.select(paths, [0.1, 0.4, 0.9, 0.6], 0.7)
+    assert tree.probabilities(inputs, [1])[:, 0].tolist() == expected.tolist()
+    assert sizes == [(first <= 0.5).sum()]
