@@ -3,15 +3,16 @@
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.evaluation.ranking import evaluate
-from ebbtide.functions.columns import quoted
+from ebbtide.evaluation.many_scores import Scored, column_aucs
+from ebbtide.functions.columns import constant, quoted
 from ebbtide.modeling.classifier import Classifier
 from ebbtide.operators.checks import require_columns
 from ebbtide.operators.ordered import with_positions
-from ebbtide.operators.reshape import slot_name, stack
+from ebbtide.operators.reshape import slot_name
 from ebbtide.settings import DEFAULTS, KEY, TARGET
 from ebbtide.sources.scratch import materialize
 
@@ -41,15 +42,19 @@ def permutation_losses(
     features = list(dict.fromkeys(chain(*(model.features for model in models.values()))))
     require_columns(rows, [*keys, TARGET, *features], "the table to permute")
     paired = materialize(with_donors(rows, features, repetitions, seed, keys), "donors")
-    predictions = {
-        name: model.predict(_versions(paired, features, model.features))
+    versions = [
+        {"model": name, "slot": slot}
         for name, model in models.items()
-    }
-    cases = stack(predictions, "model")
+        for slot in [*map(features.index, model.features), _AS_GIVEN]
+    ]
+    version = constant(versions, "array<struct<model: string, slot: int>>")[F.col("column")]
+    measured = column_aucs([_versions(paired, list(models.values()))]).select(
+        version.alias("version"), F.col("member").cast("int").alias("repetition"), "n", "auc"
+    )
     of_model, of_feature = Window.partitionBy("model"), Window.partitionBy("model", "slot")
     ranking = of_model.orderBy(F.desc("importance"), "feature")
     return (
-        evaluate(cases, ["model", "slot", "repetition"], ["n", "auc"])
+        measured.select("version.*", "repetition", "n", "auc")
         .withColumn("base_auc", F.expr(f"max(IF(slot = {_AS_GIVEN}, auc, NULL))").over(of_model))
         .where(F.col("slot") != _AS_GIVEN)
         .select(
@@ -84,15 +89,24 @@ def with_donors(
     )
 
 
-def _versions(paired: DataFrame, features: Sequence[str], used: Sequence[str]) -> DataFrame:
-    """The row itself, and one for each ``used`` feature with the donor's value in that ``slot``."""
-    slots = {name: features.index(name) for name in used}
-    values = (
-        f"IF(slot = {slot}, donor.{quoted(name)}, own.{quoted(name)}) AS {quoted(name)}"
-        for name, slot in slots.items()
-    )
-    return (
-        paired.withColumn("slot", F.explode(F.lit([_AS_GIVEN, *slots.values()])))
-        .where(f"slot != {_AS_GIVEN} OR repetition = 0")
-        .selectExpr("slot", "repetition", TARGET, *values)
-    )
+def _versions(paired: DataFrame, models: Sequence[Classifier]) -> Scored:
+    """Model by model: a score for each feature with the donor's value, then the row's own."""
+    inputs = list(dict.fromkeys(chain(*(model.encoding.inputs() for model in models))))
+    applied = [(model.arrays, list(map(inputs.index, model.encoding.inputs()))) for model in models]
+
+    def score(batch: np.ndarray) -> np.ndarray:
+        own, given = np.hsplit(batch, 2)
+        return np.hstack(
+            [model.swapped_probabilities(own[:, used], given[:, used]) for model, used in applied]
+        )
+
+    def encode(rows: DataFrame) -> DataFrame:
+        encoded = f"array({', '.join(inputs)})"
+        return (
+            rows.selectExpr(f"struct(repetition, {TARGET}) AS _case", "donor AS _donor", "own.*")
+            .selectExpr("_case", f"{encoded} AS _own", "_donor.*")
+            .selectExpr("_case.*", "_own", f"{encoded} AS _donor")
+        )
+
+    both = [f"{side}[{index}]" for side in ("_own", "_donor") for index in range(len(inputs))]
+    return Scored(paired, {"repetition": "repetition"}, both, score, encode)
