@@ -54,3 +54,21 @@ def test_categories_are_tested_only_at_their_own_splits(tree, inputs, monkeypatc
     expected = np.select(paths, [0.1, 0.4, 0.9, 0.6], 0.7)
     assert tree.probabilities(inputs, [1])[:, 0].tolist() == expected.tolist()
     assert sizes == [(first <= 0.5).sum()]
+
+
+def random_tree(chance, depth):
+    if not depth:
+        return f"Predict: {chance.random()}\n"
+    split = f"If (feature {chance.integers(3)} <= {chance.random()})\n"
+    return f"{split}{random_tree(chance, depth - 1)}Else \n{random_tree(chance, depth - 1)}"
+
+
+def test_only_large_trees_are_walked_row_by_row(inputs, monkeypatch):
+    chance, walked, walk = np.random.default_rng(2), [], arrays.TreeArrays._walk
+    description = "".join(random_tree(chance, depth) for depth in (0, 3, 5, 8))
+    trees = arrays.TreeArrays.parse(description, [1.0] * 4, averaged=False)
+    monkeypatch.setattr(arrays.TreeArrays, "_walk", lambda *given: walked.append(1) or walk(*given))
+    found = trees.probabilities(inputs, [1, 2, 3, 4])
+    assert len(walked) == 1
+    monkeypatch.setattr(arrays, "_SMALL_TREE", 0)
+    np.testing.assert_array_equal(found, trees.probabilities(inputs, [1, 2, 3, 4]))
