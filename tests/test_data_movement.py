@@ -1,7 +1,9 @@
 """Jobs shuffle and write no more than their results take."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from ebbtide.modeling import screens
@@ -10,6 +12,7 @@ from ebbtide.plans import deliveries, population, sources
 from ebbtide.session import configured
 from ebbtide.settings import DEFAULTS
 from ebbtide.sources import store as stores
+from ebbtide.sources.scratch import materialize
 from ebbtide.sources.tables import open_tables
 from tests.support import assert_same_rows
 from tests.test_scale import shuffles
@@ -105,3 +108,13 @@ def test_commonest_values_are_exact_without_counting_every_value(spark, monkeypa
     report = screens.redundancy(rows, rows.columns[2:]).collect()
     assert [row.mode_share for row in report] == [0.75, 3 / 2000, 1 / 2000, 0.25]
     assert [len(own[0]) for own in asked] == [1, 0]
+
+
+def test_order_ids_are_stored_without_trying_a_dictionary(spark, store):
+    rows = spark.range(0, 900, numPartitions=1).selectExpr(
+        "md5(string(id div 3)) AS order_id", "string(id % 4) AS order_status"
+    )
+    for stored in (store.write(stores.Layer.RAW, "orders", rows), materialize(rows)):
+        chunks = pq.read_metadata(urlparse(stored.inputFiles()[0]).path).row_group(0)
+        assert [chunks.column(at).has_dictionary_page for at in (0, 1)] == [False, True]
+        assert_same_rows(stored, rows)
